@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rimeforge.queries import (
     audits,
     build,
+    criticism,
     entries,
     lookups,
     maintenance,
@@ -20,7 +21,19 @@ from rimeforge.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (build, views, audits, maintenance, streams, lookups, entries, sounds, spellers, steps)
+TOPICS = (
+    build,
+    views,
+    audits,
+    maintenance,
+    streams,
+    lookups,
+    entries,
+    sounds,
+    spellers,
+    criticism,
+    steps,
+)
 
 # Every public function that a topic's module defines is a query.
 QUERIES: dict[str, Query] = {
