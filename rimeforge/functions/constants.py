@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_TEXTS = "array<string>"
+
 
 def constant(value: Any, data_type: T.DataType | str) -> Column:
     """A list or dict as one literal, however many elements it has.
@@ -19,7 +21,12 @@ def constant(value: Any, data_type: T.DataType | str) -> Column:
 
 
 def look_up(text: Column, table: Mapping[str, str] | Mapping[str, int]) -> Column:
-    """The value that ``table`` has for exactly this text, or null."""
+    """The value that ``table`` has for exactly this text, or null.
+
+    The keys are sorted, so that Spark searches only once for all tables with the same keys.
+    """
+    keys = sorted(table)
     numeric = bool(table) and all(isinstance(value, int) for value in table.values())
-    data_type = T.MapType(T.StringType(), T.IntegerType() if numeric else T.StringType())
-    return F.try_element_at(constant(dict(table), data_type), text)
+    values = [None, *(table[key] for key in keys)]
+    found_at = F.array_position(constant(keys, _TEXTS), text).cast("int")
+    return F.get(constant(values, "array<int>" if numeric else _TEXTS), found_at)

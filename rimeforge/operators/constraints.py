@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.errors import ConstraintError
+from rimeforge.functions.constants import constant
 from rimeforge.operators.joins import join_dimension
 
 _EXAMPLES_IN_ERROR = 5
@@ -57,18 +58,18 @@ def find_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     All rules are tested in one pass, without a shuffle.
     """
     broken = [rule.is_broken() for rule in rules]
-    findings = (
-        F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.when(is_broken, rule.name).alias("rule"),
-            F.col(rule.column).cast("string").alias("bad_value"),
-        )
-        for rule, is_broken in zip(rules, broken)
-    )
+    columns = [rule.column for rule in rules]
+    by_rule = {
+        "column_name": constant(columns, "array<string>"),
+        "rule": constant([rule.name for rule in rules], "array<string>"),
+        "bad_value": F.array(*(F.col(name).cast("string") for name in columns)),
+    }
     return (
         df.where(reduce(operator.or_, broken))
-        .select("*", F.inline(F.array(*findings)))
-        .where(F.col("rule").isNotNull())
+        .select("*", F.posexplode(F.array(*broken)).alias("_rule_no", "_broken"))
+        .where("_broken")
+        .withColumns({name: F.get(values, "_rule_no") for name, values in by_rule.items()})
+        .drop("_rule_no", "_broken")
     )
 
 

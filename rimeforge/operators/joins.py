@@ -7,29 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.functions.constants import constant
-from rimeforge.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from rimeforge.settings import HOT_KEY_ROWS, shuffle_partitions
+from rimeforge.sources.scratch import materialize
 
 # Keys beyond the largest 256 hold under 0.4% of the rows each, and are joined without salt.
 _MAX_HOT_KEYS = 256
 # The sample is sized so that a key at the threshold is expected this many times.
 _SAMPLED_PER_HOT_KEY = 100
 # Several salts per task even out the chance collisions of hash partitioning.
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 16
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
 
 
 def join_dimension(
-    fact: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "inner"
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``fact`` with ``dim`` on equally named, equally typed columns.
 
     The rows are those of ``fact.join(dim, key, how)``. Where a side is under Spark's broadcast
     threshold, so is the plan. Otherwise a sample of ``fact`` is taken right away to find hot keys.
-    The rows of each are dealt out over several tasks by a hash of the whole row, so ``fact``
-    should keep a column that tells its rows apart, and the key's row in ``dim`` is repeated for
-    each of those tasks. The sample only steers the layout, never the result.
+    The rows of each are dealt out over several tasks, and the key's row in ``dim`` is repeated for
+    each of those. The sample only steers the layout, never the result.
+
+    Rows are dealt by a hash of ``spread_by``, by default all columns, which should tell them
+    apart. Unlike a random salt, a hash is the same when a lost task is run again.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -38,7 +45,7 @@ def join_dimension(
         if fact.schema[name].dataType.simpleString() != dim.schema[name].dataType.simpleString():
             raise TypeError(f"the join key {name} has different types on the two sides")
 
-    salts = {} if _has_small_side(fact, dim) else _salts_by_key_hash(fact, key)
+    salts = {} if _reads_little(fact) or _is_small(dim) else _salts_by_key_hash(fact, key)
     if not salts:
         return fact.join(dim, key, how)
 
@@ -46,7 +53,8 @@ def join_dimension(
         constant(list(salts), "array<bigint>"), constant(list(salts.values()), "array<int>")
     )
     n_salts = F.try_element_at(table, F.xxhash64(*key))
-    own_salt = F.when(n_salts.isNotNull(), F.pmod(F.hash(*fact.columns), n_salts)).otherwise(0)
+    row_hash = F.xxhash64(*(spread_by or fact.columns))
+    own_salt = F.when(n_salts.isNotNull(), F.pmod(row_hash, n_salts).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(n_salts - 1, F.lit(0))))
     salted_fact, salted_dim = fact.withColumn(_SALT, own_salt), dim.withColumn(_SALT, every_salt)
     return salted_fact.join(salted_dim, [*key, _SALT], how).drop(_SALT)
@@ -63,14 +71,29 @@ def join_characters(
     return fact.join(F.broadcast(characters.where(F.length(key) == 1)), key, how)
 
 
-def _has_small_side(fact: DataFrame, dim: DataFrame) -> bool:
-    """Whether ``fact`` reads too little for any key to matter, or Spark will broadcast ``dim``."""
-    limit = fact.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = fact._jdf.queryExecution().analyzed().collectLeaves()
-    fact_bytes = max(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
-    if fact_bytes <= limit:
-        return True
-    return dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def with_known_size(dim: DataFrame, label: str) -> DataFrame:
+    """Store a summary of a large table, so that Spark can plan a join by its true size.
+
+    Spark takes a summary to be as large as its input. It would shuffle the other side of the join
+    before it finds that the summary is small enough to broadcast.
+    """
+    return dim if _is_small(dim) else materialize(dim, label)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark's own estimate lets it broadcast ``df``."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df)
+
+
+def _reads_little(df: DataFrame) -> bool:
+    """Whether all inputs of ``df`` are so small that no key can be too much for one task."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+    return largest <= _broadcast_limit(df)
 
 
 def _salts_by_key_hash(fact: DataFrame, key: list[str]) -> dict[int, int]:
@@ -87,7 +110,7 @@ def _salts_by_key_hash(fact: DataFrame, key: list[str]) -> dict[int, int]:
         .orderBy(F.desc("n_tasks"))
         .take(_MAX_HOT_KEYS)
     )
-    max_tasks = SHUFFLE_PARTITIONS.value(spark)
+    max_tasks = shuffle_partitions(spark)
     return {
         key_hash: _SALTS_PER_TASK * min(math.ceil(n_tasks), max_tasks)
         for key_hash, n_tasks in hottest

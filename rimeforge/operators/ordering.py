@@ -11,6 +11,7 @@ checkpointed. The input is read more than once: materialize it first if it is co
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -20,53 +21,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rimeforge.functions.constants import constant
-from rimeforge.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from rimeforge.settings import shuffle_partitions
 
-# The number of slices, and with it all that is collected or broadcast here, is bounded by the
-# number of shuffle partitions and does not grow with the data.
-_SLICES_PER_PARTITION = 4
+# The number of slices grows with the square root of the rows, up to this bound, which thereby also
+# bounds all that is collected or broadcast here.
+_MAX_SLICES = 2**16
 _SAMPLED_PER_SLICE = 16
+# Fewer rows than this are not worth a task, or an output file, of their own.
+_MIN_TASK_ROWS = 2**14
+
+_SLICE = 16
+
+# JSON has milliseconds by default, which would merge the cuts between rows that are close in time.
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 _SLICE = "_slice"
+_TASK = "_task"
 _GROUP = "_group"
 
 
 @dataclass(frozen=True)
 class _Slicing:
-    """The keys at which an order is cut, as a constant array of structs."""
+    """The keys at which an order is cut, as one row with a constant array of structs."""
 
     columns: Sequence[str]
-    cuts: Column
+    cuts: DataFrame
     n_cuts: int
+    n_tasks: int
 
     @classmethod
     def sampled(cls, df: DataFrame, columns: Sequence[str]) -> "_Slicing":
-        spark = df.sparkSession
         keys = df.select(F.struct(*columns).alias("key"))
         n_rows = df.count()
-        n_slices = min(
-            _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.value(spark),
-            n_rows // MIN_SLICE_ROWS.value(spark),
-        )
+        n_slices = min(math.isqrt(n_rows // _SAMPLED_PER_SLICE), _MAX_SLICES)
         cuts = []
         if n_slices > 1:
-            step = min(_SAMPLED_PER_SLICE, n_rows // n_slices)
-            sample = keys.sample(step * n_slices / n_rows, seed=0)
+            sample = keys.sample(_SAMPLED_PER_SLICE * n_slices / n_rows, seed=0)
             ordered = F.sort_array(F.collect_list("key"))
-            spaced = F.filter(ordered, lambda _, at: at % step == step - 1)
-            cuts = json.loads(sample.agg(F.to_json(spaced)).first()[0])
-        return cls(columns, constant(cuts, ArrayType(keys.schema["key"].dataType)), len(cuts))
+            spaced = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLED_PER_SLICE == 0)
+            cuts = json.loads(sample.agg(F.to_json(spaced, _MICROSECONDS)).first()[0])
+        listed = constant(cuts, ArrayType(keys.schema["key"].dataType)).alias("cuts")
+        spark = df.sparkSession
+        n_tasks = min(shuffle_partitions(spark), n_rows // _MIN_TASK_ROWS + 1, len(cuts) + 1)
+        return cls(columns, spark.range(1, numPartitions=1).select(listed), len(cuts), n_tasks)
 
     def add_slice(self, df: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row's key, found by binary search."""
-        key = F.struct(*self.columns)
-        strides = [2**power for power in reversed(range(self.n_cuts.bit_length()))]
+        """Add the number of cuts at or before each row's key.
 
-        def advance(at: Column, stride: Column) -> Column:
-            return F.when(key >= F.get(self.cuts, at + stride - 1), at + stride).otherwise(at)
+        This is a binary search with one projection per halving. Spark compiles those, whereas it
+        would interpret a loop in a higher-order function, at twenty times the cost. As a subquery
+        the cuts reach a task once, and not once per projection.
+        """
+        key = F.struct(*self.columns)
+        df = df.withColumns({"_key": key, "_cuts": self.cuts.scalar(), _SLICE: F.lit(0)})
+        for power in reversed(range(self.n_cuts.bit_length())):
+            onward = f"{_SLICE} + {2**power}"
+            step = f"IF(_key >= get(_cuts, {onward} - 1), {onward}, {_SLICE})"
+            df = df.withColumn(_SLICE, F.expr(step))
+        return df.drop("_key", "_cuts")
 
-        search = F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
-        return df.withColumn(_SLICE, search)
+    def shuffle(self, sliced: DataFrame) -> DataFrame:
+        """Give each task an equal run of neighbouring slices, which hashing would not."""
+        task = F.expr(f"int(bigint({_SLICE}) * {self.n_tasks} DIV {self.n_cuts + 1})")
+        return sliced.withColumn(_TASK, task).repartitionById(self.n_tasks, _TASK)
 
 
 def assign_ids(
@@ -86,8 +106,8 @@ def assign_ids(
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     offsets = accumulate((sizes.get(at, 0) for at in range(slicing.n_cuts)), initial=start - 1)
     offset = F.get(constant(list(offsets), "array<bigint>"), _SLICE)
-    place = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order_by))
-    return sliced.withColumn(out, offset + place).drop(_SLICE)
+    place = F.row_number().over(Window.partitionBy(_SLICE, _TASK).orderBy(*order_by))
+    return slicing.shuffle(sliced).withColumn(out, offset + place).drop(_SLICE, _TASK)
 
 
 @dataclass(frozen=True)
@@ -179,9 +199,9 @@ def with_windows(
     """
     slicing = _Slicing.sampled(df, [*partition_by, *order_by])
     carried = _across_slices(df, slicing, partition_by, order_by, measures)
-    rows = Window.partitionBy(*partition_by, _SLICE).orderBy(*order_by)
+    rows = Window.partitionBy(*partition_by, _SLICE, _TASK).orderBy(*order_by)
     return (
-        slicing.add_slice(df)
+        slicing.shuffle(slicing.add_slice(df))
         .withColumn(_GROUP, F.struct(*partition_by))
         .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
         .select(
@@ -206,7 +226,7 @@ def _across_slices(
     Only a group that holds a cut can span slices, so there are at most two rows per cut.
     """
     group = F.struct(*partition_by).alias(_GROUP)
-    cut_groups = df.sparkSession.range(1, numPartitions=1).select(F.inline(slicing.cuts))
+    cut_groups = slicing.cuts.select(F.inline("cuts"))
     rows = df.select("*", group).join(F.broadcast(cut_groups.select(group)), _GROUP, "left_semi")
     key = F.struct(*order_by)
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)

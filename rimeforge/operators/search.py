@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.functions.text import code_points, sliding_runs
-from rimeforge.operators.joins import join_dimension
+from rimeforge.operators.joins import join_dimension, with_known_size
 
 # All runs up to this length are tried. Longer ones are only cut where a phrase could begin.
 _SHORT = 4
@@ -23,17 +23,27 @@ def find_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> D
     (phrase,) = phrases.columns
     is_short = F.length(phrase) <= _SHORT
     short, long = phrases.where(is_short), phrases.where(~is_short)
-    return join_dimension(_short_runs(texts, text, phrase), short, phrase, "left_semi").unionByName(
-        join_dimension(_long_runs(texts, key, text, long), long, phrase, "left_semi")
-    )
+    short_runs, long_runs = _short_runs(texts, text, phrase), _long_runs(texts, key, text, long)
+    found_short = join_dimension(short_runs, short, phrase, "left_semi", spread_by=[key])
+    found_long = join_dimension(long_runs, long, phrase, "left_semi", spread_by=[key])
+    return found_short.unionByName(found_long)
 
 
 def _short_runs(texts: DataFrame, text: str, out: str) -> DataFrame:
-    runs = F.transform(
-        sliding_runs(F.col(text), _SHORT),
-        lambda run: F.array(*(F.substring(run, 1, n) for n in range(1, _SHORT)), run),
+    """The distinct short runs of each text.
+
+    They are the beginnings of its longest short runs. Once those are sorted, a beginning is new
+    exactly if the run before does not share it, so no shuffle is needed to drop the repeats.
+    """
+    return (
+        texts.withColumn("_run", F.sort_array(sliding_runs(F.col(text), _SHORT)))
+        .withColumn("_before", F.array_prepend("_run", ""))
+        .select(*texts.columns, F.inline(F.arrays_zip("_run", "_before")))
+        .withColumn("_length", F.explode(F.sequence(F.lit(1), F.length("_run"))))
+        .withColumn(out, F.left("_run", "_length"))
+        .where(~F.startswith("_before", out))
+        .drop(text, "_run", "_before", "_length")
     )
-    return texts.withColumn(out, F.explode(F.array_distinct(F.flatten(runs)))).drop(text)
 
 
 def _long_runs(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> DataFrame:
@@ -58,7 +68,7 @@ def _long_runs(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> Dat
         "_spans", lambda span: F.array_join(F.slice(text, span["start"] + 1, span["length"]), "")
     )
     return (
-        texts.join(spans, key)
+        texts.join(with_known_size(spans, "spans"), key)
         .withColumn(text, code_points(F.col(text)))
         .withColumn(phrase, F.explode(F.array_distinct(runs)))
         .drop(text, "_spans")

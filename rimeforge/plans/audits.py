@@ -7,7 +7,7 @@ from rimeforge import phonology
 from rimeforge.functions.constants import look_up
 from rimeforge.functions.sounds import description, sound, spelling
 from rimeforge.operators.constraints import check_field_count, find_violations, not_null
-from rimeforge.operators.joins import join_dimension
+from rimeforge.operators.joins import join_dimension, with_known_size
 from rimeforge.plans.lines import (
     accepted,
     judge_headword_delivery,
@@ -18,6 +18,7 @@ from rimeforge.plans.readings import with_entry_counts
 from rimeforge.plans.rules import SYLLABLE_RULES
 from rimeforge.schemas import FEATURES, FILE_ORDER, HEADWORD_FIELDS, SYLLABLE_FIELDS
 from rimeforge.sources.delimited import data_lines, split_fields
+from rimeforge.sources.scratch import materialize
 
 # The delivered field behind each typed column that has another name.
 _SOURCE_FIELDS = {"division_no": "division", "upper_speller": "fanqie", "lower_speller": "fanqie"}
@@ -75,6 +76,7 @@ def shared_keys(syllable_lines: DataFrame) -> DataFrame:
         keyed.groupBy("syllable_id")
         .agg(F.count("*").alias("n_lines"), F.count_distinct("version").alias("n_versions"))
         .where(F.col("n_lines") > 1)
+        .transform(with_known_size, "shared-keys")
     )
     return join_dimension(keyed.drop("version"), shared, "syllable_id").select(
         *FILE_ORDER, "syllable_id", "n_lines", "n_versions"
@@ -122,14 +124,19 @@ def broken_upserts(edits: DataFrame) -> DataFrame:
 
 def unused_syllables(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
     """The syllables without entries, and whether another syllable with that sound has some."""
-    sounds = syllables.select("syllable_id", sound())
-    used = headwords.select("syllable_id").distinct()
-    attested = (
-        sounds.join(used, "syllable_id", "left_semi")
-        .select("sound", F.lit(True).alias("attested"))
+    used = headwords.select("syllable_id", F.lit(True).alias("used")).distinct()
+    # One row per unused syllable, and one without an id per sound that is in use.
+    unused_id = F.when(F.col("used").isNull(), F.col("syllable_id"))
+    sounds = (
+        syllables.join(used, "syllable_id", "left")
+        .select(unused_id.alias("syllable_id"), *FEATURES)
         .distinct()
+        .select("syllable_id", sound())
+        .transform(materialize, "sounds")
     )
-    unused = sounds.join(used, "syllable_id", "left_anti")
+    in_use = F.col("syllable_id").isNull()
+    unused = sounds.where(~in_use)
+    attested = sounds.where(in_use).select("sound", F.lit(True).alias("attested"))
     return join_dimension(unused, attested, "sound", "left").select(
         "syllable_id",
         description(F.col("sound")).alias("description"),

@@ -12,6 +12,7 @@ from rimeforge.plans.loading import Source, headword_tables, lines_of
 from rimeforge.plans.readings import with_entry_counts
 from rimeforge.schemas import SYLLABLE_VALUES, SYLLABLES
 from rimeforge.sources.releases import Release
+from rimeforge.sources.tables import in_key_order
 
 _APPENDED = "appended_deliveries"
 
@@ -67,6 +68,13 @@ def append_headwords(release: Release, source: Source) -> Release:
     return draft.publish()
 
 
+def compact_entries(release: Release, n_files: int | None = None) -> Release:
+    """Rewrite the entries, which gain a folder with every append, as few files in key order."""
+    draft = release.revise()
+    draft.write(headwords=in_key_order(release.table("headwords"), "headword_id", n_files))
+    return draft.publish()
+
+
 def diff_syllables(syllables: DataFrame, lines: DataFrame, headwords: DataFrame) -> DataFrame:
     """Each value that a delivery would change, and the number of entries that this touches."""
     changes = (

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from rimeforge import phonology
 from rimeforge.functions.sounds import description, sound
-from rimeforge.operators.joins import join_dimension
+from rimeforge.operators.joins import join_dimension, with_known_size
 from rimeforge.operators.normalize import blank_to_null, decode_numeral, split_spelling
 from rimeforge.operators.search import find_phrases
 from rimeforge.plans.readings import entries_with, homes, with_entry_counts, with_home
 from rimeforge.schemas import FEATURES, SPELLERS
+from rimeforge.sources.scratch import materialize
 
 # The pieces of a well-formed description, in order.
 _DESCRIPTION_PIECES = {
@@ -27,12 +28,17 @@ def _asked(lookups: DataFrame, kind: str, min_length: int) -> DataFrame:
     return lookups.where((F.col("lookup_kind") == kind) & (F.length("term") >= min_length))
 
 
+def _terms(lookups: DataFrame, kind: str, min_length: int) -> DataFrame:
+    return with_known_size(_asked(lookups, kind, min_length).select("term").distinct(), "terms")
+
+
 def lookup_headwords(lookups: DataFrame, headwords: DataFrame, syllables: DataFrame) -> DataFrame:
     """Each reading of each character that was asked for, with its first definition."""
     terms = (
         _asked(lookups, "headword", min_length=1)
         .groupBy("term")
         .agg(F.count_distinct("lookup_id").alias("n_lookups"))
+        .transform(with_known_size, "terms")
     )
     entries = headwords.withColumnRenamed("headword", "term")
     wanted = join_dimension(entries, terms.select("term"), "term", "left_semi")
@@ -56,7 +62,7 @@ def lookup_descriptions(
     lookups: DataFrame, syllables: DataFrame, headwords: DataFrame
 ) -> DataFrame:
     """Each typed description split into its features, with the syllables and entries it names."""
-    terms = _asked(lookups, "description", min_length=0).select("term").distinct()
+    terms = _terms(lookups, "description", min_length=0)
     pieces = {
         name: F.when(F.col("well_formed"), F.regexp_extract("term", _DESCRIPTION, group))
         for group, name in enumerate(_DESCRIPTION_PIECES, 1)
@@ -83,8 +89,8 @@ def lookup_spellings(lookups: DataFrame, syllables: DataFrame, headwords: DataFr
 
     The initial is that of the upper speller's home, and the rest is that of the lower's.
     """
-    terms = _asked(lookups, "spelling", min_length=2).select("term").distinct()
-    character_homes = homes(headwords, syllables)
+    terms = _terms(lookups, "spelling", min_length=2)
+    character_homes = materialize(homes(headwords, syllables), "homes")
     spelled = F.when(
         F.col("upper").isNotNull() & F.col("lower").isNotNull(),
         F.struct("upper.initial", *(f"lower.{name}" for name in FEATURES[1:])),
@@ -106,7 +112,7 @@ def lookup_spellings(lookups: DataFrame, syllables: DataFrame, headwords: DataFr
 
 def search_glosses(lookups: DataFrame, headwords: DataFrame) -> DataFrame:
     """For each phrase that was asked for, the entries whose definition contains it."""
-    terms = _asked(lookups, "gloss", min_length=1).select("term").distinct()
+    terms = _terms(lookups, "gloss", min_length=1)
     entries = headwords.select("headword_id", "headword", "gloss")
     hits = (
         find_phrases(entries, "headword_id", "gloss", terms)

@@ -1,5 +1,6 @@
 """Checking a pair of typed tables, publishing them, and summing up what was published."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from rimeforge.errors import ConstraintError
 from rimeforge.operators.constraints import find_violations, repeated_keys
 from rimeforge.plans.rules import HEADWORD_RULES, SYLLABLE_RULES
-from rimeforge.plans.views import headwords_full, syllables_full
 from rimeforge.schemas import HEADWORDS, SYLLABLES
 from rimeforge.sources.releases import Release, begin_release
 
@@ -16,14 +16,22 @@ SUMMARY_SCHEMA = (
     "relation_name string, n_rows bigint, n_syllable_ids bigint, min_key bigint, max_key bigint"
 )
 
+_KEYS = {
+    "syllables": "syllable_id",
+    "headwords": "headword_id",
+    "syllables_full": "syllable_id",
+    "headwords_full": "headword_id",
+}
+
 
 def constraint_report(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
     """One row per table, column and broken rule, with ``n_rows`` and an ``example_key``."""
     findings = []
-    for name, table, key, rules in (
-        ("syllables", syllables, "syllable_id", SYLLABLE_RULES),
-        ("headwords", headwords, "headword_id", HEADWORD_RULES),
+    for name, table, rules in (
+        ("syllables", syllables, SYLLABLE_RULES),
+        ("headwords", headwords, HEADWORD_RULES),
     ):
+        key = _KEYS[name]
         where = (F.lit(name).alias("table_name"), F.col(key).alias("key"))
         findings += [
             find_violations(table, rules).select(
@@ -55,23 +63,17 @@ def publish_dataset(syllables: DataFrame, headwords: DataFrame, root: str) -> Re
     return draft.publish()
 
 
-def release_summary(release: Release) -> DataFrame:
-    """The size and key range of each of the four relations of a release."""
-    syllables, headwords = release.table("syllables"), release.table("headwords")
+def summarize_relations(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The size and key range of the two tables and the two views, as a reader sees them."""
     summaries = (
-        relation.agg(
-            F.lit(name).alias("relation_name"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("syllable_id").alias("n_syllable_ids"),
-            F.min(key).alias("min_key"),
-            F.max(key).alias("max_key"),
-        )
-        for name, relation, key in (
-            ("syllables", syllables, "syllable_id"),
-            ("headwords", headwords, "headword_id"),
-            ("syllables_full", syllables_full(syllables), "syllable_id"),
-            ("headwords_full", headwords_full(headwords, syllables), "headword_id"),
+        relations[name].selectExpr(
+            f"'{name}' AS relation_name",
+            "count(*) AS n_rows",
+            "count(DISTINCT syllable_id) AS n_syllable_ids",
+            f"min({key}) AS min_key",
+            f"max({key}) AS max_key",
         )
+        for name, key in _KEYS.items()
     )
     return reduce(DataFrame.union, summaries)
 

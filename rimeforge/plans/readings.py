@@ -9,7 +9,8 @@ from rimeforge.schemas import SYLLABLE_VALUES
 
 def entries_with(headwords: DataFrame, syllables: DataFrame, *columns: str | Column) -> DataFrame:
     """The entries whose syllable exists, with the given columns of that syllable."""
-    return join_dimension(headwords, syllables.select("syllable_id", *columns), "syllable_id")
+    wanted = syllables.select("syllable_id", *columns)
+    return join_dimension(headwords, wanted, "syllable_id", spread_by=["headword_id"])
 
 
 def without_glosses(headwords: DataFrame) -> DataFrame:

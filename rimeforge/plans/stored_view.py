@@ -15,9 +15,10 @@ _COPIED_VERSION = "headwords_full_version"
 
 
 def store_headwords_full(release: Release) -> Release:
-    """Publish the next version of a release with the view stored as ``headwords_full``."""
+    """Publish the next version of a release with the view as ``stored_headwords_full``."""
     draft = release.revise()
-    draft.write(headwords_full=headwords_full(draft.table("headwords"), draft.table("syllables")))
+    view = headwords_full(draft.table("headwords"), draft.table("syllables"))
+    draft.write(stored_headwords_full=view)
     draft.notes[_COPIED_VERSION] = draft.version
     return draft.publish()
 
@@ -28,7 +29,7 @@ def refresh_headwords_full(release: Release) -> Release:
     Only the entries of those syllables are joined again. They are listed in ``entry_changes``
     as ``added``, ``changed`` or ``removed``.
     """
-    if "headwords_full" not in release:
+    if "stored_headwords_full" not in release:
         raise StaleCopyError(f"{release.root} has no stored view to refresh")
     copied = open_release(release.spark, release.root, release.notes[_COPIED_VERSION])
     if copied.paths("headwords") != release.paths("headwords"):
@@ -39,9 +40,8 @@ def refresh_headwords_full(release: Release) -> Release:
     changed = materialize(compared.where(~old.eqNullSafe(new)), "changed-syllables")
     headwords = release.table("headwords")
 
-    untouched = join_dimension(
-        release.table("headwords_full"), changed.select("syllable_id"), "syllable_id", "left_anti"
-    )
+    copy = release.table("stored_headwords_full")
+    untouched = join_dimension(copy, changed.select("syllable_id"), "syllable_id", "left_anti")
     remaining = changed.where(new.isNotNull()).select("syllable_id", "new.*")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     changes = entries_with(
@@ -54,7 +54,7 @@ def refresh_headwords_full(release: Release) -> Release:
 
     draft = release.revise()
     draft.write(
-        headwords_full=headwords_full(headwords, remaining).unionByName(untouched),
+        stored_headwords_full=headwords_full(headwords, remaining).unionByName(untouched),
         entry_changes=changes.select(
             "headword_id", "syllable_id", "outcome", "old_description", "new_description"
         ),

@@ -4,19 +4,15 @@ Tables that hold several editions have an ``edition_id`` column. It then leads t
 and is part of the key that joins them.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rimeforge.operators import taxonomies
 from rimeforge.operators.joins import join_dimension
 from rimeforge.operators.normalize import compose_description, encode_numeral
 from rimeforge.schemas import (
-    HEADWORDS,
     HEADWORDS_FULL_COLUMNS,
     NATIVE_COLUMNS,
     NATIVE_RELATIONS,
-    SYLLABLES,
     SYLLABLES_FULL_COLUMNS,
 )
 from rimeforge.sources.releases import Release
@@ -46,56 +42,60 @@ def with_derived_columns(syllables: DataFrame) -> DataFrame:
 
 def syllables_full(syllables: DataFrame) -> DataFrame:
     """Each syllable with its derived columns. A projection only: nothing is joined or shuffled."""
-    return with_derived_columns(syllables).select(*_scope(syllables), *SYLLABLES_FULL_COLUMNS)
+    return with_derived_columns(syllables).selectExpr(*_scope(syllables), *SYLLABLES_FULL_COLUMNS)
 
 
 def headwords_full(headwords: DataFrame, syllables: DataFrame) -> DataFrame:
     """Each entry with the columns of its syllable. Entries without a syllable are left out."""
-    return _entries_with(headwords, syllables_full(syllables), join_dimension)
+    return _with_syllable(headwords, syllables_full(syllables))
 
 
-def _entries_with(headwords: DataFrame, full: DataFrame, join: Callable) -> DataFrame:
+def _with_syllable(headwords: DataFrame, full: DataFrame) -> DataFrame:
     scope = _scope(headwords)
-    return join(headwords, full, [*scope, "syllable_id"]).select(*scope, *HEADWORDS_FULL_COLUMNS)
+    joined = join_dimension(headwords, full, [*scope, "syllable_id"], spread_by=["headword_id"])
+    return joined.selectExpr(*scope, *HEADWORDS_FULL_COLUMNS)
 
 
 def relations(syllables: DataFrame, headwords: DataFrame) -> dict[str, DataFrame]:
-    """The two tables and the two views, by name, for queries that are not known yet.
-
-    Nothing is read here. Which keys are hot depends on a query's filters, so this join leaves
-    them to Spark's adaptive skew handling instead of sampling the table in advance.
-    """
+    """The two tables and the two views, by name."""
     full = syllables_full(syllables)
     return {
-        "syllables": syllables.select(*_scope(syllables), *SYLLABLES.names),
-        "headwords": headwords.select(*_scope(headwords), *HEADWORDS.names),
+        "syllables": syllables,
+        "headwords": headwords,
         "syllables_full": full,
-        "headwords_full": _entries_with(headwords, full, DataFrame.join),
+        "headwords_full": _with_syllable(headwords, full),
     }
 
 
 def register_views(
-    spark: SparkSession, tables: Mapping[str, DataFrame], native_names: bool = False
-) -> None:
-    """Expose ``syllables``, ``headwords`` and their two views to this session's SQL.
+    syllables: DataFrame, headwords: DataFrame, native_names: bool = False
+) -> dict[str, DataFrame]:
+    """Expose ``syllables``, ``headwords`` and their two views to SQL, and return all four.
 
     With ``native_names`` they are also exposed as 小韻, 字頭, 小韻全 and 字頭全, with Chinese
-    column names. SQL has to put those in backquotes.
+    column names. SQL has to put those in backquotes. If the tables are large, the entries' keys
+    are sampled once here, so that no later query stalls on a hot syllable.
     """
-    for name, relation in relations(tables["syllables"], tables["headwords"]).items():
+    exposed = relations(syllables, headwords)
+    for name, relation in exposed.items():
         relation.createOrReplaceTempView(name)
         if native_names:
             columns = [NATIVE_COLUMNS.get(column, column) for column in relation.columns]
             relation.toDF(*columns).createOrReplaceTempView(f"`{NATIVE_RELATIONS[name]}`")
+    return exposed
 
 
-def register_release(release: Release, native_names: bool = False) -> None:
-    """``register_views`` for the tables of a release."""
-    tables = {name: release.table(name) for name in ("syllables", "headwords")}
-    register_views(release.spark, tables, native_names)
+def register_release(release: Release, native_names: bool = False) -> dict[str, DataFrame]:
+    """Expose all tables of a release by name, and the two views if it holds a dictionary."""
+    exposed = {name: release.table(name) for name in release.table_names()}
+    for name, table in exposed.items():
+        table.createOrReplaceTempView(name)
+    if "syllables" in release and "headwords" in release:
+        exposed |= register_views(exposed["syllables"], exposed["headwords"], native_names)
+    return exposed
 
 
-def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
+def run_sql(syllables: DataFrame, headwords: DataFrame, sql: str) -> DataFrame:
     """Answer SQL that uses the four relations, by their plain or their native names."""
-    register_views(spark, tables, native_names=True)
-    return spark.sql(sql)
+    register_views(syllables, headwords, native_names=True)
+    return syllables.sparkSession.sql(sql)

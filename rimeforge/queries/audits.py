@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rimeforge.operators.constraints import check_foreign_key
 from rimeforge.plans import audits
 from rimeforge.queries import shared_sql as sql
-from rimeforge.sources.tables import read_table, read_tables
+from rimeforge.sources.datasets import read_table, read_tables
 
 _DELIVERY = ("syllable_lines", "headword_lines")
 

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rimeforge.errors import ConstraintError
 from rimeforge.plans import editions, loading, publishing, renumbering, views
 from rimeforge.queries import shared_sql as sql
+from rimeforge.sources.datasets import read_table, read_tables, table_paths
 from rimeforge.sources.releases import Release
 from rimeforge.sources.scratch import scratch_path
-from rimeforge.sources.tables import read_table, read_tables, table_path
 
 _log = logging.getLogger(__name__)
 
 
 def _expose_entries(release: Release) -> DataFrame:
     """Register a release's tables and views, and return its full entry view."""
-    views.register_release(release)
-    return views.headwords_full(release.table("headwords"), release.table("syllables"))
+    return views.register_release(release)["headwords_full"]
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ QUALIFY row_number() OVER (PARTITION BY edition_id ORDER BY file_kind DESC, line
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish every edition that has no fault, and return the full entry view."""
-    source = table_path(data_dir, "source_files")
+    (source,) = table_paths(spark, data_dir, "source_files")
     return _expose_entries(editions.build_editions(spark, source, scratch_path(spark, "editions")))
 
 
@@ -141,8 +140,7 @@ def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     except ConstraintError as error:
         _log.error("nothing was published: %s", error)
         return spark.createDataFrame([], publishing.SUMMARY_SCHEMA)
-    views.register_release(release)
-    return publishing.release_summary(release)
+    return publishing.summarize_relations(views.register_release(release))
 
 
 PUBLISH_RELEASE_SQL = """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimeforge.plans import entries, glosses
 from rimeforge.queries import shared_sql as sql
-from rimeforge.sources.tables import read_table, read_tables
+from rimeforge.sources.datasets import read_table, read_tables
 
 
 def homophone_positions(spark: SparkSession, data_dir: str) -> DataFrame:

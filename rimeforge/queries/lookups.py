@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimeforge.plans import lookups
 from rimeforge.queries import shared_sql as sql
-from rimeforge.sources.tables import read_tables
+from rimeforge.sources.datasets import read_tables
 
 
 def lookup_headwords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimeforge.plans import deliveries, edits, stored_view
 from rimeforge.queries import shared_sql as sql
-from rimeforge.sources.releases import Release, adopt_tables
+from rimeforge.sources.datasets import adopt_tables, read_table, read_tables
+from rimeforge.sources.releases import Release
 from rimeforge.sources.scratch import scratch_path
-from rimeforge.sources.tables import read_table, read_tables
 
 
 def _stored_release(spark: SparkSession, data_dir: str) -> Release:

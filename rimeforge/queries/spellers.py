@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimeforge.plans import clustering, prediction, spellers
 from rimeforge.queries import shared_sql as sql
+from rimeforge.sources.datasets import read_table, read_tables
 from rimeforge.sources.scratch import scratch_path
-from rimeforge.sources.tables import read_table, read_tables
 
 _log = logging.getLogger(__name__)
 

@@ -13,9 +13,9 @@ from rimeforge.plans import lines, publishing, views
 from rimeforge.queries import shared_sql as sql
 from rimeforge.schemas import FILE_ORDER, HEADWORD_FIELDS, SPELLERS, SYLLABLE_FIELDS, SYLLABLES
 from rimeforge.sources import tables
+from rimeforge.sources.datasets import read_table, read_tables, table_paths
 from rimeforge.sources.delimited import data_lines, split_fields
 from rimeforge.sources.scratch import scratch_path
-from rimeforge.sources.tables import read_table, read_tables
 
 _FINDING = ("edit_id", "column_name", "rule", "bad_value")
 
@@ -311,7 +311,7 @@ WRITE_TABLE_SQL = "SELECT * FROM syllables"
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The syllables, rewritten as well-sized files in key order and read back."""
-    source = tables.table_path(data_dir, "syllables")
+    source = table_paths(spark, data_dir, "syllables")
     path = tables.compact_table(spark, source, scratch_path(spark, "compacted"), "syllable_id")
     return spark.read.schema(SYLLABLES).parquet(path)
 
@@ -330,8 +330,7 @@ PUBLISH_DATASET_SQL = "SELECT * FROM headwords"
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's reading, selected by SQL from the view under its Chinese names."""
-    stored = {name: read_table(spark, data_dir, name) for name in ("syllables", "headwords")}
-    views.register_views(spark, stored, native_names=True)
+    views.register_views(*read_tables(spark, data_dir, "syllables", "headwords"), native_names=True)
     return spark.sql(
         "SELECT `字頭號` AS headword_id, `字頭` AS headword, `音韻描述` AS description FROM `字頭全`"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimeforge.plans import categories, views
 from rimeforge.queries import shared_sql as sql
-from rimeforge.sources.tables import read_table, read_tables
+from rimeforge.sources.datasets import read_table, read_tables
 
 # Unrounded syllables with a voiced initial in the rising tone, which later became departing.
 _VOICED_RISING = categories.Category(
@@ -43,8 +43,7 @@ SELECT {sql.ENTRY_COLUMNS} FROM headwords JOIN full_syllables USING (syllable_id
 
 def sql_over_views(spark: SparkSession, data_dir: str, text: str = _ENTRIES_BY_CLASS) -> DataFrame:
     """Answer SQL over the tables and views; by default, count entries by three classes."""
-    tables = {name: read_table(spark, data_dir, name) for name in ("syllables", "headwords")}
-    return views.run_sql(spark, tables, text)
+    return views.run_sql(*read_tables(spark, data_dir, "syllables", "headwords"), text)
 
 
 SQL_OVER_VIEWS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Declared schemas and column lists. Nothing in the library infers a schema.
+"""Declared schemas and column lists.
 
 All fields are nullable, because Parquet does not enforce anything else. The rules that stored
 rows must keep are in ``plans.rules``.

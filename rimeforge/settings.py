@@ -16,13 +16,14 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
-
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.rimeforge.hotKeyRows", 200_000)
 
-# An ordered table is not cut into slices that would hold fewer rows than this on average.
-MIN_SLICE_ROWS = Setting("spark.rimeforge.minSliceRows", 256)
-
 # A graph is contracted across the cluster until it has at most this many links.
 TASK_GRAPH_LINKS = Setting("spark.rimeforge.taskGraphLinks", 500_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that Spark starts a shuffle with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rimeforge.sources.folders import Folder
 from rimeforge.sources.scratch import materialize
 
-_LINE_END = "\r\n|\r|\n"
+_LINES_PER_BLOCK = 8192
 
 
 def scan_delimited(
@@ -72,25 +72,28 @@ def explode_lines(files: DataFrame, content: str) -> DataFrame:
     """Replace a binary column of whole files by ``line_no`` and ``line_text``, one row per line.
 
     Lines end at LF, CRLF or CR, and a final ending adds no line. No file vanishes: an empty one
-    gives a blank line 1, and a null one gives a row of nulls.
+    gives a blank line 1, and a null one gives a row of nulls. The lines are dealt out in blocks,
+    so the work on a very long file is shared by many tasks.
     """
     others = [name for name in files.columns if name != content]
     # Latin-1 maps bytes to characters one to one, so broken UTF-8 comes through the split as it is.
-    pieces = F.split(F.decode(_without_final_ending(F.col(content)), "ISO-8859-1"), _LINE_END)
-    return files.select(*others, F.posexplode_outer(pieces).alias("line_no", "line_text")).select(
-        *others,
-        (F.col("line_no").cast("bigint") + 1).alias("line_no"),
-        F.encode("line_text", "ISO-8859-1").cast("string").alias("line_text"),
-    )
-
-
-def _without_final_ending(content: Column) -> Column:
-    ending = (
-        F.when(F.substring(content, -2, 2) == b"\r\n", 2)
-        .when(F.substring(content, -1, 1).isin(b"\r", b"\n"), 1)
-        .otherwise(0)
+    text = F.decode(content, "ISO-8859-1")
+    for ending in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(ending), F.lit("\n"))
+    block = F.expr(f"slice(_lines, _first, least(_last - _first + 1, {_LINES_PER_BLOCK}))")
+    return (
+        files.select(*others, F.split(text, "\n").alias("_lines"))
+        .selectExpr("*", "greatest(size(_lines) - int(element_at(_lines, -1) = ''), 1) AS _last")
+        .selectExpr("*", f"explode(sequence(1, _last, {_LINES_PER_BLOCK})) AS _first")
+        .select(*others, "_first", block.alias("_block"))
+        .repartition(*others, "_first")
+        .select(*others, "_first", F.posexplode_outer("_block").alias("_at", "line_text"))
+        .select(
+            *others,
+            F.expr("bigint(_first) + _at AS line_no"),
+            F.encode("line_text", "ISO-8859-1").cast("string").alias("line_text"),
+        )
     )
-    return F.substring(content, 1, F.length(content) - ending)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

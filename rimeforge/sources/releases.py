@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rimeforge.errors import NotPublishedError, TargetExistsError
-from rimeforge.schemas import TABLES
 from rimeforge.sources.folders import Folder
-from rimeforge.sources.tables import table_path, write_table
+from rimeforge.sources.tables import write_table
 
 _MANIFESTS = "_versions/*.json"
 
@@ -55,11 +54,18 @@ class _TableSet:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table."""
-        return [self._folder.path(folder) for folder in self._tables[name]["folders"]]
+        return [self._folder.path(folder) for folder in self._entry(name)["folders"]]
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
 
     def table(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name))
+
+    def _entry(self, name: str) -> dict:
+        if name not in self:
+            raise NotPublishedError(f"{self.root} has no table {name}, only {self.table_names()}")
+        return self._tables[name]
 
     def _manifest(self) -> dict[str, Any]:
         return {"tables": self._tables, "notes": self.notes}
@@ -83,8 +89,7 @@ class Draft(_TableSet):
     def append(self, **tables: DataFrame) -> None:
         """Add rows to tables, or create them, without rewriting the rows they already hold."""
         conformed = {
-            name: df.to(StructType.fromJson(self._tables[name]["schema"])) if name in self else df
-            for name, df in tables.items()
+            name: df.to(self.schema(name)) if name in self else df for name, df in tables.items()
         }
         for name, added in self._write_all(conformed).items():
             earlier = self._tables[name]["folders"] if name in self else []
@@ -100,10 +105,10 @@ class Draft(_TableSet):
             self._folder.create_json(receipt, self._write_all(make_tables()))
         self._tables.update(self._folder.read_json(receipt))
 
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
+    def adopt(self, name: str, paths: Iterable[str], schema: StructType) -> None:
         """Take in an existing Parquet table where it lies, without copying it."""
-        folder = Folder(self.spark, path).path()
-        self._tables[name] = {"schema": schema.jsonValue(), "folders": [folder]}
+        folders = [Folder(self.spark, path).path() for path in paths]
+        self._tables[name] = {"schema": schema.jsonValue(), "folders": folders}
 
     def project(self, name: str, source: str, schema: StructType) -> None:
         """Offer some columns of the table ``source`` as a table of their own, on the same files."""
@@ -161,11 +166,3 @@ def begin_release(spark: SparkSession, root: str) -> Draft:
     if set(Folder(spark, root).names("[!_.]*")) - {"tables"}:
         raise TargetExistsError(f"{root} already holds other data")
     return Draft(spark, root, 1, {})
-
-
-def adopt_tables(spark: SparkSession, data_dir: str, names: Iterable[str], root: str) -> Release:
-    """Publish tables of a data folder as a first version, without copying or checking them."""
-    draft = begin_release(spark, root)
-    for name in names:
-        draft.adopt(name, table_path(data_dir, name), TABLES[name])
-    return draft.publish()

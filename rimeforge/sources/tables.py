@@ -1,26 +1,10 @@
-"""Parquet tables: reading with a declared schema, writing and compacting."""
+"""Writing and compacting Parquet tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rimeforge.schemas import TABLES
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, as one file or as a folder of files."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``schemas.TABLES``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
-
 
 def write_table(df: DataFrame, schema: StructType, path: str) -> str:
     """Write the columns of ``schema``, in its order and types. Fails if the path exists."""
@@ -39,8 +23,12 @@ def in_key_order(df: DataFrame, key: str | Sequence[str], n_files: int | None =
 
 
 def compact_table(
-    spark: SparkSession, src: str, dst: str, key: str | Sequence[str], n_files: int | None = None
+    spark: SparkSession,
+    src: str | Sequence[str],
+    dst: str,
+    key: str | Sequence[str],
+    n_files: int | None = None,
 ) -> str:
     """Copy the table at ``src`` to the new folder ``dst``, as few files in key order."""
-    table = spark.read.parquet(src)
+    table = spark.read.parquet(*([src] if isinstance(src, str) else src))
     return write_table(in_key_order(table, key, n_files), table.schema, dst)

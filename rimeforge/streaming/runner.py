@@ -18,7 +18,8 @@ def read_stream(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)
 
 
 def start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
@@ -72,10 +73,10 @@ def replay(
     table.write.option("maxRecordsPerFile", rows_per_batch).parquet(feed.path("waiting"))
 
     waiting = feed.names("waiting/part-*")
-    files_per_batch = math.ceil(len(waiting) / n_batches)
     for n in batches_per_run:
-        arriving, waiting = waiting[: n * files_per_batch], waiting[n * files_per_batch :]
-        for name in arriving:
+        n_files = math.ceil(len(waiting) * n / n_batches)
+        for name in waiting[:n_files]:
             feed.move(f"waiting/{name}", f"inbox/{name}")
-        stream = read_stream(spark, feed.path("inbox"), table.schema, files_per_batch)
+        waiting, n_batches = waiting[n_files:], n_batches - n
+        stream = read_stream(spark, feed.path("inbox"), table.schema, math.ceil(n_files / n) or 1)
         job(stream).awaitTermination()

@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from rimeforge.plans.loading import build_release
 from rimeforge.session import build_session
+from rimeforge.sources.datasets import adopt_tables
+from tests import golden
+from tests.awkward_data import awkward_tables, write_tables
 from tests.support import AS_IF_LARGE, configured
 
 
@@ -35,3 +39,37 @@ def as_if_large(spark):
     """Make small tables take the ways that are meant for large ones."""
     with configured(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    """A folder that does not exist yet."""
+    return str(tmp_path / "target")
+
+
+@pytest.fixture(scope="session")
+def golden_release(spark, tmp_path_factory):
+    """The golden dictionary, built once. Tests that change a release take ``release``."""
+    folder = tmp_path_factory.mktemp("golden")
+    return build_release(spark, *golden.write_delivery(folder), str(folder / "release"))
+
+
+@pytest.fixture
+def release(spark, golden_release, tmp_path):
+    names = ("syllables", "headwords")
+    return adopt_tables(spark, golden_release.root, names, str(tmp_path / "release"))

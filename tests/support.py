@@ -1,11 +1,17 @@
 """Helpers for building small inputs and comparing results."""
 
 import sys
+from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rimeforge import settings
 from rimeforge.schemas import LINES, TABLES
@@ -14,7 +20,6 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     settings.HOT_KEY_ROWS.key: "20",
-    settings.MIN_SLICE_ROWS.key: "2",
     settings.TASK_GRAPH_LINKS.key: "20",
 }
 
@@ -43,9 +48,20 @@ def configured(spark, options):
                 spark.conf.set(key, value)
 
 
+def arrow_table(content, schema):
+    records = [dict(zip(schema.names, row, strict=True)) for row in content]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark, content, schema):
+    """A small DataFrame. Going through Arrow spares each job the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(content, schema), schema)
+
+
 def table(spark, name, content):
     """A small table with one of the declared schemas."""
-    return spark.createDataFrame(content, TABLES[name])
+    return frame(spark, content, TABLES[name])
 
 
 def delivery(spark, files):
@@ -55,7 +71,17 @@ def delivery(spark, files):
         for name, lines in files.items()
         for line_no, text in enumerate(["header", *lines], 1)
     ]
-    return spark.createDataFrame(content[::-1], LINES)
+    return frame(spark, content[::-1], LINES)
+
+
+def upsert(edit_id, day, key, tone, rhyme="東"):
+    """A row of ``syllable_edits``, dated to a day of January 2024."""
+    row = ("端", None, 1, None, rhyme, tone, None, None)
+    return (edit_id, datetime(2024, 1, day), "upsert", key, *row)
+
+
+def delete(edit_id, day, key):
+    return (edit_id, datetime(2024, 1, day), "delete", key, *[None] * 8)
 
 
 def in_order(tuples):
@@ -96,3 +122,24 @@ def assert_matches_sql(df, sql, data_dir):
 
 def _roughly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+
+def plan_of(df):
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(df):
+    """The share of all rows that lies in the fullest partition."""
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def files_in(folder):
+    """All files below a folder with their content, to show that nothing has changed."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(df):
+    """The same table, but any task that reads a row of it fails."""
+    return df.where(F.raise_error(F.concat(F.lit("failing on purpose at "), df[0])).isNull())
