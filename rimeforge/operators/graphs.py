@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.operators.joins import join_dimension
-from rimeforge.settings import TASK_GRAPH_LINKS
+from rimeforge.settings import task_graph_links
 from rimeforge.sources.scratch import materialize, materialize_measured
 
 # Joins between two scratch tables. Three make a path four times as long.
@@ -28,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour with the lowest hash, which is expected to
     remove at least a quarter of the linked nodes (Łącki, Mirrokni and Włodarczyk, "Connected
     Components at Scale via Local Contractions", 2018). Once the links that remain are counted at
-    ``TASK_GRAPH_LINKS`` or fewer, one task merges them.
+    ``spark.rimeforge.taskGraphLinks`` or fewer, one task merges them.
     """
-    limit = TASK_GRAPH_LINKS.value(links.sparkSession)
+    limit = task_graph_links(links.sparkSession)
     links, n_links = _distinct_links(links.toDF("a", "b").dropna())
     merges = []
     while n_links > limit:

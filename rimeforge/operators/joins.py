@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.functions.constants import constant
-from rimeforge.settings import HOT_KEY_ROWS, shuffle_partitions
+from rimeforge.settings import shuffle_partitions
 from rimeforge.sources.scratch import materialize
 
-# Keys beyond the largest 256 hold under 0.4% of the rows each, and are joined without salt.
+# Hot keys are looked for in a sample of about this much of the input, whatever its size.
+_SAMPLE_BYTES = 4 * 2**20
+_MIN_SAMPLE_FRACTION = 1e-6
+# A key that is sampled less often than this may be there by chance.
+_MIN_SAMPLED_ROWS = 20
+# Any further key holds under 0.4% of the rows, and is left to Spark's adaptive skew handling.
 _MAX_HOT_KEYS = 256
-# The sample is sized so that a key at the threshold is expected this many times.
-_SAMPLED_PER_HOT_KEY = 100
 # Several salts per task even out the chance collisions of hash partitioning.
 _SALTS_PER_TASK = 16
 
@@ -45,7 +48,8 @@ def join_dimension(
         if fact.schema[name].dataType.simpleString() != dim.schema[name].dataType.simpleString():
             raise TypeError(f"the join key {name} has different types on the two sides")
 
-    salts = {} if _reads_little(fact) or _is_small(dim) else _salts_by_key_hash(fact, key)
+    has_small_side = _input_bytes(fact) <= _broadcast_limit(fact) or _is_small(dim)
+    salts = {} if has_small_side else _salts_by_key_hash(fact, key)
     if not salts:
         return fact.join(dim, key, how)
 
@@ -89,29 +93,21 @@ def _is_small(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df)
 
 
-def _reads_little(df: DataFrame) -> bool:
-    """Whether all inputs of ``df`` are so small that no key can be too much for one task."""
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the largest table that ``df`` reads."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
-    return largest <= _broadcast_limit(df)
+    return max(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
 
 
 def _salts_by_key_hash(fact: DataFrame, key: list[str]) -> dict[int, int]:
-    """The number of salts that each hot key needs, by the key's hash."""
-    spark = fact.sparkSession
-    hot_rows = HOT_KEY_ROWS.value(spark)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    hottest = (
-        fact.select(*key)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*key).alias("key_hash"))
-        .agg((F.count("*") / fraction / hot_rows).alias("n_tasks"))
-        .where(F.col("n_tasks") > 1)
-        .orderBy(F.desc("n_tasks"))
-        .take(_MAX_HOT_KEYS)
-    )
-    max_tasks = shuffle_partitions(spark)
+    """The number of salts for each key that would fill over half a task, by the key's hash."""
+    fraction = max(_SAMPLE_BYTES / max(_input_bytes(fact), _SAMPLE_BYTES), _MIN_SAMPLE_FRACTION)
+    sample = fact.select(F.xxhash64(*key).alias("key_hash")).sample(fraction, seed=0)
+    with_total = sample.rollup("key_hash").count()
+    sampled = dict(with_total.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    per_task = sampled.pop(None, 0) / shuffle_partitions(fact.sparkSession)
     return {
-        key_hash: _SALTS_PER_TASK * min(math.ceil(n_tasks), max_tasks)
-        for key_hash, n_tasks in hottest
+        key_hash: math.ceil(_SALTS_PER_TASK * n_rows / per_task)
+        for key_hash, n_rows in sampled.items()
+        if n_rows >= max(per_task / 2, _MIN_SAMPLED_ROWS)
     }

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,10 +27,11 @@ from rimeforge.settings import shuffle_partitions
 # bounds all that is collected or broadcast here.
 _MAX_SLICES = 2**16
 _SAMPLED_PER_SLICE = 16
-# Fewer rows than this are not worth a task, or an output file, of their own.
-_MIN_TASK_ROWS = 2**14
 
-_SLICE = 16
+# Like adaptive execution, use all cores unless the table is tiny, and further tasks only as the
+# rows call for them. Each task becomes one file if the result is written.
+_MIN_TASK_ROWS = 2**11
+_USUAL_TASK_ROWS = 2**21
 
 # JSON has milliseconds by default, which would merge the cuts between rows that are close in time.
 _MICROSECONDS = {
@@ -65,7 +66,7 @@ class _Slicing:
             cuts = json.loads(sample.agg(F.to_json(spaced, _MICROSECONDS)).first()[0])
         listed = constant(cuts, ArrayType(keys.schema["key"].dataType)).alias("cuts")
         spark = df.sparkSession
-        n_tasks = min(shuffle_partitions(spark), n_rows // _MIN_TASK_ROWS + 1, len(cuts) + 1)
+        n_tasks = min(_n_tasks(spark, n_rows), len(cuts) + 1)
         return cls(columns, spark.range(1, numPartitions=1).select(listed), len(cuts), n_tasks)
 
     def add_slice(self, df: DataFrame) -> DataFrame:
@@ -89,6 +90,11 @@ class _Slicing:
         return sliced.withColumn(_TASK, task).repartitionById(self.n_tasks, _TASK)
 
 
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    wanted = max(spark.sparkContext.defaultParallelism, n_rows // _USUAL_TASK_ROWS)
+    return min(wanted, shuffle_partitions(spark), n_rows // _MIN_TASK_ROWS + 1)
+
+
 def assign_ids(
     df: DataFrame,
     order_by: Sequence[str],

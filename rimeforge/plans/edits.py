@@ -57,26 +57,37 @@ def apply_edits(release: Release, edits: DataFrame) -> Release:
     if "deciding_edits" in release:
         earlier = release.table("deciding_edits").withColumn("applied", F.lit(True))
         contenders = contenders.unionByName(earlier)
-    deciding = (
+    draft = release.revise()
+    rejected = unusable_edits(edits).distinct()
+    draft.write(deciding_edits=_deciding(contenders), rejected_edits=rejected)
+    draft.write(edited_syllables=_edited(draft.table("syllables"), draft.table("deciding_edits")))
+    draft.project("syllables", "edited_syllables", SYLLABLES)
+    return draft.publish()
+
+
+def syllables_as_of(syllables: DataFrame, edits: DataFrame, moment: datetime) -> DataFrame:
+    """The table with only the edits that were made by a moment, given in UTC without a zone."""
+    made = edits.where(F.col("edited_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    return _edited(syllables, _deciding(usable_edits(made).withColumn("applied", F.lit(False))))
+
+
+def _deciding(contenders: DataFrame) -> DataFrame:
+    """Each syllable's latest edit. It counts as ``applied`` if any copy of it does."""
+    return (
         contenders.groupBy("syllable_id")
         .agg(F.max(F.struct("edited_at", "edit_id", "applied", "row")).alias("edit"))
         .select("syllable_id", "edit.*")
     )
-    draft = release.revise()
-    draft.write(deciding_edits=deciding, rejected_edits=unusable_edits(edits).distinct())
-
-    row = F.when(~F.col("applied"), F.col("row")).otherwise(F.col("stored"))
-    merged = (
-        release.table("syllables")
-        .select("syllable_id", F.struct(*SYLLABLE_VALUES).alias("stored"))
-        .join(draft.table("deciding_edits"), "syllable_id", "full")
-        .withColumn("row", row)
+
+
+def _edited(syllables: DataFrame, deciding: DataFrame) -> DataFrame:
+    return (
+        syllables.select("syllable_id", F.struct(*SYLLABLE_VALUES).alias("stored"))
+        .join(deciding, "syllable_id", "full")
+        .withColumn("row", F.when(~F.col("applied"), F.col("row")).otherwise(F.col("stored")))
         .where(F.col("row").isNotNull())
         .select("syllable_id", "row.*", F.col("edit_id").alias("last_edit_id"))
     )
-    draft.write(edited_syllables=merged)
-    draft.project("syllables", "edited_syllables", SYLLABLES)
-    return draft.publish()
 
 
 def syllable_history(syllables: DataFrame, edits: DataFrame) -> DataFrame:
@@ -110,11 +121,3 @@ def syllable_history(syllables: DataFrame, edits: DataFrame) -> DataFrame:
         "description",
         *SPELLERS,
     )
-
-
-def versions_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The versions that held at a moment, given in UTC without a zone."""
-    at = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
-    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > at)
-    return history.where(begun & not_ended & ~F.col("deleted"))

@@ -108,14 +108,13 @@ def syllables_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 1)
 ) -> DataFrame:
     """The whole syllable table as it stood at a moment (UTC), for citing a reading by date."""
-    history = edits.syllable_history(*read_tables(spark, data_dir, "syllables", "syllable_edits"))
-    return edits.versions_as_of(history, moment)
+    tables = read_tables(spark, data_dir, "syllables", "syllable_edits")
+    return edits.syllables_as_of(*tables, moment)
 
 
 SYLLABLES_AS_OF_SQL = f"""
-SELECT * FROM ({SYLLABLE_HISTORY_SQL})
-WHERE version_no = 0 OR valid_from <= TIMESTAMP '2024-03-01'
-QUALIFY version_no = max(version_no) OVER (PARTITION BY syllable_id) AND NOT deleted"""
+WITH made AS (SELECT * FROM syllable_edits WHERE edited_at <= TIMESTAMP '2024-03-01')
+SELECT * FROM (WITH syllable_edits AS (SELECT * FROM made) SELECT * FROM ({APPLY_EDITS_SQL}))"""
 
 
 def refresh_headwords_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,13 @@
-"""Limits that decide how work is split. Each can be set like any other Spark setting."""
-
-from dataclasses import dataclass
+"""The session settings that decide how work is split."""
 
 from pyspark.sql import SparkSession
 
+TASK_GRAPH_LINKS = "spark.rimeforge.taskGraphLinks"
 
-@dataclass(frozen=True)
-class Setting:
-    """A whole-number setting of the Spark session."""
-
-    key: str
-    default: int
-
-    def value(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
-
-
-# A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.rimeforge.hotKeyRows", 200_000)
 
-# A graph is contracted across the cluster until it has at most this many links.
-TASK_GRAPH_LINKS = Setting("spark.rimeforge.taskGraphLinks", 500_000)
+def task_graph_links(spark: SparkSession) -> int:
+    """A graph is contracted across the cluster until it has at most this many links."""
+    return int(spark.conf.get(TASK_GRAPH_LINKS, "500000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

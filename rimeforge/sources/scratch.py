@@ -14,12 +14,12 @@ _application_folders: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder in ``spark.checkpoint.dir``. Only a one-machine session may lack it."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return "file://" + tempfile.gettempdir()
     raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
 

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rimeforge.functions.sounds import description
 from rimeforge.plans.edits import unusable_edits, usable_edits
 from rimeforge.sources.releases import Draft, open_release
-from rimeforge.streaming.runner import publish_batches
+from rimeforge.streaming.runner import MERGE_AFTER, merged_when_due, publish_batches
 
 
 def track_latest_edits(
-    edits: DataFrame, target: str, every: str | None = None, merge_after: int = 16
+    edits: DataFrame, target: str, every: str | None = None, merge_after: int = MERGE_AFTER
 ) -> StreamingQuery:
     """Keep the release at ``target`` up to date with ``states`` and ``rejected_edits``.
 
@@ -26,9 +26,7 @@ def track_latest_edits(
     def update(draft: Draft, batch: DataFrame) -> None:
         edit = F.struct("edited_at", "edit_id", "row").alias("latest")
         states = usable_edits(batch).select("syllable_id", edit, F.lit(1).alias("n_edits"))
-        if "states" in draft and len(draft.paths("states")) >= merge_after:
-            states = states.unionByName(draft.table("states"))
-            draft.discard("states")
+        states = merged_when_due(draft, "states", states, merge_after)
         draft.append(states=_combined(states), rejected_edits=unusable_edits(batch))
 
     return publish_batches(edits.dropDuplicates(["edit_id"]), target, update, every)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimeforge.sources.releases import Draft, open_release
 from rimeforge.sources.scratch import materialize
-from rimeforge.streaming.runner import publish_batches
+from rimeforge.streaming.runner import MERGE_AFTER, merged_when_due, publish_batches
 
 _COUNTS = ("n_lookups", "n_hits", "n_missed_terms")
 _HOUR_AND_TERM = ["hour_start", "term"]
@@ -22,7 +22,11 @@ def known_terms(headwords: DataFrame) -> DataFrame:
 
 
 def track_lookup_hits(
-    lookups: DataFrame, known: DataFrame, target: str, every: str | None = None
+    lookups: DataFrame,
+    known: DataFrame,
+    target: str,
+    every: str | None = None,
+    merge_after: int = MERGE_AFTER,
 ) -> StreamingQuery:
     """Keep the release at ``target`` up to date with ``hourly_hits`` and ``missed_terms``."""
     at = F.col("asked_at")
@@ -35,29 +39,47 @@ def track_lookup_hits(
     )
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        # Counting first leaves a common term one row per hour to join.
-        terms = (
-            batch.groupBy(*_HOUR_AND_TERM)
-            .agg(F.count("*").alias("n_lookups"))
-            .join(known.withColumn("hit", F.lit(True)), "term", "left")
-        )
-        missed = terms.where(F.col("hit").isNull()).select(*_HOUR_AND_TERM).dropna()
-        if "missed_terms" in draft:
-            missed = missed.join(draft.table("missed_terms"), _HOUR_AND_TERM, "left_anti")
-        counts = terms.select(
-            "hour_start", "n_lookups", F.when(F.col("hit"), F.col("n_lookups")).alias("n_hits")
-        ).unionByName(
-            missed.select("hour_start", F.lit(1).alias("n_missed_terms")), allowMissingColumns=True
-        )
-        if "hourly_hits" in draft:
-            counts = counts.unionByName(draft.table("hourly_hits"))
-        hourly = counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        draft.discard("hourly_hits")
-        draft.append(hourly_hits=hourly.fillna(0), missed_terms=missed)
+        terms = _judged_terms(draft, batch, known).persist()
+        try:
+            missed = terms.where("newly_missed").select(*_HOUR_AND_TERM)
+            missed = merged_when_due(draft, "missed_terms", missed, merge_after)
+            draft.append(missed_terms=missed.hint("rebalance").sortWithinPartitions("hour_start"))
+            draft.write(hourly_hits=_hourly_totals(draft, terms))
+        finally:
+            terms.unpersist()
 
     return publish_batches(searches, target, update, every)
 
 
+def _judged_terms(draft: Draft, batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Each term of each hour of a batch, and whether it is a ``hit`` or is ``newly_missed``."""
+    # Counting first leaves a common term one row per hour to join.
+    terms = (
+        batch.groupBy(*_HOUR_AND_TERM)
+        .agg(F.count("*").alias("n_lookups"))
+        .join(known.withColumn("hit", F.lit(True)), "term", "left")
+    )
+    newly_missed = F.col("term").isNotNull() & F.col("hit").isNull()
+    if "missed_terms" in draft:
+        since = batch.agg(F.min("hour_start")).scalar()
+        earlier = draft.table("missed_terms").where(F.col("hour_start") >= since)
+        terms = terms.join(earlier.withColumn("seen", F.lit(True)), _HOUR_AND_TERM, "left")
+        newly_missed &= F.col("seen").isNull()
+    return terms.withColumn("newly_missed", newly_missed)
+
+
+def _hourly_totals(draft: Draft, terms: DataFrame) -> DataFrame:
+    counts = terms.select(
+        "hour_start",
+        "n_lookups",
+        F.when(F.col("hit"), F.col("n_lookups")).otherwise(0).alias("n_hits"),
+        F.col("newly_missed").cast("bigint").alias("n_missed_terms"),
+    )
+    if "hourly_hits" in draft:
+        counts = counts.unionByName(draft.table("hourly_hits"))
+    return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
 def hourly_hits(spark: SparkSession, target: str) -> DataFrame:
     """Per clock hour: the searches, those that found an entry, and the distinct terms missed."""
     return open_release(spark, target).table("hourly_hits")

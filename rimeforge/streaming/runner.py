@@ -1,18 +1,29 @@
 """Reading a folder as a stream, starting a job, and publishing its micro-batches."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rimeforge.sources.folders import Folder
-from rimeforge.sources.releases import Draft, begin_release, is_published, open_release
+from rimeforge.sources.releases import Draft, Release, begin_release, is_published, open_release
 from rimeforge.sources.scratch import scratch_path
 
+# How many batches may pile up in a table before they are merged.
+MERGE_AFTER = 32
+
 _LAST_BATCH = "last_batch"
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int
@@ -36,25 +47,53 @@ def publish_batches(
     The batch's number is published with the tables. A batch that Spark replays after a failure
     is thus either skipped or, if it had published nothing, done again from the same version.
     """
+    latest: Release | None = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_published(spark, target):
-            draft = open_release(spark, target).revise()
-        else:
-            draft = begin_release(spark, target)
+        nonlocal latest
+        if latest is None and is_published(batch.sparkSession, target):
+            latest = open_release(batch.sparkSession, target)
+        draft = latest.revise() if latest else begin_release(batch.sparkSession, target)
         batch.persist()
         try:
-            # This also commits the stream's own state, which a skipped batch must do too.
+            # Reading the batch commits the stream's own state, which a skipped one must do too.
             batch.write.format("noop").mode("append").save()
             if batch_id > draft.notes.get(_LAST_BATCH, -1):
                 update(draft, batch)
                 draft.notes[_LAST_BATCH] = batch_id
-                draft.publish()
+                latest = draft.publish()
         finally:
             batch.unpersist()
 
-    return start(stream.writeStream.foreachBatch(publish), target, every)
+    with _state_on_disk(stream.sparkSession):
+        return start(stream.writeStream.foreachBatch(publish), target, every)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts now keep its state in RocksDB, unless the session says otherwise.
+
+    State without a watermark only grows, and Spark's default store holds all of it on the heap.
+    """
+    unset = [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ROCKSDB[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def merged_when_due(draft: Draft, name: str, rows: DataFrame, merge_after: int) -> DataFrame:
+    """The rows to append to a table that gains a folder with each batch.
+
+    Once it has ``merge_after`` folders, their rows come along and the table starts anew.
+    """
+    if name in draft and len(draft.paths(name)) >= merge_after:
+        rows = rows.unionByName(draft.table(name))
+        draft.discard(name)
+    return rows
 
 
 def replay(

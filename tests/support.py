@@ -19,8 +19,7 @@ from rimeforge.schemas import LINES, TABLES
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    settings.HOT_KEY_ROWS.key: "20",
-    settings.TASK_GRAPH_LINKS.key: "20",
+    settings.TASK_GRAPH_LINKS: "20",
 }
 
 _DUCKDB_TYPES = {

@@ -28,14 +28,14 @@ def chains_by_walking(successors):
             yield node, onward, trail.index(onward), len(trail) - trail.index(onward)
 
 
-@pytest.mark.parametrize("task_links", [0, 100, TASK_GRAPH_LINKS.default])
+@pytest.mark.parametrize("task_links", [0, 100, 500_000])
 def test_components_of_a_long_path_a_hub_and_loose_ends(spark, task_links):
     chance = random.Random(5)
     path = [f"path{n}" for n in chance.sample(range(200), 200)]
     links = [*zip(path, path[1:]), *((f"spoke{n}", "hub") for n in range(200))]
     links += [(f"n{chance.randrange(250)}", f"n{chance.randrange(250)}") for _ in range(150)]
     links += [("alone", "alone"), ("𠀀", "ｚ"), ("ｚ", "𠀀"), ("", " ")]
-    with configured(spark, {TASK_GRAPH_LINKS.key: str(task_links)}):
+    with configured(spark, {TASK_GRAPH_LINKS: str(task_links)}):
         found = connected_components(frame(spark, [*links, (None, None)], "x string, y string"))
     assert rows(found) == components_by_merging(links)
 

@@ -87,10 +87,17 @@ def test_unusable_edits_are_quarantined_once_with_a_reason(spark, release):
 def test_a_reading_can_be_cited_as_of_any_date(spark, release):
     batch = [upsert(1, 3, 1, "上"), upsert(2, 3, 1, "去"), delete(3, 5, 1)]
     corrections = table(spark, "syllable_edits", batch)
-    history = edits.syllable_history(release.table("syllables"), corrections)
-    first = history.where("syllable_id = 1")
-    for day, expected in ((2, [("端一東平",)]), (3, [("端一東去",)]), (5, [])):
-        assert rows(edits.versions_as_of(first, datetime(2024, 1, day)), "description") == expected
+    first = release.table("syllables").where("syllable_id = 1")
+    third, fifth = datetime(2024, 1, 3), datetime(2024, 1, 5)
+    history = edits.syllable_history(first, corrections)
+    assert rows(history, "version_no", "valid_from", "valid_to", "description") == [
+        (0, None, third, "端一東平"),
+        (1, third, third, "端一東上"),
+        (2, third, fifth, "端一東去"),
+        (3, fifth, None, None),
+    ]
+    for moment, expected in ((datetime(2024, 1, 2), [("平",)]), (third, [("去",)]), (fifth, [])):
+        assert rows(edits.syllables_as_of(first, corrections, moment), "tone") == expected
 
 
 def test_a_refreshed_view_equals_a_rebuilt_one(spark, release):

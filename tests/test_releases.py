@@ -96,7 +96,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert file.startswith("file://" + spark.conf.get("spark.checkpoint.dir"))
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -29,7 +29,9 @@ class Inbox:
         for batch in batches:
             name = f"{len(list(self.folder.iterdir()))}.parquet"
             pq.write_table(arrow_table(batch, self.schema), self.folder / name)
-        self.start().awaitTermination()
+        query = self.start()
+        query.awaitTermination()
+        return query.lastProgress
 
 
 def forget_last_commit(target):
@@ -104,21 +106,33 @@ def test_edit_states_survive_lateness_repeats_and_crashes(spark, tmp_path, targe
     assert rows(release.table("rejected_edits"), "edit_id", "reason") == [(3, "tone:not_null")]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path, "syllable_edits", lambda s: edits.track_latest_edits(s, target))
+    (state,) = inbox.deliver([delete(1, day=1, key=1)]).stateOperators
+    assert "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_hourly_counts_take_late_lookups_and_count_none_twice(spark, release, tmp_path, target):
     def asked(lookup_id, day, term):
         return (lookup_id, datetime(2024, 1, day, 9, lookup_id), "headword", term)
 
     known = lookups.known_terms(release.table("headwords"))
-    inbox = Inbox(spark, tmp_path, "lookups", lambda s: lookups.track_lookup_hits(s, known, target))
+
+    def job(stream):
+        return lookups.track_lookup_hits(stream, known, target, merge_after=2)
+
+    inbox = Inbox(spark, tmp_path, "lookups", job)
     first = [asked(1, 31, "東"), asked(2, 31, "無"), asked(3, 31, None)]
     inbox.deliver(first)
     assert rows(lookups.hourly_hits(spark, target)) == [(datetime(2024, 1, 31, 9), 3, 1, 1)]
     forget_last_commit(target)
     inbox.deliver([*first, asked(4, 31, "無"), asked(5, 31, "孤")], [asked(6, 1, "無")])
+    inbox.deliver([asked(7, 31, "無")])
 
     assert rows(lookups.hourly_hits(spark, target)) == [
         (datetime(2024, 1, 1, 9), 1, 0, 1),
-        (datetime(2024, 1, 31, 9), 5, 2, 1),
+        (datetime(2024, 1, 31, 9), 6, 2, 1),
     ]
 
 
