@@ -167,7 +167,8 @@ def _stream_headwords(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Give entry lines their sounds from a release as they arrive."""
     syllables = open_release(spark, args.release).table("syllables")
     lines = _arriving(spark, args, "headword_lines")
-    return route_headword_lines(lines, syllables, args.target, args.every)
+    arrived = spark.read.schema(lines.schema).parquet(args.inbox)
+    return route_headword_lines(lines, syllables, args.target, args.every, typical=arrived)
 
 
 @_command("stream-edits", "inbox", "target", *_STREAM_OPTIONS)

@@ -30,13 +30,15 @@ def join_dimension(
     key: str | Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` with ``dim`` on equally named, equally typed columns.
 
     The rows are those of ``fact.join(dim, key, how)``. Where a side is under Spark's broadcast
     threshold, so is the plan. Otherwise a sample of ``fact`` is taken right away to find hot keys.
     The rows of each are dealt out over several tasks, and the key's row in ``dim`` is repeated for
-    each of those. The sample only steers the layout, never the result.
+    each of those. The sample only steers the layout, never the result, so a stream, which cannot
+    be sampled, may name a table with similar keys as ``sample_from``.
 
     Rows are dealt by a hash of ``spread_by``, by default all columns, which should tell them
     apart. Unlike a random salt, a hash is the same when a lost task is run again.
@@ -48,8 +50,9 @@ def join_dimension(
         if fact.schema[name].dataType.simpleString() != dim.schema[name].dataType.simpleString():
             raise TypeError(f"the join key {name} has different types on the two sides")
 
-    has_small_side = _input_bytes(fact) <= _broadcast_limit(fact) or _is_small(dim)
-    salts = {} if has_small_side else _salts_by_key_hash(fact, key)
+    keys = fact if sample_from is None else sample_from
+    has_small_side = _input_bytes(keys) <= _broadcast_limit(dim) or _is_small(dim)
+    salts = {} if has_small_side or keys.isStreaming else _salts_by_key_hash(keys, key)
     if not salts:
         return fact.join(dim, key, how)
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rimeforge.functions.sounds import description
-from rimeforge.plans.lines import parse_headword_lines, parse_syllable_lines
+from rimeforge.operators.joins import join_dimension
+from rimeforge.plans.lines import judge_headword_delivery, parse_syllable_lines
 from rimeforge.plans.views import with_derived_columns
 from rimeforge.schemas import FILE_ORDER, HEADWORD_FIELDS, SYLLABLES_FULL_COLUMNS
 from rimeforge.sources.delimited import data_lines
@@ -35,14 +36,26 @@ def route_syllable_lines(lines: DataFrame, target: str, every: str | None = None
 
 
 def route_headword_lines(
-    lines: DataFrame, syllables: DataFrame, target: str, every: str | None = None
+    lines: DataFrame,
+    syllables: DataFrame,
+    target: str,
+    every: str | None = None,
+    typical: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Send entries to ``accepted`` with their description, or to ``orphans`` or ``quarantine``."""
-    sounds = syllables.select(F.col("syllable_id").alias("key"), description().alias("description"))
-    parsed = parse_headword_lines(data_lines(lines))
-    # A stateless stream runs adaptively, which splits a hot syllable when the join shuffles.
-    enriched = parsed.join(sounds, F.col("syllable_id") == F.col("key"), "left")
-    route = F.when(F.col("key").isNull(), ORPHANS).otherwise(ACCEPTED)
+    """Send entries to ``accepted`` with their description, or to ``orphans`` or ``quarantine``.
+
+    ``typical`` holds lines like those to come, such as the ones that have arrived so far. The
+    syllables that are hot there are salted; any others are left to adaptive execution.
+    """
+    enriched = join_dimension(
+        judge_headword_delivery(lines),
+        syllables.select("syllable_id", description().alias("description")),
+        "syllable_id",
+        "left",
+        spread_by=FILE_ORDER,
+        sample_from=None if typical is None else judge_headword_delivery(typical),
+    )
+    route = F.when(F.col("description").isNull(), ORPHANS).otherwise(ACCEPTED)
     return _route(enriched, route, (*HEADWORD_FIELDS, "description"), target, every)
 
 

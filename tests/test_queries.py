@@ -1,16 +1,23 @@
 """Every query against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from rimeforge.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, configured, sql_of
+from tests.support import assert_matches_sql, configured, plan_of, sql_of
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
+# Joins without a key, Python called row by row, and a sort of all rows in one task.
+UNSCALABLE = r"Cartesian|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+
 
 def check(spark, name, data_dir):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+    result = query(spark, data_dir)
+    assert not re.search(UNSCALABLE, plan_of(result))
+    assert_matches_sql(result, sql_of(query), data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)

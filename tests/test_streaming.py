@@ -82,6 +82,29 @@ def test_entries_orphans_and_bad_lines_are_kept_apart(spark, release, tmp_path,
     assert routed(lines.QUARANTINE) == [(5, None, "field_count")]
 
 
+@pytest.mark.parametrize("foreseen", [True, False])
+def test_a_hot_syllable_of_a_stream_is_written_by_several_tasks(
+    spark, as_if_large, release, tmp_path, target, foreseen
+):
+    inbox = str(tmp_path / "inbox")
+    text = "concat(IF(id % 2 = 0, 1, id), ',東,', id) AS line_text"
+    numbers = spark.range(2, 8000, numPartitions=8)
+    numbers.selectExpr("'f' AS file_name", "id AS line_no", text).write.parquet(inbox)
+    typical = spark.read.parquet(inbox) if foreseen else None
+    options = {"spark.sql.shuffle.partitions": "8"}
+    if not foreseen:
+        options["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "1k"
+        options["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "1k"
+    with configured(spark, options):
+        stream = read_stream(spark, inbox, TABLES["headword_lines"], files_per_batch=1000)
+        job = lines.route_headword_lines(stream, release.table("syllables"), target, None, typical)
+        job.awaitTermination()
+
+    assert lines.read_routed(spark, target, lines.ACCEPTED, lines.ORPHANS).count() == 7998
+    files = Path(target).glob("lines/route=accepted/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 2000
+
+
 def test_edit_states_survive_lateness_repeats_and_crashes(spark, tmp_path, target, monkeypatch):
     def job(stream):
         return edits.track_latest_edits(stream, target, merge_after=2)
