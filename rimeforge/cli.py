@@ -24,7 +24,7 @@ from rimeforge.sources.tables import compact_table, write_table
 from rimeforge.streaming.edits import track_latest_edits
 from rimeforge.streaming.lines import route_headword_lines, route_syllable_lines
 from rimeforge.streaming.lookups import known_terms, track_lookup_hits
-from rimeforge.streaming.runner import read_stream
+from rimeforge.streaming.runner import FILES_PER_BATCH, read_stream
 
 _ARGUMENTS = {
     "syllables": dict(help="a text file of syllable lines, or a folder of them"),
@@ -43,7 +43,7 @@ _ARGUMENTS = {
     "--key": dict(help="the columns to sort by", nargs="+", required=True),
     "--files": dict(help="how many files to write (default: by size)", type=int),
     "--every": dict(help='the time between batches, as in "1 minute" (default: catch up and stop)'),
-    "--batch-files": dict(help="the most files in a batch (default: 1000)", type=int, default=1000),
+    "--batch-files": dict(help="the most files in a batch", type=int, default=FILES_PER_BATCH),
     "--output": dict(help="write all rows to this new Parquet folder, instead of showing a few"),
 }
 _STREAM_OPTIONS = ("--every", "--batch-files")

@@ -28,9 +28,8 @@ from rimeforge.settings import shuffle_partitions
 _MAX_SLICES = 2**16
 _SAMPLED_PER_SLICE = 16
 
-# Like adaptive execution, use all cores unless the table is tiny, and further tasks only as the
-# rows call for them. Each task becomes one file if the result is written.
-_MIN_TASK_ROWS = 2**11
+# Every core gets a task, and there are further tasks only as the rows call for them. Each task
+# becomes one file if the result is written.
 _USUAL_TASK_ROWS = 2**21
 
 # JSON has milliseconds by default, which would merge the cuts between rows that are close in time.
@@ -92,7 +91,7 @@ class _Slicing:
 
 def _n_tasks(spark: SparkSession, n_rows: int) -> int:
     wanted = max(spark.sparkContext.defaultParallelism, n_rows // _USUAL_TASK_ROWS)
-    return min(wanted, shuffle_partitions(spark), n_rows // _MIN_TASK_ROWS + 1)
+    return min(wanted, shuffle_partitions(spark))
 
 
 def assign_ids(

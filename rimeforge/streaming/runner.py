@@ -12,6 +12,8 @@ from rimeforge.sources.folders import Folder
 from rimeforge.sources.releases import Draft, Release, begin_release, is_published, open_release
 from rimeforge.sources.scratch import scratch_path
 
+# The most files that go into one batch.
+FILES_PER_BATCH = 1000
 # How many batches may pile up in a table before they are merged.
 MERGE_AFTER = 32
 
@@ -26,7 +28,7 @@ _ROCKSDB = {
 
 
 def read_stream(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, in batches of bounded size."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -117,5 +119,6 @@ def replay(
         for name in waiting[:n_files]:
             feed.move(f"waiting/{name}", f"inbox/{name}")
         waiting, n_batches = waiting[n_files:], n_batches - n
-        stream = read_stream(spark, feed.path("inbox"), table.schema, math.ceil(n_files / n) or 1)
+        files_per_batch = min(math.ceil(n_files / n) or 1, FILES_PER_BATCH)
+        stream = read_stream(spark, feed.path("inbox"), table.schema, files_per_batch)
         job(stream).awaitTermination()

@@ -1,11 +1,12 @@
 """Every query against the SQL that states its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rimeforge.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, configured, plan_of, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, plan_of, sql_of
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
@@ -13,34 +14,50 @@ STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 UNSCALABLE = r"Cartesian|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    result = query(spark, data_dir)
-    assert not re.search(UNSCALABLE, plan_of(result))
-    assert_matches_sql(result, sql_of(query), data_dir)
+def compare(session, query, data_dir, options):
+    with configured(session, options):
+        result = query(session, data_dir)
+        assert not re.search(UNSCALABLE, plan_of(result))
+        assert_matches_sql(result, sql_of(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run side by side because each alone keeps few cores busy."""
+    setups = {
+        "sample": (sample_dir, {}),
+        "awkward": (awkward_dir, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}),
+        "larger": (str(data_root / "sf0.1"), {}),
+        "empty": (empty_dir, {}),
+    }
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, data): pool.submit(compare, spark.newSession(), QUERIES[name], *setups[data])
+            for name, data in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_hot_keys_split(spark, as_if_large, awkward_dir, name):
-    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, awkward_dir)
-
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATED)
-def test_on_larger_sample_data(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.1"))
+@pytest.mark.parametrize(
+    "data",
+    [
+        "sample",
+        "awkward",
+        pytest.param("larger", marks=pytest.mark.thorough),
+        pytest.param("empty", marks=pytest.mark.thorough),
+    ],
+)
+def test_a_query_returns_what_its_sql_states(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

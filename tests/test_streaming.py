@@ -96,7 +96,7 @@ def test_a_hot_syllable_of_a_stream_is_written_by_several_tasks(
         options["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "1k"
         options["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "1k"
     with configured(spark, options):
-        stream = read_stream(spark, inbox, TABLES["headword_lines"], files_per_batch=1000)
+        stream = read_stream(spark, inbox, TABLES["headword_lines"])
         job = lines.route_headword_lines(stream, release.table("syllables"), target, None, typical)
         job.awaitTermination()
 
