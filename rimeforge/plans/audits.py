@@ -10,8 +10,8 @@ from rimeforge.operators.constraints import check_field_count, find_violations,
 from rimeforge.operators.joins import join_dimension, with_known_size
 from rimeforge.plans.lines import (
     accepted,
-    judge_headword_delivery,
-    judge_syllable_delivery,
+    screen_headword_delivery,
+    screen_syllable_delivery,
     parse_syllable_lines,
 )
 from rimeforge.plans.readings import with_entry_counts
@@ -60,7 +60,7 @@ def bad_fields(syllable_lines: DataFrame, headword_lines: DataFrame) -> DataFram
 
     return _of_both_kinds(
         bad(parse_syllable_lines(data_lines(syllable_lines)), SYLLABLE_FIELDS, SYLLABLE_RULES),
-        bad(judge_headword_delivery(headword_lines), HEADWORD_FIELDS, (not_null("syllable_id"),)),
+        bad(screen_headword_delivery(headword_lines), HEADWORD_FIELDS, (not_null("syllable_id"),)),
     )
 
 
@@ -85,11 +85,11 @@ def shared_keys(syllable_lines: DataFrame) -> DataFrame:
 
 def delivery_report(syllable_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
     """For each delivered file, how many of its lines load, and why the others do not."""
-    syllables = judge_syllable_delivery(syllable_lines)
+    syllables = screen_syllable_delivery(syllable_lines)
     loaded_keys = accepted(syllables).select("syllable_id", F.lit(False).alias("orphan"))
     syllable_counts = syllables.groupBy("file_name", "reason", F.lit(False).alias("orphan")).count()
     headword_counts = (
-        judge_headword_delivery(headword_lines)
+        screen_headword_delivery(headword_lines)
         .groupBy("file_name", "reason", "syllable_id")
         .count()
         .join(loaded_keys, "syllable_id", "left")

@@ -70,22 +70,13 @@ def classify_by_taxonomy(syllables: DataFrame, taxonomies: DataFrame) -> DataFra
     are null.
     """
     names = taxonomies.agg(F.collect_set("taxonomy")).scalar()
-    first_members = taxonomies.groupBy("taxonomy", "symbol").agg(
-        F.struct(
-            *(
-                F.min(F.when(F.col("feature") == name, F.struct("member_no", "class_label"))).alias(
-                    name
-                )
-                for name in _TAXONOMY_FEATURES
-            )
+    rows = syllables.withColumn("taxonomy", names).withColumn("taxonomy", F.explode("taxonomy"))
+    for feature in _TAXONOMY_FEATURES:
+        first_members = (
+            taxonomies.where(F.col("feature") == feature)
+            .groupBy("taxonomy", F.col("symbol").alias(feature))
+            .agg(F.min(F.struct("member_no", "class_label")).alias(f"by_{feature}"))
         )
-    )
-    rows = syllables.select("syllable_id", *_TAXONOMY_FEATURES, names.alias("taxonomy"))
-    rows = rows.withColumn("taxonomy", F.explode("taxonomy"))
-    for name in _TAXONOMY_FEATURES:
-        members = first_members.toDF("taxonomy", name, f"by_{name}")
-        rows = join_dimension(rows, members, ["taxonomy", name], "left")
-    first = F.least(*(f"by_{name}.{name}" for name in _TAXONOMY_FEATURES))
-    return rows.select("syllable_id", "taxonomy", first.alias("first")).select(
-        "syllable_id", "taxonomy", "first.*"
-    )
+        rows = join_dimension(rows, first_members, ["taxonomy", feature], "left")
+    first = F.least(*(f"by_{feature}" for feature in _TAXONOMY_FEATURES))
+    return rows.withColumn("first", first).select("syllable_id", "taxonomy", "first.*")

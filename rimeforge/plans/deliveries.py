@@ -7,7 +7,7 @@ mix. That version's table of rejected lines holds those of this delivery.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeforge.plans.lines import accepted, fingerprint, judge_syllable_delivery, quarantined
+from rimeforge.plans.lines import accepted, fingerprint, screen_syllable_delivery, quarantined
 from rimeforge.plans.loading import Source, headword_tables, lines_of
 from rimeforge.plans.readings import with_entry_counts
 from rimeforge.schemas import SYLLABLE_VALUES, SYLLABLES
@@ -30,7 +30,7 @@ def upsert_syllables(release: Release, source: Source) -> Release:
 
     The table ``merged_syllables`` has the same rows, each with the ``outcome`` of this merge.
     """
-    judged = judge_syllable_delivery(lines_of(release.spark, source))
+    screened = screen_syllable_delivery(lines_of(release.spark, source))
     old, new = F.col("old"), F.col("new")
     outcome = (
         F.when(old.isNull(), "inserted")
@@ -39,12 +39,12 @@ def upsert_syllables(release: Release, source: Source) -> Release:
         .otherwise("updated")
     )
     merged = (
-        side_by_side(release.table("syllables"), accepted(judged), "full")
+        side_by_side(release.table("syllables"), accepted(screened), "full")
         .withColumn("row", F.coalesce(new, old))
         .select("syllable_id", "row.*", outcome.alias("outcome"))
     )
     draft = release.revise()
-    draft.write(merged_syllables=merged, rejected_syllable_lines=quarantined(judged))
+    draft.write(merged_syllables=merged, rejected_syllable_lines=quarantined(screened))
     draft.project("syllables", "merged_syllables", SYLLABLES)
     return draft.publish()
 
@@ -86,7 +86,7 @@ def diff_syllables(syllables: DataFrame, lines: DataFrame, headwords: DataFrame)
         for name in SYLLABLE_VALUES
     )
     differences = (
-        side_by_side(syllables, accepted(judge_syllable_delivery(lines)), "inner")
+        side_by_side(syllables, accepted(screen_syllable_delivery(lines)), "inner")
         .select("syllable_id", F.inline(F.array(*changes)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )

@@ -67,23 +67,23 @@ def mark_repeated_keys(
     return marked.withColumn("reason", reason).drop("_first")
 
 
-def judge_syllable_delivery(lines: DataFrame) -> DataFrame:
+def screen_syllable_delivery(lines: DataFrame) -> DataFrame:
     """The parsed data lines of a delivery. Of good lines with one key, the first is accepted."""
     return mark_repeated_keys(parse_syllable_lines(data_lines(lines)), ["syllable_id"], FILE_ORDER)
 
 
-def judge_headword_delivery(lines: DataFrame) -> DataFrame:
+def screen_headword_delivery(lines: DataFrame) -> DataFrame:
     """The parsed data lines of a delivery. Repeats and orphans are accepted."""
     return parse_headword_lines(data_lines(lines))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).drop("reason")
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason").isNull()).drop("reason")
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
+def quarantined(screened: DataFrame) -> DataFrame:
     """The rejected lines with their place and reason. Broken bytes are shown as U+FFFD."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return screened.where(F.col("reason").isNotNull()).select(
         *FILE_ORDER, "reason", F.make_valid_utf8("line_text").alias("line_text")
     )
 

@@ -12,8 +12,8 @@ from rimeforge.operators.ordering import assign_ids
 from rimeforge.plans.lines import (
     accepted,
     fingerprint,
-    judge_headword_delivery,
-    judge_syllable_delivery,
+    screen_headword_delivery,
+    screen_syllable_delivery,
     quarantined,
 )
 from rimeforge.schemas import FILE_ORDER, HEADWORDS, SYLLABLES
@@ -30,18 +30,19 @@ def lines_of(spark: SparkSession, source: Source) -> DataFrame:
 
 def syllable_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """The syllables of a delivery and its rejected lines, by table name."""
-    judged = judge_syllable_delivery(lines)
+    screened = screen_syllable_delivery(lines)
     return {
-        "syllables": in_key_order(accepted(judged).to(SYLLABLES), "syllable_id"),
-        "rejected_syllable_lines": quarantined(judged),
+        "syllables": in_key_order(accepted(screened).to(SYLLABLES), "syllable_id"),
+        "rejected_syllable_lines": quarantined(screened),
     }
 
 
 def headword_tables(lines: DataFrame, first_id: int = 1) -> dict[str, DataFrame]:
     """The entries of a delivery, numbered in file order, and its rejected lines, by table name."""
-    judged = judge_headword_delivery(lines)
-    numbered = assign_ids(accepted(judged), FILE_ORDER, "headword_id", first_id, sample_from=lines)
-    return {"headwords": numbered.to(HEADWORDS), "rejected_headword_lines": quarantined(judged)}
+    screened = screen_headword_delivery(lines)
+    entries = accepted(screened)
+    numbered = assign_ids(entries, FILE_ORDER, "headword_id", first_id, sample_from=lines)
+    return {"headwords": numbered.to(HEADWORDS), "rejected_headword_lines": quarantined(screened)}
 
 
 def load_syllables(

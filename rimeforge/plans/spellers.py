@@ -54,6 +54,44 @@ def top_spellers(syllables: DataFrame, n: int = 5) -> DataFrame:
 
 def spelling_agreement(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
     """Whether each speller of each syllable has a reading that agrees with what it spells."""
+    checked = _with_statuses(syllables, headwords)
+    return checked.select("syllable_id", "upper_status", "lower_status")
+
+
+def suggest_spellers(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
+    """A replacement for each speller that is missing, has no reading or disagrees.
+
+    It is the speller that most often spells the same features and agrees, or null if none does.
+    """
+    sides = (
+        F.struct(
+            F.lit(side).alias("side"),
+            F.array(*features).alias("spelled"),
+            F.col(f"{side}_status").alias("status"),
+            F.col(f"{side}_speller").alias("speller"),
+        )
+        for side, features in SPELLED_FEATURES.items()
+    )
+    uses = _with_statuses(syllables, headwords).select("syllable_id", F.inline(F.array(*sides)))
+    uses = materialize(uses, "speller-uses")
+    agrees = F.col("status") == "agrees"
+    usual = (
+        uses.where(agrees)
+        .groupBy("side", "spelled", "speller")
+        .count()
+        .groupBy("side", "spelled")
+        .agg(
+            F.min(F.struct(-F.col("count"), "speller"))["speller"].alias("suggested_speller"),
+            F.max("count").alias("n_uses"),
+        )
+    )
+    return join_dimension(uses.where(~agrees), usual, ["side", "spelled"], "left").select(
+        "syllable_id", "side", "status", "speller", "suggested_speller", "n_uses"
+    )
+
+
+def _with_statuses(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
+    """Add each side's status: ``none``, ``unknown``, ``agrees`` or ``differs``."""
     spelled = [name for names in SPELLED_FEATURES.values() for name in names]
     entries = entries_with(single_characters(headwords), syllables, *spelled)
     readings = materialize(entries.select("headword", *spelled).distinct(), "readings")
@@ -75,7 +113,7 @@ def spelling_agreement(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
             join_dimension(checked, agreeing, [speller, *features], "left")
             .transform(join_characters, known, speller)
             .withColumn(f"{side}_status", status)
-            .drop(speller, *features, "agrees", "known")
+            .drop("agrees", "known")
         )
     return checked
 

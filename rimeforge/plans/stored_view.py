@@ -1,5 +1,6 @@
 """A stored copy of the full entry view, for readers who should not pay for the join."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.errors import StaleCopyError
@@ -8,9 +9,10 @@ from rimeforge.operators.joins import join_dimension
 from rimeforge.plans.deliveries import side_by_side
 from rimeforge.plans.readings import entries_with
 from rimeforge.plans.views import headwords_full
-from rimeforge.sources.releases import Release, open_release
+from rimeforge.sources.releases import Draft, Release, open_release
 from rimeforge.sources.scratch import materialize
 
+_COPY = "stored_headwords_full"
 _COPIED_VERSION = "headwords_full_version"
 
 
@@ -26,38 +28,47 @@ def store_headwords_full(release: Release) -> Release:
 def refresh_headwords_full(release: Release) -> Release:
     """Bring the stored copy up to date with the syllables that have changed since it was made.
 
-    Only the entries of those syllables are joined again. They are listed in ``entry_changes``
-    as ``added``, ``changed`` or ``removed``.
+    Only the entries of those syllables are joined again, and only the files that hold any are
+    rewritten. The entries are listed in ``entry_changes`` as ``added``, ``changed`` or ``removed``.
     """
-    if "stored_headwords_full" not in release:
+    if _COPY not in release:
         raise StaleCopyError(f"{release.root} has no stored view to refresh")
     copied = open_release(release.spark, release.root, release.notes[_COPIED_VERSION])
     if copied.paths("headwords") != release.paths("headwords"):
         raise StaleCopyError("the entries themselves have changed; store the view again")
 
-    old, new = F.col("old"), F.col("new")
     compared = side_by_side(copied.table("syllables"), release.table("syllables"), "full")
-    changed = materialize(compared.where(~old.eqNullSafe(new)), "changed-syllables")
+    changed = materialize(compared.where("old IS DISTINCT FROM new"), "changed-syllables")
     headwords = release.table("headwords")
+    remaining = changed.where(F.col("new").isNotNull()).select("syllable_id", "new.*")
+
+    draft = release.revise()
+    neighbours = _take_out_stale_files(draft, changed.select("syllable_id"))
+    draft.discard("entry_changes")
+    draft.append(
+        stored_headwords_full=headwords_full(headwords, remaining).unionByName(neighbours),
+        entry_changes=_entry_changes(headwords, changed),
+    )
+    draft.notes[_COPIED_VERSION] = draft.version
+    return draft.publish()
+
+
+def _take_out_stale_files(draft: Draft, changed_ids: DataFrame) -> DataFrame:
+    """Leave out the files with rows of changed syllables, and return their other rows."""
+    rows = draft.table(_COPY).select("syllable_id", "headword_id", "_metadata.file_name")
+    stale = join_dimension(rows, changed_ids, "syllable_id", "left_semi")
+    file_names = {name for (name,) in stale.select("file_name").distinct().collect()}
+    taken = draft.take_out(_COPY, file_names)
+    return join_dimension(taken, changed_ids, "syllable_id", "left_anti")
 
-    copy = release.table("stored_headwords_full")
-    untouched = join_dimension(copy, changed.select("syllable_id"), "syllable_id", "left_anti")
-    remaining = changed.where(new.isNotNull()).select("syllable_id", "new.*")
+
+def _entry_changes(headwords: DataFrame, changed: DataFrame) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    changes = entries_with(
-        headwords.select("headword_id", "syllable_id"),
+    return entries_with(
+        headwords,
         changed,
         outcome.alias("outcome"),
         description(old).alias("old_description"),
         description(new).alias("new_description"),
-    )
-
-    draft = release.revise()
-    draft.write(
-        stored_headwords_full=headwords_full(headwords, remaining).unionByName(untouched),
-        entry_changes=changes.select(
-            "headword_id", "syllable_id", "outcome", "old_description", "new_description"
-        ),
-    )
-    draft.notes[_COPIED_VERSION] = draft.version
-    return draft.publish()
+    ).select("headword_id", "syllable_id", "outcome", "old_description", "new_description")

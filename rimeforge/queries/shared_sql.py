@@ -15,27 +15,37 @@ DESCRIPTION = """(initial || coalesce(rounding, '')
 INITIAL_LIST = "'幫滂並明端透定泥來知徹澄孃精清從心邪莊初崇生俟章昌常書船日見溪羣疑影曉匣云以'"
 RHYME_LIST = "'東冬鍾江支脂之微魚虞模齊祭泰佳皆夬灰咍廢眞臻文欣元魂痕寒刪山仙先蕭宵肴豪歌麻陽唐庚耕清青蒸登尤侯幽侵覃談鹽添咸銜嚴凡'"
 
-# Defines `classes`, with one row per symbol and class, and `full_syllables`.
+# The classes of initials and rhymes, each with its number, label and members. Defines `classes`,
+# with one row per member, and `full_syllables`.
 FULL_SYLLABLES = f"""
-class_lists(kind, labels, members) AS (VALUES
-    ('voicing', '全清 次清 全濁 次濁',
-        '幫端知精心莊生章書見影曉 滂透徹清初昌溪 並定澄從邪崇俟常船羣匣 明泥孃來日疑云以'),
-    ('place', '脣 舌 齒 牙 喉',
-        '幫滂並明 端透定泥知徹澄孃來 精清從心邪莊初崇生俟章昌常書船日 見溪羣疑 影曉匣云以'),
-    ('initial_group', '幫 端 知 精 莊 章 見 影',
-        '幫滂並明 端透定泥 知徹澄孃 精清從心邪 莊初崇生俟 章昌常書船 見溪羣疑 影曉匣云'),
-    ('rhyme_group', '通 江 止 遇 蟹 臻 山 效 果 假 宕 梗 曾 流 深 咸',
-        '東冬鍾 江 支脂之微 魚虞模 齊佳皆灰咍祭泰夬廢 眞諄臻文欣元魂痕 寒桓刪山先仙 蕭宵肴豪 '
-        || '歌戈 麻 唐陽 庚耕清青 登蒸 侯尤幽 侵 覃談鹽添咸銜嚴凡')),
-classes AS (
-    SELECT kind, class_no, split(labels, ' ')[class_no] AS label,
-           unnest(split(split(members, ' ')[class_no], '')) AS symbol
-    FROM class_lists, unnest(generate_series(1, len(split(labels, ' ')))) AS numbers(class_no)),
+class_lists(kind, class_no, label, members) AS (VALUES
+    ('voicing', 1, '全清', '幫端知精心莊生章書見影曉'),
+    ('voicing', 2, '次清', '滂透徹清初昌溪'),
+    ('voicing', 3, '全濁', '並定澄從邪崇俟常船羣匣'),
+    ('voicing', 4, '次濁', '明泥孃來日疑云以'),
+    ('place', 1, '脣', '幫滂並明'),
+    ('place', 2, '舌', '端透定泥知徹澄孃來'),
+    ('place', 3, '齒', '精清從心邪莊初崇生俟章昌常書船日'),
+    ('place', 4, '牙', '見溪羣疑'),
+    ('place', 5, '喉', '影曉匣云以'),
+    ('initial_group', 1, '幫', '幫滂並明'), ('initial_group', 2, '端', '端透定泥'),
+    ('initial_group', 3, '知', '知徹澄孃'), ('initial_group', 4, '精', '精清從心邪'),
+    ('initial_group', 5, '莊', '莊初崇生俟'), ('initial_group', 6, '章', '章昌常書船'),
+    ('initial_group', 7, '見', '見溪羣疑'), ('initial_group', 8, '影', '影曉匣云'),
+    ('rhyme_group', 1, '通', '東冬鍾'), ('rhyme_group', 2, '江', '江'),
+    ('rhyme_group', 3, '止', '支脂之微'), ('rhyme_group', 4, '遇', '魚虞模'),
+    ('rhyme_group', 5, '蟹', '齊佳皆灰咍祭泰夬廢'), ('rhyme_group', 6, '臻', '眞諄臻文欣元魂痕'),
+    ('rhyme_group', 7, '山', '寒桓刪山先仙'), ('rhyme_group', 8, '效', '蕭宵肴豪'),
+    ('rhyme_group', 9, '果', '歌戈'), ('rhyme_group', 10, '假', '麻'),
+    ('rhyme_group', 11, '宕', '唐陽'), ('rhyme_group', 12, '梗', '庚耕清青'),
+    ('rhyme_group', 13, '曾', '登蒸'), ('rhyme_group', 14, '流', '侯尤幽'),
+    ('rhyme_group', 15, '深', '侵'), ('rhyme_group', 16, '咸', '覃談鹽添咸銜嚴凡')),
+classes AS (SELECT kind, class_no, label, unnest(split(members, '')) AS symbol FROM class_lists),
 full_syllables AS (
     SELECT s.*, {DESCRIPTION} AS description, '一二三四'[division_no] AS division,
            v.label AS voicing, p.label AS place, g.label AS initial_group, r.label AS rhyme_group,
            list_position(split({INITIAL_LIST}, ''), initial) AS initial_no,
-           r.class_no::INT AS rhyme_group_no,
+           r.class_no AS rhyme_group_no,
            list_position(split({RHYME_LIST}, ''), rhyme) AS rhyme_no
     FROM syllables s
     LEFT JOIN classes v ON v.kind = 'voicing' AND v.symbol = initial

@@ -54,6 +54,27 @@ SELECT syllable_id, coalesce(min(status) FILTER (side = 'upper'), 'none') AS upp
 FROM syllables LEFT JOIN statuses USING (syllable_id) GROUP BY syllable_id"""
 
 
+def suggest_spellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual speller for each one that is missing, has no reading or disagrees."""
+    return spellers.suggest_spellers(*read_tables(spark, data_dir, "syllables", "headwords"))
+
+
+SUGGEST_SPELLERS_SQL = f"""
+WITH sides AS (
+    SELECT syllable_id, unnest(['upper', 'lower']) AS side,
+           unnest([initial, rhyme || tone]) AS spelled,
+           unnest([upper_status, lower_status]) AS status,
+           unnest([upper_speller, lower_speller]) AS speller
+    FROM syllables JOIN ({SPELLING_AGREEMENT_SQL}) USING (syllable_id)),
+usual AS (
+    SELECT side, spelled, speller AS suggested_speller, count(*) AS n_uses
+    FROM sides WHERE status = 'agrees' GROUP BY side, spelled, speller
+    QUALIFY row_number() OVER (PARTITION BY side, spelled ORDER BY count(*) DESC, speller) = 1)
+SELECT syllable_id, side, status, speller, suggested_speller, n_uses
+FROM sides LEFT JOIN usual USING (side, spelled) WHERE status <> 'agrees'
+"""
+
+
 def speller_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial classes and final classes, formed by linking spellers that spell one another."""
     return spellers.speller_classes(*read_tables(spark, data_dir, "syllables", "headwords"))

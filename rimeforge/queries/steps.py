@@ -265,7 +265,7 @@ CHECK_LENGTH_SQL = _findings(
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered entries that would be orphans if they were appended without new syllables."""
     delivered, syllables = read_tables(spark, data_dir, "headword_lines", "syllables")
-    entries = lines.accepted(lines.judge_headword_delivery(delivered))
+    entries = lines.accepted(lines.screen_headword_delivery(delivered))
     return constraints.check_foreign_key(
         entries.select(*FILE_ORDER, *HEADWORD_FIELDS), syllables, "syllable_id"
     )

@@ -14,9 +14,10 @@ A release takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +54,8 @@ class _TableSet:
         return sorted(self._tables)
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table."""
-        return [self._folder.path(folder) for folder in self._entry(name)["folders"]]
+        """The Parquet folders and files that make up a table."""
+        return [self._folder.path(folder) for folder in self._entry(name)["paths"]]
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
@@ -92,8 +93,8 @@ class Draft(_TableSet):
             name: df.to(self.schema(name)) if name in self else df for name, df in tables.items()
         }
         for name, added in self._write_all(conformed).items():
-            earlier = self._tables[name]["folders"] if name in self else []
-            self._tables[name] = {**added, "folders": earlier + added["folders"]}
+            earlier = self._tables[name]["paths"] if name in self else []
+            self._tables[name] = {**added, "paths": earlier + added["paths"]}
 
     def write_once(self, step: str, make_tables: Callable[[], Mapping[str, DataFrame]]) -> None:
         """Like ``write``, but reuse what an earlier run wrote if it finished the same ``step``.
@@ -107,13 +108,25 @@ class Draft(_TableSet):
 
     def adopt(self, name: str, paths: Iterable[str], schema: StructType) -> None:
         """Take in an existing Parquet table where it lies, without copying it."""
-        folders = [Folder(self.spark, path).path() for path in paths]
-        self._tables[name] = {"schema": schema.jsonValue(), "folders": folders}
+        absolute = [Folder(self.spark, path).path() for path in paths]
+        self._tables[name] = {"schema": schema.jsonValue(), "paths": absolute}
 
     def project(self, name: str, source: str, schema: StructType) -> None:
         """Offer some columns of the table ``source`` as a table of their own, on the same files."""
         self._tables[name] = {**self._tables[source], "schema": schema.jsonValue()}
 
+    def take_out(self, name: str, file_names: Collection[str]) -> DataFrame:
+        """Leave some files out of a table that was written here, and return their rows.
+
+        Appending those rows in changed form updates the table without rewriting the rest.
+        """
+        kept, taken = [], []
+        for url in self.table(name).inputFiles():
+            folder, file_name = unquote(url).split("/")[-2:]
+            (taken if file_name in file_names else kept).append(f"tables/{folder}/{file_name}")
+        self._tables[name] = {**self._tables[name], "paths": kept}
+        return self.spark.read.schema(self.schema(name)).parquet(*map(self._folder.path, taken))
+
     def discard(self, *names: str) -> None:
         """Leave tables out of this version. Their files stay, for the versions that have them."""
         for name in names:
@@ -133,7 +146,7 @@ class Draft(_TableSet):
             folder = f"tables/{name}-{uuid.uuid4().hex}"
             schema = tables[name].schema.toNullable()
             write_table(tables[name], schema, self._folder.path(folder))
-            return {"schema": schema.jsonValue(), "folders": [folder]}
+            return {"schema": schema.jsonValue(), "paths": [folder]}
 
         # Each wrapper holds its own copy of the job properties; threads must not share one.
         with ThreadPoolExecutor() as pool:

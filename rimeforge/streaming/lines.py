@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rimeforge.functions.sounds import description
 from rimeforge.operators.joins import join_dimension
-from rimeforge.plans.lines import judge_headword_delivery, parse_syllable_lines
+from rimeforge.plans.lines import screen_headword_delivery, parse_syllable_lines
 from rimeforge.plans.views import with_derived_columns
 from rimeforge.schemas import FILE_ORDER, HEADWORD_FIELDS, SYLLABLES_FULL_COLUMNS
 from rimeforge.sources.delimited import data_lines
@@ -29,7 +29,7 @@ _SCHEMA = "_schema.json"
 def route_syllable_lines(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Send valid lines to ``accepted``, typed and enriched, and the others to ``quarantine``.
 
-    Each line is judged alone: keys are not compared across lines.
+    Each line is screened alone: keys are not compared across lines.
     """
     enriched = with_derived_columns(parse_syllable_lines(data_lines(lines)))
     return _route(enriched, F.lit(ACCEPTED), SYLLABLES_FULL_COLUMNS, target, every)
@@ -48,23 +48,23 @@ def route_headword_lines(
     syllables that are hot there are salted; any others are left to adaptive execution.
     """
     enriched = join_dimension(
-        judge_headword_delivery(lines),
+        screen_headword_delivery(lines),
         syllables.select("syllable_id", description().alias("description")),
         "syllable_id",
         "left",
         spread_by=FILE_ORDER,
-        sample_from=None if typical is None else judge_headword_delivery(typical),
+        sample_from=None if typical is None else screen_headword_delivery(typical),
     )
     route = F.when(F.col("description").isNull(), ORPHANS).otherwise(ACCEPTED)
     return _route(enriched, route, (*HEADWORD_FIELDS, "description"), target, every)
 
 
 def _route(
-    judged: DataFrame, route: Column, columns: tuple[str, ...], target: str, every: str | None
+    screened: DataFrame, route: Column, columns: tuple[str, ...], target: str, every: str | None
 ) -> StreamingQuery:
     """Write good lines to ``route`` with ``columns``, and bad ones with their reason and text."""
     good = F.col("reason").isNull()
-    rows = judged.select(
+    rows = screened.select(
         *FILE_ORDER,
         *(F.when(good, F.col(name)).alias(name) for name in columns),
         "reason",

@@ -39,7 +39,7 @@ def track_lookup_hits(
     )
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        terms = _judged_terms(draft, batch, known).persist()
+        terms = _flagged_terms(draft, batch, known).persist()
         try:
             missed = terms.where("newly_missed").select(*_HOUR_AND_TERM)
             missed = merged_when_due(draft, "missed_terms", missed, merge_after)
@@ -51,7 +51,7 @@ def track_lookup_hits(
     return publish_batches(searches, target, update, every)
 
 
-def _judged_terms(draft: Draft, batch: DataFrame, known: DataFrame) -> DataFrame:
+def _flagged_terms(draft: Draft, batch: DataFrame, known: DataFrame) -> DataFrame:
     """Each term of each hour of a batch, and whether it is a ``hit`` or is ``newly_missed``."""
     # Counting first leaves a common term one row per hour to join.
     terms = (

@@ -33,13 +33,13 @@ SYLLABLE_VERDICTS = {
 
 
 def test_syllable_lines_get_the_first_reason_that_applies(spark):
-    judged = lines.judge_syllable_delivery(delivery(spark, {"f": list(SYLLABLE_VERDICTS)}))
-    assert dict(rows(judged, "line_text", "reason")) == SYLLABLE_VERDICTS
+    screened = lines.screen_syllable_delivery(delivery(spark, {"f": list(SYLLABLE_VERDICTS)}))
+    assert dict(rows(screened, "line_text", "reason")) == SYLLABLE_VERDICTS
 
 
 def test_syllable_fields_are_typed(spark):
     given = ["1,端,,二三,,東,平,德紅切", "2,端,合,四,B,東,平,𠀀紅", "3,端,開,一,A,東,平,"]
-    typed = lines.accepted(lines.judge_syllable_delivery(delivery(spark, {"f": given})))
+    typed = lines.accepted(lines.screen_syllable_delivery(delivery(spark, {"f": given})))
     columns = "syllable_id rounding division_no chongniu upper_speller lower_speller".split()
     assert rows(typed, *columns) == [
         (1, None, 2, None, "德", "紅"),
@@ -50,15 +50,15 @@ def test_syllable_fields_are_typed(spark):
 
 def test_files_are_ordered_by_code_point(spark):
     files = {name: [f"1,端,,一,,東,{name},"] for name in ("a-9", "a-10", "Z")}
-    judged = lines.judge_syllable_delivery(delivery(spark, files))
-    assert rows(lines.accepted(judged), "tone") == [("Z",)]
+    screened = lines.screen_syllable_delivery(delivery(spark, files))
+    assert rows(lines.accepted(screened), "tone") == [("Z",)]
 
 
 def test_entry_lines_keep_their_text(spark):
     given = ["1,,", '2, 東,"a" ', '3,東,"a,b"', "", "id,headword,gloss"]
-    judged = lines.judge_headword_delivery(delivery(spark, {"f": given}))
-    assert rows(lines.accepted(judged), "headword", "gloss") == [("", ""), (" 東", '"a" ')]
-    assert rows(lines.quarantined(judged)) == [
+    screened = lines.screen_headword_delivery(delivery(spark, {"f": given}))
+    assert rows(lines.accepted(screened), "headword", "gloss") == [("", ""), (" 東", '"a" ')]
+    assert rows(lines.quarantined(screened)) == [
         ("f", 4, "field_count", '3,東,"a,b"'),
         ("f", 5, "field_count", ""),
         ("f", 6, "key", "id,headword,gloss"),

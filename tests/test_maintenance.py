@@ -119,6 +119,19 @@ def test_a_refreshed_view_equals_a_rebuilt_one(spark, release):
     assert stored_view.refresh_headwords_full(release).table("entry_changes").count() == 0
 
 
+def test_a_refresh_rewrites_only_the_files_that_it_must(spark, as_if_large, release):
+    release = stored_view.store_headwords_full(release)
+    for edit_id, tone in enumerate("去入"):
+        before = set(release.table("stored_headwords_full").inputFiles())
+        batch = table(spark, "syllable_edits", [upsert(edit_id, day=1, key=3, tone=tone)])
+        release = stored_view.refresh_headwords_full(edits.apply_edits(release, batch))
+
+        copy = release.table("stored_headwords_full")
+        assert len(before - set(copy.inputFiles())) == 1 < len(before)
+        rebuilt = views.headwords_full(release.table("headwords"), release.table("syllables"))
+        assert rows(copy) == rows(rebuilt)
+
+
 def test_a_view_whose_entries_have_changed_is_not_refreshed(spark, release):
     with pytest.raises(StaleCopyError, match="no stored view"):
         stored_view.refresh_headwords_full(release)
