@@ -1,5 +1,8 @@
 """The session settings that decide how work is split."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 TASK_GRAPH_LINKS = "spark.rimeforge.taskGraphLinks"
@@ -10,7 +13,27 @@ def task_graph_links(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_GRAPH_LINKS, "500000"))
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that Spark starts a shuffle with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session, and put back what it had afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

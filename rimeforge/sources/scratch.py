@@ -8,6 +8,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rimeforge.errors import ConfigurationError
+from rimeforge.settings import is_one_machine
 from rimeforge.sources.folders import Folder
 
 _application_folders: WeakKeyDictionary = WeakKeyDictionary()
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
+    if is_one_machine(spark):
         return "file://" + tempfile.gettempdir()
     raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
 

@@ -27,7 +27,8 @@ def track_latest_edits(
         edit = F.struct("edited_at", "edit_id", "row").alias("latest")
         states = usable_edits(batch).select("syllable_id", edit, F.lit(1).alias("n_edits"))
         states = merged_when_due(draft, "states", states, merge_after)
-        draft.append(states=_combined(states), rejected_edits=unusable_edits(batch))
+        rejected = unusable_edits(batch).hint("rebalance")
+        draft.append(states=_combined(states), rejected_edits=rejected)
 
     return publish_batches(edits.dropDuplicates(["edit_id"]), target, update, every)
 

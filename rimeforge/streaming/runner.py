@@ -1,13 +1,14 @@
 """Reading a folder as a stream, starting a job, and publishing its micro-batches."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rimeforge.errors import TargetExistsError
+from rimeforge.settings import configured, is_one_machine
 from rimeforge.sources.folders import Folder
 from rimeforge.sources.releases import Draft, Release, begin_release, is_published, open_release
 from rimeforge.sources.scratch import scratch_path
@@ -56,35 +57,36 @@ def publish_batches(
         if latest is None and is_published(batch.sparkSession, target):
             latest = open_release(batch.sparkSession, target)
         draft = latest.revise() if latest else begin_release(batch.sparkSession, target)
+        last_batch = draft.notes.get(_LAST_BATCH, -1)
+        if batch_id < last_batch:
+            raise TargetExistsError(f"{target} is at batch {last_batch}, ahead of its checkpoint")
         batch.persist()
         try:
             # Reading the batch commits the stream's own state, which a skipped one must do too.
             batch.write.format("noop").mode("append").save()
-            if batch_id > draft.notes.get(_LAST_BATCH, -1):
-                update(draft, batch)
+            if batch_id > last_batch:
+                # The stateful step, which rules out adaptive execution, is over by now.
+                with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    update(draft, batch)
                 draft.notes[_LAST_BATCH] = batch_id
                 latest = draft.publish()
         finally:
             batch.unpersist()
 
-    with _state_on_disk(stream.sparkSession):
+    with configured(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return start(stream.writeStream.foreachBatch(publish), target, every)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts now keep its state in RocksDB, unless the session says otherwise.
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stateful stream, where the session has none of its own.
 
-    State without a watermark only grows, and Spark's default store holds all of it on the heap.
+    State without a watermark only grows, so it goes to RocksDB and not to the heap. Its partitions
+    are never coalesced, so one machine gets no more of them than it has cores.
     """
-    unset = [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _ROCKSDB[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    defaults = dict(_ROCKSDB)
+    if is_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def merged_when_due(draft: Draft, name: str, rows: DataFrame, merge_after: int) -> DataFrame:

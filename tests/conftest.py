@@ -5,10 +5,11 @@ import pytest
 
 from rimeforge.plans.loading import build_release
 from rimeforge.session import build_session
+from rimeforge.settings import configured
 from rimeforge.sources.datasets import adopt_tables
 from tests import golden
 from tests.awkward_data import awkward_tables, write_tables
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 import sys
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -32,21 +31,6 @@ _DUCKDB_TYPES = {
 }
 
 
-@contextmanager
-def configured(spark, options):
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def arrow_table(content, schema):
     records = [dict(zip(schema.names, row, strict=True)) for row in content]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -1,9 +1,14 @@
+import pytest
+
 from rimeforge.cli import main
 from rimeforge.queries.catalog import QUERIES
+from rimeforge.sources.datasets import read_table
 from rimeforge.sources.releases import open_release
-from rimeforge.streaming import lines
+from rimeforge.streaming.edits import current_states
+from rimeforge.streaming.lines import ACCEPTED, ORPHANS, read_routed
+from rimeforge.streaming.lookups import hourly_hits
 from tests import golden
-from tests.support import delete, delivery, rows, table
+from tests.support import delete, rows, table
 
 
 def test_a_dictionary_is_built_maintained_and_queried(spark, tmp_path, target, capsys):
@@ -37,11 +42,41 @@ def test_a_refusal_is_a_message_and_an_exit_code(spark, release, target, capsys)
     assert open_release(spark, target).version == 1
 
 
-def test_a_stream_catches_up_and_stops(spark, release, tmp_path, target):
+def test_files_are_scanned_loaded_and_compacted_one_kind_at_a_time(spark, tmp_path, awkward_dir):
+    syllables, headwords = golden.write_delivery(tmp_path)
+    out = {name: str(tmp_path / name) for name in ("scan", "sounds", "entries", "editions", "few")}
+    for command in (
+        ["scan", headwords, "--columns", "key", "rest", "--sep", "，", "--output", out["scan"]],
+        ["load-syllables", syllables, out["sounds"]],
+        ["load-headwords", headwords, out["entries"]],
+        ["build-editions", f"{awkward_dir}/source_files.parquet", out["editions"]],
+        ["compact-table", out["scan"], out["few"], "--key", "file_name", "line_no"],
+    ):
+        assert main(command) == 0
+
+    assert rows(spark.read.parquet(out["few"]).dropna(), "rest") == [("water lily",)]
+    assert open_release(spark, out["sounds"]).table("syllables").count() == 10
+    assert open_release(spark, out["entries"]).table("headwords").count() == 10
+    assert "verdicts" in open_release(spark, out["editions"])
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "needs_release", "read"),
+    [
+        ("stream-syllables", "syllable_lines", False, lambda s, t: read_routed(s, t, ACCEPTED)),
+        ("stream-headwords", "headword_lines", True, lambda s, t: read_routed(s, t, ORPHANS)),
+        ("stream-edits", "syllable_edits", False, current_states),
+        ("stream-lookups", "lookups", True, hourly_hits),
+    ],
+)
+def test_a_stream_catches_up_and_stops(
+    spark, awkward_dir, release, tmp_path, target, command, source, needs_release, read
+):
     inbox = str(tmp_path / "inbox")
-    delivery(spark, {"f": golden.HEADWORD_LINES}).write.parquet(inbox)
-    assert main(["stream-headwords", inbox, release.root, target]) == 0
-    assert rows(lines.read_routed(spark, target, lines.ORPHANS), "headword") == [("孤",)]
+    read_table(spark, awkward_dir, source).write.parquet(inbox)
+    assert main([command, inbox, *([release.root] if needs_release else []), target]) == 0
+    assert not spark.streams.active
+    assert not read(spark, target).isEmpty()
 
 
 def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):

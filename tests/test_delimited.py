@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rimeforge.settings import configured
 from rimeforge.sources.delimited import explode_lines, read_lines, scan_delimited
-from tests.support import configured, frame, largest_share, rows
+from tests.support import frame, largest_share, rows
 
 
 def test_fields_are_neither_unquoted_nor_trimmed(spark, tmp_path):

@@ -7,8 +7,9 @@ import pytest
 
 from rimeforge.plans import clustering, prediction
 from rimeforge.queries import entries, spellers
+from rimeforge.settings import configured
 from rimeforge.sources.datasets import read_table
-from tests.support import configured, database, rows, table
+from tests.support import database, rows, table
 
 
 @pytest.fixture(params=["awkward", "sample"])

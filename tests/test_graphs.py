@@ -5,8 +5,8 @@ import random
 import pytest
 
 from rimeforge.operators.graphs import connected_components, follow_chains
-from rimeforge.settings import TASK_GRAPH_LINKS
-from tests.support import configured, frame, in_order, rows
+from rimeforge.settings import TASK_GRAPH_LINKS, configured
+from tests.support import frame, in_order, rows
 
 
 def components_by_merging(links):

@@ -1,7 +1,8 @@
 import pytest
 
 from rimeforge.operators.joins import join_characters, join_dimension, with_known_size
-from tests.support import configured, frame, largest_share, plan_of, rows
+from rimeforge.settings import configured
+from tests.support import frame, largest_share, plan_of, rows
 
 
 @pytest.fixture

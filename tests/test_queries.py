@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rimeforge.queries.catalog import QUERIES
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured, plan_of, sql_of
+from rimeforge.settings import configured
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, sql_of
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 

@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -96,8 +97,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert file.startswith("file://" + spark.conf.get("spark.checkpoint.dir"))
 
 
+def session_without_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
+def test_one_machine_may_use_its_temporary_folder():
+    folder = shared_folder(session_without_checkpoint_folder("local[8]"))
+    assert folder == "file://" + tempfile.gettempdir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_checkpoint_folder(master))

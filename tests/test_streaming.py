@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rimeforge.schemas import TABLES
-from rimeforge.sources.releases import Draft, open_release
+from rimeforge.settings import configured
+from rimeforge.sources.releases import Draft, begin_release, open_release
 from rimeforge.streaming import edits, lines, lookups
 from rimeforge.streaming.runner import read_stream, replay
 from tests import golden
-from tests.support import arrow_table, configured, delete, rows, upsert
+from tests.support import arrow_table, delete, rows, upsert
 
 
 class Inbox:
@@ -136,6 +137,15 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, tar
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_target_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path, target):
+    draft = begin_release(spark, target)
+    draft.notes["last_batch"] = 7
+    draft.publish()
+    inbox = Inbox(spark, tmp_path, "syllable_edits", lambda s: edits.track_latest_edits(s, target))
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        inbox.deliver([delete(1, day=1, key=1)])
+
+
 def test_hourly_counts_take_late_lookups_and_count_none_twice(spark, release, tmp_path, target):
     def asked(lookup_id, day, term):
         return (lookup_id, datetime(2024, 1, day, 9, lookup_id), "headword", term)

@@ -2,7 +2,8 @@ import pytest
 
 from rimeforge.plans import views
 from rimeforge.plans.categories import Category, select_by_category
-from tests.support import configured, plan_of, rows
+from rimeforge.settings import configured
+from tests.support import plan_of, rows
 
 NATIVE = {
     "syllables": ("小韻", "小韻號 母 呼 等數字 重紐 韻 聲 上字 下字"),
