@@ -9,10 +9,10 @@ from rimeforge.functions.sounds import description, sound, spelling
 from rimeforge.operators.constraints import check_field_count, find_violations, not_null
 from rimeforge.operators.joins import join_dimension, with_known_size
 from rimeforge.plans.lines import (
-    accepted,
+    first_lines,
+    mark_repeated_keys,
     screen_headword_delivery,
     screen_syllable_delivery,
-    parse_syllable_lines,
 )
 from rimeforge.plans.readings import with_entry_counts
 from rimeforge.plans.rules import SYLLABLE_RULES
@@ -59,7 +59,7 @@ def bad_fields(syllable_lines: DataFrame, headword_lines: DataFrame) -> DataFram
         )
 
     return _of_both_kinds(
-        bad(parse_syllable_lines(data_lines(syllable_lines)), SYLLABLE_FIELDS, SYLLABLE_RULES),
+        bad(screen_syllable_delivery(syllable_lines), SYLLABLE_FIELDS, SYLLABLE_RULES),
         bad(screen_headword_delivery(headword_lines), HEADWORD_FIELDS, (not_null("syllable_id"),)),
     )
 
@@ -68,7 +68,7 @@ def shared_keys(syllable_lines: DataFrame) -> DataFrame:
     """All eight-field lines whose key is on another. One version means they are mere copies."""
     text = F.col("line_text")
     keyed = (
-        parse_syllable_lines(data_lines(syllable_lines))
+        screen_syllable_delivery(syllable_lines)
         .where((F.col("n_fields") == len(SYLLABLE_FIELDS)) & F.col("syllable_id").isNotNull())
         .select(*FILE_ORDER, "syllable_id", F.substr(text, F.instr(text, ",") + 1).alias("version"))
     )
@@ -86,8 +86,13 @@ def shared_keys(syllable_lines: DataFrame) -> DataFrame:
 def delivery_report(syllable_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
     """For each delivered file, how many of its lines load, and why the others do not."""
     syllables = screen_syllable_delivery(syllable_lines)
-    loaded_keys = accepted(syllables).select("syllable_id", F.lit(False).alias("orphan"))
-    syllable_counts = syllables.groupBy("file_name", "reason", F.lit(False).alias("orphan")).count()
+    loaded = materialize(first_lines(syllables, values=[]), "loaded-keys")
+    loaded_keys = loaded.select("syllable_id", F.lit(False).alias("orphan"))
+    syllable_counts = (
+        mark_repeated_keys(syllables.select(*FILE_ORDER, "syllable_id", "reason"), loaded)
+        .groupBy("file_name", "reason", F.lit(False).alias("orphan"))
+        .count()
+    )
     headword_counts = (
         screen_headword_delivery(headword_lines)
         .groupBy("file_name", "reason", "syllable_id")

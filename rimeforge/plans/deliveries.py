@@ -7,11 +7,18 @@ mix. That version's table of rejected lines holds those of this delivery.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeforge.plans.lines import accepted, fingerprint, screen_syllable_delivery, quarantined
+from rimeforge.plans.lines import (
+    fingerprint,
+    first_lines,
+    mark_repeated_keys,
+    quarantined,
+    screen_syllable_delivery,
+)
 from rimeforge.plans.loading import Source, headword_tables, lines_of
 from rimeforge.plans.readings import with_entry_counts
 from rimeforge.schemas import SYLLABLE_VALUES, SYLLABLES
 from rimeforge.sources.releases import Release
+from rimeforge.sources.scratch import materialize
 from rimeforge.sources.tables import in_key_order
 
 _APPENDED = "appended_deliveries"
@@ -31,6 +38,8 @@ def upsert_syllables(release: Release, source: Source) -> Release:
     The table ``merged_syllables`` has the same rows, each with the ``outcome`` of this merge.
     """
     screened = screen_syllable_delivery(lines_of(release.spark, source))
+    delivered = materialize(first_lines(screened), "delivered-syllables")
+    rejected = quarantined(mark_repeated_keys(screened, delivered))
     old, new = F.col("old"), F.col("new")
     outcome = (
         F.when(old.isNull(), "inserted")
@@ -39,12 +48,12 @@ def upsert_syllables(release: Release, source: Source) -> Release:
         .otherwise("updated")
     )
     merged = (
-        side_by_side(release.table("syllables"), accepted(screened), "full")
+        side_by_side(release.table("syllables"), delivered, "full")
         .withColumn("row", F.coalesce(new, old))
         .select("syllable_id", "row.*", outcome.alias("outcome"))
     )
     draft = release.revise()
-    draft.write(merged_syllables=merged, rejected_syllable_lines=quarantined(screened))
+    draft.write(merged_syllables=merged, rejected_syllable_lines=rejected)
     draft.project("syllables", "merged_syllables", SYLLABLES)
     return draft.publish()
 
@@ -86,7 +95,7 @@ def diff_syllables(syllables: DataFrame, lines: DataFrame, headwords: DataFrame)
         for name in SYLLABLE_VALUES
     )
     differences = (
-        side_by_side(syllables, accepted(screen_syllable_delivery(lines)), "inner")
+        side_by_side(syllables, first_lines(screen_syllable_delivery(lines)), "inner")
         .select("syllable_id", F.inline(F.array(*changes)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )

@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.operators.constraints import first_broken
-from rimeforge.operators.joins import join_dimension
+from rimeforge.operators.joins import join_dimension, with_known_size
 from rimeforge.operators.normalize import blank_to_null, cast_keys, decode_numeral, split_spelling
 from rimeforge.plans.rules import SYLLABLE_RULES
-from rimeforge.schemas import FILE_ORDER, HEADWORD_FIELDS, LINES, SPELLERS, SYLLABLE_FIELDS
+from rimeforge.schemas import (
+    FILE_ORDER,
+    HEADWORD_FIELDS,
+    LINES,
+    SPELLERS,
+    SYLLABLE_FIELDS,
+    SYLLABLE_VALUES,
+)
 from rimeforge.sources.delimited import data_lines, split_fields
-from rimeforge.sources.scratch import materialize
 
 
 def _line_fault(fields: Sequence[str]) -> Column:
@@ -46,35 +52,47 @@ def parse_headword_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", _line_fault(HEADWORD_FIELDS))
 
 
-def mark_repeated_keys(
-    parsed: DataFrame, key: Sequence[str], order_by: Sequence[str]
+def screen_syllable_delivery(lines: DataFrame) -> DataFrame:
+    """The parsed data lines of a delivery, each with a verdict on that line alone."""
+    return parse_syllable_lines(data_lines(lines))
+
+
+def screen_headword_delivery(lines: DataFrame) -> DataFrame:
+    """The parsed data lines of a delivery. Repeats and orphans are good lines."""
+    return parse_headword_lines(data_lines(lines))
+
+
+def first_lines(
+    parsed: DataFrame,
+    values: Sequence[str] = SYLLABLE_VALUES,
+    key: Sequence[str] = ("syllable_id",),
+    order_by: Sequence[str] = FILE_ORDER,
 ) -> DataFrame:
-    """Reject every good line that has the key of an earlier good line.
+    """For each key, the ``values`` and the place of its first good line, and its ``n_lines``.
 
-    The first line of each key is found by an aggregate and not by a window, so a key that is on
-    very many lines is reduced before the shuffle. Only the repeated keys are joined back.
+    This is an aggregate and not a window, so a key that is on very many lines is reduced before
+    the shuffle.
     """
-    place = F.struct(*order_by)
-    repeated = (
+    return (
         accepted(parsed)
         .groupBy(*key)
-        .agg(F.count("*").alias("n_lines"), F.min(place).alias("_first"))
-        .where(F.col("n_lines") > 1)
-        .drop("n_lines")
+        .agg(F.min(F.struct(*order_by, *values)).alias("first"), F.count("*").alias("n_lines"))
+        .select(*key, "first.*", "n_lines")
     )
-    reason = F.coalesce("reason", F.when(place > F.col("_first"), "repeated_key"))
-    marked = join_dimension(parsed, materialize(repeated, "repeated-keys"), key, "left")
-    return marked.withColumn("reason", reason).drop("_first")
-
-
-def screen_syllable_delivery(lines: DataFrame) -> DataFrame:
-    """The parsed data lines of a delivery. Of good lines with one key, the first is accepted."""
-    return mark_repeated_keys(parse_syllable_lines(data_lines(lines)), ["syllable_id"], FILE_ORDER)
 
 
-def screen_headword_delivery(lines: DataFrame) -> DataFrame:
-    """The parsed data lines of a delivery. Repeats and orphans are accepted."""
-    return parse_headword_lines(data_lines(lines))
+def mark_repeated_keys(
+    parsed: DataFrame,
+    firsts: DataFrame,
+    key: Sequence[str] = ("syllable_id",),
+    order_by: Sequence[str] = FILE_ORDER,
+) -> DataFrame:
+    """Reject the good lines that ``first_lines`` did not take. Only repeated keys are joined."""
+    place = F.struct(*order_by)
+    repeated = firsts.where(F.col("n_lines") > 1).select(*key, place.alias("_first"))
+    marked = join_dimension(parsed, with_known_size(repeated, "repeated-keys"), key, "left")
+    reason = F.coalesce("reason", F.when(place > F.col("_first"), "repeated_key"))
+    return marked.withColumn("reason", reason).drop("_first")
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -12,14 +12,15 @@ from rimeforge.operators.ordering import assign_ids
 from rimeforge.plans.lines import (
     accepted,
     fingerprint,
+    first_lines,
+    mark_repeated_keys,
+    quarantined,
     screen_headword_delivery,
     screen_syllable_delivery,
-    quarantined,
 )
 from rimeforge.schemas import FILE_ORDER, HEADWORDS, SYLLABLES
 from rimeforge.sources.delimited import read_lines
 from rimeforge.sources.releases import Draft, Release, begin_release
-from rimeforge.sources.tables import in_key_order
 
 Source = str | DataFrame
 
@@ -28,15 +29,6 @@ def lines_of(spark: SparkSession, source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else read_lines(spark, source)
 
 
-def syllable_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The syllables of a delivery and its rejected lines, by table name."""
-    screened = screen_syllable_delivery(lines)
-    return {
-        "syllables": in_key_order(accepted(screened).to(SYLLABLES), "syllable_id"),
-        "rejected_syllable_lines": quarantined(screened),
-    }
-
-
 def headword_tables(lines: DataFrame, first_id: int = 1) -> dict[str, DataFrame]:
     """The entries of a delivery, numbered in file order, and its rejected lines, by table name."""
     screened = screen_headword_delivery(lines)
@@ -50,7 +42,7 @@ def load_syllables(
 ) -> Release:
     """Publish delivered syllable lines as the table ``syllables`` of a new release."""
     draft = begin_release(spark, target)
-    draft.write(**syllable_tables(lines_of(spark, source)))
+    _write_syllables(draft, lines_of(spark, source))
     return _checked(draft, "syllable", strict).publish()
 
 
@@ -83,10 +75,23 @@ def stage_syllables(
     """The first half of ``build_release``: write the syllable table, but publish nothing."""
     draft = begin_release(spark, target)
     lines = lines_of(spark, source)
-    draft.write_once(f"syllables-{fingerprint(lines)}", lambda: syllable_tables(lines))
+    draft.once(f"syllables-{fingerprint(lines)}", lambda: _write_syllables(draft, lines))
     return _checked(draft, "syllable", strict)
 
 
+def _write_syllables(draft: Draft, lines: DataFrame) -> None:
+    """Write the syllables. ``syllable_sources`` is the same rows with their file and line.
+
+    The shuffle by key leaves sorted partitions that adaptive execution has merged to a good size,
+    so the files are compact without another.
+    """
+    screened = screen_syllable_delivery(lines)
+    draft.write(syllable_sources=first_lines(screened))
+    draft.project("syllables", "syllable_sources", SYLLABLES)
+    marked = mark_repeated_keys(screened, draft.table("syllable_sources"))
+    draft.write(rejected_syllable_lines=quarantined(marked))
+
+
 def _finish_with_headwords(draft: Draft, source: Source, strict: bool) -> Release:
     draft.write(**headword_tables(lines_of(draft.spark, source)))
     return _checked(draft, "headword", strict).publish()

@@ -96,15 +96,17 @@ class Draft(_TableSet):
             earlier = self._tables[name]["paths"] if name in self else []
             self._tables[name] = {**added, "paths": earlier + added["paths"]}
 
-    def write_once(self, step: str, make_tables: Callable[[], Mapping[str, DataFrame]]) -> None:
-        """Like ``write``, but reuse what an earlier run wrote if it finished the same ``step``.
+    def once(self, step: str, write_tables: Callable[[], None]) -> None:
+        """Run a step that writes to this draft, unless an earlier run on the target finished it.
 
         The name of the step must identify its input, or a later run would reuse stale tables.
         """
         receipt = f"_steps/{step}.json"
-        if not self._folder.exists(receipt):
-            self._folder.create_json(receipt, self._write_all(make_tables()))
-        self._tables.update(self._folder.read_json(receipt))
+        if self._folder.exists(receipt):
+            self._tables.update(self._folder.read_json(receipt))
+        else:
+            write_tables()
+            self._folder.create_json(receipt, self._tables)
 
     def adopt(self, name: str, paths: Iterable[str], schema: StructType) -> None:
         """Take in an existing Parquet table where it lies, without copying it."""

@@ -80,7 +80,7 @@ def test_a_build_that_dies_between_its_tables_resumes(spark, golden_release, dir
         loading.build_release(spark, dirty[0], failing(dirty[1]), target)
     with pytest.raises(NotPublishedError):
         open_release(spark, target)
-    (written,) = Path(target).glob("tables/syllables-*")
+    (written,) = Path(target).glob("tables/syllable_sources-*")
 
     release = loading.build_release(spark, *dirty, target)
 

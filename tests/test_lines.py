@@ -34,7 +34,8 @@ SYLLABLE_VERDICTS = {
 
 def test_syllable_lines_get_the_first_reason_that_applies(spark):
     screened = lines.screen_syllable_delivery(delivery(spark, {"f": list(SYLLABLE_VERDICTS)}))
-    assert dict(rows(screened, "line_text", "reason")) == SYLLABLE_VERDICTS
+    marked = lines.mark_repeated_keys(screened, lines.first_lines(screened))
+    assert dict(rows(marked, "line_text", "reason")) == SYLLABLE_VERDICTS
 
 
 def test_syllable_fields_are_typed(spark):
@@ -51,7 +52,7 @@ def test_syllable_fields_are_typed(spark):
 def test_files_are_ordered_by_code_point(spark):
     files = {name: [f"1,端,,一,,東,{name},"] for name in ("a-9", "a-10", "Z")}
     screened = lines.screen_syllable_delivery(delivery(spark, files))
-    assert rows(lines.accepted(screened), "tone") == [("Z",)]
+    assert rows(lines.first_lines(screened), "tone", "n_lines") == [("Z", 3)]
 
 
 def test_entry_lines_keep_their_text(spark):
