@@ -71,16 +71,15 @@ class _Slicing:
     def add_slice(self, df: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row's key.
 
-        This is a binary search with one projection per halving. Spark compiles those, whereas it
+        This is a binary search with one projection per bit. Spark compiles those, whereas it
         would interpret a loop in a higher-order function, at twenty times the cost. As a subquery
         the cuts reach a task once, and not once per projection.
         """
         key = F.struct(*self.columns)
         df = df.withColumns({"_key": key, "_cuts": self.cuts.scalar(), _SLICE: F.lit(0)})
         for power in reversed(range(self.n_cuts.bit_length())):
-            onward = f"{_SLICE} + {2**power}"
-            step = f"IF(_key >= get(_cuts, {onward} - 1), {onward}, {_SLICE})"
-            df = df.withColumn(_SLICE, F.expr(step))
+            passed = f"_key >= get(_cuts, {_SLICE} | {2**power - 1})"
+            df = df.withColumn(_SLICE, F.expr(f"{_SLICE} | IF({passed}, {2**power}, 0)"))
         return df.drop("_key", "_cuts")
 
     def shuffle(self, sliced: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge import phonology
-from rimeforge.functions.constants import look_up
+from rimeforge.functions.fields import or_empty
 from rimeforge.operators.joins import join_dimension
 from rimeforge.operators.ordering import assign_ids
 from rimeforge.schemas import HEADWORDS, SYLLABLES
@@ -26,8 +26,9 @@ def _with_sound_rank(syllables: DataFrame) -> DataFrame:
     """Add one number that sorts like the six features. Null and unlisted values tie for last."""
     rank = F.lit(0)
     for name, values in _SOUND_ORDER.items():
-        place = look_up(F.col(name).cast("string"), {value: at for at, value in enumerate(values)})
-        rank = rank * (len(values) + 1) + F.coalesce(place, F.lit(len(values)))
+        n_places = len(values) + 1
+        found_at = F.find_in_set(or_empty(F.col(name)), F.lit(",".join(values)))
+        rank = rank * n_places + F.pmod(found_at - 1, n_places)
     return syllables.withColumn("sound_rank", rank)
 
 

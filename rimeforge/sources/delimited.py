@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeforge.sources.folders import Folder
-from rimeforge.sources.scratch import materialize
+from rimeforge.sources.scratch import materialize, materialize_measured
 
 _LINES_PER_BLOCK = 8192
 
@@ -22,12 +22,15 @@ def scan_delimited(
     return split_fields(data_lines(read_lines(spark, path)), columns, sep)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2**20) -> DataFrame:
     """Every line of a file or folder, as ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read by many tasks, one split each. A line's number is its place in its split
     plus the sizes of the file's earlier splits, so no task sees more than one split of lines.
     The lines are stored first, because the two passes must see the same splits.
+
+    The default bound on the splits that are broadcast is 128 TB of large files. Beyond it the
+    lines are shuffled, once.
     """
     lines = materialize(
         spark.read.option("recursiveFileLookup", True)
@@ -52,9 +55,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             (lines_before + 1 - F.col("first_arrival")).alias("shift"),
         )
     )
-    return lines.join(materialize(splits, "splits"), ["file", "split"]).select(
+    splits, n_splits = materialize_measured(splits, "splits", F.count("*"))
+    few = n_splits <= max_broadcast_splits
+    numbered = lines.join(F.broadcast(splits) if few else splits, ["file", "split"]).select(
         "file_name", (F.col("arrival") + F.col("shift")).alias("line_no"), "line_text"
     )
+    return numbered if few else materialize(numbered, "numbered-lines")
 
 
 def _name_within(file_url: Column, source: str) -> Column:

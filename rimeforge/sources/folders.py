@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. Names may be nested, or absolute to point outside it."""
+    """A folder that need not exist yet. The names of its files may be nested."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path

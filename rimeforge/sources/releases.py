@@ -55,7 +55,8 @@ class _TableSet:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders and files that make up a table."""
-        return [self._folder.path(folder) for folder in self._entry(name)["paths"]]
+        root = self._folder.path()
+        return [path if ":/" in path else f"{root}/{path}" for path in self._entry(name)["paths"]]
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])

@@ -49,14 +49,15 @@ def test_broken_bytes_are_told_from_a_real_replacement_character(spark, tmp_path
     assert rows(scanned, "line_no", "n_fields", "a") == [(2, None, None), (3, 2, "\ufffd")]
 
 
-def test_line_numbers_hold_across_many_splits(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast_splits", [1, 1000])
+def test_line_numbers_hold_across_many_splits(spark, as_if_large, tmp_path, max_broadcast_splits):
     endings = ["\n", "\r\n", "\r"]
     for name, n in (("long", 30_000), ("short", 900)):
         text = "".join(f"{no}{endings[no % 3]}" for no in range(1, n + 1))
         (tmp_path / name).write_bytes(text.encode())
     small = {"spark.sql.files.maxPartitionBytes": "7001", "spark.sql.files.openCostInBytes": "1"}
     with configured(spark, small):
-        lines = read_lines(spark, str(tmp_path))
+        lines = read_lines(spark, str(tmp_path), max_broadcast_splits)
     found = rows(lines)
     assert len(found) == 30_900
     assert all(line_no == int(text) for _, line_no, text in found)
