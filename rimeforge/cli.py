@@ -1,7 +1,7 @@
 """The command line: ``python -m rimeforge --help``.
 
-Each command calls one job. A job that publishes reports the new version, a job that answers a
-question shows or writes its rows, and a streaming job runs until it stops.
+Each command calls one job. A job that publishes reports the rows in each table of the new
+version, a job that answers a question shows or writes its rows, and a stream runs until it stops.
 """
 
 import logging
@@ -199,7 +199,9 @@ def _parser() -> ArgumentParser:
 def _deliver(result: Release | DataFrame | StreamingQuery | None, args: Namespace) -> None:
     match result:
         case Release():
-            print(f"{result.root} is at version {result.version}:", *result.table_names())
+            print(f"{result.root} is at version {result.version}")
+            for name in result.table_names():
+                print(f"{result.table(name).count():>16,} {name}")
         case StreamingQuery():
             result.awaitTermination()
         case DataFrame() if args.output:

@@ -30,7 +30,7 @@ def test_a_dictionary_is_built_maintained_and_queried(spark, tmp_path, target, c
         assert main(command) == 0
 
     printed = capsys.readouterr().out
-    assert "is at version 7" in printed and "羣開三B支平" in printed
+    assert "is at version 7" in printed and " 20 headwords" in printed and "羣開三B支平" in printed
     assert (7, "定", 0, 0, 1, 0) in rows(spark.read.parquet(counts))
     assert rows(spark.read.parquet(answer)) == [(1, "removed"), (11, "removed")]
 
