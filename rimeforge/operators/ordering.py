@@ -64,9 +64,8 @@ class _Slicing:
             spaced = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLED_PER_SLICE == 0)
             cuts = json.loads(sample.agg(F.to_json(spaced, _MICROSECONDS)).first()[0])
         listed = constant(cuts, ArrayType(keys.schema["key"].dataType)).alias("cuts")
-        spark = df.sparkSession
-        n_tasks = min(_n_tasks(spark, n_rows), len(cuts) + 1)
-        return cls(columns, spark.range(1, numPartitions=1).select(listed), len(cuts), n_tasks)
+        one_row = df.sparkSession.range(1, numPartitions=1)
+        return cls(columns, one_row.select(listed), len(cuts), _n_tasks(df.sparkSession, n_rows))
 
     def add_slice(self, df: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row's key.
@@ -77,7 +76,7 @@ class _Slicing:
         """
         key = F.struct(*self.columns)
         df = df.withColumns({"_key": key, "_cuts": self.cuts.scalar(), _SLICE: F.lit(0)})
-        for power in reversed(range(self.n_cuts.bit_length())):
+        for power in reversed(range(self.n_cuts.bit_length() or 1)):
             passed = f"_key >= get(_cuts, {_SLICE} | {2**power - 1})"
             df = df.withColumn(_SLICE, F.expr(f"{_SLICE} | IF({passed}, {2**power}, 0)"))
         return df.drop("_key", "_cuts")
