@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -211,6 +212,7 @@ def _deliver(result: Release | DataFrame | StreamingQuery | None, args: Namespac
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code. Refusals, missing paths and bad SQL give 1."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
@@ -220,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rimeforge").setLevel(logging.INFO)
     try:
         _deliver(args.run(SparkSession.getActiveSession() or build_session(), args), args)
-    except RimeforgeError as error:
+    except (RimeforgeError, AnalysisException) as error:
         print(f"rimeforge: {error}", file=sys.stderr)
         return 1
     return 0

@@ -30,29 +30,36 @@ def encode_ordinal(df: DataFrame, col: str, alphabet: Iterable[str], out: str) -
 
 
 def add_initial_no(df: DataFrame) -> DataFrame:
+    """Add the initial's place among the 38."""
     return encode_ordinal(df, "initial", phonology.INITIALS, "initial_no")
 
 
 def add_rhyme_no(df: DataFrame) -> DataFrame:
+    """Add the rhyme's place among the 58 that are numbered."""
     return encode_ordinal(df, "rhyme", phonology.RHYMES, "rhyme_no")
 
 
 def add_voicing(df: DataFrame) -> DataFrame:
+    """Add which of the four voicing classes the initial is in."""
     return classify(df, "initial", phonology.VOICINGS, "voicing")
 
 
 def add_place(df: DataFrame) -> DataFrame:
+    """Add which of the five places of articulation the initial has."""
     return classify(df, "initial", phonology.PLACES, "place")
 
 
 def add_initial_group(df: DataFrame) -> DataFrame:
+    """Add which of the eight groups the initial is in, if any."""
     return classify(df, "initial", phonology.INITIAL_GROUPS, "initial_group")
 
 
 def add_rhyme_group(df: DataFrame) -> DataFrame:
+    """Add which of the 16 groups the rhyme is in."""
     return classify(df, "rhyme", phonology.RHYME_GROUPS, "rhyme_group")
 
 
 def add_rhyme_group_no(df: DataFrame) -> DataFrame:
+    """Add the place of the rhyme's group among the 16."""
     numbered = dict(enumerate(phonology.RHYME_GROUPS.values(), 1))
     return classify(df, "rhyme", numbered, "rhyme_group_no")

@@ -96,6 +96,7 @@ def mark_repeated_keys(
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The lines against which there is no reason."""
     return screened.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -26,6 +26,7 @@ Source = str | DataFrame
 
 
 def lines_of(spark: SparkSession, source: Source) -> DataFrame:
+    """The numbered lines of a source, read from its files if it is a path."""
     return source if isinstance(source, DataFrame) else read_lines(spark, source)
 
 

@@ -14,6 +14,7 @@ def entries_with(headwords: DataFrame, syllables: DataFrame, *columns: str | Col
 
 
 def without_glosses(headwords: DataFrame) -> DataFrame:
+    """The entries' narrow columns, for jobs that should never read or shuffle a gloss."""
     return headwords.select("headword_id", "syllable_id", "headword")
 
 

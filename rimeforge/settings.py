@@ -14,6 +14,7 @@ def task_graph_links(spark: SparkSession) -> int:
 
 
 def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors share this machine's disk and cores."""
     return spark.sparkContext.master.startswith("local")
 
 

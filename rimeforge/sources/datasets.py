@@ -24,10 +24,12 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order of their names as given."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

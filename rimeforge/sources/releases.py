@@ -161,6 +161,7 @@ class Draft(_TableSet):
 
 
 def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether any version at ``root`` was finished."""
     return Folder(spark, root).last_name(_MANIFESTS) is not None
 
 

@@ -42,6 +42,13 @@ def test_a_refusal_is_a_message_and_an_exit_code(spark, release, target, capsys)
     assert open_release(spark, target).version == 1
 
 
+def test_a_missing_table_and_bad_sql_are_messages_too(spark, release, capsys):
+    assert main(["query", "search_glosses", release.root]) == 1
+    assert "lookups.parquet" in capsys.readouterr().err
+    assert main(["sql", release.root, "SELECT colour FROM syllables"]) == 1
+    assert "colour" in capsys.readouterr().err
+
+
 def test_files_are_scanned_loaded_and_compacted_one_kind_at_a_time(spark, tmp_path, awkward_dir):
     syllables, headwords = golden.write_delivery(tmp_path)
     out = {name: str(tmp_path / name) for name in ("scan", "sounds", "entries", "editions", "few")}
