@@ -42,14 +42,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: Any) -> None:
-        """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
-        pending = f"_pending/{uuid.uuid4().hex}.json"
-        stream = self._fs.create(self._child(pending), False)
+    def create(self, name: str, content: bytes) -> None:
+        """Write a new file."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
+        pending = f"_pending/{uuid.uuid4().hex}.json"
+        self.create(pending, json.dumps(content, indent=1).encode())
         self.move(pending, name)
 
     def move(self, name: str, new_name: str) -> None:

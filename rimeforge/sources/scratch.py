@@ -8,9 +8,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rimeforge.errors import ConfigurationError
-from rimeforge.settings import is_one_machine
+from rimeforge.settings import configured, is_one_machine
 from rimeforge.sources.folders import Folder
 
+# Once a table is written, the shuffles that led to it only take up the executors' disks.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: WeakKeyDictionary = WeakKeyDictionary()
 
 
@@ -44,7 +47,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     and it tells the planner the true size, so that only a small result is ever broadcast.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with configured(df.sparkSession, _FREE_SHUFFLES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
