@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rimeforge.functions.constants import constant
@@ -23,6 +24,9 @@ _SALTS_PER_TASK = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
 
+_MAX_KEPT_SAMPLES = 1024
+_samples: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def join_dimension(
     fact: DataFrame,
@@ -35,10 +39,13 @@ def join_dimension(
     """Join ``fact`` with ``dim`` on equally named, equally typed columns.
 
     The rows are those of ``fact.join(dim, key, how)``. Where a side is under Spark's broadcast
-    threshold, so is the plan. Otherwise a sample of ``fact`` is taken right away to find hot keys.
-    The rows of each are dealt out over several tasks, and the key's row in ``dim`` is repeated for
-    each of those. The sample only steers the layout, never the result, so a stream, which cannot
-    be sampled, may name a table with similar keys as ``sample_from``.
+    threshold, so is the plan. Otherwise the rows of each hot key are dealt out over several tasks,
+    and the key's row in ``dim`` is repeated for each of those.
+
+    Hot keys are sampled from the key columns of a stored table, once per application. Nothing is
+    computed twice for that: a ``fact`` that comes out of a join, an explode or an aggregate is
+    stored first. The sample only steers the layout, never the result, so a stream, or a ``fact``
+    that is not worth storing, may name a table with similar keys as ``sample_from``.
 
     Rows are dealt by a hash of ``spread_by``, by default all columns, which should tell them
     apart. Unlike a random salt, a hash is the same when a lost task is run again.
@@ -52,7 +59,11 @@ def join_dimension(
 
     keys = fact if sample_from is None else sample_from
     has_small_side = _input_bytes(keys) <= _broadcast_limit(dim) or _is_small(dim)
-    salts = {} if has_small_side or keys.isStreaming else _salts_by_key_hash(keys, key)
+    if has_small_side or keys.isStreaming:
+        return fact.join(dim, key, how)
+    if sample_from is None and not _only_scans(fact._jdf.queryExecution().optimizedPlan()):
+        keys = fact = materialize(fact, "fact")
+    salts = _salts_by_key_hash(keys, key)
     if not salts:
         return fact.join(dim, key, how)
 
@@ -102,15 +113,33 @@ def _input_bytes(df: DataFrame) -> int:
     return max(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
 
 
-def _salts_by_key_hash(fact: DataFrame, key: list[str]) -> dict[int, int]:
+def _only_scans(plan) -> bool:
+    """Whether a plan does no more than pick rows and columns from tables."""
+    children = [plan.children().apply(at) for at in range(plan.children().size())]
+    is_narrow = not children or plan.nodeName() in ("Project", "Filter", "Union")
+    return is_narrow and all(map(_only_scans, children))
+
+
+def _salts_by_key_hash(table: DataFrame, key: list[str]) -> dict[int, int]:
     """The number of salts for each key that would fill over half a task, by the key's hash."""
-    fraction = max(_SAMPLE_BYTES / max(_input_bytes(fact), _SAMPLE_BYTES), _MIN_SAMPLE_FRACTION)
-    sample = fact.select(F.xxhash64(*key).alias("key_hash")).sample(fraction, seed=0)
-    with_total = sample.rollup("key_hash").count()
-    sampled = dict(with_total.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    per_task = sampled.pop(None, 0) / shuffle_partitions(fact.sparkSession)
+    sampled = dict(_sampled_keys(table.select(F.xxhash64(*key).alias("key_hash"))))
+    per_task = sampled.pop(None, 0) / shuffle_partitions(table.sparkSession)
     return {
         key_hash: math.ceil(_SALTS_PER_TASK * n_rows / per_task)
         for key_hash, n_rows in sampled.items()
         if n_rows >= max(per_task / 2, _MIN_SAMPLED_ROWS)
     }
+
+
+def _sampled_keys(hashes: DataFrame) -> list[Row]:
+    """How often the commonest values of ``key_hash`` occur in a sample, with the total as null."""
+    known = _samples.setdefault(hashes.sparkSession.sparkContext, {})
+    n_bytes = _input_bytes(hashes)
+    identity = (hashes.semanticHash(), n_bytes)
+    if identity not in known:
+        if len(known) >= _MAX_KEPT_SAMPLES:
+            known.clear()
+        fraction = max(_SAMPLE_BYTES / max(n_bytes, _SAMPLE_BYTES), _MIN_SAMPLE_FRACTION)
+        with_total = hashes.sample(fraction, seed=0).rollup("key_hash").count()
+        known[identity] = with_total.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
+    return known[identity]

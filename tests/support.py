@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import sys
+import uuid
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -12,13 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rimeforge import settings
 from rimeforge.schemas import LINES, TABLES
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    settings.TASK_GRAPH_LINKS: "20",
 }
 
 _DUCKDB_TYPES = {
@@ -126,3 +125,16 @@ def files_in(folder):
 def failing(df):
     """The same table, but any task that reads a row of it fails."""
     return df.where(F.raise_error(F.concat(F.lit("failing on purpose at "), df[0])).isNull())
+
+
+def count_jobs(spark, action):
+    """The number of Spark jobs that calling ``action`` starts."""
+    group = uuid.uuid4().hex
+    context = spark.sparkContext
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

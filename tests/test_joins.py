@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rimeforge.operators.joins import join_characters, join_dimension, with_known_size
 from rimeforge.settings import configured
-from tests.support import frame, largest_share, plan_of, rows
+from tests.support import count_jobs, frame, largest_share, plan_of, rows
 
 
 @pytest.fixture
@@ -30,6 +31,28 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(as_if_large, fact, dim):
     assert largest_share(join_dimension(fact, dim, "key", "left")) < 0.2
 
 
+def test_a_stored_table_is_sampled_once_for_all_its_joins(spark, as_if_large, fact, dim, target):
+    fact.write.parquet(target)
+    first, again = (spark.read.schema(fact.schema).parquet(target) for _ in range(2))
+    assert 0 < count_jobs(spark, lambda: join_dimension(first, dim, "key")) <= 2
+    assert count_jobs(spark, lambda: join_dimension(again.select("key"), dim, "key", "left")) == 0
+
+
+def test_chained_joins_compute_their_input_once(spark, as_if_large, fact, dim):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    doubled = fact.mapInArrow(counting, fact.schema).withColumn("copy", F.explode(F.lit([1, 2])))
+    once = join_dimension(doubled, dim, "key", "left")
+    twice = join_dimension(once, dim.toDF("key", "other"), "key", "left")
+    assert largest_share(twice) < 0.2
+    assert n_computed.value == 6000
+
+
 def test_a_small_dimension_is_broadcast_without_salt(fact, dim):
     plan = plan_of(join_dimension(fact, dim, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
