@@ -5,18 +5,22 @@ scratch table, which keeps plans short and survives a lost executor.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.operators.joins import join_dimension
-from rimeforge.settings import task_graph_links
 from rimeforge.sources.scratch import materialize, materialize_measured
+from rimeforge.sources.shipping import ship_library
 
 # Joins between two scratch tables. Three make a path four times as long.
 _HOPS_PER_PASS = 3
+# Arrow batches of links that a task merges at a time: a million links at the default batch size.
+_BATCHES_HELD = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,71 +28,57 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns one row per ``node``, with the ``least`` member and the ``size`` of its component.
     A node without neighbours takes part through a link to itself.
-
-    In each pass every node merges into the neighbour with the lowest hash, which is expected to
-    remove at least a quarter of the linked nodes (Łącki, Mirrokni and Włodarczyk, "Connected
-    Components at Scale via Local Contractions", 2018). Once the links that remain are counted at
-    ``spark.rimeforge.taskGraphLinks`` or fewer, one task merges them.
     """
-    limit = task_graph_links(links.sparkSession)
-    links, n_links = _distinct_links(links.toDF("a", "b").dropna())
-    merges = []
-    while n_links > limit:
-        merged_into = materialize(_lowest_neighbours(links, seed=len(merges)), "merges")
-        merges.append(merged_into)
-        contracted = _rename(_rename(links, "a", merged_into), "b", merged_into)
-        links, n_links = _distinct_links(contracted.where(F.col("a") != F.col("b")))
-
-    roots = materialize(_merge_in_one_task(links), "roots")
-    for merged_into in reversed(merges):
-        roots = materialize(_rename(merged_into, "root", roots).select("node", "root"), "roots")
-    components = roots.groupBy("root").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return join_dimension(roots, components, "root").select("node", "least", "size")
-
-
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_measured(ends.distinct(), "links", F.count("*"))
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, as ``root``, the one with the lowest hash among it and its neighbours."""
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower")["node"].alias("root"))
-    )
-
+    members = least_members(links)
+    sizes = members.groupBy("least").agg(F.count("*").alias("size"))
+    return join_dimension(members, sizes, "least").select("node", "least", "size")
 
-def _rename(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their roots, where they have one."""
-    found = join_dimension(df, roots.toDF(column, "_root"), column, "left")
-    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
+def least_members(links: DataFrame) -> DataFrame:
+    """``connected_components`` without the sizes: each ``node`` with its ``least`` member.
 
-def _merge_in_one_task(links: DataFrame) -> DataFrame:
-    """A ``root`` for each ``node`` of a graph that is known to be small."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-        numbered = ends.dictionary_encode()
-        nodes = numbered.dictionary
-        a, b = np.split(numbered.indices.to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-    return links.coalesce(1).mapInArrow(merge, links.toDF("node", "root").schema)
+    A pass has every task replace the links it holds by stars around their least nodes, and then
+    gathers the centres that each node was given. The graph is done when no node has two. Until
+    then, a node's centres are tied to the least of them, and each link jumps on to the centre of
+    its centre. These are the small-star and large-star steps of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014). A hub is never gathered with its neighbours: it
+    has at most one centre for each batch of links.
+    """
+    ship_library(links.sparkSession)
+    links = links.toDF("node", "least").dropna()
+    while True:
+        stars = links.mapInArrow(_stars, links.schema.toNullable())
+        gathered = stars.groupBy("node").agg(
+            F.min("least").alias("least"), F.collect_set("least").alias("centres")
+        )
+        nodes, n_torn = materialize_measured(gathered, "stars", F.count_if(F.size("centres") > 1))
+        centres = nodes.select("node", "least")
+        if not n_torn:
+            return centres
+        tied = F.array_union(F.array("node"), F.array_except("centres", F.array("least")))
+        links = nodes.select(F.explode(tied).alias("node"), "least")
+        jumps = join_dimension(links, centres.toDF("least", "onward"), "least", sample_from=centres)
+        links = jumps.select("node", F.col("onward").alias("least"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a bounded batch of links, with the least node that it reaches there."""
+    for held in batched(batches, _BATCHES_HELD):
+        ends = pa.concat_arrays([batch.column(end) for end in (0, 1) for batch in held])
+        nodes = ends.unique().sort()
+        a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        least = nodes.take(least_reachable(a, b, len(nodes)))
+        yield pa.record_batch({"node": nodes, "least": least})
+
+
+def least_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes`` - 1, the least that the links ``a``-``b`` lead to."""
+    least = np.arange(n_nodes)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:

@@ -5,17 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-TASK_GRAPH_LINKS = "spark.rimeforge.taskGraphLinks"
-
-
-def task_graph_links(spark: SparkSession) -> int:
-    """A graph is contracted across the cluster until it has at most this many links."""
-    return int(spark.conf.get(TASK_GRAPH_LINKS, "500000"))
-
 
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether all executors share this machine's disk and cores."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,8 +5,8 @@ import random
 import pytest
 
 from rimeforge.operators.graphs import connected_components, follow_chains
-from rimeforge.settings import TASK_GRAPH_LINKS, configured
-from tests.support import frame, in_order, rows
+from rimeforge.settings import configured
+from tests.support import AS_IF_LARGE, count_jobs, frame, in_order, rows
 
 
 def components_by_merging(links):
@@ -28,16 +28,28 @@ def chains_by_walking(successors):
             yield node, onward, trail.index(onward), len(trail) - trail.index(onward)
 
 
-@pytest.mark.parametrize("task_links", [0, 100, 500_000])
-def test_components_of_a_long_path_a_hub_and_loose_ends(spark, task_links):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_components_of_a_long_path_a_hub_and_loose_ends(spark, settings):
     chance = random.Random(5)
     path = [f"path{n}" for n in chance.sample(range(200), 200)]
     links = [*zip(path, path[1:]), *((f"spoke{n}", "hub") for n in range(200))]
     links += [(f"n{chance.randrange(250)}", f"n{chance.randrange(250)}") for _ in range(150)]
     links += [("alone", "alone"), ("𠀀", "ｚ"), ("ｚ", "𠀀"), ("", " ")]
-    with configured(spark, {TASK_GRAPH_LINKS: str(task_links)}):
-        found = connected_components(frame(spark, [*links, (None, None)], "x string, y string"))
-    assert rows(found) == components_by_merging(links)
+    scattered = frame(spark, [*links, (None, None)], "x string, y string").repartition(8)
+    with configured(spark, settings):
+        assert rows(connected_components(scattered)) == components_by_merging(links)
+
+
+def test_a_path_that_no_task_sees_whole_takes_few_jobs(spark, as_if_large):
+    path = spark.range(5000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b").repartition(8)
+    found = []
+    n_jobs = count_jobs(spark, lambda: found.extend(rows(connected_components(path), "size")))
+    assert found == [(5001,)] * 5001
+    assert n_jobs < 60
+
+
+def test_a_graph_without_links_has_no_components(spark):
+    assert rows(connected_components(frame(spark, [], "a bigint, b bigint"))) == []
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
