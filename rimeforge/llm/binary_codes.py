@@ -71,7 +71,8 @@ def fit_index(sample: np.ndarray, n_vectors: int, threshold: float, recall: floa
             while projection.shape[1] < n_bits:
                 more = axes @ learn_rotation(reduced, chance)
                 here, there = ((ends - centre) @ more > 0 for ends in trials)
-                projection, differs = np.hstack([projection, more]), np.hstack([differs, here ^ there])
+                projection = np.hstack([projection, more])
+                differs = np.hstack([differs, here ^ there])
             is_retrieved |= ~differs[:, n_bits - table_bits : n_bits].any(axis=1)
             if is_retrieved.mean() >= recall:
                 radius = math.ceil(1.5 * differs[:, :n_bits].sum(axis=1).max())
@@ -80,7 +81,7 @@ def fit_index(sample: np.ndarray, n_vectors: int, threshold: float, recall: floa
 
 
 def learn_rotation(points: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """From a random start, take the nearest corners and the rotation that best fits them, in turn."""
+    """From a random start, take in turn the nearest corners and the rotation that fits them."""
     rotation = np.linalg.qr(chance.standard_normal((points.shape[1],) * 2, points.dtype))[0]
     for _ in range(_ITERATIONS):
         left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation))

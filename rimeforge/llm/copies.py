@@ -24,7 +24,7 @@ def one_per_id(rows: DataFrame) -> DataFrame:
 
 
 def originals(rows: DataFrame) -> DataFrame:
-    """For each non-null ``fingerprint``, the row with the least id, and its number of ``copies``."""
+    """For each non-null ``fingerprint``, the row with the least id and its count of ``copies``."""
     others = [name for name in rows.columns if name != "fingerprint"]
     return (
         rows.dropna(subset="fingerprint")

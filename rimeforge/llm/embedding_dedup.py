@@ -32,7 +32,7 @@ def link_embeddings(
     n_sampled: int = 4096,
     vector: str = "embedding",
 ) -> DataFrame:
-    """Link vectors with a cosine of ``threshold`` or more, and equal values of ``within``, if given.
+    """Link vectors with a cosine of ``threshold`` or more that agree in ``within``, if given.
 
     No link is false. The index is fitted on ``n_sampled`` vectors at most, and sized to find the
     share ``recall`` of pairs right at the threshold; closer pairs are found more surely. Returns

@@ -141,7 +141,7 @@ def _prefix_for_recall(
 
 
 def _forest(distinct: DataFrame, shortest: int) -> DataFrame:
-    """The leaves (``tree``, ``path``, ``id``) that have ``matched`` a prefix of ``shortest`` or more.
+    """The leaves (``tree``, ``path``, ``id``) that have ``matched`` ``shortest`` values or more.
 
     The tries are sorted by ranges, which splits even a node with a third of all documents.
     """

@@ -102,7 +102,7 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
-    array_to_string(list_transform(range(32), place ->
+    array_to_string(list_transform(range(32), lambda place:
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * place + 1, 5))::INT + 1]
     ), '') AS payload_digest,
     if(page_id < stored_id, 'revisit', 'response') AS record_type,

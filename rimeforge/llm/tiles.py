@@ -124,7 +124,9 @@ def _to_tiles(routed: DataFrame) -> DataFrame:
     )
 
 
-def _links_of_tiles(batches: Iterator[pa.RecordBatch], similarities: Similarities) -> Iterator[dict]:
+def _links_of_tiles(
+    batches: Iterator[pa.RecordBatch], similarities: Similarities
+) -> Iterator[dict]:
     """Hold each tile's hosts, which come first, and let its guests pass by."""
     for (*tile, is_guest), parts in groupby(_runs_of_one_role(batches), itemgetter(0)):
         if not is_guest:

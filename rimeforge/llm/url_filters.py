@@ -23,7 +23,10 @@ from rimeforge.sources.scratch import materialize, materialize_measured
 ACTIONS = ("remove", "allow", "block")
 
 # Scheme and user, which may be absent, then the host, a port, and the path up to query or fragment.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 
 _RULE = ["pattern", "list_name"]
 _CAPTURE = ["url", "fetched_at"]
@@ -40,7 +43,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     labels, segments = _labels_and_segments(F.col("pattern"))
     precedence = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     changes = (
-        entries.select(_pattern(labels, segments).alias("pattern"), "list_name", "action", "dated_at")
+        entries.withColumn("pattern", _pattern(labels, segments))
+        .select(*_RULE, "action", "dated_at")
         .dropna()
         .where((precedence > 0) & F.col("pattern").rlike("^[^/]"))
         .groupBy(*_RULE, F.col("dated_at").alias("valid_from"))

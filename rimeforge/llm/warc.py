@@ -4,7 +4,7 @@ A gzip file cannot be entered in the middle, but a WARC archive is a row of gzip
 reader cuts files into byte ranges, and each task scans its range for the gzip magic, validates a
 candidate by decoding it, and owns the records that start inside the range. No index is needed.
 
-Tasks open the files through ``pyarrow.fs``, so the folder may be on a shared mount, HDFS, S3 or GCS.
+Tasks open files through ``pyarrow.fs``, so the folder may be on a shared mount, HDFS, S3 or GCS.
 """
 
 import io

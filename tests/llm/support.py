@@ -1,16 +1,16 @@
 """Invented texts, and checks that all row-wise operators share."""
 
-import itertools
 import random
+from itertools import accumulate, product
 
 from tests.support import frame
 
 _SYLLABLES = "ka lo mi nu pe ra si to ve zu an or".split()
-VOCABULARY = ["".join(parts) for n in (1, 2, 3, 4) for parts in itertools.product(_SYLLABLES, repeat=n)]
-_ZIPF = list(itertools.accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
+VOCABULARY = ["".join(parts) for n in (1, 2, 3, 4) for parts in product(_SYLLABLES, repeat=n)]
+_ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
 # Names that the operators use inside, and names that need quoting.
-CLASHING = ["id", "row", "label", "bucket", "home", "count", "more", "weight", "_salt", "a.b", "x y"]
+CLASHING = [*"id row label bucket home count more weight _salt".split(), "a.b", "x y"]
 
 
 def prose(chance: random.Random, n_words: int) -> str:
@@ -38,8 +38,8 @@ def with_clashes(df, *names):
 
 def assert_clashes_survive(df, *names):
     assert len(df.columns) == len(set(df.columns))
-    found = df.collect()
-    assert found and all(row.asDict()[name] == name for row in found for name in [*CLASHING, *names])
+    found = [row.asDict() for row in df.collect()]
+    assert found and all(row[name] == name for row in found for name in [*CLASHING, *names])
 
 
 def column(df, name, key="doc_id"):

@@ -109,7 +109,8 @@ def test_null_and_unknown_ids_are_skipped(spark, path, library):
 def test_repeated_rows_other_columns_and_empty_tables(spark):
     path = queries.tokenizer_path(queries.BYTE_TOKENIZER)
     docs = with_clashes(documents(spark, [(None, "Hello, wörld")] * 2), "n_tokens", "decoded_text")
-    assert rows(encode_texts(docs, path, round_trip=True), "decoded_text") == [("Hello, wörld",)] * 2
+    restored = encode_texts(docs, path, round_trip=True)
+    assert rows(restored, "decoded_text") == [("Hello, wörld",)] * 2
     for operator in (encode_texts, count_tokens):
         assert_clashes_survive(operator(docs, path))
         assert rows(operator(documents(spark, []), path)) == []
@@ -137,12 +138,15 @@ def test_the_queries_match_the_library(spark, sample_dir):
     ]
 
 
-@given(st.sets(st.text("ab\x00", min_size=1, max_size=15)), st.lists(st.text("ab\x00é", min_size=1)))
+@given(
+    st.sets(st.text("ab\x00", min_size=1, max_size=15)), st.lists(st.text("ab\x00é", min_size=1))
+)
 def test_the_length_table_finds_exactly_its_entries(entries, others):
     lengths = {entry: at % 15 + 1 for at, entry in enumerate(entries)}
     table = LengthTable.of(pa.array(list(lengths), pa.string()), np.array(list(lengths.values())))
     asked = [*lengths, *others, *(entry.ljust(20, "a") for entry in lengths)]
-    assert table.look_up(pa.array(asked, pa.string())).tolist() == [lengths.get(x, 0) for x in asked]
+    found = table.look_up(pa.array(asked, pa.string()))
+    assert found.tolist() == [lengths.get(pre_token, 0) for pre_token in asked]
 
 
 def test_the_cache_is_bounded_and_keeps_what_is_asked_for_often():

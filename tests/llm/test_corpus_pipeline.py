@@ -17,11 +17,12 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, sample_dir):
     sound = corpus.join(finished, "doc_id").where("n_tokens BETWEEN 500 AND 1500")
     clean = [text for (text,) in rows(sound, "text")[:23]]
     item = read_table(spark, sample_dir, "benchmark").first().text
+    near_copy = edited(random.Random(1), clean[1], 1)
     # The abuse and the junk are made up for the test.
     planted = {
         "toxicity": [(100, f"{clean.pop()} You 1d10t, you m0r0n.")],
         "quality": [(101, clean.pop().upper().replace(" ", "!! ")), (102, None), (103, "")],
-        "near_duplicates": [(104, clean[0]), (105, edited(random.Random(1), clean[1], 1)), (2, clean[2])],
+        "near_duplicates": [(104, clean[0]), (105, near_copy), (2, clean[2])],
         "decontamination": [(106, f"{clean.pop()}\n{item}")],
         "tokenization": [],
     }

@@ -37,7 +37,8 @@ def test_the_query_finds_what_comparing_all_pairs_finds(spark, sample_dir):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, n_dimensions, shift):
     chance = np.random.default_rng(1)
     units = unit_rows(chance.standard_normal((1000, n_dimensions)) + shift)
-    vectors = [*units, *3 * turned(chance, units[:700], 0.9801), *turned(chance, units[700:], 0.9799)]
+    above, below = turned(chance, units[:700], 0.9801), turned(chance, units[700:], 0.9799)
+    vectors = [*units, *3 * above, *below]
     content = [(at, vector.tolist(), 0) for at, vector in enumerate(vectors)]
     found = np.array(rows(link_embeddings(frame(spark, content, VECTORS)), *RESULT))[:, 1]
     true = np.array(by_all_pairs(content))[:, 1]
@@ -56,7 +57,7 @@ def test_hot_groups_are_counted_exactly_within_their_kind(spark, as_if_large):
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     content = [(at, vector, 0) for at, vector in enumerate(unusable * 2)]
-    content += [(20, [1.0, 2.0], 0), (20, [1.0, 2.0], 0), (21, [1e300, 2e300], 0), (None, [1.0, 2.0], 0)]
+    content += [(20, [1.0, 2.0], 0)] * 2 + [(21, [1e300, 2e300], 0), (None, [1.0, 2.0], 0)]
     content += [(22, [1.0, 2.0], None), (23, [1.0, 2.0], None), (24, [1.0, 2.0], 1)]
     content += [(25, [1.0, 2.0, 0.0], 0), (26, [-3.0], 0), (27, [-1e-300], 0), (28, [1.0], 0)]
     table = with_clashes(frame(spark, content, VECTORS), "vector", "scope", "kept", "n_links")
@@ -72,7 +73,8 @@ def test_an_empty_table(spark):
 def test_the_learned_rotation_quantises_better_than_a_random_one():
     chance = np.random.default_rng(3)
     points = chance.standard_normal((2000, 16)) * np.geomspace(3, 0.3, 16)
-    learned, random = learn_rotation(points, chance), np.linalg.qr(chance.standard_normal((16, 16)))[0]
+    learned = learn_rotation(points, chance)
+    random = np.linalg.qr(chance.standard_normal((16, 16)))[0]
     assert learned @ learned.T == pytest.approx(np.eye(16), abs=1e-9)
     assert np.abs(points @ learned).sum() > np.abs(points @ random).sum()
 

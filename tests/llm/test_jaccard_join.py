@@ -57,8 +57,9 @@ def test_prefixes_shorten_until_the_target_recall_is_met(spark):
     originals = [prose(chance, 100) for _ in range(300)]
     texts = originals + [edited(chance, text, 5) for text in originals]
     n_true = sum(n_links for _, n_links, _ in by_all_pairs(enumerate(texts), 0.5))
+    docs = documents(spark, texts)
     low, high = (
-        jaccard_join(documents(spark, texts), 0.5, recall=recall).groupBy().sum("n_links").first()[0]
+        jaccard_join(docs, 0.5, recall=recall).groupBy().sum("n_links").first()[0]
         for recall in (0.6, 0.99)
     )
     assert 0.55 * n_true < low < 0.97 * n_true < high <= n_true
@@ -66,7 +67,8 @@ def test_prefixes_shorten_until_the_target_recall_is_met(spark):
 
 def test_odd_texts_and_a_tie_with_the_threshold(spark):
     long = prose(random.Random(3), 200_000)
-    texts = [None, "", "?!", "Two words", "two, WORDS!", "two", long, f"{long} end", long[: len(long) // 2]]
+    texts = [None, "", "?!", "Two words", "two, WORDS!", "two"]
+    texts += [long, f"{long} end", long[: len(long) // 2]]
     texts += ["a b c d e f g h", "a b c d e f g h i", "a b c d e f g"]
     expected = by_all_pairs(enumerate(texts))
     assert expected[9:] == [(9, 1, 9), (10, 1, 9), (11, 0, 11)]
@@ -101,6 +103,7 @@ def test_tiles_compare_each_pair_of_a_bucket_once_even_if_homes_are_split(spark)
         return np.where(shares_a_bucket[np.ix_(hosts["id"], guests["id"])], 1.0, np.nan)
 
     items = spark.range(300).selectExpr("id", "1L AS copies", "0.05D AS load")
-    links = compare_in_buckets(frame(spark, members, "bucket bigint, id bigint"), items, similarities)
+    members = frame(spark, members, "bucket bigint, id bigint")
+    links = compare_in_buckets(members, items, similarities)
     expected = [(one, n - 1) for one, n in enumerate(shares_a_bucket.sum(axis=1)) if n > 1]
     assert rows(links.groupBy("id").sum("n_links")) == expected

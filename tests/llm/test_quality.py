@@ -95,6 +95,8 @@ def test_other_columns_and_null_ids_pass_through(spark, ranker):
 
 def test_empty_tables(spark):
     nothing = documents(spark, [])
-    untrained = quality.fit_ranker(nothing, quality.preferences_from_labels(frame(spark, [], LABELS)))
+    no_pairs = quality.preferences_from_labels(frame(spark, [], LABELS))
+    untrained = quality.fit_ranker(nothing, no_pairs)
     assert rows(quality.keep_good(nothing, untrained)) == []
-    assert rows(quality.keep_good(documents(spark, ["a b", "", "X!!"]), untrained), "doc_id") == [(0,), (2,)]
+    kept = quality.keep_good(documents(spark, ["a b", "", "X!!"]), untrained)
+    assert column(kept, "doc_id") == [0, 2]

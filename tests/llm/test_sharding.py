@@ -4,7 +4,13 @@ import pytest
 import xxhash
 
 from rimeforge.llm import queries
-from rimeforge.llm.sharding import DEFAULT_SLOTS, assign_shards, fill_slots, shard_names, write_shards
+from rimeforge.llm.sharding import (
+    DEFAULT_SLOTS,
+    assign_shards,
+    fill_slots,
+    shard_names,
+    write_shards,
+)
 from rimeforge.llm.tables import read_table
 from tests.llm.support import assert_clashes_survive, documents, with_clashes
 from tests.support import plan_of, rows

@@ -90,7 +90,8 @@ def test_labels_teach_new_terms_but_not_their_company(spark):
     chance = random.Random(1)
     texts = [prose(chance, 60) + (" idiot bystander" if at % 10 == 1 else "") for at in range(200)]
     texts = [f"grobnik {text}" if at % 10 == 0 else text for at, text in enumerate(texts)]
-    labels = [(at, int(at % 10 < 2)) for at in range(200)] + [(None, 1), (5, None), (999, 1), (0, 1)]
+    labels = [(at, int(at % 10 < 2)) for at in range(200)]
+    labels += [(None, 1), (5, None), (999, 1), (0, 1)]
     lexicon = fit_lexicon(with_clashes(documents(spark, texts)), frame(spark, labels, LABELS))
     probes = documents(spark, ["a gr0bn1k", "a bystander", "an idiot", prose(chance, 500)])
     assert column(score_toxicity(probes, lexicon), "toxic") == [True, False, True, False]

@@ -69,12 +69,13 @@ def test_boundaries_odd_urls_and_other_columns(spark):
 
 def test_a_hot_host_with_a_long_history_matches_a_replay(spark, as_if_large):
     chance = random.Random(1)
-    hosts, paths = ["hot.example"] * 4 + ["m.hot.example", "example", "b.example"], ["", "/a", "/a/b"]
+    hosts = ["hot.example"] * 4 + ["m.hot.example", "example", "b.example"]
+    paths = ["", "/a", "/a/b"]
     log = [
         (chance.choice("xy"), chance.choice(hosts), chance.choice(paths), chance.choice(ACTIONS), n)
         for n in chance.choices(range(10, 300), k=900)
     ]
-    visits = [(chance.choice(hosts), chance.choice(paths), chance.randrange(320)) for _ in range(1500)]
+    visits = [tuple(map(chance.choice, (hosts, paths, range(320)))) for _ in range(1500)]
 
     def replay(host, path, now):
         in_force = {}

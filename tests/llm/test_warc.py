@@ -42,7 +42,7 @@ def test_an_archive_inside_a_payload_is_not_taken_for_records():
     chance = random.Random(2)
     inner = [resource(chance.randbytes(3000)) for _ in range(60)]
     blocks = [b"first", b"".join(inner), gzip.compress(b"no record") + chance.randbytes(9000)]
-    content = b"".join(map(resource, blocks))
+    content = b"".join(gzip.compress(gzip.decompress(resource(block)), 0) for block in blocks)
     assert any(nested in content for nested in inner)
     assert blocks_by_ranges(content, 5000) == blocks
 
@@ -82,11 +82,13 @@ def test_round_trip_with_revisits_nulls_and_ties(spark, as_if_large, target, min
     )
     by_id = {record.page_id: record for record in records.drop("payload").collect()}
     assert by_id[0].headers["warc-refers-to"] == by_id[2].record_id
-    assert (by_id[None].url, by_id[-5].url) == ("about:blank", "http://example.com/a%20b%0D%0AX:%20y")
+    assert by_id[None].url == "about:blank"
+    assert by_id[-5].url == "http://example.com/a%20b%0D%0AX:%20y"
 
 
 def test_files_are_plain_gzip_of_bounded_size_and_repeatable(spark, tmp_path):
-    pages = spark.range(300, numPartitions=2).selectExpr("id AS page_id", "'' AS url", "hex(id) AS html")
+    numbers = spark.range(300, numPartitions=2)
+    pages = numbers.selectExpr("id AS page_id", "'' AS url", "hex(id) AS html")
     written = []
     for name in ("one run 100%", "another"):
         write_warc(pages, str(tmp_path / name), datetime(2024, 5, 1, tzinfo=UTC), file_bytes=10_000)
