@@ -9,6 +9,10 @@ class ConstraintError(RimeforgeError):
     """Rows break a rule, so nothing was published."""
 
 
+class HiddenInputError(RimeforgeError):
+    """A source holds files that Spark would leave out because of their names."""
+
+
 class TargetExistsError(RimeforgeError):
     """The target already holds what a job set out to write, or other data."""
 

@@ -4,16 +4,23 @@ Spark's CSV reader is not used, because it strips quotes, skips blank lines and
 fields into nulls. Here quotes and white space are data, and every line is accounted for.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rimeforge.errors import HiddenInputError
 from rimeforge.sources.folders import Folder
 from rimeforge.sources.scratch import materialize, materialize_measured
 
 _LINES_PER_BLOCK = 8192
 
+# The names that Spark skips, other than the markers and checksums that writers leave behind.
+_HIDDEN_DATA = re.compile(r"/(?!_SUCCESS$|[^/]*\.crc$)(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)$")
+_MAX_NAMED = 20
+
 
 def scan_delimited(
     spark: SparkSession, path: str, columns: Sequence[str], sep: str = ","
@@ -31,7 +38,11 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2**20
 
     The default bound on the splits that are broadcast is 128 TB of large files. Beyond it the
     lines are shuffled, once.
+
+    Spark cannot read a file or subfolder whose name starts with ``_`` or ``.``. A source that has
+    any is refused by their names, unless they are empty files, ``_SUCCESS`` or ``*.crc``.
     """
+    _refuse_hidden_input(Folder(spark, path))
     lines = materialize(
         spark.read.option("recursiveFileLookup", True)
         .text(str(path))
@@ -63,6 +74,13 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2**20
     return numbered if few else materialize(numbered, "numbered-lines")
 
 
+def _refuse_hidden_input(source: Folder) -> None:
+    suspects = [source.path()] if source.is_file() else source.find("{[_.]*,*._COPYING_}")
+    hidden = list(islice(filter(_HIDDEN_DATA.search, suspects), _MAX_NAMED))
+    if hidden:
+        raise HiddenInputError(f"Spark would skip these; rename or move them: {', '.join(hidden)}")
+
+
 def _name_within(file_url: Column, source: str) -> Column:
     """A file's path below the folder that was read, or its name if it was read alone."""
     path = F.url_decode(F.replace(file_url, F.lit("+"), F.lit("%2B")))

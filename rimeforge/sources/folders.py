@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,18 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def find(self, pattern: str) -> Iterator[str]:
+        """The addresses of the subfolders and non-empty files, at any depth, with such a name."""
+        above = ""
+        while self._fs.globStatus(self._child(f"{above}*")):
+            for found in self._fs.globStatus(self._child(above + pattern)):
+                if found.isDirectory() or found.getLen():
+                    yield found.getPath().toString()
+            above += "*/"
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._root)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:

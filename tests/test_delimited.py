@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rimeforge.errors import HiddenInputError
 from rimeforge.settings import configured
 from rimeforge.sources.delimited import explode_lines, read_lines, scan_delimited
 from tests.support import frame, largest_share, rows
@@ -42,6 +43,24 @@ def test_a_folder_is_read_with_its_subfolders_and_odd_files(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["_b.csv", ".c.csv", "_late/d.csv", "x/y/_e.csv", "f._COPYING_"])
+def test_files_that_spark_would_skip_are_refused_by_name(spark, tmp_path, name):
+    for file in (tmp_path / "a.csv", tmp_path / name):
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("h\n1\n")
+    with pytest.raises(HiddenInputError, match=name.removesuffix("/d.csv")):
+        read_lines(spark, str(tmp_path))
+
+
+def test_markers_are_ignored_but_a_hidden_file_named_alone_is_not(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("in/_day=1", "in/_SUCCESS", "in/.gone.csv.crc", "_alone.csv"):
+        (tmp_path / name).write_text("h\n")
+    assert rows(read_lines(spark, str(tmp_path / "in"))) == [("_day=1", 1, "h")]
+    with pytest.raises(HiddenInputError, match="_alone.csv"):
+        read_lines(spark, str(tmp_path / "_alone.csv"))
+
+
 def test_broken_bytes_are_told_from_a_real_replacement_character(spark, tmp_path):
     # The first data line is corrupted on purpose for this test.
     (tmp_path / "f").write_bytes(b"h\n\xe6\x9d,x\n" + "\ufffd,x".encode())
