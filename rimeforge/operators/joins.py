@@ -11,6 +11,9 @@ from rimeforge.functions.constants import constant
 from rimeforge.settings import shuffle_partitions
 from rimeforge.sources.scratch import materialize
 
+# The most that the library itself broadcasts of a table.
+MAX_BROADCAST_BYTES = 2**27
+
 # Hot keys are looked for in a sample of about this much of the input, whatever its size.
 _SAMPLE_BYTES = 4 * 2**20
 _MIN_SAMPLE_FRACTION = 1e-6
@@ -83,10 +86,21 @@ def join_characters(
 ) -> DataFrame:
     """Join with a table of short values that has at most one row per code point.
 
-    Unicode has 1,114,112 code points, which bounds such a table at any size of the data, so it
-    is broadcast and ``fact`` is not shuffled. Rows whose key is longer match nothing.
+    Unicode has 1,114,112 code points, which bounds the rows of such a table at any size of the
+    data. So it is broadcast and ``fact`` is not shuffled, unless its values are very long. Rows
+    whose key is longer than one code point match nothing.
     """
-    return fact.join(F.broadcast(characters.where(F.length(key) == 1)), key, how)
+    return fact.join(broadcast_if_it_fits(characters.where(F.length(key) == 1)), key, how)
+
+
+def broadcast_if_it_fits(df: DataFrame) -> DataFrame:
+    """Ask for a table of few rows to be broadcast, once its bytes are known to be few as well.
+
+    If Spark's estimate is too high for that, the table is stored, which gives its true size.
+    """
+    if _estimated_bytes(df) > MAX_BROADCAST_BYTES:
+        df = materialize(df, "broadcast")
+    return F.broadcast(df) if _estimated_bytes(df) <= MAX_BROADCAST_BYTES else df
 
 
 def with_known_size(dim: DataFrame, label: str) -> DataFrame:
@@ -104,7 +118,11 @@ def _broadcast_limit(df: DataFrame) -> int:
 
 def _is_small(df: DataFrame) -> bool:
     """Whether Spark's own estimate lets it broadcast ``df``."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df)
+    return _estimated_bytes(df) <= _broadcast_limit(df)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _input_bytes(df: DataFrame) -> int:
@@ -135,7 +153,7 @@ def _sampled_keys(hashes: DataFrame) -> list[Row]:
     """How often the commonest values of ``key_hash`` occur in a sample, with the total as null."""
     known = _samples.setdefault(hashes.sparkSession.sparkContext, {})
     n_bytes = _input_bytes(hashes)
-    identity = (hashes.semanticHash(), n_bytes)
+    identity = (hashes._jdf.queryExecution().optimizedPlan().semanticHash(), n_bytes)
     if identity not in known:
         if len(known) >= _MAX_KEPT_SAMPLES:
             known.clear()

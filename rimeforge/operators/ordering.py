@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rimeforge.functions.constants import constant
+from rimeforge.operators.joins import broadcast_if_it_fits
 from rimeforge.settings import shuffle_partitions
 
 # The number of slices grows with the square root of the rows, up to this bound, which thereby also
@@ -88,8 +89,8 @@ class _Slicing:
 
 
 def _n_tasks(spark: SparkSession, n_rows: int) -> int:
-    wanted = max(spark.sparkContext.defaultParallelism, n_rows // _USUAL_TASK_ROWS)
-    return min(wanted, shuffle_partitions(spark))
+    n_cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return min(max(n_cores, n_rows // _USUAL_TASK_ROWS), _MAX_SLICES)
 
 
 def assign_ids(
@@ -206,7 +207,7 @@ def with_windows(
     return (
         slicing.shuffle(slicing.add_slice(df))
         .withColumn(_GROUP, F.struct(*partition_by))
-        .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
+        .join(broadcast_if_it_fits(carried), [_GROUP, _SLICE], "left")
         .select(
             *df.columns,
             *(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeforge.operators.joins import join_characters, join_dimension
+from rimeforge.operators.joins import broadcast_if_it_fits, join_characters, join_dimension
 from rimeforge.schemas import SYLLABLE_VALUES
 
 
@@ -43,7 +43,7 @@ def homes(headwords: DataFrame, syllables: DataFrame) -> DataFrame:
         .groupBy(F.col("headword").alias("character"))
         .agg(F.min_by("syllable_id", "headword_id").alias("syllable_id"))
     )
-    return syllables.join(F.broadcast(first_entries), "syllable_id").select(
+    return syllables.join(broadcast_if_it_fits(first_entries), "syllable_id").select(
         "character", F.struct("syllable_id", *SYLLABLE_VALUES).alias("home")
     )
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rimeforge.operators import joins
 from rimeforge.operators.joins import join_characters, join_dimension, with_known_size
 from rimeforge.settings import configured
 from tests.support import count_jobs, frame, largest_share, plan_of, rows
@@ -83,3 +84,11 @@ def test_only_single_code_points_are_broadcast_as_characters(spark):
     characters = frame(spark, [("𠀀", 1), ("東同", 2), ("", 3)], "text string, n int")
     joined = join_characters(characters.select("text"), characters, "text")
     assert dict(rows(joined)) == {"𠀀": 1, "東同": None, "": None}
+
+
+def test_characters_with_very_long_values_are_not_broadcast(spark, as_if_large, monkeypatch):
+    characters = spark.range(65, 91).selectExpr("char(id) AS text", "sha2(string(id), 512) AS tone")
+    assert "Broadcast" in plan_of(join_characters(characters.select("text"), characters, "text"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    joined = join_characters(characters.select("text"), characters, "text")
+    assert "Broadcast" not in plan_of(joined) and rows(joined) == rows(characters)
