@@ -46,19 +46,23 @@ def least_members(links: DataFrame) -> DataFrame:
     """
     ship_library(links.sparkSession)
     links = links.toDF("node", "least").dropna()
+    is_torn = F.size("centres") > 1
     while True:
         stars = links.mapInArrow(_stars, links.schema.toNullable())
         gathered = stars.groupBy("node").agg(
             F.min("least").alias("least"), F.collect_set("least").alias("centres")
         )
-        nodes, n_torn = materialize_measured(gathered, "stars", F.count_if(F.size("centres") > 1))
-        centres = nodes.select("node", "least")
+        nodes, n_torn = materialize_measured(gathered, "stars", F.count_if(is_torn))
         if not n_torn:
-            return centres
+            return nodes.select("node", "least")
         tied = F.array_union(F.array("node"), F.array_except("centres", F.array("least")))
-        links = nodes.select(F.explode(tied).alias("node"), "least")
-        jumps = join_dimension(links, centres.toDF("least", "onward"), "least", sample_from=centres)
-        links = jumps.select("node", F.col("onward").alias("least"))
+        # Only a torn centre leads on. Adaptive execution splits the partition of a large star.
+        onward = nodes.where(is_torn).selectExpr("node AS least", "least AS onward")
+        links = (
+            nodes.select(F.explode(tied).alias("node"), "least")
+            .join(onward, "least", "left")
+            .select("node", F.coalesce("onward", "least").alias("least"))
+        )
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
