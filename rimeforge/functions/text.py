@@ -1,4 +1,4 @@
-"""Cutting text into code points and runs of them, in time linear in its length.
+"""Cutting text into code points and matches, in time linear in its length.
 
 ``substring`` walks a UTF-8 string from its start, so calling it at every position of a long
 definition would take quadratic time. These expressions pass over the text once.
@@ -16,8 +16,3 @@ def code_points(text: Column) -> Column:
 def captures(text: Column, pattern: str) -> Column:
     """The first group of each match, left to right without overlap. A dot matches anything."""
     return F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 1)
-
-
-def sliding_runs(text: Column, width: int) -> Column:
-    """For each position, the ``width`` code points that start there, or fewer near the end."""
-    return captures(text, f"(?=(.{{1,{width}}})).")

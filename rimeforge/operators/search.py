@@ -1,17 +1,29 @@
-"""Substring search for many phrases in many texts, by equality joins alone.
+"""Substring search for many phrases in many texts.
 
-No phrase is ever tested against a text. The texts are cut into the runs of code points that could
-be a phrase, and those are joined with the phrases, so both sides may be of any size.
+No phrase is ever tested against a text. Each text is read once, and the runs of code points that
+could be a phrase are joined with the phrases, so both sides may be of any size. Which runs could be
+one is decided where the text is read, by a broadcast bitmap of the phrases' hashes. The bitmap has
+a bounded size: when it fills up, more runs reach the join, and the result stays the same.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeforge.functions.text import code_points, sliding_runs
-from rimeforge.operators.joins import join_dimension, with_known_size
+from rimeforge.operators.joins import join_dimension
+from rimeforge.sources.scratch import materialize
+from rimeforge.sources.shipping import ship_library
 
-# All runs up to this length are tried. Longer ones are only cut where a phrase could begin.
-_SHORT = 4
+# An odd multiplier for polynomial hashes: 2**64 divided by the golden ratio.
+_BASE = 0x9E3779B97F4A7C15
+# The bitmap has 2 to this power bits per phrase, and to that power in all at most.
+_SPARE_BITS, _MAX_BITS = 8, 30
+# Added to a hash, to tell a whole phrase from the beginning of a longer one.
+_WHOLE, _BEGINNING = 0, 1 << 40
 
 
 def find_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> DataFrame:
@@ -21,55 +33,98 @@ def find_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> D
     ``text`` in the result. Every character of a phrase is literal.
     """
     (phrase,) = phrases.columns
-    is_short = F.length(phrase) <= _SHORT
-    short, long = phrases.where(is_short), phrases.where(~is_short)
-    short_runs, long_runs = _short_runs(texts, text, phrase), _long_runs(texts, key, text, long)
-    found_short = join_dimension(short_runs, short, phrase, "left_semi", spread_by=[key])
-    found_long = join_dimension(long_runs, long, phrase, "left_semi", spread_by=[key])
-    return found_short.unionByName(found_long)
+    phrases = materialize(phrases.where(F.col(phrase) != ""), "phrases")
+    return join_dimension(_candidates(texts, text, phrases), phrases, phrase, "left_semi", [key])
 
 
-def _short_runs(texts: DataFrame, text: str, out: str) -> DataFrame:
-    """The distinct short runs of each text.
+class _Runs:
+    """Texts end to end, with prefix sums that give the hash of any run at once."""
 
-    They are the beginnings of its longest short runs. Once those are sorted, a beginning is new
-    exactly if the run before does not share it, so no shuffle is needed to drop the repeats.
-    """
-    return (
-        texts.withColumn("_run", F.sort_array(sliding_runs(F.col(text), _SHORT)))
-        .withColumn("_before", F.array_prepend("_run", ""))
-        .select(*texts.columns, F.inline(F.arrays_zip("_run", "_before")))
-        .withColumn("_length", F.explode(F.sequence(F.lit(1), F.length("_run"))))
-        .withColumn(out, F.left("_run", "_length"))
-        .where(~F.startswith("_before", out))
-        .drop(text, "_run", "_before", "_length")
-    )
-
-
-def _long_runs(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> DataFrame:
-    """The runs that begin like some phrase and are as long as it.
-
-    A position yields one run per length, however many phrases share that beginning. Only the
-    positions travel through the join; each text then meets its own, once.
-    """
+    def __init__(self, texts: pa.Array) -> None:
+        listed = texts.fill_null("").to_pylist()
+        self.joined = "".join(listed)
+        self.lengths = np.fromiter(map(len, listed), np.int64)
+        self.ends = self.lengths.cumsum()
+        points = np.frombuffer(self.joined.encode("utf-32-le"), "<u4") + np.uint64(1)
+        powers = np.full(len(points), _BASE, np.uint64).cumprod()
+        self._inverse_powers = np.full(len(points), pow(_BASE, -1, 2**64), np.uint64).cumprod()
+        self._sums = np.append(np.uint64(0), (points * powers).cumsum())
+
+    def bits(self, starts: np.ndarray, length, role: int, n_bits: int) -> np.ndarray:
+        """The place of each run in a bitmap with ``2**n_bits`` places."""
+        sums = self._sums[starts + length] - self._sums[starts]
+        hashes = (sums * self._inverse_powers[starts] + role) * np.uint64(_BASE)
+        return ((hashes ^ hashes >> 32) * np.uint64(_BASE) >> 64 - n_bits).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """The phrases' lengths, and a bit for each phrase and its first 1, 2, 4, ... code points."""
+
+    lengths: frozenset[int]
+    n_bits: int
+    bitmap: np.ndarray
+
+    @classmethod
+    def of(cls, phrases: DataFrame) -> "_Sieve":
+        n_phrases, lengths = phrases.agg(F.count("*"), F.collect_set(F.length(phrases[0]))).first()
+        n_bits = min(n_phrases.bit_length() + _SPARE_BITS, _MAX_BITS)
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for runs in (_Runs(batch.column(0)) for batch in batches):
+                starts = runs.ends - runs.lengths
+                bits = [runs.bits(starts, runs.lengths, _WHOLE, n_bits)]
+                for length in _doublings(runs.lengths.max(initial=0)):
+                    longer = starts[runs.lengths > length]
+                    bits.append(runs.bits(longer, length, _BEGINNING, n_bits))
+                yield pa.record_batch({"bit": np.concatenate(bits)})
+
+        words = (
+            phrases.mapInArrow(mark, "bit bigint")
+            .groupBy(F.expr("bit DIV 64").alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("word"))
+            .toArrow()
+        )
+        bitmap = np.zeros(2**n_bits // 64, np.int64)
+        bitmap[words["at"].to_numpy()] = words["word"].to_numpy()
+        return cls(frozenset(lengths), n_bits, bitmap)
+
+    def sift(self, runs: _Runs) -> Iterator[tuple[int, str]]:
+        """Each text's number with each run of it that may be a phrase, repeats included."""
+        owner = np.repeat(np.arange(len(runs.lengths)), runs.lengths)
+        starts = np.arange(len(owner))
+        room = runs.ends[owner] - starts
+        doublings = _doublings(max(self.lengths, default=0))
+        for length in sorted(self.lengths.union(doublings)):
+            starts = starts[room[starts] >= length]
+            if not len(starts):
+                return
+            if length in self.lengths:
+                found = self._passing(runs, starts, length, _WHOLE)
+                cut = (runs.joined[start : start + length] for start in found.tolist())
+                yield from zip(owner[found].tolist(), cut)
+            if length in doublings:
+                starts = self._passing(runs, starts, length, _BEGINNING)
+
+    def _passing(self, runs: _Runs, starts: np.ndarray, length: int, role: int) -> np.ndarray:
+        bits = runs.bits(starts, length, role, self.n_bits)
+        return starts[self.bitmap[bits >> 6] >> (bits & 63) & 1 == 1]
+
+
+def _doublings(limit: int) -> list[int]:
+    return [2**power for power in range(int(limit).bit_length())]
+
+
+def _candidates(texts: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
+    """The different runs of each text that pass the sieve, in place of the text."""
+    ship_library(texts.sparkSession)
     (phrase,) = phrases.columns
-    beginnings = phrases.select(
-        F.substring(phrase, 1, _SHORT).alias("beginning"), F.length(phrase).alias("length")
-    ).distinct()
-    positions = texts.select(
-        key, F.posexplode(sliding_runs(F.col(text), _SHORT)).alias("start", "beginning")
-    )
-    spans = (
-        join_dimension(positions, beginnings, "beginning")
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
-    )
-    runs = F.transform(
-        "_spans", lambda span: F.array_join(F.slice(text, span["start"] + 1, span["length"]), "")
-    )
-    return (
-        texts.join(with_known_size(spans, "spans"), key)
-        .withColumn(text, code_points(F.col(text)))
-        .withColumn(phrase, F.explode(F.array_distinct(runs)))
-        .drop(text, "_spans")
-    )
+    sieve = texts.sparkSession.sparkContext.broadcast(_Sieve.of(phrases))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := set(sieve.value.sift(_Runs(batch[text]))):
+                owners, runs = map(pa.array, zip(*found))
+                yield batch.drop_columns(text).take(owners).append_column(phrase, runs)
+
+    return texts.mapInArrow(cut, texts.drop(text).withColumn(phrase, F.lit("")).schema.toNullable())

@@ -1,9 +1,10 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rimeforge.operators.search import find_phrases
+from rimeforge.operators.search import _candidates, find_phrases
 from rimeforge.plans import glosses
-from tests.support import frame, rows, table
+from rimeforge.sources.datasets import read_tables
+from tests.support import frame, plan_of, rows, table
 
 ALPHABET = "a𠀀.\n"
 
@@ -39,3 +40,20 @@ def test_a_very_long_gloss_is_read_to_its_end(spark):
     headwords = table(spark, "headwords", [(1, 1, "d", text)])
     transcribed = glosses.transcribe_glosses(headwords, syllables)
     assert rows(transcribed) == [(1, "? " * 200_011 + "端一東平", 200_012, 200_011)]
+
+
+def test_only_likely_runs_leave_the_scan(spark, as_if_large):
+    texts = spark.range(20_000).selectExpr("id AS no", "sha2(string(id), 256) AS text")
+    phrases = texts.where("no < 100").selectExpr("substring(text, 9, 12) AS phrase")
+    candidates = _candidates(texts, "text", phrases)
+    assert "Exchange" not in plan_of(candidates)
+    assert 100 <= candidates.count() < 120
+
+
+def test_readings_too_long_to_broadcast_give_the_same_rows(spark, awkward_dir, monkeypatch):
+    tables = read_tables(spark, awkward_dir, "headwords", "syllables")
+    broadcast = glosses.transcribe_glosses(*tables)
+    monkeypatch.setattr(glosses, "MAX_BROADCAST_BYTES", 0)
+    joined = glosses.transcribe_glosses(*tables)
+    assert "Arrow" not in plan_of(joined) and joined.dtypes == broadcast.dtypes
+    assert rows(joined) == rows(broadcast)
