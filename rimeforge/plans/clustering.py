@@ -19,7 +19,6 @@ from rimeforge.sources.scratch import materialize
 _SHARES = [f"s{number}" for number in range(1, len(DIVISIONS) + 1)]
 _EXACT = "decimal(18, 15)"
 _PLANE = "struct<normal: array<double>, offset: double>"
-_MAX_ITERATIONS = 20
 
 
 @dataclass(frozen=True)
@@ -73,12 +72,12 @@ def _two_means(points: DataFrame) -> _Plane:
     axes = np.eye(len(_SHARES))
     starts = [_Plane(tuple(axis), tenths / 10) for axis in axes for tenths in range(10)]
     best = max(_measure(points, starts), key=_Split.gain)
-    for _ in range(_MAX_ITERATIONS):
+    # The gain rises with each step, and the points have only so many splits.
+    while True:
         (moved,) = _measure(points, [best.bisector()])
         if moved.gain() <= best.gain():
-            break
+            return best.plane
         best = moved
-    return best.plane
 
 
 def _is_above(plane: Column) -> Column:

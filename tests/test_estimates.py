@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from rimeforge.plans import clustering, prediction
+from rimeforge.plans import clustering, glosses, prediction
 from rimeforge.queries import entries, spellers
 from rimeforge.settings import configured
 from rimeforge.sources.datasets import read_table
@@ -64,6 +64,23 @@ def test_frequent_pairs_are_all_found_and_closely_counted(spark, data_dir, batch
         assert 0 <= exact[pair] - estimate <= 0.0001 * total
 
 
+def test_pairs_with_a_byte_order_mark_come_back_whole(spark):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    found = glosses.frequent_pairs(table(spark, "headwords", [(1, 1, "東", f"{mark}東{mark}")]))
+    assert rows(found, "pair") == [(f"東{mark}",), (f"{mark}東",)]
+
+
+def test_clustering_goes_on_for_as_long_as_it_gains(monkeypatch):
+    sizes = iter([*range(1, 60), 59])
+
+    def measure(_, planes):
+        return [clustering._Split(planes[0], [(next(sizes), np.ones(4))])]
+
+    monkeypatch.setattr(clustering, "_measure", measure)
+    clustering._two_means(None)
+    assert next(sizes, None) is None
+
+
 def cost(points, in_first):
     sides = (points[in_first], points[~in_first])
     return sum(((side - side.mean(axis=0)) ** 2).sum() for side in sides if len(side))
