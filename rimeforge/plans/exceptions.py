@@ -68,7 +68,11 @@ def find_exceptions(
         .select("syllable_id", F.explode(broken).alias("rule"), description().alias("description"))
         .where(F.col("rule").isNotNull())
     )
-    entries = headwords.groupBy("syllable_id").agg(
+    exceptions = materialize(exceptions, "exceptions")
+    concerned = join_dimension(
+        headwords, exceptions.select("syllable_id"), "syllable_id", "left_semi", ["headword_id"]
+    )
+    entries = concerned.groupBy("syllable_id").agg(
         F.count("*").alias("n_entries"), F.min_by("headword", "headword_id").alias("lead_headword")
     )
     return exceptions.join(entries, "syllable_id", "left").fillna(0, ["n_entries"])

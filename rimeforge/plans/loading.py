@@ -21,6 +21,7 @@ from rimeforge.plans.lines import (
 from rimeforge.schemas import FILE_ORDER, HEADWORDS, SYLLABLES
 from rimeforge.sources.delimited import read_lines
 from rimeforge.sources.releases import Draft, Release, begin_release
+from rimeforge.sources.tables import in_key_order
 
 Source = str | DataFrame
 
@@ -81,13 +82,9 @@ def stage_syllables(
 
 
 def _write_syllables(draft: Draft, lines: DataFrame) -> None:
-    """Write the syllables. ``syllable_sources`` is the same rows with their file and line.
-
-    The shuffle by key leaves sorted partitions that adaptive execution has merged to a good size,
-    so the files are compact without another.
-    """
+    """Write the syllables in key ranges. ``syllable_sources`` adds their file and line."""
     screened = screen_syllable_delivery(lines)
-    draft.write(syllable_sources=first_lines(screened))
+    draft.write(syllable_sources=in_key_order(first_lines(screened), "syllable_id"))
     draft.project("syllables", "syllable_sources", SYLLABLES)
     marked = mark_repeated_keys(screened, draft.table("syllable_sources"))
     draft.write(rejected_syllable_lines=quarantined(marked))

@@ -11,6 +11,7 @@ from rimeforge.operators.constraints import find_violations, repeated_keys
 from rimeforge.plans.rules import HEADWORD_RULES, SYLLABLE_RULES
 from rimeforge.schemas import HEADWORDS, SYLLABLES
 from rimeforge.sources.releases import Release, begin_release
+from rimeforge.sources.tables import in_key_order
 
 SUMMARY_SCHEMA = (
     "relation_name string, n_rows bigint, n_syllable_ids bigint, min_key bigint, max_key bigint"
@@ -59,7 +60,10 @@ def publish_dataset(syllables: DataFrame, headwords: DataFrame, root: str) -> Re
                 for row in broken
             )
         )
-    draft.write(syllables=syllables, headwords=headwords)
+    draft.write(
+        syllables=in_key_order(syllables, "syllable_id"),
+        headwords=in_key_order(headwords, "headword_id"),
+    )
     return draft.publish()
 
 

@@ -1,14 +1,16 @@
 """From text files to a release and its views."""
 
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rimeforge.errors import ConstraintError, NotPublishedError, TargetExistsError
 from rimeforge.plans import editions, loading, publishing, renumbering, views
 from rimeforge.queries.build import publish_release
 from rimeforge.schemas import HEADWORDS, SYLLABLES
-from rimeforge.sources.datasets import read_table
+from rimeforge.sources.datasets import read_table, read_tables
 from rimeforge.sources.releases import is_published, open_release
 from tests import golden
 from tests.awkward_data import write_tables
@@ -144,3 +146,37 @@ def test_renumbered_tables_still_refer_to_each_other(release, target):
     entries = rows(renumbered.table("renumbered_headwords"))
     assert [entry[2] for entry in entries] == [2, 3, 10, 1, 5, 6, 7, 8, 9, 4]
     assert [old_ids.get(entry[1], 99) for entry in entries] == [entry[3] for entry in entries]
+
+
+def test_each_kind_of_edition_file_is_split_once(spark, awkward_dir, target, monkeypatch):
+    n_split = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_split.add(len(batch))
+            yield batch
+
+    explode_lines, source = editions.explode_lines, f"{awkward_dir}/source_files.parquet"
+    monkeypatch.setattr(
+        editions,
+        "explode_lines",
+        lambda files, content: explode_lines(files.mapInArrow(counting, files.schema), content),
+    )
+    editions.build_editions(spark, source, target)
+    assert n_split.value == 2 * spark.read.parquet(source).count()
+
+
+def test_published_tables_lie_in_sorted_and_disjoint_key_ranges(
+    spark, as_if_large, sample_dir, tmp_path
+):
+    lines = read_tables(spark, sample_dir, "syllable_lines", "headword_lines")
+    stored = read_tables(spark, sample_dir, "syllables", "headwords")
+    stored = [own.repartition(4) for own in stored]
+    for release in (
+        loading.build_release(spark, *lines, str(tmp_path / "built")),
+        publishing.publish_dataset(*stored, str(tmp_path / "published")),
+    ):
+        for name, key in (("syllables", "syllable_id"), ("headwords", "headword_id")):
+            paths = release.table(name).inputFiles()
+            files = sorted(pq.read_table(path)[key].to_pylist() for path in paths)
+            assert len(files) > 1 and all(a < b for a, b in pairwise(sum(files, [])))
