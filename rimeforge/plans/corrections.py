@@ -29,6 +29,8 @@ _SPELLED_BY = {
     "tone": "lower_speller",
 }
 
+_MUCH_COMMONER = 4
+
 _CHANGE = ["syllable_id", "feature", "value", "suggested_value"]
 _USE = ["speller", "feature", "value"]
 
@@ -39,6 +41,7 @@ def suggest_corrections(
     onsets: DataFrame,
     finals: DataFrame,
     min_score: int = 2,
+    min_witnesses: int = 2,
 ) -> DataFrame:
     """The best single change for each syllable that has one of at least ``min_score``.
 
@@ -51,6 +54,11 @@ def suggest_corrections(
       less those that only the present one does;
     - ``parallel_vote``: 1 if more other syllables have the suggested sound, -1 if fewer.
 
+    One witness alone is often wrong: a headword may have two readings, and a spelling may be
+    irregular. So a change also needs ``min_witnesses`` more kinds of witness for it than against
+    it. The kinds are the entries, the speller, the rule tables, and the other syllables. The last
+    speak for a sound that is four times as common, or just more common if two headwords back it.
+
     Values are text, with the empty string for no rounding or chongniu.
     """
     listings = named_entries_with_sound(headwords, syllables).drop("headword_id").distinct()
@@ -76,7 +84,7 @@ def suggest_corrections(
         .transform(_assess, "present", attested, onsets, finals)
         .transform(_assess, "suggested", attested, onsets, finals)
     )
-    return _best_changes(assessed, min_score)
+    return _best_changes(assessed, min_score, min_witnesses)
 
 
 def _with_backed_value(counts: DataFrame, witness: Sequence[str]) -> DataFrame:
@@ -193,7 +201,7 @@ def _assess(
     )
 
 
-def _best_changes(assessed: DataFrame, min_score: int) -> DataFrame:
+def _best_changes(assessed: DataFrame, min_score: int, min_witnesses: int) -> DataFrame:
     agrees = F.col("backed") == F.col("suggested_value")
     more_parallels = F.col("suggested_count") - (F.col("present_count") - 1)
     evidence = {
@@ -206,11 +214,16 @@ def _best_changes(assessed: DataFrame, min_score: int) -> DataFrame:
     score = F.expr(
         "n_entries_for - n_entries_against + speller_vote + n_faults_mended + parallel_vote"
     )
+    n_entries = F.col("n_entries_for") - F.col("n_entries_against")
+    ratio = F.col("suggested_count") / F.col("present_count")
+    is_commoner = (ratio >= _MUCH_COMMONER) | (ratio > 1) & (n_entries >= 2)
+    votes = (n_entries, "speller_vote", "n_faults_mended", is_commoner.cast("int"))
+    n_witnesses = sum(map(F.signum, votes))
     ranked = Window.partitionBy("syllable_id").orderBy(F.desc("score"), *_CHANGE[1:])
     return (
         assessed.withColumns(evidence)
         .withColumn("score", score)
-        .where(F.col("score") >= min_score)
+        .where((F.col("score") >= min_score) & (n_witnesses >= min_witnesses))
         .withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") == 1)
         .select(

@@ -1,7 +1,6 @@
 """Collation and emendation, on differences and slips that are made up for the tests."""
 
 import random
-from collections import defaultdict
 
 import pytest
 
@@ -10,6 +9,7 @@ from rimeforge.plans import collation, corrections
 from rimeforge.queries import criticism, shared_sql
 from rimeforge.schemas import FEATURES
 from rimeforge.sources.datasets import read_tables
+from tests import invented_books
 from tests.golden import content
 from tests.support import database, rows, table
 
@@ -19,12 +19,15 @@ STORED_SYLLABLES = [
     (103, "見", None, 1, None, "東", "平", "古", "紅"),
     (104, "來", None, 1, None, "東", "平", "盧", "紅"),
     (201, "端", None, 1, None, "東", "平", "都", "紅"),
+    (300, "疑", None, 1, None, "東", "平", None, None),
 ]
+RARE = "".join(map(chr, range(0x3400, 0x3464)))
+HEADWORDS = {101: "東菄鶇倲凍", 102: "同仝童僮銅", 103: "公功", 104: "籠", 201: "東蝀", 300: RARE}
 STORED_ENTRIES = [
     (no, key, headword, f"sense of {headword}")
     for no, (key, headword) in enumerate(
         (key, headword)
-        for key, headwords in {101: "東菄鶇倲凍", 102: "同仝童僮銅", 103: "公功", 104: "籠", 201: "東蝀"}.items()
+        for key, headwords in HEADWORDS.items()
         for headword in headwords
     )
 ]
@@ -46,6 +49,13 @@ def collated(spark):
         edition(4, "溪來", ["1公", "1功", "2,籠,a cage", "a,bad,line,"]),
         edition(5, "端", "1東 1蝀".split()),
         (6, None, None),
+        edition(7, "見", ["1公", "1功", "1,籠,a new sense"]),
+        edition(8, "見", ["1公", "1,功,a new sense", "1功"]),
+        edition(9, "端見", "1東 1菄 1鶇 1倲 1凍 2公 2功".split()),
+        edition(10, "端", "1東 1蝀 1凍".split()),
+        edition(11, "定", "1仝 1童 1僮 1銅 1同".split()),
+        edition(12, "疑", [f"1{RARE[5]}", f"1{RARE[70]}"]),
+        edition(13, "明", ["1公", "1,甲,new", "1,乙,new"]),
     ]
     return collation.collate_editions(
         table(spark, "source_files", source_files),
@@ -87,6 +97,54 @@ def test_an_entry_that_two_books_share_follows_its_neighbours(collated):
     assert rows(collated.where("edition_id = 5"), "stored_syllable_id") == [(201,), (201,)]
 
 
+def test_a_bare_headword_outside_the_counterpart_is_an_addition(collated):
+    assert differences(collated, 7) == [("added", "籠", 1)]
+
+
+def test_a_second_entry_for_one_stored_entry_is_an_addition(collated):
+    found = rows(collated.where("edition_id = 8"), "line_no", "outcome", "stored_headword_id")
+    assert found == [(2, "matched", 10), (3, "added", None), (4, "matched", 11)]
+
+
+def test_a_skipped_syllable_is_an_omission(collated):
+    assert differences(collated, 9) == [("omitted", "同", 5)]
+
+
+def test_a_move_between_syllables_of_one_sound(collated):
+    assert differences(collated, 10) == [("moved", "凍", 1)]
+
+
+def test_the_displaced_entry_is_the_reordered_one(collated):
+    assert differences(collated, 11) == [("reordered", "同", 1)]
+
+
+def test_a_few_entries_of_a_catch_all_syllable_omit_nothing(collated):
+    assert rows(collated.where("edition_id = 12"), "outcome", "coverage") == [("matched", 0.02)] * 2
+
+
+def test_one_entry_of_three_elects_no_counterpart(collated):
+    assert differences(collated, 13) == [("added", "乙", 1), ("added", "甲", 1), ("moved", "公", 1)]
+
+
+def test_each_kind_of_change_is_found_in_copies_of_stored_books(spark):
+    collection = invented_books.Collection(seed=11, n_books=4)
+    copies, planted = zip(*(collection.careless_copy(number) for number in range(30)))
+    report = collation.collate_editions(
+        table(spark, "source_files", copies),
+        table(spark, "syllables", collection.syllables),
+        table(spark, "headwords", collection.entries),
+    )
+    found = {
+        (row.outcome, row.edition_id, row.line_no or row.stored_headword_id + later)
+        for row in report.collect()
+        for later in range(row.n_headwords)
+    }
+    for outcome in collation.OUTCOMES:
+        reported = {case for case in found if case[0] == outcome}
+        true = {case for cases in planted for case in cases if case[0] == outcome}
+        assert len(reported & true) >= 0.9 * max(len(reported), len(true)) > 20, outcome
+
+
 def test_every_entry_is_reported_once_and_omissions_are_real(spark, as_if_large, awkward_dir):
     with database(awkward_dir) as connection:
         lines = connection.sql(
@@ -95,7 +153,7 @@ def test_every_entry_is_reported_once_and_omissions_are_real(spark, as_if_large,
             WHERE file_kind = 'headword' AND len(f) = 3 AND syllable_id IS NOT NULL"""
         ).fetchall()
         stored = connection.sql(
-            "FROM headwords SEMI JOIN syllables USING (syllable_id) ORDER BY headword_id"
+            "FROM headwords SEMI JOIN syllables USING (syllable_id) ORDER BY 2, 1"
         ).fetchall()
     report = criticism.collate_editions(spark, awkward_dir).collect()
 
@@ -103,18 +161,17 @@ def test_every_entry_is_reported_once_and_omissions_are_real(spark, as_if_large,
     reported = [(row.edition_id, row.line_no, row.syllable_id, row.headword) for row in entries]
     assert sorted(reported) == sorted(lines)
     by_id = {no: (key, headword) for no, key, headword, _ in stored}
-    contents = defaultdict(dict)
-    for key, headword in by_id.values():
-        contents[key].setdefault(headword)
-    listed = {(row.edition_id, row.syllable_id, row.headword) for row in entries}
+    in_dictionary_order = list(by_id)
+    accounted_for = []
     for row in report:
         if row.outcome != "added":
             assert by_id[row.stored_headword_id] == (row.stored_syllable_id, row.headword)
-        if row.outcome == "omitted":
-            headwords = list(contents[row.stored_syllable_id])
-            run = headwords[headwords.index(row.headword) :][: row.n_headwords]
+            start = in_dictionary_order.index(row.stored_headword_id)
+            run = in_dictionary_order[start : start + row.n_headwords]
             assert len(run) == row.n_headwords
-            assert not listed & {(row.edition_id, row.syllable_id, headword) for headword in run}
+            assert row.syllable_id is None or len({by_id[no][0] for no in run}) == 1
+            accounted_for += [(row.edition_id, no) for no in run]
+    assert len(accounted_for) == len(set(accounted_for))
 
 
 def test_a_slip_is_mended_by_the_other_books_and_they_are_left_alone(spark, as_if_large):
@@ -163,3 +220,18 @@ def test_planted_slips_are_found_and_mended(spark, data_root):
     assert sum(verdicts) >= 0.97 * len(verdicts)
     # About one syllable in fifty has a slip already, besides the one in a hundred planted here.
     assert len(found) <= 0.05 * len(syllables)
+
+
+@pytest.mark.parametrize("seed, n_books, recall", [(21, 3, 0.5), (22, 15, 0.8)])
+def test_nine_in_ten_of_all_suggestions_are_right(spark, seed, n_books, recall):
+    collection = invented_books.Collection(seed, n_books)
+    slips = collection.plant_slips(share=0.02)
+    suggested = corrections.suggest_corrections(
+        table(spark, "syllables", collection.syllables),
+        table(spark, "headwords", collection.entries),
+        table(spark, "allowed_onsets", collection.onsets),
+        table(spark, "allowed_finals", collection.finals),
+    )
+    found = set(rows(suggested, "syllable_id", "feature", "suggested_value"))
+    assert len(found & slips) >= 0.9 * len(found)
+    assert len(found & slips) >= recall * len(slips)
