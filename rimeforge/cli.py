@@ -124,8 +124,8 @@ def _refresh_view(spark: SparkSession, args: Namespace) -> Release:
 
 @_command("compact", "release", "--files")
 def _compact(spark: SparkSession, args: Namespace) -> Release:
-    """Rewrite the entries of a release as few files in key order."""
-    return deliveries.compact_entries(open_release(spark, args.release), args.files)
+    """Rewrite the two tables of a release as few files in key order."""
+    return deliveries.compact_release(open_release(spark, args.release), args.files)
 
 
 @_command("compact-table", "table", "target", "--key", "--files")

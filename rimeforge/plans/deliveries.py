@@ -1,7 +1,8 @@
 """Bringing a new delivery into a published release.
 
 Each job publishes the next version, so readers see the old tables or the new ones and never a
-mix. That version's table of rejected lines holds those of this delivery.
+mix. Rejected lines are added to the earlier ones under a ``delivery_id``, which is null for those
+of the first build. A release of many editions is refused, as a delivery names no edition.
 """
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,15 @@ from rimeforge.plans.lines import (
 from rimeforge.plans.loading import Source, headword_tables, lines_of
 from rimeforge.plans.readings import with_entry_counts
 from rimeforge.schemas import SYLLABLE_VALUES, SYLLABLES
-from rimeforge.sources.releases import Release
+from rimeforge.sources.datasets import require_usual_columns
+from rimeforge.sources.releases import Draft, Release
 from rimeforge.sources.scratch import materialize
 from rimeforge.sources.tables import in_key_order
 
 _APPENDED = "appended_deliveries"
+_MERGED = "merged_deliveries"
+
+_KEYS = {"syllables": "syllable_id", "headwords": "headword_id"}
 
 
 def side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
@@ -37,9 +42,10 @@ def upsert_syllables(release: Release, source: Source) -> Release:
 
     The table ``merged_syllables`` has the same rows, each with the ``outcome`` of this merge.
     """
-    screened = screen_syllable_delivery(lines_of(release.spark, source))
+    require_usual_columns(release, "syllables")
+    lines = lines_of(release.spark, source)
+    screened = screen_syllable_delivery(lines)
     delivered = materialize(first_lines(screened), "delivered-syllables")
-    rejected = quarantined(mark_repeated_keys(screened, delivered))
     old, new = F.col("old"), F.col("new")
     outcome = (
         F.when(old.isNull(), "inserted")
@@ -53,8 +59,13 @@ def upsert_syllables(release: Release, source: Source) -> Release:
         .select("syllable_id", "row.*", outcome.alias("outcome"))
     )
     draft = release.revise()
-    draft.write(merged_syllables=merged, rejected_syllable_lines=rejected)
+    draft.write(merged_syllables=in_key_order(merged, "syllable_id"))
     draft.project("syllables", "merged_syllables", SYLLABLES)
+    delivery, taken = fingerprint(lines), release.notes.get(_MERGED, [])
+    if delivery not in taken:
+        rejected = quarantined(mark_repeated_keys(screened, delivered))
+        _add_rejected(draft, "rejected_syllable_lines", rejected, delivery)
+        draft.notes[_MERGED] = [*taken, delivery]
     return draft.publish()
 
 
@@ -63,6 +74,7 @@ def append_headwords(release: Release, source: Source) -> Release:
 
     The release remembers the deliveries it has taken, so a retry adds nothing.
     """
+    require_usual_columns(release, "headwords")
     lines = lines_of(release.spark, source)
     delivery = fingerprint(lines)
     taken = release.notes.get(_APPENDED, [])
@@ -71,16 +83,28 @@ def append_headwords(release: Release, source: Source) -> Release:
     last_id = release.table("headwords").agg(F.max("headword_id")).first()[0]
     tables = headword_tables(lines, first_id=1 if last_id is None else last_id + 1)
     draft = release.revise()
-    draft.discard("rejected_headword_lines")
-    draft.append(**tables)
+    draft.append(headwords=tables["headwords"])
+    _add_rejected(draft, "rejected_headword_lines", tables["rejected_headword_lines"], delivery)
     draft.notes[_APPENDED] = [*taken, delivery]
     return draft.publish()
 
 
-def compact_entries(release: Release, n_files: int | None = None) -> Release:
-    """Rewrite the entries, which gain a folder with every append, as few files in key order."""
+def _add_rejected(draft: Draft, name: str, rejected: DataFrame, delivery: str) -> None:
+    marked = rejected.withColumn("delivery_id", F.lit(delivery))
+    if name in draft:
+        draft.project(name, name, marked.schema.toNullable())
+    draft.append(**{name: marked})
+
+
+def compact_release(release: Release, n_files: int | None = None) -> Release:
+    """Rewrite the syllables and the entries, each as few files in key order."""
+    compacted = {}
+    for name in filter(release.__contains__, _KEYS):
+        table = release.table(name)
+        key = [column for column in ("edition_id", _KEYS[name]) if column in table.columns]
+        compacted[name] = in_key_order(table, key, n_files)
     draft = release.revise()
-    draft.write(headwords=in_key_order(release.table("headwords"), "headword_id", n_files))
+    draft.rearrange(**compacted)
     return draft.publish()
 
 

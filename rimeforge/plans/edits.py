@@ -14,8 +14,10 @@ from rimeforge.operators.constraints import first_broken, in_domain, not_null
 from rimeforge.operators.ordering import next_value, running_sum, with_windows
 from rimeforge.plans.rules import SYLLABLE_RULES
 from rimeforge.schemas import SPELLERS, SYLLABLE_VALUES, SYLLABLES
+from rimeforge.sources.datasets import require_usual_columns
 from rimeforge.sources.releases import Release
 from rimeforge.sources.scratch import materialize
+from rimeforge.sources.tables import in_key_order
 
 _EDIT_RULES = (
     not_null("syllable_id"),
@@ -51,16 +53,20 @@ def apply_edits(release: Release, edits: DataFrame) -> Release:
     The release keeps each syllable's deciding edit, deletes included. An older edit that turns up
     in a later batch therefore changes nothing, and neither does a batch that is applied twice.
     The table ``edited_syllables`` has the new rows with their ``last_edit_id``, and
-    ``rejected_edits`` has the unusable edits of this batch.
+    ``rejected_edits`` has every unusable edit so far, once. A release of many editions is refused.
     """
+    require_usual_columns(release, "syllables")
     contenders = usable_edits(edits).withColumn("applied", F.lit(False))
     if "deciding_edits" in release:
         earlier = release.table("deciding_edits").withColumn("applied", F.lit(True))
         contenders = contenders.unionByName(earlier)
     draft = release.revise()
-    rejected = unusable_edits(edits).distinct()
-    draft.write(deciding_edits=_deciding(contenders), rejected_edits=rejected)
-    draft.write(edited_syllables=_edited(draft.table("syllables"), draft.table("deciding_edits")))
+    rejected = unusable_edits(edits)
+    if "rejected_edits" in release:
+        rejected = rejected.unionByName(release.table("rejected_edits"))
+    draft.write(deciding_edits=_deciding(contenders), rejected_edits=rejected.distinct())
+    edited = _edited(draft.table("syllables"), draft.table("deciding_edits"))
+    draft.write(edited_syllables=in_key_order(edited, "syllable_id"))
     draft.project("syllables", "edited_syllables", SYLLABLES)
     return draft.publish()
 

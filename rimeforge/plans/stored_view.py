@@ -7,13 +7,14 @@ from rimeforge.errors import StaleCopyError
 from rimeforge.functions.sounds import description
 from rimeforge.operators.joins import join_dimension
 from rimeforge.plans.deliveries import side_by_side
-from rimeforge.plans.readings import entries_with
-from rimeforge.plans.views import headwords_full
-from rimeforge.sources.releases import Draft, Release, open_release
+from rimeforge.plans.views import headwords_full, with_derived_columns
+from rimeforge.schemas import HEADWORDS_FULL_COLUMNS
+from rimeforge.sources.releases import Release, open_release
 from rimeforge.sources.scratch import materialize
 
 _COPY = "stored_headwords_full"
 _COPIED_VERSION = "headwords_full_version"
+_ENTRY_KEY = ["headword_id"]
 
 
 def store_headwords_full(release: Release) -> Release:
@@ -28,47 +29,37 @@ def store_headwords_full(release: Release) -> Release:
 def refresh_headwords_full(release: Release) -> Release:
     """Bring the stored copy up to date with the syllables that have changed since it was made.
 
-    Only the entries of those syllables are joined again, and only the files that hold any are
-    rewritten. The entries are listed in ``entry_changes`` as ``added``, ``changed`` or ``removed``.
+    Only the entries of those syllables are joined again, once. They take the place of their old
+    rows, and are listed in ``entry_changes`` as ``added``, ``changed`` or ``removed``.
     """
     if _COPY not in release:
         raise StaleCopyError(f"{release.root} has no stored view to refresh")
     copied = open_release(release.spark, release.root, release.notes[_COPIED_VERSION])
-    if copied.paths("headwords") != release.paths("headwords"):
+    if copied.content_version("headwords") != release.content_version("headwords"):
         raise StaleCopyError("the entries themselves have changed; store the view again")
 
     compared = side_by_side(copied.table("syllables"), release.table("syllables"), "full")
     changed = materialize(compared.where("old IS DISTINCT FROM new"), "changed-syllables")
-    headwords = release.table("headwords")
-    remaining = changed.where(F.col("new").isNotNull()).select("syllable_id", "new.*")
-
-    draft = release.revise()
-    neighbours = _take_out_stale_files(draft, changed.select("syllable_id"))
-    draft.discard("entry_changes")
-    draft.append(
-        stored_headwords_full=headwords_full(headwords, remaining).unionByName(neighbours),
-        entry_changes=_entry_changes(headwords, changed),
+    entries = materialize(_changed_entries(release.table("headwords"), changed), "changed-entries")
+    unchanged = join_dimension(
+        release.table(_COPY), changed.select("syllable_id"), "syllable_id", "left_anti", _ENTRY_KEY
     )
+    renewed = entries.where(F.col("outcome") != "removed").select(*HEADWORDS_FULL_COLUMNS)
+    changes = entries.withColumnRenamed("description", "new_description").select(
+        "headword_id", "syllable_id", "outcome", "old_description", "new_description"
+    )
+    draft = release.revise()
+    draft.write(stored_headwords_full=renewed.unionByName(unchanged), entry_changes=changes)
     draft.notes[_COPIED_VERSION] = draft.version
     return draft.publish()
 
 
-def _take_out_stale_files(draft: Draft, changed_ids: DataFrame) -> DataFrame:
-    """Leave out the files with rows of changed syllables, and return their other rows."""
-    rows = draft.table(_COPY).select("syllable_id", "headword_id", "_metadata.file_name")
-    stale = join_dimension(rows, changed_ids, "syllable_id", "left_semi")
-    file_names = {name for (name,) in stale.select("file_name").distinct().collect()}
-    taken = draft.take_out(_COPY, file_names)
-    return join_dimension(taken, changed_ids, "syllable_id", "left_anti")
-
-
-def _entry_changes(headwords: DataFrame, changed: DataFrame) -> DataFrame:
+def _changed_entries(headwords: DataFrame, changed: DataFrame) -> DataFrame:
+    """The new rows of the view for changed syllables, with ``outcome`` and ``old_description``."""
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return entries_with(
-        headwords,
-        changed,
-        outcome.alias("outcome"),
-        description(old).alias("old_description"),
-        description(new).alias("new_description"),
-    ).select("headword_id", "syllable_id", "outcome", "old_description", "new_description")
+    syllables = changed.select(
+        "syllable_id", "new.*", outcome.alias("outcome"), description(old).alias("old_description")
+    )
+    full = with_derived_columns(syllables)
+    return join_dimension(headwords, full, "syllable_id", spread_by=_ENTRY_KEY)

@@ -15,7 +15,6 @@ from rimeforge.queries import (
     sounds,
     spellers,
     steps,
-    streams,
     views,
 )
 
@@ -26,7 +25,6 @@ TOPICS = (
     views,
     audits,
     maintenance,
-    streams,
     lookups,
     entries,
     sounds,

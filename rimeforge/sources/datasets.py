@@ -13,12 +13,17 @@ from rimeforge.schemas import TABLES
 from rimeforge.sources.releases import Release, begin_release, is_published, open_release
 
 
+def require_usual_columns(release: Release, name: str) -> None:
+    """Refuse a table that is not as ``schemas.TABLES`` has it, such as one of many editions."""
+    columns = release.schema(name).names
+    if columns != TABLES[name].names:
+        raise ConstraintError(f"{name} in {release.root} has unexpected columns: {columns}")
+
+
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The Parquet files or folders of one of the tables in ``schemas.TABLES``."""
     if is_published(spark, data_dir) and name in (release := open_release(spark, data_dir)):
-        columns = release.schema(name).names
-        if columns != TABLES[name].names:
-            raise ConstraintError(f"{name} in {data_dir} has unexpected columns: {columns}")
+        require_usual_columns(release, name)
         return release.paths(name)
     return [f"{data_dir}/{name}.parquet"]
 

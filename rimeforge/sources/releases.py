@@ -13,14 +13,15 @@ A release takes one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rimeforge.errors import NotPublishedError, TargetExistsError
@@ -34,6 +35,10 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
+def _part_of(path: str) -> int:
+    return int(path.rpartition("/part=")[2])
+
+
 class _TableSet:
     """Named tables below a root folder, and the notes that jobs keep with them."""
 
@@ -61,8 +66,19 @@ class _TableSet:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name))
+    def table(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table, or only some ``parts`` of one that is written in parts."""
+        paths = [path for path in self.paths(name) if parts is None or _part_of(path) in parts]
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+
+    def folders_by_part(self, name: str) -> Counter[int]:
+        """How many folders each part of a table has, if there is such a table."""
+        return Counter(map(_part_of, self.paths(name)) if name in self else ())
+
+    def content_version(self, name: str) -> str:
+        """A text that changes when a table is written to, but not when it is only rearranged."""
+        entry = self._entry(name)
+        return entry.get("content") or hashlib.sha256(repr(entry["paths"]).encode()).hexdigest()
 
     def _entry(self, name: str) -> dict:
         if name not in self:
@@ -97,6 +113,24 @@ class Draft(_TableSet):
             earlier = self._tables[name]["paths"] if name in self else []
             self._tables[name] = {**added, "paths": earlier + added["paths"]}
 
+    def rearrange(self, **tables: DataFrame) -> None:
+        """``write`` the rows that tables already hold, in a new layout."""
+        for name, written in self._write_all(tables).items():
+            self._tables[name] = {**written, "content": self.content_version(name)}
+
+    def write_parts(
+        self, name: str, rows: DataFrame, part: Column, replacing: Collection[int]
+    ) -> None:
+        """Add rows to a table that is partitioned by an integer, in place of some of its parts."""
+        folder = f"tables/{name}-{uuid.uuid4().hex}"
+        parted = rows.withColumn("part", part).hint("rebalance", "part")
+        parted = parted.sortWithinPartitions("part", rows.columns[0])
+        parted.write.partitionBy("part").parquet(self._folder.path(folder))
+        earlier = self._tables[name]["paths"] if name in self else []
+        paths = [path for path in earlier if _part_of(path) not in replacing]
+        paths += [f"{folder}/{added}" for added in self._folder.names(f"{folder}/part=*")]
+        self._tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "paths": paths}
+
     def once(self, step: str, write_tables: Callable[[], None]) -> None:
         """Run a step that writes to this draft, unless an earlier run on the target finished it.
 
@@ -118,23 +152,6 @@ class Draft(_TableSet):
         """Offer some columns of the table ``source`` as a table of their own, on the same files."""
         self._tables[name] = {**self._tables[source], "schema": schema.jsonValue()}
 
-    def take_out(self, name: str, file_names: Collection[str]) -> DataFrame:
-        """Leave some files out of a table that was written here, and return their rows.
-
-        Appending those rows in changed form updates the table without rewriting the rest.
-        """
-        kept, taken = [], []
-        for url in self.table(name).inputFiles():
-            folder, file_name = unquote(url).split("/")[-2:]
-            (taken if file_name in file_names else kept).append(f"tables/{folder}/{file_name}")
-        self._tables[name] = {**self._tables[name], "paths": kept}
-        return self.spark.read.schema(self.schema(name)).parquet(*map(self._folder.path, taken))
-
-    def discard(self, *names: str) -> None:
-        """Leave tables out of this version. Their files stay, for the versions that have them."""
-        for name in names:
-            self._tables.pop(name, None)
-
     def publish(self) -> Release:
         """Make the draft visible. Fails if another job has published this version meanwhile."""
         try:

@@ -11,43 +11,52 @@ from pyspark.sql.streaming import StreamingQuery
 from rimeforge.functions.sounds import description
 from rimeforge.plans.edits import unusable_edits, usable_edits
 from rimeforge.sources.releases import Draft, open_release
-from rimeforge.streaming.runner import MERGE_AFTER, merged_when_due, publish_batches
+from rimeforge.streaming.runner import publish_batches
+
+_N_BUCKETS = "state_buckets"
 
 
 def track_latest_edits(
-    edits: DataFrame, target: str, every: str | None = None, merge_after: int = MERGE_AFTER
+    edits: DataFrame, target: str, every: str | None = None, n_buckets: int = 16
 ) -> StreamingQuery:
     """Keep the release at ``target`` up to date with ``states`` and ``rejected_edits``.
 
-    A batch appends the states of only the syllables it touches, and readers combine them. Once
-    ``merge_after`` batches have piled up they are merged into one row per syllable.
+    In every version, ``states`` has one row per syllable, as ``current_states`` describes it. It is
+    partitioned by a hash of the key, and a batch rewrites only the buckets that it touches. A
+    restarted job keeps the ``n_buckets`` that the target began with.
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        edit = F.struct("edited_at", "edit_id", "row").alias("latest")
-        states = usable_edits(batch).select("syllable_id", edit, F.lit(1).alias("n_edits"))
-        states = merged_when_due(draft, "states", states, merge_after)
-        rejected = unusable_edits(batch).hint("rebalance")
-        draft.append(states=_combined(states), rejected_edits=rejected)
+        n_parts = draft.notes.setdefault(_N_BUCKETS, n_buckets)
+        bucket = F.pmod(F.xxhash64("syllable_id"), F.lit(n_parts))
+        states = usable_edits(batch).select(
+            "syllable_id",
+            "edit_id",
+            "edited_at",
+            F.col("row").isNull().alias("deleted"),
+            description(F.col("row")).alias("description"),
+            F.lit(1).alias("n_edits"),
+        )
+        touched = set(states.agg(F.collect_set(bucket)).first()[0])
+        if "states" in draft:
+            states = states.unionByName(draft.table("states", touched))
+        draft.write_parts("states", _combined(states), bucket, replacing=touched)
+        draft.append(rejected_edits=unusable_edits(batch).hint("rebalance"))
 
     return publish_batches(edits.dropDuplicates(["edit_id"]), target, update, every)
 
 
 def _combined(states: DataFrame) -> DataFrame:
     """One state per syllable. The order of combining does not matter, so neither does lateness."""
-    return states.groupBy("syllable_id").agg(
-        F.max("latest").alias("latest"), F.sum("n_edits").alias("n_edits")
+    latest = F.max(F.struct("edited_at", "edit_id", "deleted", "description"))
+    return (
+        states.groupBy("syllable_id")
+        .agg(latest.alias("latest"), F.sum("n_edits").alias("n_edits"))
+        .select("syllable_id", "latest.*", "n_edits")
+        .select(*states.columns)
     )
 
 
 def current_states(spark: SparkSession, target: str) -> DataFrame:
-    """Each edited syllable with its latest edit and the number of its usable edits."""
-    row = F.col("latest.row")
-    return _combined(open_release(spark, target).table("states")).select(
-        "syllable_id",
-        "latest.edit_id",
-        "latest.edited_at",
-        row.isNull().alias("deleted"),
-        description(row).alias("description"),
-        "n_edits",
-    )
+    """Each edited syllable with its latest edit, what that left of it, and its ``n_edits``."""
+    return open_release(spark, target).table("states")

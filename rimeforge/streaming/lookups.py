@@ -4,13 +4,17 @@ No lookup is ever too late, so there is no watermark. The stream's state is the
 seen so far, which is spread evenly however common one term is.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimeforge.sources.releases import Draft, open_release
 from rimeforge.sources.scratch import materialize
-from rimeforge.streaming.runner import MERGE_AFTER, merged_when_due, publish_batches
+from rimeforge.streaming.runner import publish_batches
 
 _COUNTS = ("n_lookups", "n_hits", "n_missed_terms")
 _HOUR_AND_TERM = ["hour_start", "term"]
@@ -26,9 +30,13 @@ def track_lookup_hits(
     known: DataFrame,
     target: str,
     every: str | None = None,
-    merge_after: int = MERGE_AFTER,
+    merge_after: int = 32,
 ) -> StreamingQuery:
-    """Keep the release at ``target`` up to date with ``hourly_hits`` and ``missed_terms``."""
+    """Keep the release at ``target`` up to date with ``hourly_hits`` and ``missed_terms``.
+
+    ``missed_terms`` is partitioned by day and sorted by hour, and a batch reads only its own hours
+    of it. A day that has gained ``merge_after`` folders is rewritten as one.
+    """
     at = F.col("asked_at")
     # Truncating by date_trunc would pass through the session's time zone and its clock changes.
     hour = F.to_date(at).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(at))
@@ -39,30 +47,49 @@ def track_lookup_hits(
     )
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        terms = _flagged_terms(draft, batch, known).persist()
-        try:
-            missed = terms.where("newly_missed").select(*_HOUR_AND_TERM)
-            missed = merged_when_due(draft, "missed_terms", missed, merge_after)
-            draft.append(missed_terms=missed.hint("rebalance").sortWithinPartitions("hour_start"))
-            draft.write(hourly_hits=_hourly_totals(draft, terms))
-        finally:
-            terms.unpersist()
+        # Counting first leaves a common term one row per hour to join.
+        counted = batch.groupBy(*_HOUR_AND_TERM).agg(F.count("*").alias("n_lookups"))
+        day = F.unix_date(F.to_date("hour_start"))
+        with _cached(counted):
+            hours, days = counted.agg(F.collect_set("hour_start"), F.collect_set(day)).first()
+            earlier = _missed_before(draft, hours, days)
+            with _cached(_flagged_terms(counted, known, earlier)) as terms:
+                missed = terms.where("newly_missed").select(*_HOUR_AND_TERM)
+                n_folders = draft.folders_by_part("missed_terms")
+                if crowded := [number for number in days if n_folders[number] >= merge_after]:
+                    missed = missed.unionByName(draft.table("missed_terms", crowded))
+                draft.write_parts("missed_terms", missed, day, replacing=crowded)
+                draft.write(hourly_hits=_hourly_totals(draft, terms))
 
     return publish_batches(searches, target, update, every)
 
 
-def _flagged_terms(draft: Draft, batch: DataFrame, known: DataFrame) -> DataFrame:
-    """Each term of each hour of a batch, and whether it is a ``hit`` or is ``newly_missed``."""
-    # Counting first leaves a common term one row per hour to join.
-    terms = (
-        batch.groupBy(*_HOUR_AND_TERM)
-        .agg(F.count("*").alias("n_lookups"))
-        .join(known.withColumn("hit", F.lit(True)), "term", "left")
-    )
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def _missed_before(draft: Draft, hours: list[datetime], days: list[int]) -> DataFrame | None:
+    """The terms that earlier batches missed in these hours."""
+    if "missed_terms" not in draft or not hours:
+        return None
+    listed = ", ".join(f"TIMESTAMP_NTZ '{hour.isoformat()}'" for hour in hours)
+    return draft.table("missed_terms", set(days)).where(f"hour_start IN ({listed})")
+
+
+def _flagged_terms(terms: DataFrame, known: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each term of each hour of a batch, and whether it is a ``hit`` or is ``newly_missed``.
+
+    The known terms are first narrowed to those of the batch. Spark has the size of the cached
+    ``terms``, and broadcasts them if they are few, so that ``known`` is scanned but not shuffled.
+    """
+    hits = known.join(terms.select("term"), "term", "left_semi")
+    terms = terms.join(hits.withColumn("hit", F.lit(True)), "term", "left")
     newly_missed = F.col("term").isNotNull() & F.col("hit").isNull()
-    if "missed_terms" in draft:
-        since = batch.agg(F.min("hour_start")).scalar()
-        earlier = draft.table("missed_terms").where(F.col("hour_start") >= since)
+    if earlier is not None:
         terms = terms.join(earlier.withColumn("seen", F.lit(True)), _HOUR_AND_TERM, "left")
         newly_missed &= F.col("seen").isNull()
     return terms.withColumn("newly_missed", newly_missed)

@@ -1,6 +1,5 @@
 """Reading a folder as a stream, starting a job, and publishing its micro-batches."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +8,10 @@ from pyspark.sql.types import StructType
 
 from rimeforge.errors import TargetExistsError
 from rimeforge.settings import configured, is_one_machine
-from rimeforge.sources.folders import Folder
 from rimeforge.sources.releases import Draft, Release, begin_release, is_published, open_release
-from rimeforge.sources.scratch import scratch_path
 
 # The most files that go into one batch.
 FILES_PER_BATCH = 1000
-# How many batches may pile up in a table before they are merged.
-MERGE_AFTER = 32
 
 _LAST_BATCH = "last_batch"
 
@@ -87,40 +82,3 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
     if is_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-
-
-def merged_when_due(draft: Draft, name: str, rows: DataFrame, merge_after: int) -> DataFrame:
-    """The rows to append to a table that gains a folder with each batch.
-
-    Once it has ``merge_after`` folders, their rows come along and the table starts anew.
-    """
-    if name in draft and len(draft.paths(name)) >= merge_after:
-        rows = rows.unionByName(draft.table(name))
-        draft.discard(name)
-    return rows
-
-
-def replay(
-    table: DataFrame,
-    job: Callable[[DataFrame], StreamingQuery],
-    batches_per_run: tuple[int, ...] = (2, 1),
-) -> None:
-    """Feed a stored table to a streaming job, as a backfill does, in runs of a few batches.
-
-    The job stops after each run, and is started again from its checkpoint for the next.
-    """
-    spark = table.sparkSession
-    feed = Folder(spark, scratch_path(spark, "replay"))
-    n_batches = sum(batches_per_run)
-    rows_per_batch = math.ceil(table.count() / n_batches)
-    table.write.option("maxRecordsPerFile", rows_per_batch).parquet(feed.path("waiting"))
-
-    waiting = feed.names("waiting/part-*")
-    for n in batches_per_run:
-        n_files = math.ceil(len(waiting) * n / n_batches)
-        for name in waiting[:n_files]:
-            feed.move(f"waiting/{name}", f"inbox/{name}")
-        waiting, n_batches = waiting[n_files:], n_batches - n
-        files_per_batch = min(math.ceil(n_files / n) or 1, FILES_PER_BATCH)
-        stream = read_stream(spark, feed.path("inbox"), table.schema, files_per_batch)
-        job(stream).awaitTermination()

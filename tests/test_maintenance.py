@@ -4,11 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from rimeforge.errors import StaleCopyError
-from rimeforge.plans import deliveries, edits, stored_view, views
+from rimeforge.errors import ConstraintError, StaleCopyError
+from rimeforge.plans import deliveries, editions, edits, loading, stored_view, views
 from rimeforge.schemas import SYLLABLES
 from rimeforge.sources.releases import Draft, open_release
-from tests.support import delete, delivery, rows, table, upsert
+from tests.support import delete, delivery, files_in, rows, table, upsert
 
 
 def tones(release):
@@ -39,7 +39,7 @@ def test_an_append_continues_the_numbers_and_a_retry_adds_nothing(spark, release
     assert latest.paths("headwords")[0] == release.paths("headwords")[0]
     assert open_release(spark, release.root, 2).table("rejected_headword_lines").count() == 1
 
-    compacted = deliveries.compact_entries(latest)
+    compacted = deliveries.compact_release(latest)
     assert len(compacted.table("headwords").inputFiles()) == 1
     assert rows(compacted.table("headwords")) == rows(latest.table("headwords"))
 
@@ -119,17 +119,45 @@ def test_a_refreshed_view_equals_a_rebuilt_one(spark, release):
     assert stored_view.refresh_headwords_full(release).table("entry_changes").count() == 0
 
 
-def test_a_refresh_rewrites_only_the_files_that_it_must(spark, as_if_large, release):
+def test_a_view_is_refreshed_again_and_again_and_after_compaction(spark, as_if_large, release):
     release = stored_view.store_headwords_full(release)
     for edit_id, tone in enumerate("去入"):
-        before = set(release.table("stored_headwords_full").inputFiles())
         batch = table(spark, "syllable_edits", [upsert(edit_id, day=1, key=3, tone=tone)])
-        release = stored_view.refresh_headwords_full(edits.apply_edits(release, batch))
+        release = deliveries.compact_release(edits.apply_edits(release, batch))
+        release = stored_view.refresh_headwords_full(release)
 
-        copy = release.table("stored_headwords_full")
-        assert len(before - set(copy.inputFiles())) == 1 < len(before)
+        assert len(release.paths("stored_headwords_full")) == 1
         rebuilt = views.headwords_full(release.table("headwords"), release.table("syllables"))
-        assert rows(copy) == rows(rebuilt)
+        assert rows(release.table("stored_headwords_full")) == rows(rebuilt)
+
+
+def test_a_release_of_many_editions_is_refused_unchanged(spark, awkward_dir, target):
+    release = editions.build_editions(spark, f"{awkward_dir}/source_files.parquet", target)
+    before = files_in(target)
+    for job, change in (
+        (deliveries.upsert_syllables, delivery(spark, {"f": ["1,端,,一,,東,平,"]})),
+        (deliveries.append_headwords, delivery(spark, {"f": ["1,東,east"]})),
+        (edits.apply_edits, table(spark, "syllable_edits", [delete(1, day=1, key=1)])),
+    ):
+        with pytest.raises(ConstraintError, match="edition_id"):
+            job(release, change)
+    assert files_in(target) == before
+
+
+def test_rejected_rows_outlast_later_changes_and_a_retry_adds_none(spark, target):
+    def bad(text):
+        return delivery(spark, {"f": [text]})
+
+    release = loading.build_release(spark, bad("a"), bad("a"), target)
+    for text in "bbc":
+        release = deliveries.upsert_syllables(release, bad(text))
+        release = deliveries.append_headwords(release, bad(text))
+        unusable = table(spark, "syllable_edits", [delete(ord(text), day=1, key=None)])
+        release = edits.apply_edits(release, unusable)
+    for name in ("rejected_syllable_lines", "rejected_headword_lines"):
+        texts, delivery_ids = zip(*rows(release.table(name), "line_text", "delivery_id"))
+        assert texts == ("a", "b", "c") and len(set(delivery_ids)) == 3
+    assert rows(release.table("rejected_edits"), "edit_id") == [(ord("b"),), (ord("c"),)]
 
 
 def test_a_view_whose_entries_have_changed_is_not_refreshed(spark, release):

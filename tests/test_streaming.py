@@ -11,7 +11,7 @@ from rimeforge.schemas import TABLES
 from rimeforge.settings import configured
 from rimeforge.sources.releases import Draft, begin_release, open_release
 from rimeforge.streaming import edits, lines, lookups
-from rimeforge.streaming.runner import read_stream, replay
+from rimeforge.streaming.runner import read_stream
 from tests import golden
 from tests.support import arrow_table, delete, rows, upsert
 
@@ -35,6 +35,10 @@ class Inbox:
         return query.lastProgress
 
 
+def asked(lookup_id, day, term):
+    return (lookup_id, datetime(2024, 1, day, 9, lookup_id), "headword", term)
+
+
 def forget_last_commit(target):
     """Leave the checkpoint as after a crash just behind the sink, so the batch is replayed."""
     commits = Path(target, "_checkpoint", "commits")
@@ -108,7 +112,7 @@ def test_a_hot_syllable_of_a_stream_is_written_by_several_tasks(
 
 def test_edit_states_survive_lateness_repeats_and_crashes(spark, tmp_path, target, monkeypatch):
     def job(stream):
-        return edits.track_latest_edits(stream, target, merge_after=2)
+        return edits.track_latest_edits(stream, target)
 
     inbox = Inbox(spark, tmp_path, "syllable_edits", job)
     first = [delete(1, day=30, key=1), upsert(2, 30, 2, "上"), upsert(3, 30, 2, None)]
@@ -130,6 +134,20 @@ def test_edit_states_survive_lateness_repeats_and_crashes(spark, tmp_path, targe
     assert rows(release.table("rejected_edits"), "edit_id", "reason") == [(3, "tone:not_null")]
 
 
+def test_every_version_has_one_current_row_per_syllable(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path, "syllable_edits", lambda s: edits.track_latest_edits(s, target))
+    other = (8, 2, datetime(2024, 1, 1), False, "端一東去", 1)
+    for batch, state in (
+        ([upsert(1, 1, 7, "上"), upsert(2, 1, 8, "去")], (1, datetime(2024, 1, 1), False, "端一東上", 1)),
+        ([delete(3, day=5, key=7)], (3, datetime(2024, 1, 5), True, None, 2)),
+        ([delete(4, day=9, key=None)], (3, datetime(2024, 1, 5), True, None, 2)),
+    ):
+        inbox.deliver(batch)
+        assert rows(open_release(spark, target).table("states")) == [(7, *state), other]
+    first, second = (set(open_release(spark, target, no).paths("states")) for no in (1, 2))
+    assert len(first & second) == 1
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path, "syllable_edits", lambda s: edits.track_latest_edits(s, target))
     (state,) = inbox.deliver([delete(1, day=1, key=1)]).stateOperators
@@ -147,9 +165,6 @@ def test_a_target_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path, ta
 
 
 def test_hourly_counts_take_late_lookups_and_count_none_twice(spark, release, tmp_path, target):
-    def asked(lookup_id, day, term):
-        return (lookup_id, datetime(2024, 1, day, 9, lookup_id), "headword", term)
-
     known = lookups.known_terms(release.table("headwords"))
 
     def job(stream):
@@ -169,16 +184,12 @@ def test_hourly_counts_take_late_lookups_and_count_none_twice(spark, release, tm
     ]
 
 
-@pytest.mark.parametrize("n_partitions", [1, 2, 4, 7])
-def test_a_replay_feeds_every_row_in_several_batches_and_runs(spark, target, n_partitions):
-    runs = []
-
-    def job(stream):
-        writer = stream.writeStream.format("noop").option("checkpointLocation", target)
-        runs.append(writer.trigger(availableNow=True).start())
-        return runs[-1]
-
-    replay(spark.range(100, numPartitions=n_partitions), job)
-    batches = [[progress.numInputRows for progress in run.recentProgress] for run in runs]
-    assert [len(run) for run in batches] == [2, 1]
-    assert all(sum(batches, [])) and sum(sum(batches, [])) == 100
+def test_a_late_lookup_does_not_read_the_days_in_between(spark, release, tmp_path, target):
+    known = lookups.known_terms(release.table("headwords"))
+    inbox = Inbox(spark, tmp_path, "lookups", lambda s: lookups.track_lookup_hits(s, known, target))
+    inbox.deliver([asked(1, 1, "無"), asked(2, 15, "無"), asked(3, 31, "無")])
+    _, between, _ = sorted(Path(target).glob("tables/missed_terms-*/part=*/*.parquet"))
+    between.write_text("corrupted on purpose, so that reading it would fail")
+    inbox.deliver([asked(4, 1, "無"), asked(5, 31, "有")])
+    counts = rows(lookups.hourly_hits(spark, target), "hour_start", "n_lookups", "n_missed_terms")
+    assert [own[1:] for own in counts] == [(2, 1), (1, 1), (2, 2)]
