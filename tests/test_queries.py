@@ -46,19 +46,12 @@ def comparisons(request, spark, data_root, sample_dir, awkward_dir, empty_dir):
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize(
-    "data",
-    [
-        "sample",
-        "awkward",
-        pytest.param("larger", marks=pytest.mark.thorough),
-        pytest.param("empty", marks=pytest.mark.thorough),
-    ],
+    "data", ["sample", "awkward", "empty", pytest.param("larger", marks=pytest.mark.thorough)]
 )
 def test_a_query_returns_what_its_sql_states(comparisons, name, data):
     comparisons[name, data].result()
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
