@@ -154,7 +154,9 @@ def keep_good(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that are not below the ``quantile_cut``.
 
-    The texts are read twice, which is cheaper than storing or shuffling them.
+    The texts are read twice, which is cheaper than storing or shuffling them. Only the text
+    matters, so rows with a null or repeated id are judged like any other. An empty table stays
+    empty.
     """
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     ranked = add_strength(packed, ranker)

@@ -15,7 +15,7 @@ from rimeforge.sources.shipping import ship_library
 
 # The arrays made from this much text still fit a processor's cache.
 _PIECE_BYTES = 2**18
-# Partial sums that meet in one task, or on the driver.
+# Partial sums that meet in one process.
 _SUMS_PER_TASK = 8
 
 
@@ -70,8 +70,8 @@ def sum_over_batches(
 ) -> np.ndarray:
     """An array of zeros to which ``add`` has added every batch of ``df``.
 
-    Each task fills its own array, and those are summed in a tree, so that no task and not the
-    driver receives more than a few.
+    Each task fills its own array, and those are summed in a tree, so that no process receives
+    more than a few.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
