@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from rimeforge.sources.shipping import ship_library
 
 # The arrays made from this much text still fit a processor's cache.
 _PIECE_BYTES = 2**18
-# Partial sums that meet in one process.
+# Partial sums that meet in one task.
 _SUMS_PER_TASK = 8
 
 
@@ -70,20 +71,26 @@ def sum_over_batches(
 ) -> np.ndarray:
     """An array of zeros to which ``add`` has added every batch of ``df``.
 
-    Each task fills its own array, and those are summed in a tree, so that no process receives
-    more than a few.
+    Each task fills its own array. Further tasks sum those in a tree, and one array is collected.
     """
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch], add: Callable) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
             add(total, batch)
         if total.any():
             yield pa.record_batch({"total": [total.astype(np.float32).tobytes()]})
 
-    totals = map_batches(df, fill, "total binary").rdd
-    depth = math.ceil(math.log(totals.getNumPartitions() + 2, _SUMS_PER_TASK))
-    total = totals.treeAggregate(
-        0, lambda so_far, row: so_far + np.frombuffer(row.total, np.float32), np.add, depth
-    )
-    return np.broadcast_to(total, math.prod(shape)).reshape(shape).astype(np.float32)
+    def add_totals(total: np.ndarray, batch: pa.RecordBatch | pa.Table) -> None:
+        for packed in batch["total"]:
+            total += np.frombuffer(packed.as_buffer(), np.float32).reshape(shape)
+
+    totals = map_batches(df, partial(fill, add=add), "total binary")
+    n_tasks = df.rdd.getNumPartitions()
+    while n_tasks > 1:
+        n_tasks = math.ceil(n_tasks / _SUMS_PER_TASK)
+        gathered = totals.repartition(n_tasks)
+        totals = map_batches(gathered, partial(fill, add=add_totals), "total binary")
+    total = np.zeros(shape, np.float32)
+    add_totals(total, totals.toArrow())
+    return total
