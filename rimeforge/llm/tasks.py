@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from rimeforge.sources.shipping import ship_library
 
+# A batch is buffered several times outside the heap, which at Spark's 64 MB crowds an executor.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
 # The arrays made from this much text still fit a processor's cache.
 _PIECE_BYTES = 2**18
 # Partial sums that meet in one task.
@@ -39,9 +42,13 @@ def add_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` gives by name for a piece of ``source``.
 
-    Only ``source`` goes to Python, so the other columns may have any name and type.
+    Only ``source`` goes to Python, so the other columns may have any name and type. A session
+    that has not chosen a size for its Arrow batches is given a small one.
     """
-    ship_library(df.sparkSession)
+    spark = df.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

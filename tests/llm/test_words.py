@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rimeforge.llm.tasks import pieces, sum_over_batches
+from rimeforge.llm.tasks import add_columns, pieces, sum_over_batches
 from rimeforge.llm.words import Words
 
 
@@ -31,6 +31,16 @@ def test_pieces_keep_texts_whole_and_in_order():
     assert len(cut) > 1 and sum(cut, []) == texts
 
 
+def test_batches_are_made_small_unless_the_session_has_chosen(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "1g")
+    for session in (plain, tuned):
+        texts = session.sql("SELECT 'a' AS text")
+        add_columns(texts, texts.text, "copy string", lambda piece: {"copy": piece})
+    assert (plain.conf.get(setting), tuned.conf.get(setting)) == (str(2**22), "1g")
+
+
 def test_sums_of_many_tasks_and_of_none(spark):
     def add(total, batch):
         np.add.at(total, batch["id"].to_numpy() % 2, 1)
