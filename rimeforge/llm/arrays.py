@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 
 
-def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of true values starts, and where the next false one stands."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def runs(flags: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and exclusive end of each run of true values. One that is ``alone`` is a run."""
+    joins = flags & ~alone
+    is_edge = ~np.pad(joins[1:] & joins[:-1], 1)
+    return np.flatnonzero(flags & is_edge[:-1]), np.flatnonzero(flags & is_edge[1:]) + 1
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

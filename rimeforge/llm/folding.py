@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from rimeforge.llm.arrays import runs
-from rimeforge.llm.words import Characters, CharacterTable, is_word_character
+from rimeforge.llm.words import Characters, CharacterTable, is_word_character, stands_alone
 
 # Each Latin letter with the digits, signs and Cyrillic or Greek letters that pass for it. A 1 or
 # a capital I may stand for either i or l, so those two letters are one.
@@ -37,8 +37,8 @@ _LOOK_ALIKES = {
 }
 _LETTER_OF = {alike: letter for letter, alikes in _LOOK_ALIKES.items() for alike in alikes}
 
-# A folded character carries two flags above its code point. Zero stands for one that is dropped.
-_IN_WORD, _LETTER, _CODE_POINT = 1 << 30, 1 << 29, (1 << 21) - 1
+# A folded character carries three flags above its code point. Zero stands for one that is dropped.
+_IN_WORD, _LETTER, _ALONE, _CODE_POINT = 1 << 30, 1 << 29, 1 << 28, (1 << 21) - 1
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,13 @@ class Folded:
     look-alikes into letters, and leaves one space for each run of other signs.
 
     ``in_word`` and ``is_letter`` tell what each character was before. So the exclamation mark is an
-    i in "id!ot", and yet "idiot!" ends after the t.
+    i in "id!ot", and yet "idiot!" ends after the t. A character that is ``alone`` is a whole word.
     """
 
     text: str
     in_word: np.ndarray
     is_letter: np.ndarray
+    alone: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -68,16 +69,24 @@ class Folded:
         folded = folded[~(is_space & np.roll(is_space, 1))]
         text = (folded & _CODE_POINT).tobytes().decode("utf-32-le")
         offsets = np.append(0, np.flatnonzero(folded == ord("\n")) + 1)
-        return cls(text, folded >= _IN_WORD, folded >= _IN_WORD | _LETTER, offsets)
+        flags = ((folded & flag) != 0 for flag in (_IN_WORD, _LETTER, _ALONE))
+        return cls(text, *flags, offsets)
+
+    def runs_on(self, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
+        """Whether the word at each ``inner`` place goes on at the ``outer`` place next to it."""
+        return self.in_word[outer] & ~self.alone[outer] & ~self.alone[inner]
 
     def word_counts(self) -> np.ndarray:
-        return np.diff(runs(self.in_word)[0].searchsorted(self.offsets))
+        return np.diff(runs(self.in_word, self.alone)[0].searchsorted(self.offsets))
 
     def word_sets(self) -> list[set[str]]:
         """The different folded words of each text."""
         codes = np.frombuffer(self.text.encode("utf-32-le"), np.uint32)
-        spaced = np.where(self.in_word, codes, np.uint32(ord(" "))).tobytes().decode("utf-32-le")
-        return [set(spaced[a:b].split()) for a, b in zip(self.offsets, self.offsets[1:])]
+        space, breaks = np.uint32(ord(" ")), np.flatnonzero(self.alone | np.roll(self.alone, 1))
+        spaced = np.insert(np.where(self.in_word, codes, space), breaks, space)
+        text = spaced.tobytes().decode("utf-32-le")
+        offsets = self.offsets + breaks.searchsorted(self.offsets)
+        return [set(text[a:b].split()) for a, b in zip(offsets, offsets[1:])]
 
 
 def fold(phrase: str) -> str:
@@ -92,7 +101,7 @@ def _folded(character: str) -> int:
         return ord(_LETTER_OF.get(character, " "))
     lower = character.lower()[0]
     letter = _LETTER_OF.get(character) or _LETTER_OF.get(lower, lower)
-    return ord(letter) | _IN_WORD | (_LETTER if character.isalpha() else 0)
+    return ord(letter) | _IN_WORD | _LETTER * character.isalpha() | _ALONE * stands_alone(character)
 
 
 _FOLDED = CharacterTable(_folded, np.uint32)

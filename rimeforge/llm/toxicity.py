@@ -100,8 +100,8 @@ class Lexicon:
         matches = self._automaton.iter(folded.text) if len(self._automaton) else ()
         found = np.array([(last + 1, *known) for last, known in matches], int).reshape(-1, 4)
         ends, starts, entries = found[:, 0], found[:, 0] - found[:, 1], found[:, 2:]
-        entries[folded.in_word[ends], 0] = -1
-        entries[folded.in_word[starts - 1]] = -1
+        entries[folded.runs_on(ends - 1, ends), 0] = -1
+        entries[folded.runs_on(starts, starts - 1)] = -1
         spans = np.column_stack([starts, ends]).ravel()
         entries[~np.logical_or.reduceat(folded.is_letter, spans)[::2]] = -1
 

@@ -1,7 +1,8 @@
 """The characters and words of many texts at once, as NumPy arrays.
 
-A word is a run of letters, marks and digits. Words are compared without regard to case, by a
-64-bit hash.
+A word is a run of letters, marks and digits. Chinese and Japanese put no spaces between words, so
+each ideograph and kana is a word of its own. Words are compared without regard to case, by a 64-bit
+hash.
 """
 
 import unicodedata
@@ -17,6 +18,9 @@ from rimeforge.llm.arrays import ranges, runs, scramble
 # An odd multiplier for polynomial hashes: 2**64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 
+# The Unicode blocks of kana, of unified and compatibility ideographs, and the ideographic planes.
+_UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
 
 class CharacterTable:
     """A function of one character, tabulated as far as the code points seen so far reach."""
@@ -62,10 +66,10 @@ class Words:
     def of(cls, texts: Sequence[str]) -> "Words":
         characters = Characters.of(texts)
         values = _LETTER_VALUES[characters.codes]
-        starts, ends = runs(values != 0)
+        starts, ends = runs(values != 0, _STANDS_ALONE[characters.codes])
         powers, inverse_powers = _powers(max(len(values).bit_length(), 19))
         values *= powers[: len(values)]
-        sums = np.diff(values.cumsum(out=values)[ends], prepend=np.uint64(0))
+        sums = np.diff(values.cumsum(out=values)[ends - 1], prepend=np.uint64(0))
         hashes = scramble(sums * inverse_powers[starts])
         return cls(characters, hashes, starts, ends, starts.searchsorted(characters.offsets))
 
@@ -95,6 +99,11 @@ def is_word_character(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"
 
 
+def stands_alone(character: str) -> bool:
+    """Whether a character is a whole word, whatever stands next to it."""
+    return any(first <= ord(character) <= last for first, last in _UNSPACED)
+
+
 def _letter_value(character: str) -> int:
     if not is_word_character(character):
         return 0
@@ -102,6 +111,7 @@ def _letter_value(character: str) -> int:
 
 
 _LETTER_VALUES = CharacterTable(_letter_value, np.uint64)
+_STANDS_ALONE = CharacterTable(stands_alone, np.bool_)
 
 
 @lru_cache(maxsize=1)

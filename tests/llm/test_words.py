@@ -12,7 +12,7 @@ from rimeforge.llm.words import Words
 @settings(deadline=None)
 @given(st.lists(st.text("abAB1é東𠀀 .\n", max_size=30), max_size=6))
 def test_words_have_equal_hashes_only_if_they_are_equal(texts):
-    expected = [re.findall(r"\w+", text.lower()) for text in texts]
+    expected = [re.findall(r"[東𠀀]|[^\W東𠀀]+", text.lower()) for text in texts]
     words = Words.of(texts)
     assert words.counts.tolist() == list(map(len, expected))
     spelled = [word for own in expected for word in own]
