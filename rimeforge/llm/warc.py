@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -43,6 +43,10 @@ RECORDS = """
     payload binary, headers map<string, string>
 """
 
+_FILES = "pending string, name string, n_records bigint"
+
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
@@ -69,8 +73,9 @@ def write_warc(
     each of several rows that tie for the largest id. Other columns are ignored. An empty table
     gives a folder without archives.
 
-    The folder must be new. A file appears whole, under a name that a repeated task reuses, and is
-    closed once it passes ``file_bytes``. ``_SUCCESS`` is written last.
+    The folder must be new. A file is closed once it passes ``file_bytes``. Files stay hidden until
+    all are written, and only those of the one attempt that Spark accepts for each task get their
+    names, so a lost or speculative task adds no record. ``_SUCCESS`` is written last.
     """
     target = Folder(pages.sparkSession, folder)
     if target.exists("."):
@@ -81,10 +86,17 @@ def write_warc(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (_page_member(page, date) for page in _rows(batches))
         stem = f"part-{TaskContext.get().partitionId():05d}"
-        yield pa.record_batch({"n_records": [_write_files(members, address, stem, file_bytes)]})
+        for file in _write_files(members, address, stem, file_bytes):
+            yield pa.RecordBatch.from_pylist([file])
+
+    def reveal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _reveal_files(batch.to_pylist(), address)
+            yield batch
 
-    written = map_batches(_with_originals(pages, min_revisit_bytes), write, "n_records bigint")
-    n_records = written.agg(F.sum("n_records")).first()[0] or 0
+    written = map_batches(_with_originals(pages, min_revisit_bytes), write, _FILES)
+    revealed = map_batches(materialize(written, "archive-files"), reveal, _FILES)
+    n_records = revealed.agg(F.sum("n_records")).first()[0] or 0
     target.create("_SUCCESS", b"")
     return n_records
 
@@ -177,20 +189,33 @@ def _target_uri(page: dict) -> str:
     return quote(page["url"], _URL_SIGNS) or _NO_URL
 
 
-def _write_files(members: Iterator[bytes], address: str, stem: str, file_bytes: int) -> int:
+def _write_files(
+    members: Iterator[bytes], address: str, stem: str, file_bytes: int
+) -> Iterator[dict]:
+    """Write hidden files, and yield a row of ``_FILES`` for each."""
     store, folder = _locate(address)
-    n_records = 0
     for number, first in zip(count(), members):
-        pending = f"{folder}/.{uuid.uuid4().hex}.pending"
+        pending, n_records = f".{uuid.uuid4().hex}.pending", 0
         store.create_dir(folder)
-        with store.open_output_stream(pending, None, _BUFFER_BYTES) as archive:
+        with store.open_output_stream(f"{folder}/{pending}", None, _BUFFER_BYTES) as archive:
             for compressed in chain([first], members):
                 archive.write(compressed)
                 n_records += 1
                 if archive.tell() >= file_bytes:
                     break
-        store.move(pending, f"{folder}/{stem}-{number:03d}.warc.gz")
-    return n_records
+        yield {"pending": pending, "name": f"{stem}-{number:03d}.warc.gz", "n_records": n_records}
+
+
+def _reveal_files(files: Iterable[dict], address: str) -> None:
+    """Give hidden files their names, unless an earlier attempt has."""
+    store, folder = _locate(address)
+    for file in files:
+        final = f"{folder}/{file['name']}"
+        try:
+            store.move(f"{folder}/{file['pending']}", final)
+        except OSError:
+            if not store.get_file_info(final).is_file:
+                raise
 
 
 def _read_split(address: str, size: int, start: int, n_bytes: int) -> Iterator[list[dict]]:
@@ -247,6 +272,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def _locate(address: str) -> tuple[FileSystem, str]:
     """The file system and path behind an address as Spark writes it, which escapes nothing."""
-    if urlsplit(address).scheme == "file":
-        return LocalFileSystem(), address.removeprefix("file:")
-    return FileSystem.from_uri(quote(address, ":/@"))
+    scheme, _, rest = address.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), rest
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, ':/@')}")

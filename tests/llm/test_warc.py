@@ -5,13 +5,14 @@ import io
 import random
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
 from pyspark.errors import PythonException
 
 from rimeforge.errors import TargetExistsError
-from rimeforge.llm import queries
+from rimeforge.llm import queries, warc
 from rimeforge.llm.warc import read_warc, write_warc
 from rimeforge.llm.warc_records import DamagedArchiveError, member, records_starting_in
 from tests.llm.support import prose, with_clashes
@@ -115,3 +116,22 @@ def test_the_query_matches_its_sql(spark, sample_dir):
         connection.read_parquet(f"{sample_dir}/pages.parquet").to_view("pages")
         expected = in_order(connection.sql(queries.ARCHIVED_PAGES_SQL).fetchall())
     assert rows(queries.archived_pages(spark, sample_dir)) == expected
+
+
+def test_only_the_accepted_attempt_of_a_task_leaves_records(spark, target):
+    blocks = [b"%d" % number for number in range(9)]
+    address = f"file:{target}"
+    accepted = list(warc._write_files(map(resource, blocks), address, "part", 500))
+    abandoned = list(warc._write_files(map(resource, blocks[::-1]), address, "part", 1))
+    assert 1 < len(accepted) < len(abandoned)
+    for _ in range(2):
+        warc._reveal_files(accepted, address)
+    assert rows(read_warc(spark, target), "payload") == [(block,) for block in blocks]
+    with pytest.raises(OSError):
+        warc._reveal_files([{"pending": ".lost.pending", "name": "lost.warc.gz"}], address)
+
+
+def test_the_address_of_a_bucket_is_put_as_arrow_expects(monkeypatch):
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=str))
+    # The bucket is made up for the test.
+    assert warc._locate("s3a://example/a b") == "s3://example/a%20b"
