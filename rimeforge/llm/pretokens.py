@@ -22,6 +22,12 @@ _UNSETTLED = re.compile(
     r"\u3001\u3002\u3041-\u3096\u30a1-\u30fc\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff1f]"
 )
 
+# Both settings below end a pre-token between an ASCII letter and a space, whatever else is near.
+_NEXT_SEAM = re.compile(r"[A-Za-z](?= )|\Z")
+_LAST_SEAM = re.compile(r"(?s:.*[A-Za-z](?= ))?")
+# A call into the library costs about as much as this many characters.
+_MIN_STRETCH = 16
+
 # Two common settings of normaliser and pre-tokenizer, as a tokenizer file states them, and the
 # patterns of Python's own engine that do the same to settled text.
 _SPACES_KEPT = [None, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
@@ -61,7 +67,8 @@ class PreTokenizer:
     """The rules of a byte-level tokenizer file for normalising and cutting a text.
 
     The tokenizers library applies them, as they hang on its Unicode tables. For settled text and
-    a common setting, a plain pattern gives the same pre-tokens about ten times as fast.
+    a common setting, a plain pattern gives the same pre-tokens about ten times as fast. So only
+    the stretch around an unsettled character, such as an emoji, goes to the library.
     """
 
     def __init__(self, spec: dict) -> None:
@@ -87,8 +94,18 @@ class PreTokenizer:
         return pre_tokens
 
     def _cut(self, text: str) -> list[str]:
-        if self._quickly and not _UNSETTLED.search(text):
-            return self._quickly(text)
+        if not self._quickly:
+            return self._by_library(text)
+        pre_tokens, done = [], 0
+        while unsettled := _UNSETTLED.search(text, done):
+            start = _LAST_SEAM.match(text, done, unsettled.start()).end()
+            end = _NEXT_SEAM.search(text, max(unsettled.end(), start + _MIN_STRETCH)).end()
+            pre_tokens += self._quickly(text[done:start]) + self._by_library(text[start:end])
+            done = end
+        rest = self._quickly(text[done:])
+        return pre_tokens + rest if done else rest
+
+    def _by_library(self, text: str) -> list[str]:
         if self._library.normalizer is not None:
             text = self._library.normalizer.normalize_str(text)
         cut = self._library.pre_tokenizer.pre_tokenize_str(text)

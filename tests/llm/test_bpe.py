@@ -83,6 +83,15 @@ def test_every_settled_character_is_cut_as_in_the_library(codec, library):
     assert own_ids(codec, text) == library_ids(library, text)
 
 
+def test_unsettled_characters_amid_plain_text_are_cut_as_in_the_library(codec, library):
+    chance = random.Random(2)
+    plain = ["word", "It", "'s", "'", " ", " ", " ", "  ", "\n", "1", ".", "é"]
+    unsettled = ["😀", "\N{COMBINING ACUTE ACCENT}", "Σ", "½", "\x85", "\x1c", "\N{EM SPACE}"]
+    for _ in range(300):
+        text = "".join(chance.choices(plain * 8 + unsettled, k=200))
+        assert own_ids(codec, text) == library_ids(library, text)
+
+
 def test_odd_texts_in_spark(spark, path, library):
     expected = [library_ids(library, text) for text in ODD_TEXTS]
     docs = documents(spark, ODD_TEXTS)
