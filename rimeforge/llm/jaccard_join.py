@@ -8,7 +8,8 @@ every node is a run.
 Two documents of similarity ``s`` share a prefix of length ``d`` in some tree with probability
 ``1 - (1 - s**d) ** n_trees``. The search starts with whole paths, verifies the matches exactly, and
 estimates from the similarities found what share of the links it has. While that is below the
-target, it shortens the prefix and verifies the pairs that match only then.
+target, for all links or for the weakest, it shortens the prefix and verifies the pairs that match
+only then.
 """
 
 from collections.abc import Iterator
@@ -50,8 +51,9 @@ def jaccard_join(
     """Link documents whose whole texts have a Jaccard similarity of ``threshold`` or more.
 
     Texts are compared as sets of runs of ``width`` words, without regard to case or punctuation.
-    No link is false. ``recall`` is the share of all links to be found, as far as a prefix of one
-    value allows; low thresholds call for more trees. Returns one row per ``doc_id``:
+    No link is false. ``recall`` is the share of links to be found, of the weakest ones too, as far
+    as a prefix of one value allows; low thresholds call for more trees. Returns one row per
+    ``doc_id``:
 
     - ``n_links``: the other documents that it is linked with, exact copies included;
     - ``class_id``: the least id that links lead to, its own included;
@@ -128,6 +130,9 @@ def _prefix_for_recall(
 
     Each link found stands for the inverse of its chance to be found. To err towards searching on,
     a document's links all count as its weakest, and one more is assumed right at the threshold.
+
+    One large group of close copies has so many links that it alone would meet any overall target.
+    So the target must also hold for links like the weakest found.
     """
     binned = links.groupBy(F.floor(F.col("weakest") * 1000) / 1000).sum("n_partners").collect()
     similarity, n_found = np.array([(threshold, 1), *binned], float).T
@@ -135,7 +140,8 @@ def _prefix_for_recall(
     n_links = n_found / np.maximum(match_chance(similarity, depth, n_trees), 1e-12)
 
     def expected_recall(shorter: int) -> float:
-        return np.average(match_chance(similarity, shorter, n_trees), weights=n_links)
+        chances = match_chance(similarity, shorter, n_trees)
+        return chances[1:].min(initial=np.average(chances, weights=n_links))
 
     return _longest_prefix(lambda shorter: expected_recall(shorter) >= recall)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rimeforge.llm import queries
-from rimeforge.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from rimeforge.llm.jaccard_join import _prefix_for_recall, drop_near_duplicates, jaccard_join
 from rimeforge.llm.tables import read_table
 from rimeforge.llm.tiles import compare_in_buckets
 from tests.llm.support import (
@@ -107,3 +107,12 @@ def test_tiles_compare_each_pair_of_a_bucket_once_even_if_homes_are_split(spark)
     links = compare_in_buckets(members, items, similarities)
     expected = [(one, n - 1) for one, n in enumerate(shares_a_bucket.sum(axis=1)) if n > 1]
     assert rows(links.groupBy("id").sum("n_links")) == expected
+
+
+def test_a_large_group_of_close_copies_does_not_end_the_search_for_weak_links(spark):
+    def prefix(*found):
+        links = frame(spark, found, "weakest double, n_partners bigint")
+        return _prefix_for_recall(links, depth=8, threshold=0.8, recall=0.9999, n_trees=32)
+
+    close, weak = (0.97, 10**8), (0.8, 50)
+    assert prefix(close, weak) == prefix(weak) < prefix(close)
