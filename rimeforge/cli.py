@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rimeforge.errors import RimeforgeError
-from rimeforge.plans import deliveries, editions, edits, loading, publishing, stored_view, views
+from rimeforge.plans import (
+    deliveries,
+    editions,
+    edits,
+    exporting,
+    fetching,
+    loading,
+    merging,
+    publishing,
+    stored_view,
+    views,
+)
 from rimeforge.queries.catalog import QUERIES
 from rimeforge.schemas import TABLES
 from rimeforge.session import build_session
@@ -38,6 +49,7 @@ _ARGUMENTS = {
     "path": dict(help="a text file, or a folder of them"),
     "text": dict(help="the SQL to answer"),
     "name": dict(help="a name that the list command shows", choices=QUERIES, metavar="name"),
+    "ids": dict(help="the keys to fetch", nargs="+", type=int),
     "--strict": dict(help="fail if any line is rejected", action="store_true"),
     "--columns": dict(help="the names of the fields", nargs="+", required=True),
     "--sep": dict(help="the field separator (default: comma)", default=","),
@@ -91,6 +103,38 @@ def _publish(spark: SparkSession, args: Namespace) -> Release:
     return publishing.publish_dataset(*tables, args.target)
 
 
+@_command("merge-books", "data_dir", "target")
+def _merge_books(spark: SparkSession, args: Namespace) -> Release:
+    """Publish all books as one dictionary, with one entry per character and sound."""
+    tables = read_tables(spark, args.data_dir, "syllables", "headwords", "book_entries")
+    return merging.merge_books(*tables, args.target)
+
+
+@_command("export", "data_dir", "target", "--output")
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the two tables back into source files, and list the rows that do not fit."""
+    tables = read_tables(spark, args.data_dir, "syllables", "headwords")
+    return exporting.export_source_files(*tables, args.target).dropna(subset="problem")
+
+
+@_command("fetch-syllables", "release", "ids", "--output")
+def _fetch_syllables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch syllables by key, with their entries."""
+    return fetching.fetch_syllables(open_release(spark, args.release), args.ids)
+
+
+@_command("fetch-entries", "release", "ids", "--output")
+def _fetch_entries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch entries by number, with their sounds."""
+    return fetching.fetch_entries(open_release(spark, args.release), args.ids)
+
+
+@_command("insert", "release", "syllables")
+def _insert(spark: SparkSession, args: Namespace) -> Release:
+    """Add delivered syllables to a release, unless any of their keys is stored."""
+    return deliveries.insert_syllables(open_release(spark, args.release), args.syllables)
+
+
 @_command("upsert", "release", "syllables")
 def _upsert(spark: SparkSession, args: Namespace) -> Release:
     """Merge delivered syllables into a release."""

@@ -9,6 +9,14 @@ class ConstraintError(RimeforgeError):
     """Rows break a rule, so nothing was published."""
 
 
+class RefusedWriteError(ConstraintError):
+    """A write would damage a table. The ``ground`` is ``schema``, ``key`` or ``rule``."""
+
+    def __init__(self, ground: str, message: str) -> None:
+        super().__init__(message)
+        self.ground = ground
+
+
 class HiddenInputError(RimeforgeError):
     """A source holds files that Spark would leave out because of their names."""
 

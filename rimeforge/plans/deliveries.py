@@ -1,8 +1,10 @@
 """Bringing a new delivery into a published release.
 
 Each job publishes the next version, so readers see the old tables or the new ones and never a
-mix. Rejected lines are added to the earlier ones under a ``delivery_id``, which is null for those
-of the first build. A release of many editions is refused, as a delivery names no edition.
+mix. A version whose changed table fails the checks of schema, key and rules is not published.
+Rejected lines are added to the earlier ones under a ``delivery_id`` and ``version_no``, which are
+null for those of the first build. A release of many editions is refused, as a delivery names no
+edition.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from rimeforge.plans.lines import (
     screen_syllable_delivery,
 )
 from rimeforge.plans.loading import Source, headword_tables, lines_of
+from rimeforge.plans.publishing import publish_checked
 from rimeforge.plans.readings import with_entry_counts
 from rimeforge.schemas import SYLLABLE_VALUES, SYLLABLES
 from rimeforge.sources.datasets import require_usual_columns
@@ -37,6 +40,27 @@ def side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
     )
 
 
+def insert_syllables(release: Release, source: Source) -> Release:
+    """Add delivered syllables without replacing any. One stored key refuses the whole delivery."""
+    require_usual_columns(release, "syllables")
+    lines = lines_of(release.spark, source)
+    screened = screen_syllable_delivery(lines)
+    delivered = materialize(first_lines(screened), "delivered-syllables")
+    draft = release.revise()
+    draft.append(syllables=in_key_order(delivered, "syllable_id"))
+    rejected = quarantined(mark_repeated_keys(screened, delivered))
+    _add_rejected(draft, "rejected_syllable_lines", rejected, fingerprint(lines))
+    return publish_checked(draft, "syllables")
+
+
+def rewrite_table(release: Release, name: str, rows: DataFrame) -> Release:
+    """Put ``rows`` in the place of the syllables or of the entries."""
+    require_usual_columns(release, name)
+    draft = release.revise()
+    draft.write(**{name: in_key_order(rows, rows.columns[0])})
+    return publish_checked(draft, name)
+
+
 def upsert_syllables(release: Release, source: Source) -> Release:
     """Replace the syllables that are delivered again, insert the new ones and keep the rest.
 
@@ -66,7 +90,7 @@ def upsert_syllables(release: Release, source: Source) -> Release:
         rejected = quarantined(mark_repeated_keys(screened, delivered))
         _add_rejected(draft, "rejected_syllable_lines", rejected, delivery)
         draft.notes[_MERGED] = [*taken, delivery]
-    return draft.publish()
+    return publish_checked(draft, "syllables")
 
 
 def append_headwords(release: Release, source: Source) -> Release:
@@ -86,11 +110,12 @@ def append_headwords(release: Release, source: Source) -> Release:
     draft.append(headwords=tables["headwords"])
     _add_rejected(draft, "rejected_headword_lines", tables["rejected_headword_lines"], delivery)
     draft.notes[_APPENDED] = [*taken, delivery]
-    return draft.publish()
+    return publish_checked(draft, "headwords")
 
 
 def _add_rejected(draft: Draft, name: str, rejected: DataFrame, delivery: str) -> None:
-    marked = rejected.withColumn("delivery_id", F.lit(delivery))
+    marks = {"delivery_id": F.lit(delivery), "version_no": F.lit(draft.version)}
+    marked = rejected.withColumns(marks)
     if name in draft:
         draft.project(name, name, marked.schema.toNullable())
     draft.append(**{name: marked})

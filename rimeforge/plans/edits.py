@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rimeforge.functions.sounds import description
 from rimeforge.operators.constraints import first_broken, in_domain, not_null
 from rimeforge.operators.ordering import next_value, running_sum, with_windows
+from rimeforge.plans.publishing import publish_checked
 from rimeforge.plans.rules import SYLLABLE_RULES
 from rimeforge.schemas import SPELLERS, SYLLABLE_VALUES, SYLLABLES
 from rimeforge.sources.datasets import require_usual_columns
@@ -27,48 +28,53 @@ _EDIT_RULES = (
 )
 
 
-def _with_reason(edits: DataFrame) -> DataFrame:
-    bad_row = F.when(F.col("edit_kind") == "upsert", first_broken(SYLLABLE_RULES))
+def _with_reason(edits: DataFrame, screen_rows: bool) -> DataFrame:
+    bad_row = F.when((F.col("edit_kind") == "upsert") & screen_rows, first_broken(SYLLABLE_RULES))
     return edits.withColumn("reason", F.coalesce(first_broken(_EDIT_RULES), bad_row))
 
 
-def unusable_edits(edits: DataFrame) -> DataFrame:
+def unusable_edits(edits: DataFrame, screen_rows: bool = True) -> DataFrame:
     """The edits that cannot be applied, with a ``reason`` such as ``rhyme:length``."""
-    return _with_reason(edits).where(F.col("reason").isNotNull())
+    return _with_reason(edits, screen_rows).where(F.col("reason").isNotNull())
 
 
-def usable_edits(edits: DataFrame) -> DataFrame:
+def usable_edits(edits: DataFrame, screen_rows: bool = True) -> DataFrame:
     """The other edits, with the new values as the struct ``row``, which is null for a delete."""
     row = F.when(F.col("edit_kind") == "upsert", F.struct(*SYLLABLE_VALUES))
     return (
-        _with_reason(edits)
+        _with_reason(edits, screen_rows)
         .where(F.col("reason").isNull())
         .select("syllable_id", "edited_at", "edit_id", row.alias("row"))
     )
 
 
-def apply_edits(release: Release, edits: DataFrame) -> Release:
+def apply_edits(release: Release, edits: DataFrame, screen_rows: bool = True) -> Release:
     """Publish the next version of a release, with the edits applied to ``syllables``.
 
     The release keeps each syllable's deciding edit, deletes included. An older edit that turns up
     in a later batch therefore changes nothing, and neither does a batch that is applied twice.
     The table ``edited_syllables`` has the new rows with their ``last_edit_id``, and
-    ``rejected_edits`` has every unusable edit so far, once. A release of many editions is refused.
+    ``rejected_edits`` has every unusable edit so far, once, with the ``version_no`` that first
+    rejected it. A release of many editions is refused.
+
+    Without ``screen_rows``, an upsert that breaks a rule is not set aside. If it decides, the whole
+    batch is refused.
     """
     require_usual_columns(release, "syllables")
-    contenders = usable_edits(edits).withColumn("applied", F.lit(False))
+    contenders = usable_edits(edits, screen_rows).withColumn("applied", F.lit(False))
     if "deciding_edits" in release:
         earlier = release.table("deciding_edits").withColumn("applied", F.lit(True))
         contenders = contenders.unionByName(earlier)
     draft = release.revise()
-    rejected = unusable_edits(edits)
+    rejected = unusable_edits(edits, screen_rows).withColumn("version_no", F.lit(draft.version))
     if "rejected_edits" in release:
-        rejected = rejected.unionByName(release.table("rejected_edits"))
-    draft.write(deciding_edits=_deciding(contenders), rejected_edits=rejected.distinct())
+        rejected = rejected.unionByName(release.table("rejected_edits"), allowMissingColumns=True)
+    rejected = rejected.groupBy(*edits.columns, "reason").agg(F.expr("min(version_no) version_no"))
+    draft.write(deciding_edits=_deciding(contenders), rejected_edits=rejected)
     edited = _edited(draft.table("syllables"), draft.table("deciding_edits"))
     draft.write(edited_syllables=in_key_order(edited, "syllable_id"))
     draft.project("syllables", "edited_syllables", SYLLABLES)
-    return draft.publish()
+    return publish_checked(draft, "syllables")
 
 
 def syllables_as_of(syllables: DataFrame, edits: DataFrame, moment: datetime) -> DataFrame:

@@ -18,6 +18,7 @@ from rimeforge.plans.lines import (
     screen_headword_delivery,
     screen_syllable_delivery,
 )
+from rimeforge.plans.view_definitions import VIEWS, view_definitions
 from rimeforge.schemas import FILE_ORDER, HEADWORDS, SYLLABLES
 from rimeforge.sources.delimited import read_lines
 from rimeforge.sources.releases import Draft, Release, begin_release
@@ -68,6 +69,7 @@ def build_release(
     table if that was finished from the same lines.
     """
     draft = stage_syllables(spark, syllable_source, target, strict)
+    draft.notes[VIEWS] = view_definitions()
     return _finish_with_headwords(draft, headword_source, strict)
 
 

@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeforge.errors import ConstraintError
+from rimeforge.errors import RefusedWriteError
 from rimeforge.operators.constraints import find_violations, repeated_keys
 from rimeforge.plans.rules import HEADWORD_RULES, SYLLABLE_RULES
-from rimeforge.schemas import HEADWORDS, SYLLABLES
-from rimeforge.sources.releases import Release, begin_release
+from rimeforge.plans.view_definitions import VIEWS, view_definitions
+from rimeforge.schemas import HEADWORDS, SYLLABLES, TABLES
+from rimeforge.sources.releases import Draft, Release, begin_release
 from rimeforge.sources.tables import in_key_order
 
 SUMMARY_SCHEMA = (
@@ -23,16 +24,14 @@ _KEYS = {
     "syllables_full": "syllable_id",
     "headwords_full": "headword_id",
 }
+_RULES = {"syllables": SYLLABLE_RULES, "headwords": HEADWORD_RULES}
 
 
-def constraint_report(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
+def constraint_report(**tables: DataFrame) -> DataFrame:
     """One row per table, column and broken rule, with ``n_rows`` and an ``example_key``."""
     findings = []
-    for name, table, rules in (
-        ("syllables", syllables, SYLLABLE_RULES),
-        ("headwords", headwords, HEADWORD_RULES),
-    ):
-        key = _KEYS[name]
+    for name, table in tables.items():
+        key, rules = _KEYS[name], _RULES[name]
         where = (F.lit(name).alias("table_name"), F.col(key).alias("key"))
         findings += [
             find_violations(table, rules).select(
@@ -47,23 +46,40 @@ def constraint_report(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
     )
 
 
-def publish_dataset(syllables: DataFrame, headwords: DataFrame, root: str) -> Release:
-    """Publish both tables as a new release, or raise ``ConstraintError`` and write nothing."""
-    draft = begin_release(syllables.sparkSession, root)
-    syllables, headwords = syllables.to(SYLLABLES), headwords.to(HEADWORDS)
-    broken = constraint_report(syllables, headwords).collect()
+def require_valid(**tables: DataFrame) -> None:
+    """Raise ``RefusedWriteError`` for a wrong schema, else a repeated key, else a broken rule."""
+    for name, table in tables.items():
+        found, declared = table.schema.simpleString(), TABLES[name].simpleString()
+        if found != declared:
+            raise RefusedWriteError("schema", f"{name} would be {found}, not {declared}")
+    broken = constraint_report(**tables).collect()
     if broken:
-        raise ConstraintError(
+        raise RefusedWriteError(
+            "key" if any(row.rule == "primary_key" for row in broken) else "rule",
             "; ".join(
                 f"{row.table_name}.{row.column_name} breaks {row.rule} in {row.n_rows} rows, "
                 f"such as key {row.example_key}"
                 for row in broken
-            )
+            ),
         )
+
+
+def publish_checked(draft: Draft, *changed: str) -> Release:
+    """Publish a draft if its ``changed`` tables, as they were written, pass ``require_valid``."""
+    require_valid(**{name: draft.table(name) for name in changed})
+    return draft.publish()
+
+
+def publish_dataset(syllables: DataFrame, headwords: DataFrame, root: str) -> Release:
+    """Publish both tables and their views, or raise ``RefusedWriteError`` and write nothing."""
+    draft = begin_release(syllables.sparkSession, root)
+    syllables, headwords = syllables.to(SYLLABLES), headwords.to(HEADWORDS)
+    require_valid(syllables=syllables, headwords=headwords)
     draft.write(
         syllables=in_key_order(syllables, "syllable_id"),
         headwords=in_key_order(headwords, "headword_id"),
     )
+    draft.notes[VIEWS] = view_definitions()
     return draft.publish()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from rimeforge.operators import taxonomies
 from rimeforge.operators.joins import join_dimension
 from rimeforge.operators.normalize import compose_description, encode_numeral
+from rimeforge.plans.view_definitions import VIEWS, with_views
 from rimeforge.schemas import (
     HEADWORDS_FULL_COLUMNS,
     NATIVE_COLUMNS,
@@ -67,6 +68,17 @@ def relations(syllables: DataFrame, headwords: DataFrame) -> dict[str, DataFrame
     }
 
 
+def release_relations(release: Release, **parts: DataFrame) -> dict[str, DataFrame]:
+    """The two tables of a release, or given ``parts`` of them, and the views stored with it.
+
+    A release that stores no views gets the built-in ones.
+    """
+    tables = {name: release.table(name) for name in ("syllables", "headwords")} | parts
+    if VIEWS in release.notes:
+        return with_views(tables, release.notes[VIEWS])
+    return relations(**tables)
+
+
 def register_views(
     syllables: DataFrame, headwords: DataFrame, native_names: bool = False
 ) -> dict[str, DataFrame]:
@@ -76,7 +88,10 @@ def register_views(
     column names. SQL has to put those in backquotes. If the tables are large, the entries' keys
     are sampled once here, so that no later query stalls on a hot syllable.
     """
-    exposed = relations(syllables, headwords)
+    return _register(relations(syllables, headwords), native_names)
+
+
+def _register(exposed: dict[str, DataFrame], native_names: bool) -> dict[str, DataFrame]:
     for name, relation in exposed.items():
         relation.createOrReplaceTempView(name)
         if native_names:
@@ -91,7 +106,7 @@ def register_release(release: Release, native_names: bool = False) -> dict[str,
     for name, table in exposed.items():
         table.createOrReplaceTempView(name)
     if "syllables" in release and "headwords" in release:
-        exposed |= register_views(exposed["syllables"], exposed["headwords"], native_names)
+        exposed |= _register(release_relations(release), native_names)
     return exposed
 
 

@@ -1,13 +1,23 @@
-"""Keeping the stored tables up to date with deliveries and edits."""
+"""Keeping the stored tables up to date, and merging, exporting and reading them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimeforge.plans import deliveries, edits, stored_view
+from rimeforge.plans import (
+    deliveries,
+    edits,
+    exporting,
+    fetching,
+    merging,
+    past_answers,
+    publishing,
+    stored_view,
+)
 from rimeforge.queries import shared_sql as sql
+from rimeforge.session import fresh_session
 from rimeforge.sources.datasets import adopt_tables, read_table, read_tables
-from rimeforge.sources.releases import Release
+from rimeforge.sources.releases import Release, open_release
 from rimeforge.sources.scratch import scratch_path
 
 
@@ -137,3 +147,92 @@ SELECT headword_id, syllable_id,
        old_description, new_description
 FROM headwords LEFT JOIN earlier USING (syllable_id) LEFT JOIN later USING (syllable_id)
 WHERE old_row IS DISTINCT FROM new_row"""
+
+
+def outdated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past search's matches when it was asked, and what later corrections changed."""
+    tables = read_tables(spark, data_dir, "lookups", "syllables", "syllable_edits")
+    return past_answers.outdated_answers(*tables)
+
+
+OUTDATED_ANSWERS_SQL = f"""
+WITH history AS ({SYLLABLE_HISTORY_SQL}),
+terms AS (
+    SELECT *, 'description' AS lookup_kind, description AS sought FROM history
+    UNION ALL SELECT *, 'spelling', upper_speller || lower_speller FROM history),
+searches AS (
+    SELECT DISTINCT *, if(lookup_kind = 'spelling', term[1] || term[2], term) AS sought FROM lookups
+    WHERE lookup_kind IN ('description', 'spelling') AND asked_at IS NOT NULL AND term IS NOT NULL),
+matches AS (
+    SELECT lookup_id, bool_or(valid_to IS NULL) AS is_match,
+           bool_or(coalesce(valid_from <= asked_at, true) AND coalesce(asked_at < valid_to, true))
+               AS was_match
+    FROM searches JOIN terms USING (lookup_kind, sought) GROUP BY lookup_id, syllable_id)
+SELECT lookup_id, count(*) FILTER (was_match) AS n_then, count(*) FILTER (is_match) AS n_now,
+       count(*) FILTER (was_match AND NOT is_match) AS n_lost,
+       count(*) FILTER (is_match AND NOT was_match) AS n_gained
+FROM searches LEFT JOIN matches USING (lookup_id) GROUP BY lookup_id"""
+
+
+def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables, and fetch in a new session the syllables that editors name."""
+    root = scratch_path(spark, "release")
+    publishing.publish_dataset(*read_tables(spark, data_dir, "syllables", "headwords"), root)
+    reader = fresh_session(spark)
+    keys = read_table(reader, data_dir, "syllable_edits").select("syllable_id")
+    return fetching.fetch_syllables(open_release(reader, root), keys)
+
+
+FETCH_BY_KEY_SQL = f"""
+SELECT k.syllable_id, s.syllable_id IS NOT NULL AS found, {sql.DESCRIPTION} AS description,
+       upper_speller, lower_speller, headword_id, headword, gloss
+FROM (SELECT DISTINCT syllable_id FROM syllable_edits WHERE syllable_id IS NOT NULL) k
+LEFT JOIN syllables s ON s.syllable_id = k.syllable_id
+LEFT JOIN headwords h ON h.syllable_id = s.syllable_id"""
+
+
+def export_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables back into two source files, and give each row's line or its problem."""
+    tables = read_tables(spark, data_dir, "syllables", "headwords")
+    return exporting.export_source_files(*tables, scratch_path(spark, "export"))
+
+
+EXPORT_SOURCE_FILES_SQL = r"""
+WITH written AS (
+    SELECT 'syllable' AS file_kind, syllable_id AS row_id,
+           (upper_speller IS NULL) <> (lower_speller IS NULL) AS is_half_spelled,
+           [syllable_id::TEXT, initial, coalesce(rounding, ''), '一二三四'[division_no],
+            coalesce(chongniu, ''), rhyme, tone, concat(upper_speller, lower_speller)] AS f
+    FROM syllables
+    UNION ALL
+    SELECT 'headword', headword_id, false, [syllable_id::TEXT, headword, gloss] FROM headwords),
+judged AS (
+    SELECT *, CASE WHEN regexp_matches(array_to_string(f, ''), '[,\r\n]') THEN 'separator'
+                   WHEN is_half_spelled THEN 'half_spelling' END AS problem
+    FROM written)
+SELECT file_kind, row_id, 1 + row_number() OVER (PARTITION BY file_kind ORDER BY row_id) AS line_no,
+       array_to_string(f, ',') AS line_text, problem
+FROM judged WHERE problem IS NULL
+UNION ALL SELECT file_kind, row_id, NULL, NULL, problem FROM judged WHERE problem IS NOT NULL"""
+
+
+def merge_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all books into one entry per character and sound, with the best-attested gloss."""
+    tables = read_tables(spark, data_dir, "syllables", "headwords", "book_entries")
+    return merging.merge_books(*tables, scratch_path(spark, "release")).table("merged_headwords")
+
+
+MERGE_BOOKS_SQL = f"""
+WITH sounds AS (
+    SELECT syllable_id, min(syllable_id) OVER (PARTITION BY {sql.SOUND}) AS kept_id FROM syllables),
+entries AS (
+    SELECT * FROM headwords JOIN sounds USING (syllable_id)
+    LEFT JOIN book_entries USING (headword_id) WHERE headword <> ''),
+glosses AS (
+    SELECT kept_id, headword, gloss AS best FROM entries WHERE gloss NOT IN ('', '上同')
+    GROUP BY kept_id, headword, gloss
+    QUALIFY row_number() OVER (
+        PARTITION BY kept_id, headword ORDER BY count(DISTINCT book_id) DESC, min(headword_id)) = 1)
+SELECT min(headword_id) AS headword_id, kept_id AS syllable_id, headword,
+       coalesce(min(best), '') AS gloss, count(*) AS n_entries, count(DISTINCT book_id) AS n_books
+FROM entries LEFT JOIN glosses USING (kept_id, headword) GROUP BY kept_id, headword"""

@@ -49,6 +49,7 @@ TABLES = {
         edit_id=_LONG, edited_at=_TIME, edit_kind=_TEXT, syllable_id=_LONG, **_SOUND, **_SPELLERS
     ),
     "lookups": _schema(lookup_id=_LONG, asked_at=_TIME, lookup_kind=_TEXT, term=_TEXT),
+    "book_entries": _schema(headword_id=_LONG, book_id=_LONG),
     "allowed_onsets": _schema(initial_group=_TEXT, division_no=_INT),
     "allowed_finals": _schema(rhyme=_TEXT, division_no=_INT, rounding=_TEXT, tone=_TEXT),
     "taxonomies": _schema(

@@ -20,3 +20,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
     options = {**RECOMMENDED, **(settings or {})}
     return SparkSession.builder.appName("rimeforge").config(map=options).getOrCreate()
+
+
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster with the same settings, but none of the temporary views."""
+    fresh = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if fresh.conf.isModifiable(key):
+            fresh.conf.set(key, value)
+    return fresh

@@ -140,6 +140,7 @@ class _Maker(random.Random):
                 for label in [self.usually("abc", [None], odd_share=0.3)]
             ]
             + [("idle", 1, None, None, None)],
+            "book_entries": [(no * 2**33 - 2**35, no % 5) for no in range(410) if no % 7],
         }
 
 
