@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
@@ -14,21 +15,25 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "rimeforge-library.zip"
 
 _served: WeakSet = WeakSet()
+_serving = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application.
+    """Send the library's source to the executors, once per application, from whichever thread.
 
     A library that was itself imported from an archive came by ``--py-files``, and is there already.
     """
-    context = spark.sparkContext
-    if context in _served or not _PACKAGE.is_dir():
-        return
+    with _serving:
+        if spark.sparkContext not in _served and _PACKAGE.is_dir():
+            _send_archive(spark)
+            _served.add(spark.sparkContext)
+
+
+def _send_archive(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
     folder = Folder(spark, scratch_path(spark, "library"))
     folder.create(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.path(_ARCHIVE))
-    _served.add(context)
+    spark.sparkContext.addPyFile(folder.path(_ARCHIVE))
