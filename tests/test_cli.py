@@ -35,6 +35,22 @@ def test_a_dictionary_is_built_maintained_and_queried(spark, tmp_path, target, c
     assert rows(spark.read.parquet(answer)) == [(1, "removed"), (11, "removed")]
 
 
+def test_books_are_merged_fetched_and_exported(spark, awkward_dir, tmp_path, target, capsys):
+    fetched, files = str(tmp_path / "fetched"), tmp_path / "files"
+    for command in (
+        ["merge-books", awkward_dir, target],
+        ["fetch-syllables", target, "5000", "--output", fetched],
+        ["fetch-entries", target, "0"],
+        ["export", target, str(files)],
+    ):
+        assert main(command) == 0
+    assert rows(spark.read.parquet(fetched), "syllable_id", "found") == [(5000, False)]
+    assert "separator" in capsys.readouterr().out and (files / "_SUCCESS").exists()
+
+    assert main(["insert", target, golden.write_delivery(tmp_path)[0]]) == 1
+    assert "primary_key" in capsys.readouterr().err
+
+
 def test_a_refusal_is_a_message_and_an_exit_code(spark, release, target, capsys):
     assert main(["publish", release.root, target]) == 0
     assert main(["publish", release.root, target]) == 1
