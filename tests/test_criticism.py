@@ -118,8 +118,25 @@ def test_the_displaced_entry_is_the_reordered_one(collated):
     assert differences(collated, 11) == [("reordered", "同", 1)]
 
 
-def test_a_few_entries_of_a_catch_all_syllable_omit_nothing(collated):
-    assert rows(collated.where("edition_id = 12"), "outcome", "coverage") == [("matched", 0.02)] * 2
+def test_a_few_entries_of_a_catch_all_syllable_pass_the_rest_over(collated):
+    assert rows(collated.where("edition_id = 12"), "outcome", "n_headwords", "coverage") == [
+        *[("matched", 1, 0.02)] * 2,
+        *[("passed_over", n, 0.02) for n in (5, 29, 64)],
+    ]
+
+
+def test_a_gap_of_any_width_is_reported(spark):
+    headwords = [chr(0x4E00 + no) for no in range(5002)]
+    syllables = [(no, *STORED_SYLLABLES[0][1:]) for no in range(len(headwords))]
+    entries = [(no, no, headword, f"sense of {headword}") for no, headword in enumerate(headwords)]
+    copies = [edition(n, "端端", ["1一", f"2{headwords[n + 1]}"]) for n in (200, 201, 5000)]
+    report = collation.collate_editions(
+        table(spark, "source_files", copies),
+        table(spark, "syllables", syllables),
+        table(spark, "headwords", entries),
+    )
+    summary = rows(collation.collation_summary(report), "n_matched", "n_omitted", "n_passed_over")
+    assert summary == [(2, 0, 201), (2, 0, 5000), (2, 200, 0)]
 
 
 def test_one_entry_of_three_elects_no_counterpart(collated):
@@ -139,7 +156,7 @@ def test_each_kind_of_change_is_found_in_copies_of_stored_books(spark):
         for row in report.collect()
         for later in range(row.n_headwords)
     }
-    for outcome in collation.OUTCOMES:
+    for outcome in ("matched", "reordered", "moved", "added", "omitted"):
         reported = {case for case in found if case[0] == outcome}
         true = {case for cases in planted for case in cases if case[0] == outcome}
         assert len(reported & true) >= 0.9 * max(len(reported), len(true)) > 20, outcome
