@@ -21,6 +21,10 @@ class HiddenInputError(RimeforgeError):
     """A source holds files that Spark would leave out because of their names."""
 
 
+class IncompleteInputError(RimeforgeError):
+    """The pieces of a file do not add up to the whole."""
+
+
 class TargetExistsError(RimeforgeError):
     """The target already holds what a job set out to write, or other data."""
 

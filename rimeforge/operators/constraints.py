@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rimeforge.errors import ConstraintError
 from rimeforge.functions.constants import constant
 from rimeforge.operators.joins import join_dimension
+from rimeforge.operators.key_sets import KeySet
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -104,6 +105,24 @@ def repeated_keys(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 
 
+def clashing_keys(added: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The integer keys that adding rows would repeat, each with its ``n_added`` and ``n_stored``.
+
+    Only the added keys are shuffled, with the few stored ones that pass a filter made from them.
+    Where ``stored`` lies in ranges of the key, the parts outside the added ranges are not read.
+    Null keys are left to ``check_not_null``.
+    """
+    added = added.select(key).dropna()
+    rivals = KeySet.of(added.sparkSession, added).narrow(stored.select(key), key)
+    return (
+        added.withColumn("_is_added", F.lit(True))
+        .union(rivals.withColumn("_is_added", F.lit(False)))
+        .groupBy(key)
+        .agg(F.expr("count_if(_is_added) n_added"), F.expr("count_if(NOT _is_added) n_stored"))
+        .where("n_added > 0 AND n_added + n_stored > 1")
+    )
+
+
 def check_primary_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """All rows that share their key with another. Null keys are left to ``check_not_null``."""
     sharing = join_dimension(df, repeated_keys(df, key), key, "left_semi")

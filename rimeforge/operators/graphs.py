@@ -1,7 +1,7 @@
 """Connected components and successor chains, over any distance.
 
 Both take a number of passes that is logarithmic in the size of the graph. Every pass ends in a
-scratch table, which keeps plans short and survives a lost executor.
+scratch table, which keeps plans short and survives a lost executor. Only the latest one is kept.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.operators.joins import join_dimension
-from rimeforge.sources.scratch import materialize, materialize_measured
+from rimeforge.sources.scratch import discard, materialize, materialize_measured
 from rimeforge.sources.shipping import ship_library
 
 # Joins between two scratch tables. Three make a path four times as long.
@@ -45,7 +45,7 @@ def least_members(links: DataFrame) -> DataFrame:
     has at most one centre for each batch of links.
     """
     ship_library(links.sparkSession)
-    links = links.toDF("node", "least").dropna()
+    links = earlier = links.toDF("node", "least").dropna()
     is_torn = F.size("centres") > 1
     while True:
         stars = links.mapInArrow(_stars, links.schema.toNullable())
@@ -53,6 +53,8 @@ def least_members(links: DataFrame) -> DataFrame:
             F.min("least").alias("least"), F.collect_set("least").alias("centres")
         )
         nodes, n_torn = materialize_measured(gathered, "stars", F.count_if(is_torn))
+        discard(earlier)
+        earlier = nodes
         if not n_torn:
             return nodes.select("node", "least")
         tied = F.array_union(F.array("node"), F.array_except("centres", F.array("least")))
@@ -166,11 +168,14 @@ def _jump_until_settled(
     """
     onward = F.col("_onward")
     longer = {**extend(onward), "reach": onward["reach"]}
+    earlier = paths.select("*")
     while True:
         by_start = paths.select(F.col("node").alias("reach"), F.struct("*").alias("_onward"))
         for _ in range(_HOPS_PER_PASS):
             paths = join_dimension(paths, by_start, "reach", "left")
             paths = paths.withColumns(longer).drop("_onward")
         paths, n_unsettled = materialize_measured(paths, "paths", F.count_if(~F.col("settled")))
+        discard(earlier)
+        earlier = paths
         if not n_unsettled:
             return paths

@@ -98,9 +98,9 @@ def broadcast_if_it_fits(df: DataFrame) -> DataFrame:
 
     If Spark's estimate is too high for that, the table is stored, which gives its true size.
     """
-    if _estimated_bytes(df) > MAX_BROADCAST_BYTES:
+    if estimated_bytes(df) > MAX_BROADCAST_BYTES:
         df = materialize(df, "broadcast")
-    return F.broadcast(df) if _estimated_bytes(df) <= MAX_BROADCAST_BYTES else df
+    return F.broadcast(df) if estimated_bytes(df) <= MAX_BROADCAST_BYTES else df
 
 
 def with_known_size(dim: DataFrame, label: str) -> DataFrame:
@@ -118,10 +118,11 @@ def _broadcast_limit(df: DataFrame) -> int:
 
 def _is_small(df: DataFrame) -> bool:
     """Whether Spark's own estimate lets it broadcast ``df``."""
-    return _estimated_bytes(df) <= _broadcast_limit(df)
+    return estimated_bytes(df) <= _broadcast_limit(df)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate, which for a stored table is the size of its files."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 

@@ -114,6 +114,17 @@ def assign_ids(
     return slicing.shuffle(sliced).withColumn(out, offset + place).drop(_SLICE, _TASK)
 
 
+def sorted_slices(df: DataFrame, key: str, *then_by: str, out: str) -> tuple[DataFrame, list]:
+    """Sort rows across tasks by a non-null key, and tell at which keys the order was cut.
+
+    ``out`` is the number of cuts at or before a row's key. Rows that agree in it are in one task.
+    """
+    slicing = _Slicing.sampled(df, [key])
+    ordered = slicing.shuffle(slicing.add_slice(df)).sortWithinPartitions(key, *then_by)
+    cuts = slicing.cuts.select(F.col("cuts")[key]).first()[0]
+    return ordered.withColumnRenamed(_SLICE, out).drop(_TASK), cuts
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function, split into the part within a slice and the part across slices."""

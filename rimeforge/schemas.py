@@ -57,6 +57,11 @@ TABLES = {
     ),
 }
 
+# The published tables that lie in the order of the entries, but are also searched by syllable.
+LOOKUP_KEYS = dict.fromkeys(
+    ("headwords", "merged_headwords", "book_headwords", "stored_headwords_full"), ("syllable_id",)
+)
+
 # The columns of the two views, in order.
 SYLLABLES_FULL_COLUMNS = tuple(
     """syllable_id description initial rounding division chongniu rhyme tone voicing place

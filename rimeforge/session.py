@@ -9,6 +9,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rely on the order within the file of a bucket, so that a bucketed join sorts nothing.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # One build compiles more than the default of 100 classes, and streams need theirs each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans slow to build.

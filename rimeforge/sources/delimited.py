@@ -5,44 +5,63 @@ fields into nulls. Here quotes and white space are data, and every line is accou
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimeforge.errors import HiddenInputError
+from rimeforge.errors import HiddenInputError, IncompleteInputError
 from rimeforge.sources.folders import Folder
 from rimeforge.sources.scratch import materialize, materialize_measured
 
+# The other files of a folder with this one are the pieces of one file. The mark is empty, or holds
+# the number of their lines.
+PIECES_MARK = "_PIECES"
+
 _LINES_PER_BLOCK = 8192
 
 # The names that Spark skips, other than the markers and checksums that writers leave behind.
-_HIDDEN_DATA = re.compile(r"/(?!_SUCCESS$|[^/]*\.crc$)(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)$")
+_HIDDEN_DATA = re.compile(
+    rf"/(?!_SUCCESS$|{PIECES_MARK}$|[^/]*\.crc$)(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)$"
+)
 _MAX_NAMED = 20
 
 
 def scan_delimited(
-    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ","
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    sep: str = ",",
+    as_one_file: bool = False,
 ) -> DataFrame:
     """The data lines of a file or folder, with their fields bound to ``columns`` by position."""
-    return split_fields(data_lines(read_lines(spark, path)), columns, sep)
+    return split_fields(data_lines(read_lines(spark, path, as_one_file=as_one_file)), columns, sep)
 
 
-def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2**20) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, max_broadcast_splits: int = 2**20, as_one_file: bool = False
+) -> DataFrame:
     """Every line of a file or folder, as ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read by many tasks, one split each. A line's number is its place in its split
     plus the sizes of the file's earlier splits, so no task sees more than one split of lines.
     The lines are stored first, because the two passes must see the same splits.
 
+    A folder with a ``PIECES_MARK``, at any depth, is one file under the folder's name: the numbers
+    run on through its pieces, in ``piece_order``. It is refused if it has more or fewer lines than
+    its mark states. ``as_one_file`` reads a whole source that way without a mark.
+
     The default bound on the splits that are broadcast is 128 TB of large files. Beyond it the
     lines are shuffled, once.
 
     Spark cannot read a file or subfolder whose name starts with ``_`` or ``.``. A source that has
     any is refused by their names, unless they are empty files, ``_SUCCESS`` or ``*.crc``.
     """
-    _refuse_hidden_input(Folder(spark, path))
+    source = Folder(spark, path)
+    refuse_hidden_input(source)
+    marked = (mark.rpartition("/")[0] for mark in source.find(PIECES_MARK, min_bytes=0))
+    stated = {folder: stated_lines(Folder(spark, folder)) for folder in marked}
     lines = materialize(
         spark.read.option("recursiveFileLookup", True)
         .text(str(path))
@@ -54,7 +73,11 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2**20
         ),
         "lines",
     )
-    through_split = Window.partitionBy("file").orderBy("split")
+    address = file_address(F.col("file"))
+    folder = F.regexp_replace(address, "/[^/]*$", "")
+    whole = F.when(folder.isin(list(stated)), folder).otherwise(address)
+    whole = F.lit(source.path()) if as_one_file else whole
+    through_split = Window.partitionBy(whole).orderBy(piece_order(address), "split")
     lines_before = F.sum("n_lines").over(through_split) - F.col("n_lines")
     splits = (
         lines.groupBy("file", "split")
@@ -62,11 +85,14 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2**20
         .select(
             "file",
             "split",
-            _name_within(F.col("file"), Folder(spark, path).path()).alias("file_name"),
+            "n_lines",
+            folder.alias("folder"),
+            _name_within(whole, source.path()).alias("file_name"),
             (lines_before + 1 - F.col("first_arrival")).alias("shift"),
         )
     )
     splits, n_splits = materialize_measured(splits, "splits", F.count("*"))
+    _require_lines(splits, {folder: n for folder, n in stated.items() if n is not None})
     few = n_splits <= max_broadcast_splits
     numbered = lines.join(F.broadcast(splits) if few else splits, ["file", "split"]).select(
         "file_name", (F.col("arrival") + F.col("shift")).alias("line_no"), "line_text"
@@ -74,21 +100,53 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 2**20
     return numbered if few else materialize(numbered, "numbered-lines")
 
 
-def _refuse_hidden_input(source: Folder) -> None:
+def refuse_hidden_input(source: Folder) -> None:
+    """Raise ``HiddenInputError`` for data that Spark would leave out because of its name."""
     suspects = [source.path()] if source.is_file() else source.find("{[_.]*,*._COPYING_}")
     hidden = list(islice(filter(_HIDDEN_DATA.search, suspects), _MAX_NAMED))
     if hidden:
         raise HiddenInputError(f"Spark would skip these; rename or move them: {', '.join(hidden)}")
 
 
-def _name_within(file_url: Column, source: str) -> Column:
+def stated_lines(folder: Folder) -> int | None:
+    """The number of lines that a folder's ``PIECES_MARK`` states, if it states any."""
+    stated = folder.read(PIECES_MARK).strip() if folder.exists(PIECES_MARK) else b""
+    if stated and not stated.isdigit():
+        raise IncompleteInputError(f"{folder.path(PIECES_MARK)} must be empty or hold a number")
+    return int(stated) if stated else None
+
+
+def piece_order(address: Column) -> Column:
+    """Pieces go by name, with numbers compared by value: ``part-9`` comes before ``part-10``."""
+    padded = F.regexp_replace(address, "[0-9]+", "0" * 20 + "$0")
+    return F.array(F.regexp_replace(padded, "0*([0-9]{20,})", "$1"), address)
+
+
+def file_address(url: Column) -> Column:
+    """The address of a scanned file as ``Folder`` spells it, without percent signs for spaces."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
+def _require_lines(splits: DataFrame, stated: Mapping[str, int]) -> None:
+    if not stated:
+        return
+    marked = splits.where(F.col("folder").isin(list(stated)))
+    found = dict(marked.groupBy("folder").sum("n_lines").collect())
+    for folder, n_lines in stated.items():
+        if found.get(folder, 0) != n_lines:
+            raise IncompleteInputError(
+                f"the pieces in {folder} have {found.get(folder, 0)} lines, "
+                f"but {PIECES_MARK} states {n_lines}"
+            )
+
+
+def _name_within(address: Column, source: str) -> Column:
     """A file's path below the folder that was read, or its name if it was read alone."""
-    path = F.url_decode(F.replace(file_url, F.lit("+"), F.lit("%2B")))
     folder = source.rstrip("/") + "/"
     return (
-        F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1)))
-        .when(path == source, F.substring_index(path, "/", -1))
-        .otherwise(path)
+        F.when(address.startswith(folder), F.substr(address, F.lit(len(folder) + 1)))
+        .when(address == source, F.substring_index(address, "/", -1))
+        .otherwise(address)
     )
 
 

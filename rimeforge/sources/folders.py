@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._new_path(str(path))
-        self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = location.getFileSystem(self._settings)
         self._root = self._fs.makeQualified(location)
 
     def _child(self, name: str):
@@ -36,32 +38,36 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def find(self, pattern: str) -> Iterator[str]:
-        """The addresses of the subfolders and non-empty files, at any depth, with such a name."""
+    def find(self, pattern: str, min_bytes: int = 1) -> Iterator[str]:
+        """The addresses of the subfolders and files, at any depth, with such a name."""
         above = ""
         while self._fs.globStatus(self._child(f"{above}*")):
-            for found in self._fs.globStatus(self._child(above + pattern)):
-                if found.isDirectory() or found.getLen():
+            for found in self._fs.globStatus(self._child(above + pattern)) or ():
+                if found.isDirectory() or found.getLen() >= min_bytes:
                     yield found.getPath().toString()
             above += "*/"
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._root)
 
+    def read(self, name: str) -> bytes:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def read_json(self, name: str) -> Any:
-        stream = self._fs.open(self._child(name))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read(name))
 
     def create(self, name: str, content: bytes) -> None:
         """Write a new file."""
-        stream = self._fs.create(self._child(name), False)
-        try:
+        with closing(self._fs.create(self._child(name), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def create_from(self, name: str, addresses: Iterable[str]) -> None:
+        """Stream some files, from any file systems, into a new one."""
+        with closing(self._fs.create(self._child(name), False)) as stream:
+            for path in map(self._new_path, addresses):
+                with closing(path.getFileSystem(self._settings).open(path)) as source:
+                    source.transferTo(stream)
 
     def create_json(self, name: str, content: Any) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
@@ -79,9 +85,23 @@ class Folder:
             raise FileExistsError(self.path(new_name))
         raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        created = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
-        return created.toString()
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, Folder(spark, parent).path(f"{prefix}-{uuid.uuid4().hex}"))
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+        self._handed_out: set[str] = set()
+
+    def new_path(self, label: str) -> str:
+        """An unused address in the folder."""
+        path = self.path(f"{label}-{uuid.uuid4().hex}")
+        self._handed_out.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove early what lies at an address from ``new_path``. Any other raises ``KeyError``."""
+        self._handed_out.remove(path)
+        self._fs.delete(self._new_path(path), True)

@@ -18,6 +18,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rimeforge.errors import NotPublishedError, TargetExistsError
+from rimeforge.schemas import LOOKUP_KEYS
 from rimeforge.sources.folders import Folder
-from rimeforge.sources.tables import write_table
+from rimeforge.sources.tables import Buckets, write_table
 
 _MANIFESTS = "_versions/*.json"
 
@@ -58,10 +60,14 @@ class _TableSet:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
+    def folders(self, name: str) -> list[str]:
+        """A table's folders as the manifest names them, in the order in which they were added."""
+        return list(self._entry(name)["paths"])
+
     def paths(self, name: str) -> list[str]:
         """The Parquet folders and files that make up a table."""
         root = self._folder.path()
-        return [path if ":/" in path else f"{root}/{path}" for path in self._entry(name)["paths"]]
+        return [path if ":/" in path else f"{root}/{path}" for path in self.folders(name)]
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
@@ -69,8 +75,23 @@ class _TableSet:
     def table(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only some ``parts`` of one that is written in parts."""
         paths = [path for path in self.paths(name) if parts is None or _part_of(path) in parts]
+        if buckets := self.buckets(name):
+            return buckets.read(self.spark, self.schema(name), *paths)
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
+    def split(self, name: str, n_folders: int) -> tuple[DataFrame, DataFrame]:
+        """The rows in a table's first folders, and those that were appended to them."""
+        paths, read = self.paths(name), self.spark.read.schema(self.schema(name)).parquet
+        return read(*paths[:n_folders]), read(*paths[n_folders:])
+
+    def buckets(self, name: str) -> Buckets | None:
+        layout = self._entry(name).get("buckets")
+        return layout and Buckets(**layout)
+
+    def n_checked(self, name: str) -> int:
+        """How many of a table's first folders are known to keep its key and rules together."""
+        return self._entry(name).get("checked", 0)
+
     def folders_by_part(self, name: str) -> Counter[int]:
         """How many folders each part of a table has, if there is such a table."""
         return Counter(map(_part_of, self.paths(name)) if name in self else ())
@@ -110,14 +131,29 @@ class Draft(_TableSet):
             name: df.to(self.schema(name)) if name in self else df for name, df in tables.items()
         }
         for name, added in self._write_all(conformed).items():
-            earlier = self._tables[name]["paths"] if name in self else []
-            self._tables[name] = {**added, "paths": earlier + added["paths"]}
+            if name in self:
+                added["paths"] = self.folders(name) + added["paths"]
+                added["checked"] = self.n_checked(name)
+            self._tables[name] = added
 
     def rearrange(self, **tables: DataFrame) -> None:
         """``write`` the rows that tables already hold, in a new layout."""
         for name, written in self._write_all(tables).items():
+            written["checked"] = int(self.n_checked(name) == len(self.folders(name)))
             self._tables[name] = {**written, "content": self.content_version(name)}
 
+    def write_buckets(self, name: str, rows: DataFrame, buckets: Buckets) -> None:
+        """``write`` one table in buckets. Any session that reads it will know of them."""
+        folder = f"tables/{name}-{uuid.uuid4().hex}"
+        buckets.write(rows, self._folder.path(folder))
+        schema = rows.schema.toNullable().jsonValue()
+        self._tables[name] = {"schema": schema, "paths": [folder], "buckets": asdict(buckets)}
+
+    def mark_checked(self, *names: str) -> None:
+        """Note that tables keep their key and rules, so that only later rows need a check."""
+        for name in names:
+            self._tables[name] = {**self._entry(name), "checked": len(self.folders(name))}
+
     def write_parts(
         self, name: str, rows: DataFrame, part: Column, replacing: Collection[int]
     ) -> None:
@@ -165,7 +201,7 @@ class Draft(_TableSet):
         def write_one(name: str) -> dict:
             folder = f"tables/{name}-{uuid.uuid4().hex}"
             schema = tables[name].schema.toNullable()
-            write_table(tables[name], schema, self._folder.path(folder))
+            write_table(tables[name], schema, self._folder.path(folder), LOOKUP_KEYS.get(name, ()))
             return {"schema": schema.jsonValue(), "paths": [folder]}
 
         # Each wrapper holds its own copy of the job properties; threads must not share one.

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rimeforge.errors import ConfigurationError
 from rimeforge.settings import configured, is_one_machine
-from rimeforge.sources.folders import Folder
+from rimeforge.sources.folders import TemporaryFolder
 
 # Once a table is written, the shuffles that led to it only take up the executors' disks.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: WeakKeyDictionary = WeakKeyDictionary()
+_table_places: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,11 +34,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     That part is made on first use and removed when the application ends.
     """
+    return _own_folder(spark).new_path(label)
+
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     own = _application_folders.setdefault(spark.sparkContext, {})
     if shared not in own:
-        own[shared] = Folder(spark, shared).make_temporary("rimeforge")
-    return f"{own[shared]}/{label}-{uuid.uuid4().hex}"
+        own[shared] = TemporaryFolder(spark, shared, "rimeforge")
+    return own[shared]
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -46,10 +51,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Like a checkpoint this cuts the lineage. Unlike one, it lets later steps read single columns,
     and it tells the planner the true size, so that only a small result is ever broadcast.
     """
-    path = scratch_path(df.sparkSession, label)
+    folder = _own_folder(df.sparkSession)
+    path = folder.new_path(label)
     with configured(df.sparkSession, _FREE_SHUFFLES):
         df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _table_places[table] = (folder, path)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the space of a table from ``materialize`` that nothing will read again.
+
+    Any other DataFrame, also one that is derived from such a table, is left alone.
+    """
+    if place := _table_places.pop(table, None):
+        folder, path = place
+        folder.remove(path)
 
 
 def materialize_measured(df: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:

@@ -1,17 +1,80 @@
-"""Writing and compacting Parquet tables."""
+"""Writing, bucketing and compacting Parquet tables."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rimeforge.errors import TargetExistsError
+from rimeforge.sources.folders import Folder
 
-def write_table(df: DataFrame, schema: StructType, path: str) -> str:
-    """Write the columns of ``schema``, in its order and types. Fails if the path exists."""
-    df.to(schema).write.mode("errorifexists").parquet(path)
+# Parquet fills filters of 2 MB, 1 MB and so on side by side, and keeps the smallest that errs on
+# no more than 1% of the absent values. The largest is enough for 1.7 million different values.
+_BLOOM_FILTER_SIZES = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(2**21),
+}
+
+
+def write_table(
+    df: DataFrame, schema: StructType, path: str, lookup_keys: Sequence[str] = ()
+) -> str:
+    """Write the columns of ``schema``, in its order and types. Fails if the path exists.
+
+    A table is sorted by one key at most, and the statistics of other columns rule out little. So
+    each row group gets a Bloom filter for each of the ``lookup_keys``, by which a search for one
+    value skips the groups without it. Where a dictionary lists all values, that serves instead.
+    """
+    filters = {f"parquet.bloom.filter.enabled#{key}": "true" for key in lookup_keys}
+    writer = df.to(schema).write.options(**filters, **_BLOOM_FILTER_SIZES)
+    writer.mode("errorifexists").parquet(path)
     return path
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Spark's bucketed layout: one sorted file for each remainder of a key's hash."""
+
+    key: str
+    n_buckets: int
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """Write a new folder."""
+        folder = Folder(df.sparkSession, path)
+        if folder.exists("."):
+            raise TargetExistsError(f"{path} exists already")
+        writer = df.repartition(self.n_buckets, self.key).write.bucketBy(self.n_buckets, self.key)
+        with _passing_name(df.sparkSession) as name:
+            writer.sortBy(self.key).saveAsTable(name, "parquet", path=folder.path())
+
+    def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+        """Read such a folder so that joins and aggregates by the key need no shuffle."""
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        with _passing_name(spark) as name:
+            spark.sql(
+                f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet
+                CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.n_buckets} BUCKETS
+                LOCATION '{location}'"""
+            )
+            return spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog, so a folder is entered there for a moment.
+
+    The entry is that of an external table: dropping it leaves the files alone.
+    """
+    name = f"rimeforge_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def in_key_order(df: DataFrame, key: str | Sequence[str], n_files: int | None = None) -> DataFrame:
     """Lay rows out so that each written file holds one sorted range of the key.
 
@@ -28,7 +91,8 @@ def compact_table(
     dst: str,
     key: str | Sequence[str],
     n_files: int | None = None,
+    lookup_keys: Sequence[str] = (),
 ) -> str:
     """Copy the table at ``src`` to the new folder ``dst``, as few files in key order."""
     table = spark.read.parquet(*([src] if isinstance(src, str) else src))
-    return write_table(in_key_order(table, key, n_files), table.schema, dst)
+    return write_table(in_key_order(table, key, n_files), table.schema, dst, lookup_keys)

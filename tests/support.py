@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -129,6 +130,30 @@ def failing(df):
 
 def count_jobs(spark, action):
     """The number of Spark jobs that calling ``action`` starts."""
+    return len(_jobs_of(spark, action))
+
+
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    bytes_shuffled: int
+    bytes_written: int
+
+
+def work_of(spark, action):
+    """What the jobs that ``action`` starts read, shuffle and write."""
+    context = spark.sparkContext
+    jobs = map(context.statusTracker().getJobInfo, _jobs_of(spark, action))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    stages = map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids)
+    counts = (
+        (one.inputRecords(), one.shuffleWriteRecords(), one.shuffleWriteBytes(), one.outputBytes())
+        for one in stages
+    )
+    return Work(*map(sum, zip(*counts)))
+
+
+def _jobs_of(spark, action):
     group = uuid.uuid4().hex
     context = spark.sparkContext
     context.setJobGroup(group, "counted")
@@ -137,4 +162,4 @@ def count_jobs(spark, action):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
