@@ -15,13 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimeforge.errors import RimeforgeError
 from rimeforge.plans import (
+    bucketing,
     deliveries,
     editions,
     edits,
     exporting,
+    extraction,
     fetching,
     loading,
     merging,
+    moments,
     publishing,
     stored_view,
     views,
@@ -29,8 +32,9 @@ from rimeforge.plans import (
 from rimeforge.queries.catalog import QUERIES
 from rimeforge.schemas import TABLES
 from rimeforge.session import build_session
-from rimeforge.sources.datasets import read_tables
-from rimeforge.sources.delimited import scan_delimited
+from rimeforge.sources.datasets import read_table, read_tables
+from rimeforge.sources.delimited import read_lines, scan_delimited
+from rimeforge.sources.pieces import MIN_PIECES, join_pieces
 from rimeforge.sources.releases import Release, open_release
 from rimeforge.sources.tables import compact_table, write_table
 from rimeforge.streaming.edits import track_latest_edits
@@ -44,13 +48,20 @@ _ARGUMENTS = {
     "table": dict(help="a Parquet file or folder"),
     "data_dir": dict(help="a folder of <table>.parquet, or a release"),
     "release": dict(help="the folder of a published release"),
+    "export": dict(help="the folder that the export command wrote"),
     "inbox": dict(help="the folder in which Parquet files arrive"),
     "target": dict(help="the folder to write to"),
     "path": dict(help="a text file, or a folder of them"),
+    "file": dict(help="the file to write"),
     "text": dict(help="the SQL to answer"),
     "name": dict(help="a name that the list command shows", choices=QUERIES, metavar="name"),
     "ids": dict(help="the keys to fetch", nargs="+", type=int),
     "--strict": dict(help="fail if any line is rejected", action="store_true"),
+    "--one-file": dict(help="read a folder as the pieces of one file", action="store_true"),
+    "--pieces": dict(help="the least number of pieces of a file", type=int, default=MIN_PIECES),
+    "--buckets": dict(help="how many buckets to write (default: by size)", type=int),
+    "--book": dict(help="only the book with this id", type=int),
+    "--lookup-keys": dict(help="the columns to give Bloom filters", nargs="+", default=()),
     "--columns": dict(help="the names of the fields", nargs="+", required=True),
     "--sep": dict(help="the field separator (default: comma)", default=","),
     "--key": dict(help="the columns to sort by", nargs="+", required=True),
@@ -72,10 +83,15 @@ def _command(name: str, *arguments: str) -> Callable:
     return register
 
 
-@_command("build", "syllables", "headwords", "target", "--strict")
+def _source(spark: SparkSession, args: Namespace, path: str) -> loading.Source:
+    return read_lines(spark, path, as_one_file=True) if args.one_file else path
+
+
+@_command("build", "syllables", "headwords", "target", "--strict", "--one-file")
 def _build(spark: SparkSession, args: Namespace) -> Release:
     """Build and publish a dictionary from text files, or resume a build that stopped."""
-    return loading.build_release(spark, args.syllables, args.headwords, args.target, args.strict)
+    sources = [_source(spark, args, path) for path in (args.syllables, args.headwords)]
+    return loading.build_release(spark, *sources, args.target, args.strict)
 
 
 @_command("build-editions", "table", "target")
@@ -84,16 +100,18 @@ def _build_editions(spark: SparkSession, args: Namespace) -> Release:
     return editions.build_editions(spark, args.table, args.target)
 
 
-@_command("load-syllables", "syllables", "target", "--strict")
+@_command("load-syllables", "syllables", "target", "--strict", "--one-file")
 def _load_syllables(spark: SparkSession, args: Namespace) -> Release:
     """Load syllable lines alone."""
-    return loading.load_syllables(spark, args.syllables, args.target, args.strict)
+    source = _source(spark, args, args.syllables)
+    return loading.load_syllables(spark, source, args.target, args.strict)
 
 
-@_command("load-headwords", "headwords", "target", "--strict")
+@_command("load-headwords", "headwords", "target", "--strict", "--one-file")
 def _load_headwords(spark: SparkSession, args: Namespace) -> Release:
     """Load entry lines alone."""
-    return loading.load_headwords(spark, args.headwords, args.target, args.strict)
+    source = _source(spark, args, args.headwords)
+    return loading.load_headwords(spark, source, args.target, args.strict)
 
 
 @_command("publish", "data_dir", "target")
@@ -110,11 +128,52 @@ def _merge_books(spark: SparkSession, args: Namespace) -> Release:
     return merging.merge_books(*tables, args.target)
 
 
-@_command("export", "data_dir", "target", "--output")
+@_command("extract-books", "release", "data_dir", "target", "--book")
+def _extract_books(spark: SparkSession, args: Namespace) -> Release:
+    """Cut the books that a data folder lists out of a release, each as a dictionary of its own."""
+    release = open_release(spark, args.release)
+    book_entries = read_table(spark, args.data_dir, "book_entries")
+    if args.book is None:
+        return extraction.extract_books(release, book_entries, args.target)
+    return extraction.extract_book(release, book_entries, args.book, args.target)
+
+
+@_command("extract-entries", "release", "target", "ids")
+def _extract_entries(spark: SparkSession, args: Namespace) -> Release:
+    """Make a dictionary of some entries and the syllables that they need."""
+    return extraction.extract_entries(open_release(spark, args.release), args.ids, args.target)
+
+
+@_command("export", "data_dir", "target", "--pieces", "--output")
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the two tables back into source files, and list the rows that do not fit."""
     tables = read_tables(spark, args.data_dir, "syllables", "headwords")
-    return exporting.export_source_files(*tables, args.target).dropna(subset="problem")
+    return exporting.export_source_files(*tables, args.target, args.pieces).dropna(subset="problem")
+
+
+@_command("build-export", "export", "target")
+def _build_export(spark: SparkSession, args: Namespace) -> Release:
+    """Build and publish a dictionary strictly from the pieces of an export."""
+    return exporting.build_from_export(spark, args.export, args.target)
+
+
+@_command("join-export", "export", "target")
+def _join_export(spark: SparkSession, args: Namespace) -> None:
+    """Join the pieces of an export into one source file per table."""
+    print(*exporting.join_export(spark, args.export, args.target), sep="\n")
+
+
+@_command("join-pieces", "path", "file")
+def _join_pieces(spark: SparkSession, args: Namespace) -> None:
+    """Join any folder of ordered text pieces into one file."""
+    join_pieces(spark, args.path, args.file)
+
+
+@_command("at-moments", "data_dir", "table", "--output")
+def _at_moments(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the syllables as they stood at each time in the first column of a table."""
+    tables = read_tables(spark, args.data_dir, "syllables", "syllable_edits")
+    return moments.syllables_at_moments(*tables, spark.read.parquet(args.table))
 
 
 @_command("fetch-syllables", "release", "ids", "--output")
@@ -154,6 +213,12 @@ def _apply_edits(spark: SparkSession, args: Namespace) -> Release:
     return edits.apply_edits(open_release(spark, args.release), corrections)
 
 
+@_command("bucket", "release", "--buckets")
+def _bucket(spark: SparkSession, args: Namespace) -> Release:
+    """Copy both tables into common buckets, so that reading the entry view needs no shuffle."""
+    return bucketing.bucket_release(open_release(spark, args.release), args.buckets)
+
+
 @_command("store-view", "release")
 def _store_view(spark: SparkSession, args: Namespace) -> Release:
     """Store the full entry view as a table of the release."""
@@ -172,22 +237,26 @@ def _compact(spark: SparkSession, args: Namespace) -> Release:
     return deliveries.compact_release(open_release(spark, args.release), args.files)
 
 
-@_command("compact-table", "table", "target", "--key", "--files")
+@_command("compact-table", "table", "target", "--key", "--files", "--lookup-keys")
 def _compact_table(spark: SparkSession, args: Namespace) -> None:
     """Copy any Parquet table as few files in key order."""
-    compact_table(spark, args.table, args.target, args.key, args.files)
+    compact_table(spark, args.table, args.target, args.key, args.files, args.lookup_keys)
 
 
-@_command("scan", "path", "--columns", "--sep", "--output")
+@_command("scan", "path", "--columns", "--sep", "--one-file", "--output")
 def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split unquoted delimited files into fields, with file names and line numbers."""
-    return scan_delimited(spark, args.path, args.columns, args.sep)
+    return scan_delimited(spark, args.path, args.columns, args.sep, args.one_file)
 
 
-@_command("sql", "release", "text", "--output")
+@_command("sql", "release", "text", "--book", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer SQL over the tables and views of a release."""
-    views.register_release(open_release(spark, args.release), native_names=True)
+    """Answer SQL over the tables and views of a release, or of one extracted book."""
+    release = open_release(spark, args.release)
+    if args.book is None:
+        views.register_release(release, native_names=True)
+    else:
+        extraction.register_book(release, args.book, native_names=True)
     return spark.sql(args.text)
 
 

@@ -1,21 +1,24 @@
-"""Writing a stored dictionary back into its two source files."""
+"""Writing a stored dictionary back into its two source files, and building it again from them."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rimeforge.errors import ConstraintError, TargetExistsError
+from rimeforge.errors import ConstraintError, IncompleteInputError, TargetExistsError
 from rimeforge.functions.fields import numeral, or_empty
 from rimeforge.functions.sounds import spelling
 from rimeforge.operators.ordering import assign_ids
 from rimeforge.plans.lines import accepted, screen_headword_delivery, screen_syllable_delivery
-from rimeforge.schemas import FILE_ORDER, HEADWORD_FIELDS, SYLLABLE_FIELDS, TABLES
+from rimeforge.plans.loading import build_release
+from rimeforge.schemas import HEADWORD_FIELDS, SYLLABLE_FIELDS, TABLES
 from rimeforge.sources.delimited import read_lines
 from rimeforge.sources.folders import Folder
+from rimeforge.sources.pieces import MIN_PIECES, join_pieces, write_pieces
+from rimeforge.sources.releases import Release
 from rimeforge.sources.scratch import materialize
-from rimeforge.sources.tables import in_key_order, write_table
+from rimeforge.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -40,12 +43,13 @@ _SYLLABLES = _File("syllable", SYLLABLE_FIELDS, screen_syllable_delivery)
 _HEADWORDS = _File("headword", HEADWORD_FIELDS, screen_headword_delivery)
 
 
-def export_source_files(syllables: DataFrame, headwords: DataFrame, target: str) -> DataFrame:
+def export_source_files(
+    syllables: DataFrame, headwords: DataFrame, target: str, min_pieces: int = MIN_PIECES
+) -> DataFrame:
     """Write both files below a new folder, and return each row's line or its ``problem``.
 
-    ``syllable_file`` and ``headword_file`` are folders of pieces. Joined in the order of their
-    names, the pieces are one file, with one header and the rows in key order. Join them before
-    loading, as a loader takes the first line of every file for a header.
+    ``syllable_file`` and ``headword_file`` have one header and the rows in key order. Each is a
+    marked folder of ordered pieces, which every loader reads as one file.
 
     A row with a comma or a line break in a value (``separator``), or with only one speller
     (``half_spelling``), goes to the table ``unexported_syllables`` or ``unexported_headwords``.
@@ -60,23 +64,42 @@ def export_source_files(syllables: DataFrame, headwords: DataFrame, target: str)
         {"division": numeral(F.col("division_no")), "fanqie": spelling(), "problem": problem}
     )
     headwords = headwords.withColumn("problem", _HEADWORDS.separator_problem())
-    report = _export(syllables, _SYLLABLES, folder).union(_export(headwords, _HEADWORDS, folder))
+    report = _export(syllables, _SYLLABLES, folder, min_pieces)
+    report = report.union(_export(headwords, _HEADWORDS, folder, min_pieces))
     folder.create("_SUCCESS", b"")
     return report
 
 
-def _export(rows: DataFrame, file: _File, folder: Folder) -> DataFrame:
+def build_from_export(spark: SparkSession, export: str, target: str) -> Release:
+    """The strict build from the pieces of a finished export. Entries are numbered anew from 1."""
+    return build_release(spark, *_finished_files(spark, export), target, strict=True)
+
+
+def join_export(spark: SparkSession, export: str, target: str) -> list[str]:
+    """Join the pieces into ``syllables.csv`` and ``headwords.csv``, for tools that need one file."""
+    return [
+        join_pieces(spark, pieces, f"{target}/{file.kind}s.csv")
+        for pieces, file in zip(_finished_files(spark, export), (_SYLLABLES, _HEADWORDS))
+    ]
+
+
+def _finished_files(spark: SparkSession, export: str) -> list[str]:
+    folder = Folder(spark, export)
+    if not folder.exists("_SUCCESS"):
+        raise IncompleteInputError(f"{export} holds no finished export")
+    return [folder.path(f"{file.kind}_file") for file in (_SYLLABLES, _HEADWORDS)]
+
+
+def _export(rows: DataFrame, file: _File, folder: Folder, min_pieces: int) -> DataFrame:
     spark, key, path = rows.sparkSession, file.columns[0], folder.path(f"{file.kind}_file")
     text = F.concat_ws(",", *(or_empty(F.col(name)) for name in file.fields))
     fitting = rows.where("problem IS NULL").select(*file.columns, text.alias("line_text"))
     exported = materialize(assign_ids(fitting, [key], "line_no", 2, sample_from=rows), "exported")
     header = spark.range(1, 2, numPartitions=1).select("id", F.lit(",".join(file.fields)))
-    lines = exported.select("line_no", "line_text").union(header)
-    in_key_order(lines, "line_no").select("line_text").write.text(path, lineSep="\n")
+    write_pieces(exported.select("line_no", "line_text").union(header), path, min_pieces)
 
-    pieces = read_lines(spark, path)
-    joined = assign_ids(pieces, FILE_ORDER, "place").selectExpr("place AS line_no", "line_text")
-    if _checksum(accepted(file.screen(joined)), file) != _checksum(exported, file):
+    loaded = accepted(file.screen(read_lines(spark, path)))
+    if _checksum(loaded, file) != _checksum(exported, file):
         raise ConstraintError(f"{path} does not load back to the rows that were exported")
 
     unfit = rows.where("problem IS NOT NULL").select(*file.columns, "problem")

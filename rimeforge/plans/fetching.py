@@ -1,38 +1,35 @@
 """Fetching rows of a published release by key, through the views stored with it.
 
 Keys are a collection of integers, or a DataFrame of any size with one column. Null keys are ignored
-and repeated ones count once. A collection becomes a filter of the scan: as a table lies in sorted
-ranges of its key, Parquet's statistics then skip every row group that cannot hold one.
+and repeated ones count once. They become filters of the scans on both sides of the view. A table
+lies in sorted ranges of its own key, and the entries have Bloom filters of their syllables' keys,
+so either kind of key skips the row groups that cannot hold it.
 """
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeforge.functions.constants import constant
-from rimeforge.operators.joins import with_known_size
+from rimeforge.operators.joins import join_dimension, with_known_size
+from rimeforge.operators.key_sets import Keys, KeySet
 from rimeforge.plans.views import release_relations
 from rimeforge.schemas import SPELLERS
 from rimeforge.sources.releases import Release
 
-Keys = Collection[int | None] | DataFrame
-
 
 def fetch_syllables(release: Release, keys: Keys) -> DataFrame:
     """One row per key and entry of it, saying whether the syllable was ``found``.
 
     A key without a syllable or without entries has one row, with nulls for what is missing.
     """
-    syllables = _picked(release, "syllables", "syllable_id", keys)
-    parts = {"syllables": with_known_size(syllables, "fetched")}
-    if not isinstance(keys, DataFrame):
-        parts["headwords"] = _picked(release, "headwords", "syllable_id", keys)
-    views = release_relations(release, **parts)
+    wanted = KeySet.of(release.spark, keys)
+    names = ("syllables", "headwords")
+    views = release_relations(
+        release, **{name: _picked(release, name, "syllable_id", wanted) for name in names}
+    )
     syllable = ("syllable_id", F.lit(True).alias("found"), "description", *SPELLERS)
     entries = views["headwords_full"].select(*syllable, "headword_id", "headword", "gloss")
     others = (
-        _key_table(release.spark, "syllable_id", keys)
+        wanted.table.toDF("syllable_id")
         .join(entries.select("syllable_id").distinct(), "syllable_id", "left_anti")
         .join(views["syllables_full"].select(*syllable), "syllable_id", "left")
         .fillna({"found": False})
@@ -42,18 +39,28 @@ def fetch_syllables(release: Release, keys: Keys) -> DataFrame:
 
 def fetch_entries(release: Release, keys: Keys) -> DataFrame:
     """The rows of ``headwords_full`` with these ids. Unknown ids and orphans have none."""
-    headwords = with_known_size(_picked(release, "headwords", "headword_id", keys), "fetched")
-    return release_relations(release, headwords=headwords)["headwords_full"]
+    return release_relations(release, **entries_with_syllables(release, keys))["headwords_full"]
+
+
+def fetch_characters(release: Release, characters: DataFrame) -> DataFrame:
+    """``fetch_entries`` for the headwords in a table's first column.
+
+    Headwords have no index, so their own column is scanned. The definitions and the syllables are
+    read only where an entry was found.
+    """
+    sought = characters.select(characters[0].alias("headword")).distinct()
+    listed = release.table("headwords").select("headword_id", "headword")
+    found = join_dimension(listed, sought, "headword", "left_semi")
+    return fetch_entries(release, found.select("headword_id"))
 
 
-def _picked(release: Release, name: str, key: str, keys: Keys) -> DataFrame:
-    if isinstance(keys, DataFrame):
-        return release.table(name).join(_key_table(release.spark, key, keys), key, "left_semi")
-    return release.table(name).where(F.col(key).isin(sorted(set(keys) - {None})))
+def entries_with_syllables(release: Release, keys: Keys) -> dict[str, DataFrame]:
+    """The ``headwords`` with these ids, and the ``syllables`` that those name."""
+    headwords = _picked(release, "headwords", "headword_id", KeySet.of(release.spark, keys))
+    named = KeySet.of(release.spark, headwords.select("syllable_id"))
+    syllables = _picked(release, "syllables", "syllable_id", named)
+    return {"syllables": syllables, "headwords": headwords}
 
 
-def _key_table(spark: SparkSession, key: str, keys: Keys) -> DataFrame:
-    if not isinstance(keys, DataFrame):
-        listed = constant(list(keys), "array<bigint>")
-        keys = spark.range(1, numPartitions=1).select(F.explode(listed))
-    return keys.select(keys[0].cast("bigint").alias(key)).dropna().distinct()
+def _picked(release: Release, name: str, key: str, keys: KeySet) -> DataFrame:
+    return with_known_size(keys.pick(release.table(name), key), "fetched")

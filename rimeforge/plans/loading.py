@@ -1,8 +1,9 @@
 """Loading a delivery of text files into typed tables, and building a release from it.
 
-A source is the path of a file or folder, or a DataFrame of lines that were read earlier. Rejected
-lines are published beside each table, as ``rejected_syllable_lines`` and
-``rejected_headword_lines``. In strict mode a single rejected line fails the job instead.
+A source is the path of a file or folder, or a DataFrame of lines that were read earlier. A folder
+of marked pieces, such as an export, counts as one file. Rejected lines are published beside each
+table, as ``rejected_syllable_lines`` and ``rejected_headword_lines``. In strict mode a single
+rejected line fails the job instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,4 +101,5 @@ def _finish_with_headwords(draft: Draft, source: Source, strict: bool) -> Releas
 def _checked(draft: Draft, kind: str, strict: bool) -> Draft:
     if strict:
         require_none(draft.table(f"rejected_{kind}_lines"), f"some {kind} lines were rejected")
+    draft.mark_checked(f"{kind}s")
     return draft

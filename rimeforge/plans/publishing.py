@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.errors import RefusedWriteError
-from rimeforge.operators.constraints import find_violations, repeated_keys
+from rimeforge.operators.constraints import clashing_keys, find_violations, repeated_keys
 from rimeforge.plans.rules import HEADWORD_RULES, SYLLABLE_RULES
 from rimeforge.plans.view_definitions import VIEWS, view_definitions
 from rimeforge.schemas import HEADWORDS, SYLLABLES, TABLES
@@ -27,17 +27,28 @@ _KEYS = {
 _RULES = {"syllables": SYLLABLE_RULES, "headwords": HEADWORD_RULES}
 
 
-def constraint_report(**tables: DataFrame) -> DataFrame:
-    """One row per table, column and broken rule, with ``n_rows`` and an ``example_key``."""
+def constraint_report(
+    checked: Mapping[str, DataFrame] | None = None, **tables: DataFrame
+) -> DataFrame:
+    """One row per table, column and broken rule, with ``n_rows`` and an ``example_key``.
+
+    A table that is named in ``checked`` is taken as an addition to those rows. They count only as
+    far as it repeats their keys.
+    """
     findings = []
     for name, table in tables.items():
         key, rules = _KEYS[name], _RULES[name]
+        if checked and name in checked:
+            repeated = clashing_keys(table, checked[name], key)
+            repeated = repeated.withColumn("n_rows", F.col("n_added") + F.col("n_stored"))
+        else:
+            repeated = repeated_keys(table, key)
         where = (F.lit(name).alias("table_name"), F.col(key).alias("key"))
         findings += [
             find_violations(table, rules).select(
                 *where, "column_name", "rule", F.lit(1).alias("n_rows")
             ),
-            repeated_keys(table, key).select(*where, F.lit(key), F.lit("primary_key"), "n_rows"),
+            repeated.select(*where, F.lit(key), F.lit("primary_key"), "n_rows"),
         ]
     return (
         reduce(DataFrame.union, findings)
@@ -46,13 +57,13 @@ def constraint_report(**tables: DataFrame) -> DataFrame:
     )
 
 
-def require_valid(**tables: DataFrame) -> None:
+def require_valid(checked: Mapping[str, DataFrame] | None = None, **tables: DataFrame) -> None:
     """Raise ``RefusedWriteError`` for a wrong schema, else a repeated key, else a broken rule."""
     for name, table in tables.items():
         found, declared = table.schema.simpleString(), TABLES[name].simpleString()
         if found != declared:
             raise RefusedWriteError("schema", f"{name} would be {found}, not {declared}")
-    broken = constraint_report(**tables).collect()
+    broken = constraint_report(checked, **tables).collect()
     if broken:
         raise RefusedWriteError(
             "key" if any(row.rule == "primary_key" for row in broken) else "rule",
@@ -65,8 +76,19 @@ def require_valid(**tables: DataFrame) -> None:
 
 
 def publish_checked(draft: Draft, *changed: str) -> Release:
-    """Publish a draft if its ``changed`` tables, as they were written, pass ``require_valid``."""
-    require_valid(**{name: draft.table(name) for name in changed})
+    """Publish a draft if its ``changed`` tables, as they were written, pass ``require_valid``.
+
+    The manifest tells which folders have passed before. The cost of checking an appended delivery
+    therefore follows its own size, and not that of the table.
+    """
+    checked, added = {}, {}
+    for name in changed:
+        if n_checked := draft.n_checked(name):
+            checked[name], added[name] = draft.split(name, n_checked)
+        else:
+            added[name] = draft.table(name)
+    require_valid(checked, **added)
+    draft.mark_checked(*changed)
     return draft.publish()
 
 
@@ -79,6 +101,7 @@ def publish_dataset(syllables: DataFrame, headwords: DataFrame, root: str) -> Re
         syllables=in_key_order(syllables, "syllable_id"),
         headwords=in_key_order(headwords, "headword_id"),
     )
+    draft.mark_checked("syllables", "headwords")
     draft.notes[VIEWS] = view_definitions()
     return draft.publish()
 

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from rimeforge import phonology
+from rimeforge.operators.buckets import BucketedFact
 from rimeforge.operators.joins import join_dimension
 from rimeforge.schemas import HEADWORDS_FULL_COLUMNS, SYLLABLES_FULL_COLUMNS
 
@@ -46,15 +47,23 @@ def view_definitions() -> dict[str, dict]:
 
 
 def with_views(
-    tables: Mapping[str, DataFrame], definitions: Mapping[str, dict]
+    tables: Mapping[str, DataFrame],
+    definitions: Mapping[str, dict],
+    bucketed: Mapping[str, BucketedFact] | None = None,
 ) -> dict[str, DataFrame]:
-    """The tables, each led by its own key, and the views that the definitions make of them."""
+    """The tables, each led by its own key, and the views that the definitions make of them.
+
+    A table is joined in its ``bucketed`` form if that has the key of the join.
+    """
     relations = dict(tables)
     for name, view in definitions.items():
         rows = relations[view["from"]]
         if "join" in view:
-            joined = relations[view["join"]]
-            rows = join_dimension(rows, joined, view["using"], spread_by=rows.columns[:1])
+            joined, fact = relations[view["join"]], (bucketed or {}).get(view["from"])
+            if fact and fact.key == view["using"]:
+                rows = fact.join(joined)
+            else:
+                rows = join_dimension(rows, joined, view["using"], spread_by=rows.columns[:1])
         relations[name] = rows.selectExpr(*view["select"])
     return relations
 

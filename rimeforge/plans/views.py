@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from rimeforge.operators import taxonomies
 from rimeforge.operators.joins import join_dimension
 from rimeforge.operators.normalize import compose_description, encode_numeral
-from rimeforge.plans.view_definitions import VIEWS, with_views
+from rimeforge.plans.bucketing import bucketed_entries, bucketed_syllables
+from rimeforge.plans.view_definitions import VIEWS, view_definitions, with_views
 from rimeforge.schemas import (
     HEADWORDS_FULL_COLUMNS,
     NATIVE_COLUMNS,
@@ -57,6 +58,13 @@ def _with_syllable(headwords: DataFrame, full: DataFrame) -> DataFrame:
     return joined.selectExpr(*scope, *HEADWORDS_FULL_COLUMNS)
 
 
+def all_rows(syllables: DataFrame, headwords: DataFrame) -> DataFrame:
+    """The full outer join of the two tables, which keeps orphans and unused syllables too."""
+    entries = join_dimension(headwords, syllables, "syllable_id", "left", ["headword_id"])
+    unused = syllables.join(headwords.select("syllable_id").distinct(), "syllable_id", "left_anti")
+    return unused.unionByName(entries, allowMissingColumns=True)
+
+
 def relations(syllables: DataFrame, headwords: DataFrame) -> dict[str, DataFrame]:
     """The two tables and the two views, by name."""
     full = syllables_full(syllables)
@@ -71,9 +79,15 @@ def relations(syllables: DataFrame, headwords: DataFrame) -> dict[str, DataFrame
 def release_relations(release: Release, **parts: DataFrame) -> dict[str, DataFrame]:
     """The two tables of a release, or given ``parts`` of them, and the views stored with it.
 
-    A release that stores no views gets the built-in ones.
+    A release that stores no views gets the built-in ones. Whole tables are joined through their
+    bucketed copies, if the release has usable ones.
     """
-    tables = {name: release.table(name) for name in ("syllables", "headwords")} | parts
+    whole = [name for name in ("syllables", "headwords") if name not in parts]
+    tables = {name: release.table(name) for name in whole} | parts
+    if not parts and (entries := bucketed_entries(release)):
+        definitions = release.notes.get(VIEWS) or view_definitions()
+        copies = tables | {"syllables": bucketed_syllables(release)}
+        return with_views(copies, definitions, {"headwords": entries}) | tables
     if VIEWS in release.notes:
         return with_views(tables, release.notes[VIEWS])
     return relations(**tables)
@@ -88,10 +102,11 @@ def register_views(
     column names. SQL has to put those in backquotes. If the tables are large, the entries' keys
     are sampled once here, so that no later query stalls on a hot syllable.
     """
-    return _register(relations(syllables, headwords), native_names)
+    return register_relations(relations(syllables, headwords), native_names)
 
 
-def _register(exposed: dict[str, DataFrame], native_names: bool) -> dict[str, DataFrame]:
+def register_relations(exposed: dict[str, DataFrame], native_names: bool) -> dict[str, DataFrame]:
+    """``register_views`` for four relations that are made already."""
     for name, relation in exposed.items():
         relation.createOrReplaceTempView(name)
         if native_names:
@@ -106,7 +121,7 @@ def register_release(release: Release, native_names: bool = False) -> dict[str,
     for name, table in exposed.items():
         table.createOrReplaceTempView(name)
     if "syllables" in release and "headwords" in release:
-        exposed |= _register(release_relations(release), native_names)
+        exposed |= register_relations(release_relations(release), native_names)
     return exposed
 
 

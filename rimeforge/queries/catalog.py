@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimeforge.queries import (
     audits,
+    books,
     build,
     criticism,
     entries,
@@ -25,6 +26,7 @@ TOPICS = (
     views,
     audits,
     maintenance,
+    books,
     lookups,
     entries,
     sounds,

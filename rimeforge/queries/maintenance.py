@@ -5,14 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rimeforge.plans import (
+    bucketing,
     deliveries,
     edits,
     exporting,
     fetching,
     merging,
+    moments,
     past_answers,
     publishing,
     stored_view,
+    views,
 )
 from rimeforge.queries import shared_sql as sql
 from rimeforge.session import fresh_session
@@ -59,6 +62,19 @@ SELECT headword_id + (SELECT coalesce(max(headword_id), 0) FROM headwords),
 FROM delivered_headwords"""
 
 
+def bucketed_headwords_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket the stored tables, append the delivery, and read the entry view in a new session."""
+    release = bucketing.bucket_release(_stored_release(spark, data_dir))
+    deliveries.append_headwords(release, read_table(spark, data_dir, "headword_lines"))
+    reopened = open_release(fresh_session(spark), release.root)
+    return views.release_relations(reopened)["headwords_full"]
+
+
+BUCKETED_HEADWORDS_FULL_SQL = f"""
+WITH {sql.FULL_SYLLABLES}
+SELECT {sql.ENTRY_COLUMNS} FROM ({APPEND_HEADWORDS_SQL}) JOIN full_syllables USING (syllable_id)"""
+
+
 def diff_syllables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in which the delivered syllables differ from the stored ones."""
     tables = read_tables(spark, data_dir, "syllables", "syllable_lines", "headwords")
@@ -127,6 +143,27 @@ WITH made AS (SELECT * FROM syllable_edits WHERE edited_at <= TIMESTAMP '2024-03
 SELECT * FROM (WITH syllable_edits AS (SELECT * FROM made) SELECT * FROM ({APPLY_EDITS_SQL}))"""
 
 
+def syllables_at_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The syllable table at the time of every search, as versions with the moments that see them."""
+    tables = read_tables(spark, data_dir, "syllables", "syllable_edits")
+    asked = read_table(spark, data_dir, "lookups").select("asked_at")
+    return moments.syllables_at_moments(*tables, asked)
+
+
+SYLLABLES_AT_MOMENTS_SQL = f"""
+WITH {sql.EDITS},
+versions AS (
+    SELECT *, lead(edited_at, 1, TIMESTAMP 'infinity') OVER (
+        PARTITION BY syllable_id ORDER BY edited_at, edit_id) AS replaced_at
+    FROM (SELECT * FROM usable_edits UNION ALL BY NAME
+          SELECT *, 'upsert' AS edit_kind, TIMESTAMP '-infinity' AS edited_at FROM syllables))
+SELECT syllable_id, {sql.VALUES}, edit_id AS last_edit_id,
+       min(asked_at) AS first_moment, max(asked_at) AS last_moment, count(*) AS n_moments
+FROM versions JOIN (SELECT DISTINCT asked_at FROM lookups)
+    ON edited_at <= asked_at AND asked_at < replaced_at
+WHERE edit_kind = 'upsert' GROUP BY ALL"""
+
+
 def refresh_headwords_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full entry view, apply the edits, refresh the copy and list what changed."""
     release = stored_view.store_headwords_full(_stored_release(spark, data_dir))
@@ -191,6 +228,20 @@ LEFT JOIN syllables s ON s.syllable_id = k.syllable_id
 LEFT JOIN headwords h ON h.syllable_id = s.syllable_id"""
 
 
+def fetch_sought_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables, and fetch by number every entry whose character a reader has sought."""
+    tables = read_tables(spark, data_dir, "syllables", "headwords")
+    release = publishing.publish_dataset(*tables, scratch_path(spark, "release"))
+    searches = read_table(spark, data_dir, "lookups").where("lookup_kind = 'headword'")
+    return fetching.fetch_characters(release, searches.select("term"))
+
+
+FETCH_SOUGHT_ENTRIES_SQL = f"""
+WITH {sql.FULL_SYLLABLES}
+SELECT {sql.ENTRY_COLUMNS} FROM headwords JOIN full_syllables USING (syllable_id)
+WHERE headword IN (SELECT term FROM lookups WHERE lookup_kind = 'headword')"""
+
+
 def export_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tables back into two source files, and give each row's line or its problem."""
     tables = read_tables(spark, data_dir, "syllables", "headwords")
@@ -216,6 +267,25 @@ FROM judged WHERE problem IS NULL
 UNION ALL SELECT file_kind, row_id, NULL, NULL, problem FROM judged WHERE problem IS NOT NULL"""
 
 
+def build_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the tables in pieces, build a release strictly from those, and return all its rows."""
+    export = scratch_path(spark, "export")
+    exporting.export_source_files(*read_tables(spark, data_dir, "syllables", "headwords"), export)
+    rebuilt = exporting.build_from_export(spark, export, scratch_path(spark, "release"))
+    return views.all_rows(rebuilt.table("syllables"), rebuilt.table("headwords"))
+
+
+BUILD_FROM_EXPORT_SQL = f"""
+WITH exported AS (SELECT * FROM ({EXPORT_SOURCE_FILES_SQL}) WHERE problem IS NULL),
+sounds AS (
+    SELECT s.* FROM syllables s JOIN exported ON file_kind = 'syllable' AND row_id = syllable_id),
+entries AS (
+    SELECT line_no - 1 AS headword_id, syllable_id, headword, gloss
+    FROM headwords h JOIN exported ON file_kind = 'headword' AND row_id = h.headword_id)
+SELECT syllable_id, {sql.VALUES}, headword_id, headword, gloss
+FROM sounds FULL JOIN entries USING (syllable_id)"""
+
+
 def merge_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all books into one entry per character and sound, with the best-attested gloss."""
     tables = read_tables(spark, data_dir, "syllables", "headwords", "book_entries")

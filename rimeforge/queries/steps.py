@@ -219,6 +219,20 @@ SELECT *, 'primary_key' AS rule FROM syllable_edits
 QUALIFY count(*) OVER (PARTITION BY edit_id) > 1"""
 
 
+def check_added_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that inserting the delivered syllables would repeat, found at the delivery's cost."""
+    delivery, stored = read_tables(spark, data_dir, "syllable_lines", "syllables")
+    added = lines.accepted(lines.screen_syllable_delivery(delivery))
+    return constraints.clashing_keys(added, stored, "syllable_id")
+
+
+CHECK_ADDED_KEYS_SQL = f"""
+WITH {sql.DELIVERY}
+SELECT syllable_id, count(*) AS n_added, count(DISTINCT s.syllable_id) AS n_stored
+FROM syllable_rows LEFT JOIN syllables s USING (syllable_id) WHERE is_valid
+GROUP BY syllable_id HAVING n_added + n_stored > 1"""
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the required columns of editors' upserts."""
     required = ["syllable_id", "initial", "division_no", "rhyme", "tone"]
