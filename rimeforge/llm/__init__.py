@@ -1,7 +1,8 @@
 """Preparing text for training language models.
 
-- Filtering: ``toxicity``, ``quality``, ``url_filters`` and ``decontamination``.
+- Filtering: ``toxicity``, ``quality``, ``url_filters``, ``licenses`` and ``decontamination``.
 - Near duplicates: ``jaccard_join`` for texts and ``embedding_dedup`` for vectors.
+- Words: ``spelling_variants`` and ``lexical_search``.
 - Tokens: ``bpe`` and ``token_counts``.
 - Storage: ``warc`` and ``sharding``.
 

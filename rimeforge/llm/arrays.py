@@ -1,5 +1,7 @@
 """Small NumPy and Arrow helpers."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,6 +18,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - lengths.cumsum() + lengths, lengths)
 
 
+def lots(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of values whose sizes, without the last one's, add up to less than ``limit``."""
+    _, starts = np.unique((sizes.cumsum() - sizes) // limit, return_index=True)
+    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(sizes)])
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For values that lie end to end, the index of the text that each belongs to."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

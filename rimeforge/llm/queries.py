@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeforge.errors import ConfigurationError
-from rimeforge.llm import quality, sharding, toxicity
+from rimeforge.llm import licenses, quality, sharding, toxicity
 from rimeforge.llm.bpe import encode_texts
 from rimeforge.llm.decontamination import find_leaks
 from rimeforge.llm.embedding_dedup import link_embeddings
 from rimeforge.llm.jaccard_join import jaccard_join
+from rimeforge.llm.lexical_search import rank_documents
 from rimeforge.llm.tables import is_held_out, read_table, training_labels
 from rimeforge.llm.token_counts import count_tokens
 from rimeforge.llm.warc import read_warc, write_warc
@@ -134,6 +135,83 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "slot", "shard")
 
 
+def written_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, read back with the bytes of each text after the whole documents were written."""
+    folder, docs = scratch_path(spark, "shards"), read_table(spark, data_dir, "documents")
+    written = sharding.write_shards(docs, folder, sharding.shard_names(N_SHARDS))
+    return written.select("doc_id", "slot", "shard", F.octet_length("text").alias("n_bytes"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's links and class, at a Jaccard similarity of 0.8 over runs of five words."""
     return jaccard_join(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
+# The terms of the column `text`, with only A to Z lowered.
+_TERMS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stock license phrases with their places, and all licenses that it states."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    stock = F.filter("matches", lambda match: match["template"] < len(licenses.STOCK_PHRASES))
+    return scanned.withColumn("stock", stock).select(
+        "doc_id",
+        "n_words",
+        F.size("stock").cast("bigint").alias("n_base"),
+        F.array_min("stock.first_word").alias("first_word"),
+        F.array_max("stock.first_word").alias("last_word"),
+        F.array_join(licenses.labels_of(F.col("stock")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+# The columns of ``stated_licenses`` up to ``base_labels``.
+STOCK_PHRASES_SQL = f"""
+WITH texts AS (SELECT doc_id, {_TERMS_SQL} AS words FROM documents),
+places AS (
+    SELECT doc_id, label, unnest(list_filter(range(len(words)),
+        lambda place: words[place + 1 : place + len(phrase)] = phrase)) AS place
+    FROM texts JOIN (VALUES
+        ('mit', ['under', 'the', 'mit', 'license']),
+        ('apache-2', ['apache', 'license', 'version', '2']),
+        ('cc-by-nc', ['cc', 'by', 'nc'])) AS phrases(label, phrase) ON list_has_all(words, phrase)
+), found AS (
+    SELECT doc_id, count(*) AS n_base, min(place) AS first_word, max(place) AS last_word,
+        string_agg(DISTINCT label, ',' ORDER BY label) AS base_labels
+    FROM places GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_base, 0) AS n_base, first_word, last_word,
+    coalesce(base_labels, '') AS base_labels
+FROM texts LEFT JOIN found USING (doc_id)
+"""
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents with the highest BM25 score for each benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark, k=50)
+
+
+BEST_DOCUMENTS_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(count(*)) OVER (PARTITION BY doc_id) AS n
+    FROM (SELECT doc_id, unnest({_TERMS_SQL}) AS term FROM documents) GROUP BY doc_id, term
+), totals AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS_SQL}) AS term FROM benchmark)
+    JOIN postings USING (term), totals
+    GROUP BY item_id, doc_id HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 50
+"""

@@ -74,13 +74,14 @@ def write_shards(
     shards: Sequence[str],
     key: str = "doc_id",
     n_slots: int = DEFAULT_SLOTS,
-) -> None:
-    """Write the rows to a new folder, as Parquet with one subfolder per shard.
+) -> DataFrame:
+    """Write the rows to a new folder, as Parquet with one subfolder per shard, and return that.
 
     Rebalancing lets Spark split a large shard, such as that of a hot key, over many tasks.
     """
     placed = assign_shards(rows, shards, key, n_slots)
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def _preferences(shard: str, n_slots: int) -> Iterator[int]:

@@ -7,11 +7,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from rimeforge.llm.arrays import lots
 from rimeforge.sources.shipping import ship_library
 
 # A batch is buffered several times outside the heap, which at Spark's 64 MB crowds an executor.
@@ -28,17 +29,24 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def pieces(values: pa.Array) -> Iterator[pa.Array]:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, made without starting a Python worker."""
+    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("none")).select("none.*")
+
+
+def pieces(values: pa.Array, min_bytes: int = 0) -> Iterator[pa.Array]:
     """Runs of whole texts, binary values or lists. Only a long last value makes a run large."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy() + 1
-    _, starts = np.unique((sizes.cumsum() - sizes) // _PIECE_BYTES, return_index=True)
-    for start, end in zip(starts, [*starts[1:], len(values)]):
-        yield values[start:end]
+    return (values[lot] for lot in lots(sizes, max(min_bytes, _PIECE_BYTES)))
 
 
 def add_columns(
-    df: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Mapping]
+    df: DataFrame,
+    source: Column,
+    schema: str,
+    compute: Callable[[pa.Array], Mapping],
+    min_piece_bytes: int = 0,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` gives by name for a piece of ``source``.
 
@@ -55,7 +63,7 @@ def add_columns(
     @F.arrow_udf(struct)
     def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for computed in map(compute, pieces(batch)):
+            for computed in map(compute, pieces(batch, min_piece_bytes)):
                 columns = [pa.array(computed[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 

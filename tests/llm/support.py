@@ -1,6 +1,7 @@
 """Invented texts, and checks that all row-wise operators share."""
 
 import random
+import re
 from itertools import accumulate, product
 
 from tests.support import frame
@@ -25,6 +26,11 @@ def edited(chance: random.Random, text: str, n_changes: int) -> str:
     return " ".join(words)
 
 
+def plain_terms(text: str | None) -> list[str]:
+    runs = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or "")
+    return [run.encode().lower().decode() for run in runs]
+
+
 def documents(spark, texts):
     """A table of texts numbered from 0, or of pairs of id and text."""
     content = [text if isinstance(text, tuple) else (at, text) for at, text in enumerate(texts)]
