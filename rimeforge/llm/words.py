@@ -8,7 +8,7 @@ hash.
 import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import xxhash
@@ -17,6 +17,9 @@ from rimeforge.llm.arrays import ranges, runs, scramble
 
 # An odd multiplier for polynomial hashes: 2**64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+# A longer text is hashed in chunks, so that nothing of its size outlives it.
+_N_POWERS = 2**19
 
 # The Unicode blocks of kana, of unified and compatibility ideographs, and the ideographic planes.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
@@ -67,10 +70,14 @@ class Words:
         characters = Characters.of(texts)
         values = _LETTER_VALUES[characters.codes]
         starts, ends = runs(values != 0, _STANDS_ALONE[characters.codes])
-        powers, inverse_powers = _powers(max(len(values).bit_length(), 19))
-        values *= powers[: len(values)]
+        for first in range(0, len(values), _N_POWERS):
+            chunk = values[first : first + _N_POWERS]
+            chunk *= _powers(_BASE)[: len(chunk)]
+            chunk *= np.uint64(pow(_BASE, first, 2**64))
         sums = np.diff(values.cumsum(out=values)[ends - 1], prepend=np.uint64(0))
-        hashes = scramble(sums * inverse_powers[starts])
+        firsts = [pow(_INVERSE, first, 2**64) for first in range(0, len(values), _N_POWERS)]
+        chunk, place = np.divmod(starts, _N_POWERS)
+        hashes = scramble(sums * _powers(_INVERSE)[place] * np.array(firsts, np.uint64)[chunk])
         return cls(characters, hashes, starts, ends, starts.searchsorted(characters.offsets))
 
     @property
@@ -78,6 +85,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def stand_alone(self) -> np.ndarray:
+        """Whether each word is an ideograph or kana."""
+        return _STANDS_ALONE[self.characters.codes[self.starts]]
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words, and the offset of each text among them.
 
@@ -114,8 +125,7 @@ _LETTER_VALUES = CharacterTable(_letter_value, np.uint64)
 _STANDS_ALONE = CharacterTable(stands_alone, np.bool_)
 
 
-@lru_cache(maxsize=1)
-def _powers(n_bits: int) -> tuple[np.ndarray, ...]:
-    """The first ``2**n_bits`` powers of the base and of its inverse, modulo 2**64."""
-    bases = (_BASE, pow(_BASE, -1, 2**64))
-    return tuple(np.full(2**n_bits, base, np.uint64).cumprod() for base in bases)
+@cache
+def _powers(base: int) -> np.ndarray:
+    """The first powers of a base, modulo 2**64."""
+    return np.full(_N_POWERS, base, np.uint64).cumprod()

@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -100,3 +103,28 @@ def test_empty_tables(spark):
     assert rows(quality.keep_good(nothing, untrained)) == []
     kept = quality.keep_good(documents(spark, ["a b", "", "X!!"]), untrained)
     assert column(kept, "doc_id") == [0, 2]
+
+
+def plain_features(text):
+    closed, words = f"{text}\n", re.findall("[a-z0-9]+", text.lower())
+    trigrams = list(zip(words, words[1:], words[2:]))
+    kinds = ["[a-z]", "[A-Z]", "[0-9]", " ", "\n", "[.,]", "[!#]"]
+    shares = [
+        *(len(re.findall(kind, closed)) / len(closed) for kind in kinds),
+        sum(len(word) <= 3 for word in words) / len(words),
+        sum(a == b for a, b in pairwise(words)) / len(words),
+        1 - len(set(words)) / len(words),
+        1 - len(set(trigrams)) / len(trigrams),
+    ]
+    sizes = [sum(map(len, words)) / len(words), len(words)]
+    return [*map(math.sqrt, shares), *map(math.log1p, sizes)]
+
+
+def test_strengths_and_the_quantile_are_those_of_plain_arithmetic(spark):
+    mixed = [f"{text}, {at}.\nThe end" for at, text in enumerate(texts(9, 40, 20))]
+    weights = np.random.default_rng(9).standard_normal(len(quality.FEATURES)) * 5
+    expected = [weights @ plain_features(text) + 1 for text in mixed]
+    docs, ranker = documents(spark, mixed), quality.Ranker(weights, 1)
+    assert column(quality.add_strength(docs, ranker), "strength") == pytest.approx(expected)
+    strongest = sorted(np.argsort(expected)[15:].tolist())
+    assert rows(quality.keep_good(docs, ranker, 0.25), "doc_id") == list(zip(strongest))

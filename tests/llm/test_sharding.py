@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -16,6 +17,18 @@ from tests.llm.support import assert_clashes_survive, documents, with_clashes
 from tests.support import plan_of, rows
 
 
+def by_taking_turns(shards, n_slots):
+    seeds = {shard: int(hashlib.sha256(shard.encode()).hexdigest(), 16) for shard in sorted(shards)}
+    owners, n_tried = {}, Counter()
+    for turn in range(n_slots):
+        shard = list(seeds)[turn % len(seeds)]
+        rest, start = divmod(seeds[shard], n_slots)
+        while (slot := (start + n_tried[shard] * (rest % (n_slots - 1) + 1)) % n_slots) in owners:
+            n_tried[shard] += 1
+        owners[slot] = shard
+    return owners
+
+
 def test_shards_own_equal_shares_whatever_their_order():
     owners = fill_slots(shard_names(100))
     assert set(Counter(owners).values()) == {655, 656}
@@ -38,7 +51,7 @@ def test_the_query_places_each_document_by_its_hash_without_a_shuffle(spark, sam
         hashed = xxhash.xxh64_digest(str(doc_id).encode(), seed=42)
         return int.from_bytes(hashed, signed=True) % DEFAULT_SLOTS
 
-    owners = fill_slots(shard_names(queries.N_SHARDS))
+    owners = by_taking_turns(shard_names(queries.N_SHARDS), DEFAULT_SLOTS)
     placed = queries.document_shards(spark, sample_dir)
     plan = plan_of(placed)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Python" not in plan
@@ -59,3 +72,10 @@ def test_written_shards_hold_all_rows(spark, target):
     docs = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "string(id) AS text")
     write_shards(docs, target, shard_names(4))
     assert rows(spark.read.parquet(target)) == rows(assign_shards(docs, shard_names(4)))
+
+
+def test_the_written_documents_lie_where_they_were_placed(spark, sample_dir):
+    written = queries.written_shards(spark, sample_dir)
+    assert rows(written.drop("n_bytes")) == rows(queries.document_shards(spark, sample_dir))
+    sizes = read_table(spark, sample_dir, "documents").selectExpr("doc_id", "octet_length(text)")
+    assert rows(written, "doc_id", "n_bytes") == rows(sizes)

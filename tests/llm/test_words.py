@@ -19,6 +19,13 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     assert len(set(zip(spelled, words.hashes))) == len(set(spelled)) == len(set(words.hashes))
 
 
+def test_a_word_has_one_hash_wherever_it_stands_in_a_long_text():
+    long = "ab" * 400_000
+    words = Words.of(["seven " * 200_000, f"{long} {long} {long}c seven"])
+    assert np.unique(words.hashes, return_counts=True)[1].tolist().count(2) == 1
+    assert len(set(words.hashes)) == 3
+
+
 def test_shingles_stay_within_their_text():
     hashes, offsets = Words.of(["a b c d", "", "B, c d!", "a b", "a"]).shingles(3)
     assert offsets.tolist() == [0, 2, 3, 4, 5, 6]
