@@ -1,5 +1,6 @@
 """Undoing the spellings by which writers slip words past a filter."""
 
+import re
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -37,26 +38,35 @@ _LOOK_ALIKES = {
 }
 _LETTER_OF = {alike: letter for letter, alikes in _LOOK_ALIKES.items() for alike in alikes}
 
-# A folded character carries three flags above its code point. Zero stands for one that is dropped.
-_IN_WORD, _LETTER, _ALONE, _CODE_POINT = 1 << 30, 1 << 29, 1 << 28, (1 << 21) - 1
+# The Unicode names of small capitals, and of letters with an accent, a stroke or a hook.
+_ADORNED = re.compile(r"LATIN (?:SMALL |CAPITAL )?LETTER (?:SMALL CAPITAL )?([A-Z])(?: WITH .*)?")
+
+# The signs that end a sentence, a clause or a line.
+_STOPS = ".,;:?\n\r。、–—"
+
+# A folded character carries four flags above its code point. Zero stands for one that is dropped.
+_IN_WORD, _LETTER, _ALONE, _STOP, _CODE_POINT = 1 << 30, 1 << 29, 1 << 28, 1 << 27, (1 << 21) - 1
 
 
 @dataclass(frozen=True)
 class Folded:
     """Folded texts end to end, each closed by a line feed. Text ``i`` begins at ``offsets[i]``.
 
-    Folding applies NFKC, lowers the case, drops invisible characters and loose accents, turns
-    look-alikes into letters, and leaves one space for each run of other signs.
+    Folding applies NFKC, lowers the case, drops invisible characters and accents, turns look-alikes
+    into letters, and leaves one space for each run of other signs. ``accented`` is the same text with
+    its accents kept, and ``stops`` are the places of the spaces at which a sentence or clause ends.
 
     ``in_word`` and ``is_letter`` tell what each character was before. So the exclamation mark is an
     i in "id!ot", and yet "idiot!" ends after the t. A character that is ``alone`` is a whole word.
     """
 
     text: str
+    accented: str
     in_word: np.ndarray
     is_letter: np.ndarray
     alone: np.ndarray
     offsets: np.ndarray
+    stops: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Folded":
@@ -65,12 +75,16 @@ class Folded:
         folded[characters.offsets[1:] - 1] = ord("\n")
         if not folded.all():
             folded = folded[folded != 0]
-        is_space = folded == ord(" ")
-        folded = folded[~(is_space & np.roll(is_space, 1))]
-        text = (folded & _CODE_POINT).tobytes().decode("utf-32-le")
+        is_space = (folded & _CODE_POINT) == ord(" ")
+        is_repeat = is_space & np.roll(is_space, 1)
+        stops = np.flatnonzero(folded == (ord(" ") | _STOP))
+        stops = np.unique(stops - np.flatnonzero(is_repeat).searchsorted(stops, "right"))
+        folded = folded[~is_repeat]
+        codes = folded & _CODE_POINT
+        text, accented = (own.tobytes().decode("utf-32-le") for own in (_BARE[codes], codes))
         offsets = np.append(0, np.flatnonzero(folded == ord("\n")) + 1)
         flags = ((folded & flag) != 0 for flag in (_IN_WORD, _LETTER, _ALONE))
-        return cls(text, *flags, offsets)
+        return cls(text, accented, *flags, offsets, stops)
 
     def runs_on(self, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
         """Whether the word at each ``inner`` place goes on at the ``outer`` place next to it."""
@@ -80,8 +94,8 @@ class Folded:
         return np.diff(runs(self.in_word, self.alone)[0].searchsorted(self.offsets))
 
     def word_sets(self) -> list[set[str]]:
-        """The different folded words of each text."""
-        codes = np.frombuffer(self.text.encode("utf-32-le"), np.uint32)
+        """The different folded words of each text, with their accents."""
+        codes = np.frombuffer(self.accented.encode("utf-32-le"), np.uint32)
         space, breaks = np.uint32(ord(" ")), np.flatnonzero(self.alone | np.roll(self.alone, 1))
         spaced = np.insert(np.where(self.in_word, codes, space), breaks, space)
         text = spaced.tobytes().decode("utf-32-le")
@@ -90,18 +104,26 @@ class Folded:
 
 
 def fold(phrase: str) -> str:
-    """One word or phrase as it appears in folded text."""
-    return Folded.of([phrase]).text.strip()
+    """One word or phrase as it appears in folded text, with its accents."""
+    return Folded.of([phrase]).accented.strip()
 
 
 def _folded(character: str) -> int:
     if unicodedata.category(character) == "Cf" or 0x300 <= ord(character) <= 0x36F:
         return 0
     if not is_word_character(character):
-        return ord(_LETTER_OF.get(character, " "))
+        return ord(_LETTER_OF.get(character, " ")) | _STOP * (character in _STOPS)
     lower = character.lower()[0]
     letter = _LETTER_OF.get(character) or _LETTER_OF.get(lower, lower)
     return ord(letter) | _IN_WORD | _LETTER * character.isalpha() | _ALONE * stands_alone(character)
 
 
+def _bare(folded: str) -> int:
+    if not folded.islower():
+        return ord(folded)
+    named = _ADORNED.fullmatch(unicodedata.name(folded, ""))
+    return _folded(named[1] if named else unicodedata.normalize("NFD", folded)[0]) & _CODE_POINT
+
+
 _FOLDED = CharacterTable(_folded, np.uint32)
+_BARE = CharacterTable(_bare, np.uint32)

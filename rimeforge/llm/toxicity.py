@@ -34,12 +34,13 @@ THRESHOLD = 0.7
 _EVIDENCE_AT_EVEN_ODDS = 5
 _USUAL_WORDS = 1000
 _MAX_ENTRIES = 1_000_000
+# The automaton holds this much of an entry's end. The rest of a longer one is compared directly.
+_KEY_LENGTH = 256
 
 # A word or stem is tried as a term if this many toxic texts have it, and this share of all that do.
 _MIN_TOXIC_TEXTS = 3
 _MIN_TOXIC_SHARE = 0.6
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
-_MAX_TERM_LENGTH = 40
 
 # What fitting charges for each unit of a new term's weight, and for moving any weight, squared.
 _ADMISSION_PENALTY = 0.3
@@ -64,7 +65,9 @@ class Lexicon:
     """Terms with their weights, and the harmless phrases within which a term does not count.
 
     A term is a word or a phrase, and matches whole words. With a closing ``*`` it also matches
-    longer words that begin so. Of terms that fold alike, the last counts.
+    longer words that begin so. One without accents matches under any, but one with accents needs
+    them. Of terms that fold alike, the last counts. An exception does not reach across the end of
+    a sentence or clause, unless it has one itself.
     """
 
     weights: Mapping[str, float]
@@ -78,13 +81,15 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Maps a folded entry to its length and its numbers as a whole word and as a stem."""
+        """Gives each folded entry's length, allowed stops, and numbers as a word and as a stem."""
         automaton = ahocorasick.Automaton()
         for number, entry in enumerate([*self.weights, *self.exceptions]):
-            if key := fold(entry):
-                known = automaton.get(key, [len(key), -1, -1])
-                known[2 if entry.endswith("*") else 1] = number
-                automaton.add_word(key, known)
+            folded = Folded.of([entry])
+            if key := folded.text.strip()[-_KEY_LENGTH:]:
+                alike, spelling = automaton.get(key, {}), folded.accented.strip()
+                known = alike.setdefault(spelling, [len(spelling), len(folded.stops), -1, -1])
+                known[3 if entry.endswith("*") else 2] = number
+                automaton.add_word(key, alike)
         automaton.make_automaton()
         return automaton
 
@@ -97,9 +102,16 @@ class Lexicon:
 
     def _match(self, folded: Folded) -> tuple[np.ndarray, np.ndarray]:
         """For each hit, the number of its text and of its term. A mere number is no hit."""
-        matches = self._automaton.iter(folded.text) if len(self._automaton) else ()
-        found = np.array([(last + 1, *known) for last, known in matches], int).reshape(-1, 4)
-        ends, starts, entries = found[:, 0], found[:, 0] - found[:, 1], found[:, 2:]
+        matches = [
+            (last + 1, *known)
+            for last, alike in (self._automaton.iter(folded.text) if len(self._automaton) else ())
+            for spelling, known in alike.items()
+            if any(text.endswith(spelling, 0, last + 1) for text in (folded.text, folded.accented))
+        ]
+        found = np.array(matches, int).reshape(-1, 5)
+        ends, starts, entries = found[:, 0], found[:, 0] - found[:, 1], found[:, 3:]
+        is_cut = folded.stops.searchsorted(ends) - folded.stops.searchsorted(starts) > found[:, 2]
+        entries[is_cut[:, None] & (entries >= len(self.weights))] = -1
         entries[folded.runs_on(ends - 1, ends), 0] = -1
         entries[folded.runs_on(starts, starts - 1)] = -1
         spans = np.column_stack([starts, ends]).ravel()
@@ -146,7 +158,8 @@ def score_toxicity(
 
     ``terms`` lists the different terms found, in the lexicon's order. A score at the threshold is
     toxic. A null or empty text scores 0.007, like any without hits. A result depends on nothing
-    but the text, so repeated rows score alike; an empty table stays empty.
+    but the text, so repeated rows score alike; an empty table stays empty. A task needs about 30
+    bytes for each character of its longest text.
     """
     names = pa.array(lexicon.weights.keys(), pa.string())
     weights = np.array(list(lexicon.weights.values()), float)
@@ -181,17 +194,16 @@ def fit_lexicon(
     seed: Lexicon = ENGLISH,
     text: str = "text",
     max_labelled: int = 20_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
     """Extend and weigh ``seed`` by at most ``max_labelled`` rows of ``doc_id`` and ``label``.
 
-    Up to ``max_terms`` words and stems that mostly toxic texts use become candidates. The weights
-    are then those under which the scores best predict the labels, so a word that only keeps an
-    insult company gets none. Without usable labels of both kinds, the seed is returned as it is.
+    All words and stems that mostly toxic texts use become candidates. The weights are then those
+    under which the scores best predict the labels, so a word that only keeps an insult company
+    gets none. Without usable labels of both kinds, the seed is returned as it is.
     """
     sample = materialize(texts_of(docs, sample_labels(labels, max_labelled), text), "labelled")
     given = {(fold(term), term.endswith("*")) for term in seed.weights}
-    mined = _telling_terms(sample, max_terms)
+    mined = _telling_terms(sample)
     new = [term for term in mined if (term.removesuffix("*"), term.endswith("*")) not in given]
     candidates = Lexicon({**seed.weights, **dict.fromkeys(new, 0.0)}, seed.exceptions)
 
@@ -208,11 +220,11 @@ def fit_lexicon(
     if len(observed["label"].unique()) < 2:
         return seed
     weights = _likeliest_weights(observed, np.array(list(candidates.weights.values()), float))
-    fitted = zip(candidates.weights, weights.round(4).tolist())
+    fitted = zip(candidates.weights, weights.round(6).tolist())
     return Lexicon({term: weight for term, weight in fitted if weight}, seed.exceptions)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame) -> list[str]:
     """The folded words and stems that occur mostly in the sample's toxic texts."""
     words = map_batches(sample, _count_words, "word string, n_toxic bigint, n_clean bigint")
     totals = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean")]
@@ -231,8 +243,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .where((F.col("n_toxic") >= _MIN_TOXIC_TEXTS) & (share >= _MIN_TOXIC_SHARE))
         .where(~F.col("term").endswith("*") | (F.col("n_words") >= _MIN_TOXIC_TEXTS))
     )
-    best = terms.orderBy(F.desc(F.col("n_toxic") * share), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    # One more than a lexicon may hold, so that too many are refused and not cut off.
+    return [row.term for row in terms.select("term").orderBy("term").take(_MAX_ENTRIES + 1)]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +253,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = (own for part in pieces(batch["text"]) for own in _word_sets(part))
         for words, label in zip(sets, batch["label"].to_pylist()):
             (toxic if label else clean).update(words)
-        words = [word for word in clean.keys() | toxic.keys() if len(word) <= _MAX_TERM_LENGTH]
+        words = list(clean.keys() | toxic.keys())
         yield pa.record_batch(
             {
                 "word": pa.array(words, pa.string()),
@@ -275,6 +287,8 @@ def _likeliest_weights(observed: pa.Table, given: np.ndarray) -> np.ndarray:
         errors = sigmoid(per_text(ahead) - _EVIDENCE_AT_EVEN_ODDS) - is_toxic
         slope = per_term(errors) + _CHANGE_PENALTY * (ahead - given) + admission
         previous, weights = weights, np.maximum(ahead - slope / steepest, 0)
-        if np.allclose(previous, weights, rtol=0, atol=1e-4):
+        # Among very many terms each moves slowly, so the texts' evidence must have settled too.
+        changes = np.append(weights - previous, per_text(weights - previous))
+        if np.abs(changes).max(initial=0) <= 1e-4:
             return weights
         ahead = weights + step / (step + 3) * (weights - previous)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -11,9 +12,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rimeforge.llm import queries
+from rimeforge.llm.folding import fold
 from rimeforge.llm.tables import read_table
-from rimeforge.llm.toxicity import ENGLISH, Lexicon, drop_toxic, fit_lexicon, score_toxicity
-from tests.llm.support import assert_clashes_survive, column, documents, prose, with_clashes
+from rimeforge.llm.toxicity import (
+    ENGLISH,
+    Lexicon,
+    _telling_terms,
+    drop_toxic,
+    fit_lexicon,
+    score_toxicity,
+)
+from tests.llm.support import (
+    VOCABULARY,
+    assert_clashes_survive,
+    column,
+    documents,
+    prose,
+    with_clashes,
+)
 from tests.support import frame, plan_of, rows
 
 LABELS = "doc_id bigint, label int"
@@ -39,6 +55,12 @@ def hits(lexicon, text):
         ("shut...\n  up", "shut up"),
         ("scumbags", "scumbag*"),
         ("pond scum, you scum", "scum"),
+        ("You ídiot.", "idiot"),
+        ("You mörøn.", "moron"),
+        ("ɪᴅɪᴏᴛ", "idiot"),
+        ("You idiot. Proof is below.", "idiot"),
+        ("You are trash. Can you leave?", "trash"),
+        ("You are trash , can you leave?", "trash"),
     ],
 )
 def test_disguised_terms_are_found(text, term):
@@ -46,12 +68,56 @@ def test_disguised_terms_are_found(text, term):
 
 
 @pytest.mark.parametrize(
-    "text", ["oxymoron", "closer", "the Trash-Can", "trash bags", "knee jerk", "p0nd scum", ""]
+    "text",
+    ["oxymoron", "closer", "the Trash-Can", "trash bags", "knee jerk", "p0nd scum", ""]
+    + ["So... idiot-proof."],
 )
 def test_parts_of_words_and_exception_phrases_are_no_hits(text):
     assert hits(ENGLISH, text) == {}
 
 
+def test_a_term_with_accents_needs_them():
+    assert hits(Lexicon({"grób": 1, "grob": 1}), "GRÓ8, grob, grôb") == {"grób": 1, "grob": 3}
+
+
+def test_an_exception_may_have_a_stop_of_its_own():
+    assert hits(Lexicon({"jerk": 1}, ["Dr. Jerk"]), "Dr. Jerk, you jerk") == {"jerk": 1}
+
+
+def test_scores_are_those_of_counting_the_undisguised_words(spark):
+    chance = random.Random(3)
+    disguises = {"i": "1íіɪI", "o": "0öοᴏO", "s": "5ѕš", "t": "7ｔ", "a": "4аà", "e": "3еé"}
+    words = "idiot proof trash can pond scum stupid shut up moron oxymoron fine day".split()
+    texts = [[chance.choices(words, k=4) for _ in range(at % 7)] for at in range(200)]
+
+    def disguised(clauses):
+        plain = chance.choice([". ", ",", "\n"]).join(map(" ".join, clauses))
+        return "".join(chance.choice(letter + disguises.get(letter, "")) for letter in plain)
+
+    def score(clauses):
+        counts = Counter()
+        for clause in map(" ".join, clauses):
+            left = re.sub("idiot proof|trash can|pond scum", "excused", clause)
+            counts.update(re.findall(r"\b(idiot|trash|scum|stupid|shut up|moron)\b", left))
+        evidence = sum(ENGLISH.weights[term] * (1 + math.log(n)) for term, n in counts.items())
+        return 1 / (1 + math.exp(5 - evidence / math.sqrt(1 + 4 * len(clauses) / 1000)))
+
+    scored = score_toxicity(documents(spark, map(disguised, texts)))
+    assert column(scored, "score") == pytest.approx(list(map(score, texts)))
+
+
+def test_every_telling_term_is_learned_however_many_and_however_long(spark):
+    many = [f"{word}q" for word in VOCABULARY[:6000]]
+    insults = [*map(" ".join, batched(many, 20)), "grob" * 50_000]
+    texts = insults * 3 + ["a calm text"] * 10
+    labels = frame(spark, [(at, int(text in insults)) for at, text in enumerate(texts)], LABELS)
+    lexicon = fit_lexicon(documents(spark, texts), labels)
+    probes = documents(spark, [*insults, f"x{insults[-1][1:]}", "a calm text"])
+    assert column(score_toxicity(probes, lexicon), "toxic") == [True] * len(insults) + [False] * 2
+    mined = _telling_terms(documents(spark, texts).join(labels, "doc_id"))
+    assert set(map(fold, many)) <= set(mined)
+
+
 def test_a_mere_number_is_no_hit():
     assert hits(Lexicon({"toss": 1}), "7055 and 70s5") == {"toss": 1}
 
