@@ -3,7 +3,8 @@
 A list is a log of dated entries with ``list_name``, ``pattern``, ``action`` and ``dated_at``.
 
 - A pattern is a domain, which covers its subdomains, optionally with a path, which covers all
-  below it: ``example.com`` or ``example.com/forum``. Paths match by whole segments.
+  below it: ``example.com`` or ``example.com/forum``. Paths match by whole segments. A pattern with
+  a query, such as ``example.com/watch?v=1``, covers just that path, with at least those parameters.
 - The action is ``block``, ``allow`` or ``remove``. It holds from the entry's date until that of
   the list's next entry for the pattern.
 
@@ -15,6 +16,7 @@ cut into even slices, so a host with a third of all captures is no burden on any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimeforge.llm.urls import add_canonical
 from rimeforge.operators.joins import join_dimension
 from rimeforge.operators.ordering import last_before, next_value, with_windows
 from rimeforge.sources.scratch import materialize, materialize_measured
@@ -22,12 +24,8 @@ from rimeforge.sources.scratch import materialize, materialize_measured
 # Of entries with one list, pattern and date, that with the last of these actions counts.
 ACTIONS = ("remove", "allow", "block")
 
-# Scheme and user, which may be absent, then the host, a port, and the path up to query or fragment.
-_URL = (
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
-    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
-)
-
+_ADDRESS = r"^([^/?]*)([^?]*)\??(.*)"
+_PARTS = ("labels", "segments", "parameters")
 _RULE = ["pattern", "list_name"]
 _CAPTURE = ["url", "fetched_at"]
 _DECISION = ["list_name", "pattern", "action", "valid_from", "valid_until"]
@@ -40,18 +38,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     Entries with a null, an unknown action or no host are ignored. Repeated entries count once; on
     equal dates, block prevails over allow, and both over remove.
     """
-    labels, segments = _labels_and_segments(F.col("pattern"))
     precedence = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     changes = (
-        entries.withColumn("pattern", _pattern(labels, segments))
-        .select(*_RULE, "action", "dated_at")
+        entries.select(*_RULE, "action", "dated_at")
         .dropna()
-        .where((precedence > 0) & F.col("pattern").rlike("^[^/]"))
+        .where(precedence > 0)
+        .transform(add_canonical, "pattern", "pattern")
         .groupBy(*_RULE, F.col("dated_at").alias("valid_from"))
         .agg(F.max_by("action", precedence).alias("action"))
     )
     ended = with_windows(
-        materialize(changes, "list-changes"),
+        materialize(changes, "list-changes").where(F.col("pattern").rlike("^[^/?]")),
         _RULE,
         ["valid_from"],
         valid_until=next_value(F.col("valid_from")),
@@ -64,19 +61,19 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     The ``decided_by`` struct is a row of ``validity_intervals``, or null if none covered the
     capture at its time. Of several, the one with the longer domain decides, then that with the
-    longer path, then a block, then the list with the last name.
+    longer path, then that with more parameters, then a block, then the list with the last name.
 
-    Schemes, users, ports, queries and fragments play no part, and hosts are compared in lower case.
+    Captures and patterns are compared in the canonical form of ``urls``, however they are spelled.
     A capture with a null url or time, or with no host, matches nothing and is not blocked. Repeated
     rows are judged alike, and an empty table stays empty. A URL of any length gives only as many
     probes as the deepest pattern calls for.
     """
-    depths = F.struct(*(F.max(F.size(part)) for part in _labels_and_segments(F.col("pattern"))))
+    depths = F.struct(*(F.max(F.size(part)) for part in _parts(F.col("pattern"))[:2]))
     intervals, deepest = materialize_measured(validity_intervals(entries), "intervals", depths)
     probes = _probes(captures, intervals, *(depth or 0 for depth in deepest))
 
-    labels, segments = _labels_and_segments(F.col("pattern"))
-    weight = F.struct(F.size(labels), F.size(segments), F.col("action") == "block", "list_name")
+    sizes = map(F.size, _parts(F.col("pattern")))
+    weight = F.struct(*sizes, F.col("action") == "block", "list_name")
     decisions = (
         _as_of(probes, intervals)
         .groupBy(*_CAPTURE)
@@ -94,26 +91,45 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _probes(captures: DataFrame, intervals: DataFrame, n_labels: int, n_segments: int) -> DataFrame:
     """Each different capture with every list and pattern that has ever covered it."""
-    labels, segments = F.col("labels"), F.col("segments")
+    labels, segments, parameters = map(F.col, _PARTS)
     domains = F.transform(
         F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(n_labels, 1)))),
         lambda n: F.slice(labels, -n, n),
     )
-    paths = F.transform(
+    folders = F.transform(
         F.sequence(F.lit(0), F.least(F.size(segments), F.lit(n_segments))),
-        lambda n: F.slice(segments, 1, n),
+        lambda n: _handle(F.col("domain"), F.slice(segments, 1, n), F.lit(None)),
     )
+    pages = F.transform(parameters, lambda parameter: _handle(F.col("domain"), segments, parameter))
+    addresses = add_canonical(captures.select(*_CAPTURE).dropna().distinct(), "url", "address")
     covering = (
-        captures.select(*_CAPTURE)
-        .dropna()
-        .distinct()
-        .withColumns(dict(zip(("labels", "segments"), _labels_and_segments(F.col("url")))))
-        .select(*_CAPTURE, "segments", F.explode(domains).alias("domain"))
-        .select(*_CAPTURE, "domain", F.explode(paths).alias("path"))
-        .select(*_CAPTURE, _pattern(F.col("domain"), F.col("path")).alias("pattern"))
+        materialize(addresses, "addresses")
+        .withColumns(dict(zip(_PARTS, _parts(F.col("address")))))
+        .withColumn("domain", F.explode(domains))
+        .select(*_CAPTURE, "parameters", F.explode(F.concat(folders, pages)).alias("handle"))
+    )
+    lacking = F.array_except(_parts(F.col("pattern"))[2], parameters)
+    probes = join_dimension(covering, _rules(intervals), "handle").where(F.size(lacking) == 0)
+    return materialize(probes.select(*_CAPTURE, *_RULE), "probes")
+
+
+def _rules(intervals: DataFrame) -> DataFrame:
+    """Each list and pattern with the ``handle`` by which captures find it.
+
+    That of a pattern with a query names the parameter which the fewest other patterns share, so a
+    million listed videos under one path are no hot key.
+    """
+    labels, segments, parameters = _parts(F.col("pattern"))
+    rules = intervals.select(*_RULE).distinct().withColumn("parameter", F.explode_outer(parameters))
+    rules = rules.select(*_RULE, _handle(labels, segments, F.col("parameter")).alias("handle"))
+    rules, has_choice = materialize(rules, "rules"), F.size(parameters) > 1
+    options = rules.where(has_choice)
+    rarest = (
+        join_dimension(options, options.groupBy("handle").count(), "handle")
+        .groupBy(*_RULE)
+        .agg(F.min_by("handle", F.struct("count", "handle")).alias("handle"))
     )
-    rules = materialize(intervals.select(*_RULE).distinct(), "rules")
-    return materialize(join_dimension(covering, rules, "pattern"), "probes")
+    return materialize(rules.where(~has_choice).union(rarest), "rules")
 
 
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -130,11 +146,12 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     return covered.select(*_CAPTURE, *_RULE, "last.*")
 
 
-def _labels_and_segments(url: Column) -> tuple[Column, Column]:
-    """The labels of a URL's host and the non-empty segments of its path."""
-    host = F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("*."))
-    return F.split(host, r"\."), F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+def _parts(address: Column) -> tuple[Column, Column, Column]:
+    """The labels of a canonical address's host, the segments of its path, and its parameters."""
+    host, path, query = (F.regexp_extract(address, _ADDRESS, group) for group in (1, 2, 3))
+    segments, parameters = (F.split(path, "/"), F.split(query, "&"))
+    return F.split(host, r"\."), F.array_remove(segments, ""), F.array_remove(parameters, "")
 
 
-def _pattern(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.array_join(labels, "."), segments)
+def _handle(labels: Column, segments: Column, parameter: Column) -> Column:
+    return F.concat_ws("?", F.concat_ws("/", F.array_join(labels, "."), segments), parameter)

@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 from rimeforge.llm.url_filters import ACTIONS, judge_captures, validity_intervals
+from rimeforge.llm.urls import add_canonical, canonical
 from tests.llm.support import assert_clashes_survive, column, with_clashes
 from tests.support import frame, rows
 
@@ -67,6 +68,32 @@ def test_boundaries_odd_urls_and_other_columns(spark):
     assert_clashes_survive(judged, "pattern", "action")
 
 
+def test_no_spelling_escapes_a_block_and_a_query_blocks_only_its_page(spark):
+    patterns = ["a.example/forum", "bücher.example", "bad.example", "192.0.2.1", "c.example/für"]
+    patterns += ["v.example/watch?v=1", "v.example/list?kind=a&id=1", "v.example/list?kind=a&id=2"]
+    blocked = """a.example/%66orum/x a.example/./forum a.example/x/../forum a.example/x/%2E./forum
+        xn--bcher-kva.example BÜCHER.example bad.example\\x bad.example\\@good.example b%61d。example
+        3221225985 0xc0.0.02.1 c.example/f%c3%bcr v.example/watch?t=5&v=%31#top
+        m.v.example/list/?id=2&kind=a""".split()
+    passed = """a.example/forum/../x a.example/forum%2Fx bucher.example v.example/watch?v=2
+        v.example/watch v.example/watch/x?v=1 v.example/list?id=1 v.example/list?kind=a""".split()
+    judged = judge_captures(
+        captures(spark, [(f"http://{url}", 1) for url in blocked + passed]),
+        entries(spark, [("x", pattern, "block", 0) for pattern in patterns]),
+    )
+    assert column(judged, "blocked", "page_id") == [True] * len(blocked) + [False] * len(passed)
+
+
+def test_plain_and_other_addresses_get_one_form_that_stays(spark):
+    chance = random.Random(2)
+    parts = [*"aaab1././//?=&-~%\\:@#A é\n", "0x", "%2f", "a.b", "?a=b", "..", "[::1]"]
+    urls = ["".join(chance.choices(parts, k=chance.randrange(8))) for _ in range(5000)]
+    urls += [f"https://{url}" for url in urls]
+    found = rows(add_canonical(frame(spark, zip(urls), "url string"), "url", "address"))
+    assert [row for row in found if row[1] != canonical(row[0])] == []
+    assert [address for _, address in found if address != canonical(address)] == []
+
+
 def test_a_hot_host_with_a_long_history_matches_a_replay(spark, as_if_large):
     chance = random.Random(1)
     hosts = ["hot.example"] * 4 + ["m.hot.example", "example", "b.example"]
