@@ -38,7 +38,7 @@ def report_classes(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> Da
     """Each ``id`` with its ``n_rows``, its ``n_links`` and the ``least`` id that links lead to.
 
     ``distinct`` holds the ``originals`` of ``rows``, and ``links`` what tiles found among those.
-    A row without a fingerprint is linked with nothing.
+    A row without a fingerprint is linked with nothing. ``n_links`` is as complete as ``links`` is.
     """
     classes = least_members(links.select("id", "least")).toDF("id", "least")
     totals = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -12,6 +12,7 @@ target, for all links or for the weakest, it shortens the prefix and verifies th
 only then.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from rimeforge.llm.arrays import list_array, matrix_of, owners, scramble
 from rimeforge.llm.copies import one_per_id, originals, report_classes
 from rimeforge.llm.tasks import add_columns, map_batches, pieces, whole_text
-from rimeforge.llm.tiles import compare_in_buckets
+from rimeforge.llm.tiles import compare_in_buckets, connect_in_buckets
 from rimeforge.llm.words import Words
 from rimeforge.operators.joins import join_dimension
-from rimeforge.sources.scratch import materialize, materialize_measured
+from rimeforge.sources.scratch import discard, materialize, materialize_measured
 
 DEPTH = 8
 
@@ -47,15 +48,18 @@ def jaccard_join(
     recall: float = 0.9999,
     n_trees: int = 32,
     text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose whole texts have a Jaccard similarity of ``threshold`` or more.
 
     Texts are compared as sets of runs of ``width`` words, without regard to case or punctuation.
-    No link is false. ``recall`` is the share of links to be found, of the weakest ones too, as far
-    as a prefix of one value allows; low thresholds call for more trees. Returns one row per
+    No link is false. ``recall`` is the share of links to be found, of the weakest ones too. Trees
+    are added to ``n_trees`` if even a prefix of one value would miss it. Returns one row per
     ``doc_id``:
 
-    - ``n_links``: the other documents that it is linked with, exact copies included;
+    - ``n_links``: the other documents that it is linked with, exact copies included. Counting them
+      in a group of different near copies takes the square of its size. Without ``count_links``
+      this column is left out, and the same classes are found at a cost that follows the size;
     - ``class_id``: the least id that links lead to, its own included;
     - ``kept``: whether it is the one that stands for its class;
     - ``n_rows``: the rows that have this id.
@@ -63,10 +67,13 @@ def jaccard_join(
     A text shorter than ``width`` is one run, so it is linked only with the same words. All texts
     that are null, empty or without words are copies of each other. Rows without an id are left out.
     Rows with one id are one document; if their texts differ, the least fingerprint decides. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A task needs about 40 bytes for
+    each character of its longest text.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and width > 0 and n_trees > 0):
         raise ValueError("threshold and recall must be shares, width and n_trees positive")
+    if match_chance(threshold, 1, n_trees) < recall:
+        n_trees = math.ceil(math.log1p(-recall) / math.log1p(-threshold))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text(text).alias("text"))
     texts = texts.withColumn("checksum", F.xxhash64("text"))
     sign = partial(_signatures, width=width, n_trees=n_trees)
@@ -82,15 +89,21 @@ def jaccard_join(
         node = F.xxhash64("tree", F.shiftrightunsigned("path", 8 * (DEPTH - depth)))
         members = forest.where(F.col("matched") >= depth).select(node.alias("bucket"), "id")
         verify = partial(_verify, threshold=threshold, width=width, depths=(depth, searched))
-        found.append(compare_in_buckets(members, items, verify))
+        if count_links:
+            found.append(compare_in_buckets(members, items, verify))
+        else:
+            at_any_depth = partial(verify, depths=(0, DEPTH + 1))
+            found.append(connect_in_buckets(members, items, verify, at_any_depth))
         links = reduce(DataFrame.union, found)
         wanted = _prefix_for_recall(links, depth, threshold, recall, n_trees)
         searched, depth = depth, max(wanted, shortest)
+    discard(items)
+    discard(forest)
 
     return report_classes(rows, distinct, links).select(
         F.col("id").alias("doc_id"),
         F.col("least").alias("class_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
         (F.col("id") == F.col("least")).alias("kept"),
         "n_rows",
     )
@@ -101,7 +114,8 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", **options) -> Data
 
     One row stays of each class, that with the least id. Rows without an id all stay.
     """
-    classes = jaccard_join(docs, text=text, **options).where("NOT kept OR n_rows > 1")
+    classes = jaccard_join(docs, text=text, count_links=False, **options)
+    classes = classes.where("NOT kept OR n_rows > 1")
     special, n_repeated = materialize_measured(
         classes.select("doc_id", "kept"), "duplicates", F.count_if("kept")
     )

@@ -11,23 +11,25 @@ such a bucket. So each pair that shares a bucket meets exactly once, and most it
 
 A tile returns one row per linked item, with a count of its links and a pointer that keeps it
 connected. Counting the links among ``n`` different near copies takes ``n * n`` comparisons in any
-case, but here they are matrix products, spread evenly over tiles of bounded size.
+case, but here they are matrix products, spread evenly over tiles of bounded size. Where only the
+classes are wanted, ``connect_in_buckets`` avoids them.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeforge.llm.tasks import map_batches
-from rimeforge.operators.graphs import least_reachable
+from rimeforge.operators.graphs import least_members, least_reachable
 from rimeforge.operators.joins import join_dimension
 from rimeforge.settings import shuffle_partitions
-from rimeforge.sources.scratch import materialize
+from rimeforge.sources.scratch import discard, materialize, materialize_measured
 
 # From two batches of items, the similarity of each pair that is a link, and NaN for the others.
 Similarities = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
@@ -36,6 +38,8 @@ LINKS = "id bigint, n_links bigint, n_partners bigint, weakest double, least big
 
 _TILE = ["host_home", "host_block", "guest_home", "guest_block"]
 _GUESTS_AT_A_TIME = 1024
+_BLOCKS_PER_TASK = 32
+_N_ENVOYS = 32
 
 
 def compare_in_buckets(
@@ -52,13 +56,49 @@ def compare_in_buckets(
     similarity, and ``least`` the least id that the tile's links lead to.
     """
     shared = _shared_buckets(members)
-    homes = _homes(shared, items)
-    routed = items.drop("load").join(_routes(shared, homes), "id")
-    payload = [name for name in items.columns if name != "load"]
+    homes = _homes(_chosen_homes(shared, items))
+    return _compare(_seats(_routes(shared, homes)), items, similarities)
+
+
+def connect_in_buckets(
+    members: DataFrame, items: DataFrame, similarities: Similarities, any_links: Similarities
+) -> DataFrame:
+    """Enough of the links of ``compare_in_buckets`` to connect whatever all of them connect.
+
+    The items of a split home first meet a few of their number, by ``any_links``. A class that this
+    makes too large for a block becomes a *settled* home, whose items need not meet each other. So a
+    group of near copies costs its size, and not its square. All other pairs are compared as usual.
+    """
+    shared = _shared_buckets(members)
+    chosen = _chosen_homes(shared, items)
+    homes = _homes(chosen)
+    split = homes.where("home.n_blocks > 1")
+    if split.isEmpty():
+        return _compare(_seats(_routes(shared, homes)), items, similarities)
+    stars = _compare(_seats_around_envoys(shared, split), items, any_links)
+
+    classes = least_members(stars.select("id", "least")).toDF("id", "least")
+    classes = materialize(chosen.join(classes, "id"), "classes")
+    large = classes.groupBy("least").agg(F.sum("load").alias("load")).where("load > 1")
+    settled = join_dimension(classes, large.select("least"), "least", "left_semi", ["id"])
+    name = F.coalesce(F.when(F.col("is_settled"), F.xxhash64("least", F.lit("class"))), "name")
+    chosen = (
+        chosen.join(settled.select("id", "least"), "id", "left")
+        .withColumn("is_settled", F.isnotnull("least"))
+        .withColumn("name", name)
+    )
+    homes = _homes(materialize(chosen, "homes"))
+    return stars.union(_compare(_seats(_routes(shared, homes)), items, similarities))
+
+
+def _compare(seats: DataFrame, items: DataFrame, similarities: Similarities) -> DataFrame:
+    """Send each item to its seats, in as many tasks as their load calls for, and store the links."""
+    seats, load = materialize_measured(seats, "seats", F.sum("load"))
+    n_tasks = max(shuffle_partitions(items.sparkSession), math.ceil((load or 0) / _BLOCKS_PER_TASK))
     tiled = (
-        _to_tiles(routed)
-        .select(*_TILE, "is_guest", *payload)
-        .repartition(shuffle_partitions(items.sparkSession), *_TILE)
+        items.drop("load")
+        .join(seats.drop("load"), "id")
+        .repartition(n_tasks, *_TILE)
         .sortWithinPartitions(*_TILE, "is_guest", "id")
     )
 
@@ -68,7 +108,9 @@ def compare_in_buckets(
                 {name: np.concatenate([own[name] for own in found]) for name in found[0]}
             )
 
-    return materialize(map_batches(tiled, compare, LINKS), "links")
+    links = materialize(map_batches(tiled, compare, LINKS), "links")
+    discard(seats)
+    return links
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -80,58 +122,99 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(join_dimension(members, crowded, "bucket", spread_by=["id"]), "members")
 
 
-def _homes(shared: DataFrame, items: DataFrame) -> DataFrame:
-    """For each ``id``, its ``home``: a struct of that home's ``name`` and ``n_blocks``."""
-    chosen = shared.groupBy("id").agg(F.min("home").alias("name"))
-    chosen = materialize(chosen.join(items.select("id", "load"), "id"), "homes")
+def _chosen_homes(shared: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``id``, its ``load`` and the ``name`` of its home."""
+    chosen = shared.groupBy("id").agg(F.min("home").alias("name"), F.lit(False).alias("is_settled"))
+    return materialize(chosen.join(items.select("id", "load"), "id"), "homes")
+
+
+def _homes(chosen: DataFrame) -> DataFrame:
+    """For each ``id``, its ``home``: a struct of ``name``, ``n_blocks`` and ``is_settled``."""
     sizes = chosen.groupBy("name").agg(F.ceil(F.sum("load")).alias("n_blocks"))
-    sized = join_dimension(chosen, sizes.where("n_blocks > 1"), "name", "left", ["id"])
-    home = F.struct("name", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"))
-    return materialize(sized.select("id", home.alias("home")), "homes")
+    sizes = materialize(sizes.where("n_blocks > 1"), "split-homes")
+    sized = join_dimension(chosen, sizes, "name", "left", ["id"])
+    home = F.struct("name", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"), "is_settled")
+    return materialize(sized.select("id", "load", home.alias("home")), "homes")
 
 
 def _routes(shared: DataFrame, homes: DataFrame) -> DataFrame:
-    """For each ``id``, its ``home`` and the ``neighbours``: all homes met in its buckets."""
-    met = shared.select("bucket", "id").join(homes, "id").groupBy("bucket")
-    mixed = met.agg(F.collect_set("home").alias("met")).where(F.size("met") > 1)
-    bordering = join_dimension(shared, materialize(mixed, "borders"), "bucket", spread_by=["id"])
-    others = bordering.groupBy("id").agg(F.flatten(F.collect_set("met")).alias("met"))
-    neighbours = F.coalesce(F.array_distinct("met"), F.array("home"))
-    return homes.join(others, "id", "left").select("id", "home", neighbours.alias("neighbours"))
+    """Each row of ``homes`` with each ``neighbour``: its own home, and all met in its buckets."""
+    placed = shared.select("bucket", "id").join(homes.select("id", "home"), "id")
+    met = materialize(placed.selectExpr("bucket", "home AS neighbour").distinct(), "borders")
+    mixed = met.groupBy("bucket").count().where("count > 1").select("bucket")
+    borders = materialize(join_dimension(met, mixed, "bucket", "left_semi"), "borders")
+    bordering = join_dimension(shared.select("bucket", "id"), borders, "bucket", spread_by=["id"])
+    others = homes.join(bordering.select("id", "neighbour").distinct(), "id", "left")
+    return others.withColumn("neighbour", F.coalesce("neighbour", "home"))
 
 
-def _to_tiles(routed: DataFrame) -> DataFrame:
+def _seats(routes: DataFrame) -> DataFrame:
     """One row for each tile that an item takes part in.
 
     A home of one block is small, so its guests join the hosts' own tile. The blocks of a split home
-    get a tile with each block that they visit, and the hosts are repeated for it.
+    get a tile with each block that they visit, and the hosts are repeated for it. Split homes come
+    first, so that a small neighbour visits them, and not all of them the neighbour.
     """
 
     def block(home: str, number: Column) -> Column:
-        is_split = F.col(f"{home}.n_blocks") > 1
-        return F.struct(f"{home}.name", number.alias("number"), is_split.alias("is_split"))
+        is_whole = (F.col(f"{home}.n_blocks") == 1).alias("is_whole")
+        return F.struct(is_whole, f"{home}.name", number.alias("number"), f"{home}.is_settled")
 
-    own = block("home", F.pmod(F.hash("id"), F.col("home.n_blocks")))
-    other = block("neighbour", F.col("number"))
+    own, other = block("home", _own_block()), block("neighbour", F.col("number"))
     host, guest = F.least(own, other), F.greatest(own, other)
-    visiting = F.when(guest["is_split"], guest).otherwise(host)
+    visiting = F.when(guest["is_whole"], host).otherwise(guest)
     tile = [side[part] for side in (host, visiting) for part in ("name", "number")]
+    stays = F.col("home.is_settled") & (F.col("home") == F.col("neighbour"))
+    numbers = F.when(stays, F.array(_own_block())).otherwise(_all_blocks("neighbour"))
     return (
-        routed.withColumn("neighbour", F.explode("neighbours"))
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("neighbour.n_blocks") - 1)))
-        .where((own >= other) | other["is_split"])
-        .withColumns({**dict(zip(_TILE, tile)), "is_guest": own > other})
+        routes.withColumn("number", F.explode(numbers))
+        .where((own >= other) | ~other["is_whole"])
+        .select("id", "load", *_seat(tile, own > other, (own == other) & ~own["is_settled"]))
     )
 
 
+def _seats_around_envoys(shared: DataFrame, split: DataFrame) -> DataFrame:
+    """A few *envoys* of each home host all its blocks, and visit the envoys of its neighbours."""
+    lot = Window.partitionBy("home.name").orderBy(F.xxhash64("id", F.lit("envoy")))
+    # Spark keeps each task's first rows of a home before it shuffles them.
+    firsts = split.withColumn("turn", F.row_number().over(lot)).where(F.col("turn") <= _N_ENVOYS)
+    firsts = firsts.withColumn("ahead", F.sum("load").over(lot) - F.col("load"))
+    envoys = materialize(firsts.where("ahead < 1").select(*split.columns), "envoys")
+    abroad = _routes(shared, split).where("home != neighbour").join(envoys, "id", "left_semi")
+
+    def seated(rows: DataFrame, home: str, number: Column, is_guest: bool) -> DataFrame:
+        tile = [F.col(f"{home}.name"), number.cast("bigint")] * 2
+        return rows.select("id", "load", *_seat(tile, F.lit(is_guest), F.lit(False)))
+
+    hosts = envoys.withColumn("number", F.explode(_all_blocks("home")))
+    return (
+        seated(hosts, "home", F.col("number"), is_guest=False)
+        .union(seated(split, "home", _own_block(), is_guest=True))
+        .union(seated(abroad, "neighbour", F.lit(0), is_guest=True))
+    )
+
+
+def _own_block() -> Column:
+    return F.pmod(F.hash("id"), F.col("home.n_blocks"))
+
+
+def _all_blocks(home: str) -> Column:
+    return F.sequence(F.lit(0), F.col(f"{home}.n_blocks") - 1)
+
+
+def _seat(tile: list[Column], is_guest: Column, meets_hosts: Column) -> list[Column]:
+    names = [*_TILE, "is_guest", "meets_hosts"]
+    return [column.alias(name) for column, name in zip([*tile, is_guest, meets_hosts], names)]
+
+
 def _links_of_tiles(
     batches: Iterator[pa.RecordBatch], similarities: Similarities
 ) -> Iterator[dict]:
     """Hold each tile's hosts, which come first, and let its guests pass by."""
-    for (*tile, is_guest), parts in groupby(_runs_of_one_role(batches), itemgetter(0)):
+    for (*_, is_guest), parts in groupby(_runs_of_one_role(batches), itemgetter(0)):
         if not is_guest:
             hosts = pa.concat_batches([rows for _, rows in parts])
-            if tile[:2] == tile[2:] and len(hosts) > 1:
+            if len(hosts) > 1 and hosts["meets_hosts"][0].as_py():
                 among_hosts = similarities(hosts, hosts)
                 among_hosts[np.tri(len(hosts), dtype=bool)] = np.nan
                 yield _summary(hosts, hosts, among_hosts)

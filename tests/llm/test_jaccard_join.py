@@ -8,7 +8,7 @@ import pytest
 from rimeforge.llm import queries
 from rimeforge.llm.jaccard_join import _prefix_for_recall, drop_near_duplicates, jaccard_join
 from rimeforge.llm.tables import read_table
-from rimeforge.llm.tiles import compare_in_buckets
+from rimeforge.llm.tiles import compare_in_buckets, connect_in_buckets
 from tests.llm.support import (
     assert_clashes_survive,
     classes_by_walking,
@@ -17,7 +17,7 @@ from tests.llm.support import (
     prose,
     with_clashes,
 )
-from tests.support import frame, rows
+from tests.support import frame, rows, work_of
 
 RESULT = ("doc_id", "n_links", "class_id")
 
@@ -48,8 +48,35 @@ def test_hot_groups_a_chain_and_a_shared_passage(spark, as_if_large):
     texts = [f"{base} {prose(chance, 2)}" for _ in range(900)] + [prose(chance, 30)] * 600 + chain
     texts += [f"{passage} {prose(chance, 20)}" for _ in range(100)]
     chance.shuffle(texts)
-    joined = jaccard_join(documents(spark, texts).repartition(5))
-    assert rows(joined, *RESULT) == by_all_pairs(enumerate(texts))
+    docs, expected = documents(spark, texts).repartition(5), by_all_pairs(enumerate(texts))
+    assert rows(jaccard_join(docs), *RESULT) == expected
+    classes = jaccard_join(docs, count_links=False)
+    assert rows(classes, "doc_id", "class_id") == [row[::2] for row in expected]
+
+
+def test_trees_are_added_where_no_prefix_is_short_enough(spark):
+    chance = random.Random(5)
+    texts = [f"{own} {prose(chance, 40)}" for own in [prose(chance, 24) for _ in range(50)] * 2]
+    joined = jaccard_join(documents(spark, texts), 0.15, n_trees=2)
+    assert rows(joined, *RESULT) == by_all_pairs(enumerate(texts), 0.15)
+
+
+def test_connecting_twice_the_group_shuffles_twice_as_much_and_loses_no_straggler(spark):
+    def similarities(hosts, guests):
+        # Positive ids are all alike, and each negative one is like the two next to it or like 77.
+        a, b = np.ix_(hosts["id"], guests["id"])
+        return np.where((a > 0) & (b > 0) | (abs(a - b) == 1) | (a * b == -77), 1.0, np.nan)
+
+    def connect(n):
+        ids = [-20, -3, -2, -1, *range(1, n)]
+        listed = frame(spark, [(one, random.randbytes(2000)) for one in ids], "id long, x binary")
+        items = listed.selectExpr("*", "1L AS copies", "0.02D AS load")
+        members = listed.selectExpr("0L AS bucket", "id")
+        links = rows(connect_in_buckets(members, items, similarities, similarities), "id", "least")
+        assert [least for *_, least in classes_by_walking(ids, links)] == [-20, *[-3] * (n + 2)]
+
+    once, twice = (work_of(spark, lambda: connect(n)).bytes_shuffled for n in (1000, 2000))
+    assert twice < 2.2 * once
 
 
 def test_prefixes_shorten_until_the_target_recall_is_met(spark):
