@@ -17,7 +17,8 @@ import numpy as np
 from rimeforge.llm.arrays import unit_rows
 
 _AXES = 64
-_ITERATIONS = 20
+# A rotation has settled when a round brings the points closer to the corners by a smaller share.
+_SETTLED = 1e-4
 _MAX_TABLES = 64
 _N_TRIAL_PAIRS = 8192
 # A table has about 2 to this power slots per vector, so that few vectors meet in it by chance.
@@ -83,10 +84,12 @@ def fit_index(sample: np.ndarray, n_vectors: int, threshold: float, recall: floa
 def learn_rotation(points: np.ndarray, chance: np.random.Generator) -> np.ndarray:
     """From a random start, take in turn the nearest corners and the rotation that fits them."""
     rotation = np.linalg.qr(chance.standard_normal((points.shape[1],) * 2, points.dtype))[0]
-    for _ in range(_ITERATIONS):
-        left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation))
-        rotation = left @ right
-    return rotation
+    fit = 0
+    while True:
+        left, strengths, right = np.linalg.svd(points.T @ np.sign(points @ rotation))
+        rotation, earlier_fit, fit = left @ right, fit, strengths.sum()
+        if fit - earlier_fit <= _SETTLED * fit:
+            return rotation
 
 
 def _trial_pairs(

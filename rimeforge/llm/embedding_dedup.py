@@ -3,6 +3,10 @@
 Every vector is coded and entered in the Hamming tables of ``binary_codes``. Those that meet in a
 bucket are compared by their whole codes, and the near ones are reranked by the cosine of the
 original vectors, in double precision.
+
+One index serves vectors of all lengths. It codes a *sketch* of fixed width: a shorter vector is
+padded with zeros, and a longer one is folded with random signs, which about keeps its angles. The
+length is part of every bucket's key, so only vectors of one length meet.
 """
 
 from collections.abc import Iterator
@@ -12,15 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeforge.llm.arrays import list_array, matrix_of, unit_rows
+from rimeforge.llm.arrays import list_array, matrix_of, scramble, unit_rows
 from rimeforge.llm.binary_codes import fit_index
 from rimeforge.llm.copies import one_per_id, originals, report_classes
-from rimeforge.llm.tasks import map_batches
+from rimeforge.llm.tasks import add_columns, map_batches, no_rows
 from rimeforge.llm.tiles import LINKS, compare_in_buckets
-from rimeforge.sources.scratch import materialize
+from rimeforge.sources.scratch import materialize, materialize_measured
 
-# A block of a tile holds at most about this many vectors.
+# A block of a tile holds at most about this many vectors, or components.
 _BLOCK_VECTORS = 512
+_BLOCK_COMPONENTS = 2**21
+# Sketches are as wide as the longest sampled vector, within these bounds.
+_MIN_WIDTH, _MAX_WIDTH = 64, 1024
 _VECTORS_AT_A_TIME = 1024
 
 
@@ -43,23 +50,21 @@ def link_embeddings(
     - ``kept``: whether it is the one that stands for its component.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null in
-    ``within``, is linked with nothing. Vectors of each length get an index of their own. Rows
-    without an id are left out. Rows with one id are one vector; if they differ, the least
-    fingerprint decides. Other columns are ignored, and an empty table gives an empty result.
+    ``within``, is linked with nothing. Vectors may have any length, and are linked only with those
+    of the same. Rows without an id are left out. Rows with one id are one vector; if they differ,
+    the least fingerprint decides. Other columns are ignored; an empty table gives an empty result.
     """
     if not (0 < threshold < 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     rows = one_per_id(_fingerprinted(vectors, vector, within))
-    distinct = originals(rows).withColumn("load", F.lit(1 / _BLOCK_VECTORS))
-    distinct = materialize(distinct, "originals")
-
-    links = vectors.sparkSession.range(0).select(F.from_json(F.lit("{}"), LINKS).alias("none"))
-    links = links.select("none.*")
-    lengths = distinct.groupBy(F.size("vector")).count().where("count > 1")
-    for length, n_vectors in lengths.collect():
-        items = distinct.where(F.size("vector") == length).drop("fingerprint", "n_rows")
-        links = links.union(_links(items, n_vectors, threshold, recall, n_sampled))
-
+    share = F.least(F.size("vector") / _BLOCK_COMPONENTS, F.lit(1))
+    distinct = originals(rows).withColumn("load", F.greatest(share, F.lit(1 / _BLOCK_VECTORS)))
+    distinct, n_vectors = materialize_measured(distinct, "originals", F.count("*"))
+    if n_vectors > 1:
+        items = distinct.drop("fingerprint", "n_rows")
+        links = _links(items, n_vectors, threshold, recall, n_sampled)
+    else:
+        links = no_rows(vectors.sparkSession, LINKS)
     return report_classes(rows, distinct, links).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -74,7 +79,7 @@ def _fingerprinted(vectors: DataFrame, vector: str, within: str | None) -> DataF
     named = vectors.select(
         F.col("vec_id").cast("bigint").alias("id"),
         F.col(vector).alias("vector"),
-        scope.alias("scope"),
+        F.concat(F.size(vector).cast("string"), F.lit(" "), scope).alias("scope"),
     )
     # Spark orders NaN above infinity, so the extremes tell whether all components are finite.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
@@ -91,9 +96,9 @@ def _fingerprinted(vectors: DataFrame, vector: str, within: str | None) -> DataF
 def _links(
     items: DataFrame, n_vectors: int, threshold: float, recall: float, n_sampled: int
 ) -> DataFrame:
-    """The rows of ``tiles.LINKS`` among different vectors of one length."""
-    sample = items.orderBy(F.xxhash64("id")).limit(n_sampled).select("vector").toArrow()
-    fitted = fit_index(_units(sample["vector"].combine_chunks()), n_vectors, threshold, recall)
+    """The rows of ``tiles.LINKS`` among different vectors."""
+    sample = _sampled_sketches(items, n_sampled)
+    fitted, width = fit_index(sample, n_vectors, threshold, recall), sample.shape[1]
     shared = items.sparkSession.sparkContext.broadcast(fitted)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,17 +106,22 @@ def _links(
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_AT_A_TIME):
                 part = batch.slice(start, _VECTORS_AT_A_TIME)
-                keys = index.keys(index.bits(_units(part["vector"])))
+                keys = index.keys(index.bits(_sketches(part["vector"], width)))
                 yield part.select(["id", "scope"]).append_column("keys", list_array(keys))
 
     def rerank(hosts: pa.RecordBatch, guests: pa.RecordBatch) -> np.ndarray:
         index = shared.value
-        left, right = _units(hosts["vector"]), _units(guests["vector"])
         scopes = pa.concat_arrays([hosts["scope"], guests["scope"]]).dictionary_encode().indices
-        is_candidate = np.equal.outer(*np.split(scopes.to_numpy(), [len(hosts)]))
-        is_candidate &= index.are_near(index.bits(left), index.bits(right))
-        cosine = left @ right.T
-        return np.where(is_candidate & (cosine >= threshold), cosine, np.nan)
+        sides = np.split(scopes.to_numpy(), [len(hosts)])
+        similarity = np.full((len(hosts), len(guests)), np.nan)
+        for scope in np.intersect1d(*sides):
+            rows, columns = (np.flatnonzero(side == scope) for side in sides)
+            left, right = hosts["vector"].take(rows), guests["vector"].take(columns)
+            is_near = index.are_near(*(index.bits(_sketches(own, width)) for own in (left, right)))
+            cosine = _cosines(left, right)
+            is_link = is_near & (cosine >= threshold)
+            similarity[np.ix_(rows, columns)] = np.where(is_link, cosine, np.nan)
+        return similarity
 
     schema = "id bigint, scope string, keys array<bigint>"
     entered = map_batches(items.select("id", "scope", "vector"), enter, schema)
@@ -120,5 +130,34 @@ def _links(
     return compare_in_buckets(materialize(members, "tables"), items, rerank)
 
 
-def _units(vectors: pa.Array) -> np.ndarray:
-    return unit_rows(matrix_of(vectors).astype(np.float64))
+def _sampled_sketches(items: DataFrame, n_sampled: int) -> np.ndarray:
+    """Vectors are sketched in the tasks, so that what is collected is bounded in both directions."""
+
+    def sketch(vectors: pa.Array) -> dict:
+        return {"sketch": list_array(_sketches(vectors, _MAX_WIDTH).astype(np.float32))}
+
+    chosen = items.select("id").orderBy(F.xxhash64("id")).limit(n_sampled)
+    sample = items.join(F.broadcast(chosen), "id", "left_semi")
+    sample = add_columns(sample, F.col("vector"), "sketch array<float>", sketch)
+    trimmed = F.slice("sketch", 1, F.size("vector")).alias("sketch")
+    sketches = sample.select("id", trimmed).toArrow().sort_by("id")["sketch"].combine_chunks()
+    return _sketches(sketches, max(sketches.value_lengths().to_numpy().max(), _MIN_WIDTH))
+
+
+def _sketches(vectors: pa.Array, width: int) -> np.ndarray:
+    lengths, sketches = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), width))
+    for length in np.unique(lengths).tolist():
+        units = unit_rows(matrix_of(vectors.filter(lengths == length)).astype(np.float64))
+        if length > width:
+            signs = np.where(scramble(np.arange(length, dtype=np.uint64)) & 1, -1, 1)
+            padded = np.pad(units * signs, ((0, 0), (0, -length % width)))
+            units = unit_rows(padded.reshape(len(units), -1, width).sum(axis=1))
+        sketches[lengths == length, :length] = units
+    return sketches
+
+
+def _cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Scaling by powers of two keeps the squares finite, and rounds nothing."""
+    a, b = (matrix_of(side).astype(np.float64) for side in (left, right))
+    a, b = (np.ldexp(own, -np.frexp(np.abs(own).max(axis=1, keepdims=True))[1]) for own in (a, b))
+    return a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))

@@ -9,7 +9,7 @@ from rimeforge.llm.binary_codes import fit_index, learn_rotation
 from rimeforge.llm.embedding_dedup import link_embeddings
 from rimeforge.llm.tables import read_table
 from tests.llm.support import classes_by_walking, with_clashes
-from tests.support import frame, rows
+from tests.support import count_jobs, frame, rows
 
 VECTORS = "vec_id bigint, embedding array<double>, kind int"
 RESULT = ("vec_id", "n_links", "component_id")
@@ -66,6 +66,26 @@ def test_odd_vectors_ids_and_columns(spark):
     assert rows(link_embeddings(table, within="kind")) == expected
 
 
+def test_fifty_lengths_take_no_more_jobs_than_one(spark):
+    chance = np.random.default_rng(5)
+
+    def link(lengths):
+        units = [unit_rows(chance.standard_normal((1, length))) for length in lengths]
+        vectors = units + [turned(chance, unit, cosine) for cosine in (0.99, 0.9) for unit in units]
+        content = [(at, vector[0].tolist(), 0) for at, vector in enumerate(vectors)]
+        expected = [(at, 1, at % 50) if at < 100 else (at, 0, at) for at in range(150)]
+        assert rows(link_embeddings(frame(spark, content, VECTORS)), *RESULT) == expected
+
+    with_one = count_jobs(spark, lambda: link([40] * 50))
+    assert count_jobs(spark, lambda: link([*range(20, 118, 2), 100_000])) <= with_one + 3
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    vectors = [[1.0, 0.0, 0.0, 0.0], [49.0, 7.0, 5.0, 5.0], [49.0, -7.0, -5.0, -5.000001]]
+    table = frame(spark, [(at, vector, 0) for at, vector in enumerate(vectors)], VECTORS)
+    assert rows(link_embeddings(table), *RESULT) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
 def test_an_empty_table(spark):
     assert rows(link_embeddings(frame(spark, [], VECTORS))) == []
 
