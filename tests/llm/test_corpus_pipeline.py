@@ -1,9 +1,11 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from rimeforge.llm.tables import read_table
 from rimeforge.sources.scratch import materialize
-from tests.llm.support import documents, edited, with_clashes
+from tests.llm.support import documents, edited, prose, with_clashes
 from tests.support import rows
 
 
@@ -37,6 +39,30 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, sample_dir):
         assert rows(docs, "doc_id") == sorted((doc_id,) for doc_id, _ in left), name
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("toxicity", [None, 1, 2, 3, 3, 4, 5]),
+        ("quality", [None, 3, 3, 4]),
+        ("near_duplicates", [None, 1, 3, 5, 6]),
+        ("decontamination", [None, 1, 2, 3, 3, 4, 6]),
+        ("tokenization", [None, 1, 2, 3, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, sample_dir, name, kept):
+    labelled = read_table(spark, sample_dir, "labels").where("quality = 1 AND toxic = 0")
+    sound = read_table(spark, sample_dir, "documents").join(labelled, "doc_id")
+    ((clean,), *_) = rows(sound.where("n_chars BETWEEN 2000 AND 4000"), "text")
+    item = read_table(spark, sample_dir, "benchmark").first().text
+    # Two very long texts of made-up junk, which end in a benchmark item and in abuse.
+    leaking = f"{prose(random.Random(1), 100_000).upper().replace(' ', '### ')} {item}"
+    abusive = "BUY NOW ### " * 10_000 + "stupid idiot, worthless moron " * 500
+    texts = [(1, None), (2, ""), *[(3, clean)] * 2, (4, clean), (None, clean)]
+    docs = with_clashes(documents(spark, [*texts, (5, leaking), (6, abusive)]))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert rows(stage(spark, docs, sample_dir), "doc_id") == list(zip(kept))
+
+
 def test_an_empty_table_passes_all_stages(spark, data_root):
     docs = documents(spark, [])
     for name, stage in corpus_pipeline.STAGES:
