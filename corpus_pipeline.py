@@ -11,31 +11,51 @@ from pyspark.sql import functions as F
 
 from rimeforge.llm import bpe, decontamination, jaccard_join, quality, queries, toxicity
 from rimeforge.llm.tables import read_table
-from rimeforge.sources.scratch import materialize
+from rimeforge.sources.scratch import discard, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighted lexicon finds toxic. Null and empty texts stay."""
+    """Drop the documents that the weighted lexicon finds toxic.
+
+    Null and empty texts stay, and a very long one is searched to its end. A score right at the
+    threshold is toxic. Repeated rows, and rows without an id, are judged like any other.
+    """
     return toxicity.drop_toxic(docs, queries.trained_lexicon(spark, sf_dir))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents below the pairwise ranker's quantile, and those without words."""
+    """Drop the documents below the pairwise ranker's quantile.
+
+    Null, empty and wordless texts go, and a very long one is scored whole. Equal scores, and so
+    repeated rows, all stay or all go. Rows without an id are judged like any other.
+    """
     return quality.keep_good(docs, queries.trained_ranker(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies. Rows without an id all stay."""
+    """Keep the row with the least id of each group of exact and near copies.
+
+    Null and empty texts are copies of each other, and very long ones are compared whole. A
+    similarity right at the threshold links. Of repeated rows one stays; rows without an id all do.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay, and a very long one is searched to its end. A match right at a limit
+    is a leak. Repeated rows, and rows without an id, are judged like any other.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with a checksum of what they decode to. A null text has no tokens."""
+    """Each row's token ids, with a checksum of what they decode to. Other columns are left out.
+
+    Null and empty texts have no tokens, and a very long one is not truncated. Of merges with equal
+    rank the leftmost goes first. Repeated rows, and rows without an id, each give a row.
+    """
     path = queries.tokenizer_path(queries.WORD_TOKENIZER)
     return bpe.encode_texts(docs, path, round_trip=True).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded_text", 256).alias("decoded_sha256")
@@ -52,8 +72,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the cluster's shared folder."""
+    """Apply the stages to ``documents``.
+
+    Each result is stored in the cluster's shared folder, until the next one is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        discard(earlier)
     return docs
