@@ -131,7 +131,7 @@ def _links(
 
 
 def _sampled_sketches(items: DataFrame, n_sampled: int) -> np.ndarray:
-    """Vectors are sketched in the tasks, so that what is collected is bounded in both directions."""
+    """Vectors are sketched in the tasks, so that rows and columns of the sample are bounded."""
 
     def sketch(vectors: pa.Array) -> dict:
         return {"sketch": list_array(_sketches(vectors, _MAX_WIDTH).astype(np.float32))}

@@ -53,8 +53,8 @@ class Folded:
     """Folded texts end to end, each closed by a line feed. Text ``i`` begins at ``offsets[i]``.
 
     Folding applies NFKC, lowers the case, drops invisible characters and accents, turns look-alikes
-    into letters, and leaves one space for each run of other signs. ``accented`` is the same text with
-    its accents kept, and ``stops`` are the places of the spaces at which a sentence or clause ends.
+    into letters, and leaves one space for each run of other signs. ``accented`` is the same text
+    with its accents, and ``stops`` are the places of the spaces at which a sentence or clause ends.
 
     ``in_word`` and ``is_letter`` tell what each character was before. So the exclamation mark is an
     i in "id!ot", and yet "idiot!" ends after the t. A character that is ``alone`` is a whole word.

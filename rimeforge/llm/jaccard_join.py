@@ -67,7 +67,7 @@ def jaccard_join(
     A text shorter than ``width`` is one run, so it is linked only with the same words. All texts
     that are null, empty or without words are copies of each other. Rows without an id are left out.
     Rows with one id are one document; if their texts differ, the least fingerprint decides. Other
-    columns are ignored, and an empty table gives an empty result. A task needs about 40 bytes for
+    columns are ignored, and an empty table gives an empty result. A task needs about 30 bytes for
     each character of its longest text.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and width > 0 and n_trees > 0):

@@ -71,10 +71,10 @@ def rank_documents(
     for each block, and only the ranks are kept in between. A task needs about ten times the bytes
     of its longest text.
 
-    Null and empty texts have no terms: they count in no statistic, and find nothing. Rows without an
-    id are left out on both sides. Each row of ``docs`` is a document, so a repeated one is counted
-    and listed again. Of items with one id, the least text counts. Other columns are ignored, and an
-    empty table on either side gives an empty result.
+    Null and empty texts have no terms: they count in no statistic, and find nothing. Rows without
+    an id are left out on both sides. Each row of ``docs`` is a document, so a repeated one is
+    counted and listed again. Of items with one id, the least text counts. Other columns are
+    ignored, and an empty table on either side gives an empty result.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -180,7 +180,8 @@ def _search(texts: DataFrame, block: DataFrame, k: int, model: Bm25) -> DataFram
     counted, (n_documents, n_terms) = _count_terms(texts, vocabulary)
     weights = _weights(counted, len(vocabulary), n_documents)
     tiles = list(_item_tiles(items["item_id"].to_numpy(), terms, vocabulary, weights))
-    scorer = _Scorer(tiles, terms_at_a_time(int(weights.max(initial=0))), n_documents, n_terms, model)
+    exact_terms = terms_at_a_time(int(weights.max(initial=0)))
+    scorer = _Scorer(tiles, exact_terms, n_documents, n_terms, model)
     shared = texts.sparkSession.sparkContext.broadcast(scorer)
 
     matching = counted.where(F.size("terms") > 0)

@@ -82,7 +82,7 @@ def scan_licenses(
 
     A null or empty text has no words and no matches. A result depends on nothing but the text, so
     repeated rows get the same, and an empty table stays empty. A task needs about ten times the
-    bytes of its longest text, or forty if that is nothing but license words.
+    bytes of its longest text, or thirty if that is nothing but license words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Scanner.compile(templates))
     schema = f"n_words bigint, matches array<{MATCH}>"

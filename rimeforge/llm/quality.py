@@ -110,7 +110,7 @@ def add_strength(docs: DataFrame, ranker: Ranker, text: str = "text") -> DataFra
     """Add the ``strength`` of each whole text, from -100 to 100.
 
     It depends on nothing but the text. A text that is null, empty or without words has the least.
-    A task needs about 50 bytes for each character of its longest text.
+    A task needs about 30 bytes for each character of its longest text.
     """
 
     def strengths(texts: pa.Array) -> dict:

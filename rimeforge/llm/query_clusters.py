@@ -28,7 +28,8 @@ class QueryClusters:
     @classmethod
     def of(cls, queries: np.ndarray, numbers: np.ndarray, n_probes: int) -> "QueryClusters":
         """Index the rows with these ``numbers``. So few that all would be probed stay together."""
-        units, n_clusters = unit_rows(queries[numbers]), math.ceil(len(numbers) / _QUERIES_PER_CLUSTER)
+        units = unit_rows(queries[numbers])
+        n_clusters = math.ceil(len(numbers) / _QUERIES_PER_CLUSTER)
         if n_clusters <= n_probes:
             return cls(np.zeros_like(queries[:1]), [numbers], [queries[numbers]], 1)
         centres, fit = np.random.default_rng(0).choice(units, n_clusters, replace=False), -np.inf
@@ -47,8 +48,8 @@ class QueryClusters:
         for _ in range(self.n_probes):
             nearest = nearness.argmax(axis=1)
             probes[nearest, every], nearness[every, nearest] = True, -np.inf
-        found = []
-        for probing, numbers, vectors in zip(map(np.flatnonzero, probes), self.numbers, self.vectors):
+        found, visitors = [], map(np.flatnonzero, probes)
+        for probing, numbers, vectors in zip(visitors, self.numbers, self.vectors):
             hits = np.flatnonzero(images[probing] @ vectors.T >= min_product)
             image, query = np.divmod(hits, len(numbers))
             found.append((probing[image], numbers[query]))

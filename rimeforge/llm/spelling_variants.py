@@ -1,10 +1,10 @@
 """Grouping rare spellings under the common words that are one edit away.
 
-Every prefix of a word is a node of the vocabulary's trie, and every suffix a node of the trie of the
-reversed words. A *frame* is a pair of two such numbers. A word *fills* the frame around each of its
-letters, and *closes* the frame at each place where a letter could be inserted: "cart" and "cast"
-fill (ca, t), and "cat" closes it. Two words are one edit apart exactly if they fill the same frame,
-or one fills a frame that the other closes.
+Every prefix of a word is a node of the vocabulary's trie, and every suffix a node of the trie of
+the reversed words. A *frame* is a pair of two such numbers. A word *fills* the frame around each of
+its letters, and *closes* the frame at each place where a letter could be inserted: "cart" and
+"cast" fill (ca, t), and "cat" closes it. Two words are one edit apart exactly if they fill the same
+frame, or one fills a frame that the other closes.
 
 So the words of a frame are all near one another, and no pair needs to be listed or verified: a
 word's neighbours are counted from the sizes of its frames. A frame has at most one word for each
@@ -111,7 +111,7 @@ def _neighbours(words: DataFrame) -> DataFrame:
 def _frames(paths: DataFrame) -> DataFrame:
     """Each word in every frame that it ``fills`` or closes, as far as others share both nodes.
 
-    Leaving out either "l" of "hello" gives the same word, so only the first of them ``shortens`` it.
+    Leaving out either "l" of "hello" gives the same word, so only the first ``shortens`` it.
     """
     first, last = "greatest(n_letters - size(suffixes), 0)", "size(prefixes) - 1"
     return (
@@ -130,7 +130,7 @@ def _frames(paths: DataFrame) -> DataFrame:
 
 
 def _roots(forms: DataFrame) -> DataFrame:
-    """The ``root_id`` of each ``id`` with a form. Each pass doubles the steps that were followed."""
+    """The ``root_id`` of each ``id`` with a form. Each pass doubles the steps followed."""
     reached = forms.selectExpr("id", "form_id AS root_id")
     while True:
         onward = reached.selectExpr("id AS root_id", "root_id AS onward_id")

@@ -122,7 +122,7 @@ class Automaton:
 
         ``words`` are those of texts end to end, by their numbers, and ``counts`` tells how often
         each number occurs. Of readings with one end, and then of those with one start, that with
-        most of the template's own words counts, and then the shortest. One within another is dropped.
+        most own words counts, and then the shortest. A match within another is dropped.
         """
         anchor = min(self.anchors, key=lambda anchor: counts[anchor.word])
         if not counts[anchor.word]:

@@ -92,7 +92,7 @@ def connect_in_buckets(
 
 
 def _compare(seats: DataFrame, items: DataFrame, similarities: Similarities) -> DataFrame:
-    """Send each item to its seats, in as many tasks as their load calls for, and store the links."""
+    """Send each item to its seats, in as many tasks as their load needs, and store the links."""
     seats, load = materialize_measured(seats, "seats", F.sum("load"))
     n_tasks = max(shuffle_partitions(items.sparkSession), math.ceil((load or 0) / _BLOCKS_PER_TASK))
     tiled = (

@@ -2,8 +2,8 @@
 
 In sorted words, those below a node stand together, so a word opens new nodes from where it first
 differs from the word before. The order is cut into slices at sampled words, and each slice numbers
-its own nodes. A node with words in two slices lies on the path of the cut between them. So the small
-trie of the cuts is numbered first and broadcast, and the slices take their shared numbers from it.
+its own nodes. A node with words in two slices lies on the path of the cut between them. So the
+small trie of the cuts is numbered first and broadcast, and the slices take shared numbers from it.
 
 Numbers are exact: two prefixes have the same one only if they are equal. No prefix is ever spelled
 out, so the work is linear in the letters, however long a word is.
@@ -32,8 +32,8 @@ _SLICE_SHIFT = 44
 class _Trie:
     """Sorted words with one *place* for each prefix, from the empty one to the whole word.
 
-    The places of word ``i`` begin at ``offsets[i]``. Each has as ``opener`` the first place with the
-    same prefix. ``n_inherited`` counts the nodes that each word shares with the one before.
+    The places of word ``i`` begin at ``offsets[i]``. Each has as ``opener`` the first place with
+    the same prefix. ``n_inherited`` counts the nodes that each word shares with the one before.
     """
 
     offsets: np.ndarray

@@ -86,4 +86,6 @@ def _canonical_host(host: str) -> str:
 
 def _ascii_label(label: str) -> str:
     """A label of over 63 characters cannot be registered, and is only escaped."""
-    return label if label.isascii() or len(label) > 63 else f"xn--{label.encode('punycode').decode()}"
+    if label.isascii() or len(label) > 63:
+        return label
+    return f"xn--{label.encode('punycode').decode()}"

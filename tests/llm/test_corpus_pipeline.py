@@ -55,8 +55,8 @@ def test_each_stage_alone_takes_odd_rows(spark, sample_dir, name, kept):
     ((clean,), *_) = rows(sound.where("n_chars BETWEEN 2000 AND 4000"), "text")
     item = read_table(spark, sample_dir, "benchmark").first().text
     # Two very long texts of made-up junk, which end in a benchmark item and in abuse.
-    leaking = f"{prose(random.Random(1), 100_000).upper().replace(' ', '### ')} {item}"
-    abusive = "BUY NOW ### " * 10_000 + "stupid idiot, worthless moron " * 500
+    junk = [prose(random.Random(n), n).upper().replace(" ", "### ") for n in (100_000, 20_000)]
+    leaking, abusive = f"{junk[0]} {item}", junk[1] + " stupid idiot, worthless moron" * 50
     texts = [(1, None), (2, ""), *[(3, clean)] * 2, (4, clean), (None, clean)]
     docs = with_clashes(documents(spark, [*texts, (5, leaking), (6, abusive)]))
     stage = dict(corpus_pipeline.STAGES)[name]

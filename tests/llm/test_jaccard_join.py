@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rimeforge.llm import queries
+from rimeforge.llm import queries, tiles
 from rimeforge.llm.jaccard_join import _prefix_for_recall, drop_near_duplicates, jaccard_join
 from rimeforge.llm.tables import read_table
 from rimeforge.llm.tiles import compare_in_buckets, connect_in_buckets
@@ -18,6 +18,7 @@ from tests.llm.support import (
     with_clashes,
 )
 from tests.support import frame, rows, work_of
+from tests.test_recovery import after_losses
 
 RESULT = ("doc_id", "n_links", "class_id")
 
@@ -136,6 +137,16 @@ def test_tiles_compare_each_pair_of_a_bucket_once_even_if_homes_are_split(spark)
     assert rows(links.groupBy("id").sum("n_links")) == expected
 
 
+def test_tiles_survive_the_loss_of_shuffled_items(spark, as_if_large, monkeypatch):
+    redone = []
+    monkeypatch.setattr(tiles, "materialize", after_losses(spark, tiles.materialize, redone))
+    items = spark.range(60).selectExpr("id", "1L AS copies", "0.1D AS load")
+    members = items.selectExpr("id % 2 AS bucket", "id")
+    links = compare_in_buckets(members, items, lambda *sides: np.ones(list(map(len, sides))))
+    assert rows(links.groupBy("id").sum("n_links")) == [(one, 29) for one in range(60)]
+    assert "links" in redone
+
+
 def test_a_large_group_of_close_copies_does_not_end_the_search_for_weak_links(spark):
     def prefix(*found):
         links = frame(spark, found, "weakest double, n_partners bigint")

@@ -63,7 +63,7 @@ def test_odd_rows_long_texts_and_other_columns(spark):
     assert rows(ranked) == by_scoring_all(texts, items, 50)
 
 
-@pytest.mark.parametrize("texts, items", [([], ["a"]), (["a"], []), ([None], ["a"]), (["a"], ["?"])])
+@pytest.mark.parametrize("texts, items", [([], "a"), ("a", []), ([None], "a"), ("a", "?")])
 def test_tables_without_rows_or_terms(spark, texts, items):
     ranked = rank_documents(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
     assert ranked.columns == ["item_id", "rank", "doc_id", "score"] and rows(ranked) == []
@@ -86,4 +86,4 @@ def test_leaders_are_the_best_of_all_tiles(tiles):
     for scores, doc_ids in map(np.transpose, tiles):
         leaders.admit(scores[None], doc_ids)
     found = [(-score, doc_id) for score, doc_id in zip(*leaders.scores, *leaders.doc_ids) if score]
-    assert found == sorted((-score, doc_id) for tile in tiles for score, doc_id in tile if score)[:3]
+    assert found == sorted((-score, doc_id) for score, doc_id in sum(tiles, []) if score)[:3]

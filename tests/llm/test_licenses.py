@@ -1,4 +1,4 @@
-"""The holders of the notices here are made up for the tests, and some notices altered on purpose."""
+"""The copyright holders here are made up for the tests, and some notices altered on purpose."""
 
 import pyarrow as pa
 import pytest
@@ -28,6 +28,7 @@ Foundation; either version {} of the License"""
 WORDS = st.text("ab", min_size=1, max_size=2).map(lambda letters: ("words", [letters]))
 CHOICES = st.lists(st.text("abc", max_size=2), min_size=2, max_size=3).map(lambda c: ("choice", c))
 GAPS = st.lists(st.integers(0, 6), min_size=2, max_size=2).map(lambda ends: ("gap", sorted(ends)))
+TEXTS = st.lists(st.text("abc", max_size=14), max_size=3)
 REGIONS = st.recursive(
     WORDS | CHOICES | GAPS,
     lambda inner: st.lists(inner, max_size=3).map(lambda regions: ("optional", regions)),
@@ -60,10 +61,10 @@ def readings(regions, text, start):
             ways |= {(end, n + more) for at, n in ways for end, more in readings(content, text, at)}
         elif kind == "gap":
             widths = range(content[0], content[1] + 1)
-            ways = {(at + width, n) for at, n in ways for width in widths if at + width <= len(text)}
+            ways = {(at + gap, n) for at, n in ways for gap in widths if at + gap <= len(text)}
         else:
-            steps = ((at, n, len(own)) for at, n in ways for own in content if text.startswith(own, at))
-            ways = {(at + width, n + width) for at, n, width in steps}
+            steps = ((at, n, own) for at, n in ways for own in content if text.startswith(own, at))
+            ways = {(at + len(own), n + len(own)) for at, n, own in steps}
     return ways
 
 
@@ -83,7 +84,7 @@ def by_trying_all(regions, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(*[st.lists(REGIONS, max_size=3)] * 2, WORDS, st.lists(st.text("abc", max_size=14), max_size=3))
+@given(*[st.lists(REGIONS, max_size=3)] * 2, WORDS, TEXTS)
 def test_an_automaton_accepts_what_trying_every_reading_does(before, after, mandatory, texts):
     regions = [*before, mandatory, *after]
     found = matches([("x", markup_of(regions))], *map(" ".join, texts))
