@@ -76,7 +76,7 @@ def build_from_export(spark: SparkSession, export: str, target: str) -> Release:
 
 
 def join_export(spark: SparkSession, export: str, target: str) -> list[str]:
-    """Join the pieces into ``syllables.csv`` and ``headwords.csv``, for tools that need one file."""
+    """Join the pieces into ``syllables.csv`` and ``headwords.csv``, for readers of one file."""
     return [
         join_pieces(spark, pieces, f"{target}/{file.kind}s.csv")
         for pieces, file in zip(_finished_files(spark, export), (_SYLLABLES, _HEADWORDS))

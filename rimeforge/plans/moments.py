@@ -2,7 +2,7 @@
 
 One copy of the table for each moment would be the product of the two. Instead each version of a
 syllable is given once, with the range of moments that see it. Nothing is joined on time: the edits
-and the moments are sorted into one timeline, on which each edit learns how many moments have passed.
+and the moments are sorted into one timeline, where each edit learns how many moments have passed.
 """
 
 from pyspark.sql import Column, DataFrame

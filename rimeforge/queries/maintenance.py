@@ -144,7 +144,7 @@ SELECT * FROM (WITH syllable_edits AS (SELECT * FROM made) SELECT * FROM ({APPLY
 
 
 def syllables_at_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The syllable table at the time of every search, as versions with the moments that see them."""
+    """The syllable table at the time of every search, as versions with their ranges of moments."""
     tables = read_tables(spark, data_dir, "syllables", "syllable_edits")
     asked = read_table(spark, data_dir, "lookups").select("asked_at")
     return moments.syllables_at_moments(*tables, asked)

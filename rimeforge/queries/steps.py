@@ -220,7 +220,7 @@ QUALIFY count(*) OVER (PARTITION BY edit_id) > 1"""
 
 
 def check_added_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that inserting the delivered syllables would repeat, found at the delivery's cost."""
+    """The keys that inserting the delivered syllables would repeat, at the cost of those."""
     delivery, stored = read_tables(spark, data_dir, "syllable_lines", "syllables")
     added = lines.accepted(lines.screen_syllable_delivery(delivery))
     return constraints.clashing_keys(added, stored, "syllable_id")

@@ -36,7 +36,7 @@ def test_every_entry_is_extracted_or_set_aside_once(collection, books):
     assert books.table("book_syllables").where("syllable_id = 17").count() == 5
 
 
-def test_a_book_alone_is_the_same_and_a_release_like_any(spark, collection, books, awkward_dir, target):
+def test_a_book_alone_is_the_same_and_a_plain_release(spark, collection, books, awkward_dir, target):
     assert main(["extract-books", collection.root, awkward_dir, target, "--book", "3"]) == 0
     alone = open_release(spark, target)
     among_all = extraction.extracted_entries(books).where("book_id = 3")
@@ -91,4 +91,5 @@ def test_the_versions_at_each_moment_are_the_table_as_of_it(spark, awkward_dir):
     for moment in moments:
         seen = [version[:-3] for version in versions if version[-3] <= moment <= version[-2]]
         assert seen == rows(edits.syllables_as_of(*tables, moment))
-    assert all(moments.index(last) - moments.index(first) + 1 == n for *_, first, last, n in versions)
+    for *_, first, last, n_moments in versions:
+        assert moments.index(last) - moments.index(first) + 1 == n_moments

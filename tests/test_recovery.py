@@ -2,6 +2,7 @@
 
 import pytest
 
+from rimeforge.operators import graphs
 from rimeforge.operators.joins import join_dimension
 from rimeforge.operators.ordering import assign_ids, position, with_windows
 from tests.support import rows
@@ -37,3 +38,27 @@ def test_a_lost_task_is_redone_with_the_same_rows(spark, as_if_large, step):
 
     assert rows(result) == before
     assert available() > after_loss
+
+
+def after_losses(spark, store, redone):
+    """Wrap a function that stores a table, so that its rows are first worked out across a loss."""
+
+    def checked(df, label, *arguments):
+        comparable = df.select(*(name for name, kind in df.dtypes if not kind.startswith("array")))
+        before = rows(comparable)
+        available = lose_one_output_of_each_shuffle(spark)
+        after_loss = available()
+        assert rows(comparable) == before
+        redone.extend([label] * (available() > after_loss))
+        return store(df, label, *arguments)
+
+    return checked
+
+
+def test_each_pass_over_a_graph_survives_a_loss(spark, as_if_large, monkeypatch):
+    redone = []
+    store = after_losses(spark, graphs.materialize_measured, redone)
+    monkeypatch.setattr(graphs, "materialize_measured", store)
+    chain = spark.range(12).selectExpr("id", "id + 1").repartition(3, "id")
+    assert rows(graphs.least_members(chain)) == [(node, 0) for node in range(13)]
+    assert len(redone) > 1
