@@ -73,7 +73,7 @@ def test_a_faithful_fragment_matches_despite_other_keys(collated):
     faithful = collated.where("edition_id = 1")
     stored_ids = [10, 11, 5, 6, 7, 8, 9]
     assert rows(faithful, "line_no", "stored_headword_id") == list(enumerate(stored_ids, 2))
-    assert rows(collation.collation_summary(faithful)) == [(1, 7, 0, 0, 0, 0, 0, 0)]
+    assert rows(collation.collation_summary(faithful)) == [(1, 7, 0, 0, 0, 0, 0, 0, 0)]
 
 
 def test_additions_and_runs_of_omissions(collated):
@@ -174,7 +174,7 @@ def test_every_entry_is_reported_once_and_omissions_are_real(spark, as_if_large,
         ).fetchall()
     report = criticism.collate_editions(spark, awkward_dir).collect()
 
-    entries = [row for row in report if row.outcome != "omitted"]
+    entries = [row for row in report if row.outcome not in ("omitted", "passed_over")]
     reported = [(row.edition_id, row.line_no, row.syllable_id, row.headword) for row in entries]
     assert sorted(reported) == sorted(lines)
     by_id = {no: (key, headword) for no, key, headword, _ in stored}

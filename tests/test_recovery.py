@@ -21,7 +21,7 @@ def lose_one_output_of_each_shuffle(spark):
     known = sorted(map(int, tracker.shuffleStatuses().keys().mkString(",").split(",")))
     recent = [tracker.shuffleStatuses().get(shuffle_id) for shuffle_id in known[-10:]]
     statuses = [status.get() for status in recent if status.isDefined()]
-    for status in statuses:
+    for status in filter(lambda status: status.numAvailableMapOutputs(), statuses):
         status.removeMapOutput(0, env.blockManager().blockManagerId())
     tracker.incrementEpoch()
     return lambda: sum(status.numAvailableMapOutputs() for status in statuses)
