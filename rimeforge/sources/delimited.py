@@ -19,7 +19,12 @@ from rimeforge.sources.scratch import materialize, materialize_measured
 # the number of their lines.
 PIECES_MARK = "_PIECES"
 
-_LINES_PER_BLOCK = 8192
+# A file in a binary value is cut into blocks of about this size, or into this many if it is larger.
+# Blocks are dealt by a hash, which is even only where each task gets several.
+_BLOCK_BYTES = 2**14
+_MAX_BLOCKS = 1024
+# Latin-1 maps bytes to characters one to one, so broken UTF-8 comes through a split as it is.
+_BYTEWISE = "ISO-8859-1"
 
 # The names that Spark skips, other than the markers and checksums that writers leave behind.
 _HIDDEN_DATA = re.compile(
@@ -150,34 +155,82 @@ def _name_within(address: Column, source: str) -> Column:
     )
 
 
-def explode_lines(files: DataFrame, content: str) -> DataFrame:
+def explode_lines(files: DataFrame, content: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """Replace a binary column of whole files by ``line_no`` and ``line_text``, one row per line.
 
     Lines end at LF, CRLF or CR, and a final ending adds no line. No file vanishes: an empty one
-    gives a blank line 1, and a null one gives a row of nulls. The lines are dealt out in blocks,
-    so the work on a very long file is shared by many tasks.
+    gives a blank line 1, and a null one gives a row of nulls.
+
+    The task that reads a file only counts its line endings, one range of bytes at a time, and deals
+    it out in blocks of whole lines. Many tasks then split those, so none holds a file's lines.
     """
+    if block_bytes < 1:
+        raise ValueError(f"block_bytes must be positive, not {block_bytes}")
     others = [name for name in files.columns if name != content]
-    # Latin-1 maps bytes to characters one to one, so broken UTF-8 comes through the split as it is.
-    text = F.decode(content, "ISO-8859-1")
-    for ending in ("\r\n", "\r"):
-        text = F.replace(text, F.lit(ending), F.lit("\n"))
-    block = F.expr(f"slice(_lines, _first, least(_last - _first + 1, {_LINES_PER_BLOCK}))")
+    text = _with_endings(F.col("_block"), crlf="\n")
+    unended = F.expr(r"IF(endswith(_text, '\n'), left(_text, length(_text) - 1), _text)")
+    lines = F.split(unended, "\n")
+    # With the list of blocks as a column of its own, Spark compiles the generator together with the
+    # cut after it. Otherwise each block's row would first get a copy of the whole file.
     return (
-        files.select(*others, F.split(text, "\n").alias("_lines"))
-        .selectExpr("*", "greatest(size(_lines) - int(element_at(_lines, -1) = ''), 1) AS _last")
-        .selectExpr("*", f"explode(sequence(1, _last, {_LINES_PER_BLOCK})) AS _first")
-        .select(*others, "_first", block.alias("_block"))
+        files.withColumn("_cuts", _line_cuts(F.col(content), block_bytes))
+        .withColumn("_blocks", _blocks(F.col("_cuts"), F.length(content)))
+        .select(*others, content, F.inline_outer("_blocks"))
+        .select(*others, "_first", F.substring(content, "_start", "_n_bytes").alias("_block"))
         .repartition(*others, "_first")
-        .select(*others, "_first", F.posexplode_outer("_block").alias("_at", "line_text"))
+        .withColumn("_text", text)
+        .select(*others, "_first", F.posexplode_outer(lines).alias("_at", "line_text"))
         .select(
             *others,
-            F.expr("bigint(_first) + _at AS line_no"),
-            F.encode("line_text", "ISO-8859-1").cast("string").alias("line_text"),
+            F.expr("_first + _at AS line_no"),
+            F.encode("line_text", _BYTEWISE).cast("string").alias("line_text"),
         )
     )
 
 
+def _with_endings(raw: Column, crlf: str) -> Column:
+    """Bytes as characters, with ``crlf`` for each CRLF and with LF for each other CR."""
+    text = F.replace(F.decode(raw, _BYTEWISE), F.lit("\r\n"), F.lit(crlf))
+    return F.replace(text, F.lit("\r"), F.lit("\n"))
+
+
+def _line_cuts(content: Column, block_bytes: int) -> Column:
+    """For each range of bytes but the last, the ``n_lines`` that end in it and where they ``stop``.
+
+    An ending belongs to the range of its last byte. Ranges without one are left out.
+    """
+    size = F.greatest(F.lit(block_bytes), F.ceil(F.length(content) / _MAX_BLOCKS).cast("int"))
+
+    def cut(end: Column) -> Column:
+        # One byte more tells whether a final CR is the first half of a CRLF.
+        marked = _with_endings(F.substring(content, end - size + 1, size + 1), crlf=" \n")
+
+        def summary(text: Column) -> Column:
+            n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+            stop = end - F.length(F.substring_index(text, "\n", -1))
+            return F.struct(n_lines.alias("n_lines"), stop.alias("stop"))
+
+        return F.transform(F.array(F.left(marked, size)), summary)[0]
+
+    ends = F.when(F.length(content) > size, F.sequence(size, F.length(content) - 1, size))
+    return F.filter(F.transform(ends.otherwise(F.array()), cut), lambda one: one["n_lines"] > 0)
+
+
+def _blocks(cuts: Column, n_bytes: Column) -> Column:
+    """The ``_start``, the ``_n_bytes`` and the ``_first`` line of each block between some cuts."""
+
+    def block(stop: Column, at: Column) -> Column:
+        skipped = F.zeroifnull(F.get(cuts, at - 1)["stop"])
+        earlier = F.slice(cuts["n_lines"], 1, at)
+        return F.struct(
+            (skipped + 1).alias("_start"),
+            (stop - skipped).alias("_n_bytes"),
+            F.aggregate(earlier, F.lit(1).cast("bigint"), lambda a, b: a + b).alias("_first"),
+        )
+
+    return F.transform(F.array_append(cuts["stop"], n_bytes), block)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Drop line 1 of each file: it is the header, whatever it holds."""
     return lines.where(F.col("line_no") != 1)

@@ -1,4 +1,6 @@
 import gzip
+import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from rimeforge.errors import HiddenInputError
 from rimeforge.settings import configured
 from rimeforge.sources.delimited import explode_lines, read_lines, scan_delimited
-from tests.support import frame, largest_share, rows
+from tests.support import frame, largest_share, plan_of, rows, work_of
 
 
 def test_fields_are_neither_unquoted_nor_trimmed(spark, tmp_path):
@@ -102,6 +104,32 @@ def test_one_long_file_is_shared_by_several_tasks(spark, as_if_large):
     assert largest_share(lines) < 1 / 3
 
 
+@pytest.mark.parametrize("block_bytes", [1, 2, 3])
+def test_a_block_may_end_at_any_byte(spark, block_bytes):
+    contents = [bytes(own) for n in range(7) for own in product(b"\r\n\xe6 ", repeat=n)]
+    files = frame(spark, [(-1, None), *enumerate(contents)], "file int, content binary")
+    expected = [
+        (file, line_no, line)
+        for file, content in enumerate(contents)
+        for line_no, line in enumerate(content.splitlines() or [b""], 1)
+    ]
+    lines = explode_lines(files, "content", block_bytes)
+    found = rows(lines, "file", "line_no", F.col("line_text").cast("binary"))
+    assert found == [(-1, None, None), *expected]
+
+
+def test_a_long_file_travels_once_as_its_own_bytes(spark, as_if_large):
+    texts = ["東" * 100_000, *(f"{no},東,德紅切" for no in range(50_000)), "同" * 100_000]
+    content = "\r\n".join(texts).encode()
+    files = frame(spark, [(1, content)], "file int, content binary")
+    lines, found = explode_lines(files, "content", block_bytes=2**16), []
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        work = work_of(spark, lambda: found.extend(rows(lines)))
+    assert [text for *_, text in found] == texts
+    assert 10 < work.rows_shuffled < 30 and work.bytes_shuffled < len(content)
+    assert re.search(r"\*\(\d+\) Generate inline", plan_of(lines))
+
+
 def test_an_empty_separator_is_refused(spark, tmp_path):
     (tmp_path / "f").write_text("h\n")
     with pytest.raises(ValueError, match="separator"):
