@@ -33,6 +33,9 @@ _SAMPLED_PER_SLICE = 16
 # becomes one file if the result is written.
 _USUAL_TASK_ROWS = 2**21
 
+# The serial numbers in a slice, where an order is cut without a sample.
+_SERIALS_PER_SLICE = 2**14
+
 # JSON has milliseconds by default, which would merge the cuts between rows that are close in time.
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -213,48 +216,61 @@ def with_windows(
     spans many slices and so many tasks.
     """
     slicing = _Slicing.sampled(df, [*partition_by, *order_by])
-    carried = _across_slices(df, slicing, partition_by, order_by, measures)
+    group = F.struct(*partition_by).alias(_GROUP)
+    # Only a group that holds a cut can span slices, so at most two rows per cut are carried.
+    cut_groups = slicing.cuts.select(F.inline("cuts")).select(group)
+    torn = df.select("*", group).join(F.broadcast(cut_groups), _GROUP, "left_semi")
+    carried = _across_slices(slicing.add_slice(torn), order_by, measures)
     rows = Window.partitionBy(*partition_by, _SLICE, _TASK).orderBy(*order_by)
     return (
         slicing.shuffle(slicing.add_slice(df))
-        .withColumn(_GROUP, F.struct(*partition_by))
+        .select("*", group)
         .join(broadcast_if_it_fits(carried), [_GROUP, _SLICE], "left")
-        .select(
-            *df.columns,
-            *(
-                measure.combine(measure.within(rows), F.col(f"_{name}")).alias(name)
-                for name, measure in measures.items()
-            ),
-        )
+        .select(*df.columns, *_combined(measures, rows))
     )
 
 
-def _across_slices(
-    df: DataFrame,
-    slicing: _Slicing,
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
-    measures: dict[str, Measure],
+def with_serial_windows(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """For each piece of a group that is cut, what the other pieces add to each measure.
+    """``with_windows`` for an order that begins with a serial number, such as that of a line.
 
-    Only a group that holds a cut can span slices, so there are at most two rows per cut.
+    That number is never null, and only a few rows of a group may share it. A run of numbers is then
+    a slice of bounded size, so nothing is counted or sampled, and no job starts here.
     """
-    group = F.struct(*partition_by).alias(_GROUP)
-    cut_groups = slicing.cuts.select(F.inline("cuts"))
-    rows = df.select("*", group).join(F.broadcast(cut_groups.select(group)), _GROUP, "left_semi")
+    run = F.expr(f"`{order_by[0]}` DIV {_SERIALS_PER_SLICE}")
+    sliced = df.withColumns({_GROUP: F.struct(*partition_by), _SLICE: run})
+    rows = Window.partitionBy(_GROUP, _SLICE).orderBy(*order_by)
+    carried = _across_slices(sliced, order_by, measures)
+    joined = sliced.join(carried, [_GROUP, _SLICE], "left")
+    return joined.select(*df.columns, *_combined(measures, rows))
+
+
+def _combined(measures: dict[str, Measure], rows: WindowSpec) -> list[Column]:
+    return [
+        measure.combine(measure.within(rows), F.col(f"_{name}")).alias(name)
+        for name, measure in measures.items()
+    ]
+
+
+def _across_slices(
+    sliced: DataFrame, order_by: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """For each piece of a group that spans slices, what the other pieces add to each measure."""
     key = F.struct(*order_by)
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     return (
-        slicing.add_slice(rows)
-        .groupBy(_GROUP, _SLICE)
+        sliced.groupBy(_GROUP, _SLICE)
         .agg(*(measure.summary(key).alias(name) for name, measure in measures.items()))
         .select(
             _GROUP,
             _SLICE,
+            F.count("*").over(_whole(slices)).alias("_n_pieces"),
             *(
                 measure.across(F.col(name), slices).alias(f"_{name}")
                 for name, measure in measures.items()
             ),
         )
+        .where("_n_pieces > 1")
+        .drop("_n_pieces")
     )

@@ -7,13 +7,14 @@ the dictionary is. Only symbols within a frame are paired, and those pairs are t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.functions.fields import or_empty
 from rimeforge.phonology import CHONGNIU_CLASSES
-from rimeforge.plans.readings import entries_with, without_glosses
+from rimeforge.plans.readings import entries_with, of_polyphones, without_glosses
 from rimeforge.schemas import FEATURES
+from rimeforge.sources.scratch import materialize
 
 
 def in_frames(sounds: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -67,13 +68,8 @@ def minimal_pair_counts(syllables: DataFrame, headwords: DataFrame) -> DataFrame
 
 def reading_alternations(headwords: DataFrame, syllables: DataFrame) -> DataFrame:
     """The single-feature changes between readings of one character, by number of characters."""
-    readings = (
-        named_entries_with_sound(headwords, syllables)
-        .select("headword", *FEATURES)
-        .distinct()
-        .withColumn("n_readings", F.count("*").over(Window.partitionBy("headword")))
-        .where(F.col("n_readings") > 1)
-    )
+    listed = named_entries_with_sound(headwords, syllables).select("headword", *FEATURES)
+    readings = of_polyphones(materialize(listed.distinct(), "readings"))
     return (
         _contrasting(in_frames(readings, keep=["headword"]), within=["headword"])
         .groupBy("feature", "value_a", "value_b")

@@ -17,6 +17,7 @@ from rimeforge.operators.joins import join_dimension
 from rimeforge.phonology import INITIALS
 from rimeforge.plans.contrasts import in_frames, named_entries_with_sound
 from rimeforge.plans.exceptions import flag_regular
+from rimeforge.plans.readings import of_polyphones
 from rimeforge.schemas import FEATURES, SPELLERS
 from rimeforge.sources.scratch import materialize
 
@@ -134,11 +135,7 @@ def _speller_opinions(syllables: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _changes_by_entries(listings: DataFrame, readings: DataFrame) -> DataFrame:
     """The changes that a syllable's headwords back, with the number of those headwords."""
-    several = (
-        readings.select("*", sound())
-        .withColumn("n_readings", F.count("*").over(Window.partitionBy("headword")))
-        .where(F.col("n_readings") > 1)
-    )
+    several = of_polyphones(readings).select("*", sound())
     doubts = (
         _with_backed_value(in_frames(several, ["headword", "sound", "n"]), ["headword", "frame"])
         .where(F.col("backed") != F.col("value"))

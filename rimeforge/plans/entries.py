@@ -1,11 +1,12 @@
 """Entries in their context: among their homophones, and among a character's readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeforge.functions.sounds import description
 from rimeforge.operators.ordering import first_value, group_size, position, with_windows
 from rimeforge.plans.readings import entries_with, without_glosses
+from rimeforge.sources.scratch import materialize
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -29,18 +30,19 @@ def polyphonic_headwords(headwords: DataFrame, syllables: DataFrame) -> DataFram
     readings = (
         entries_with(named, syllables, description().alias("description"))
         .groupBy("headword", "description")
-        .agg(F.count("*").alias("n_entries"), F.min("headword_id").alias("first_id"))
+        .agg((-F.count("*")).alias("rarity"), F.min("headword_id").alias("first_id"))
+    )
+    # The sign for an illegible character can have any sound, so one headword's group may be huge.
+    ranked = with_windows(
+        materialize(readings, "readings"),
+        partition_by=["headword"],
+        order_by=["rarity", "first_id"],
+        n_readings=group_size(),
+        reading_rank=position(),
+    )
+    return ranked.where("n_readings > 1").selectExpr(
+        "headword", "description", "n_readings", "-rarity AS n_entries", "reading_rank"
     )
-    # A group here holds distinct sounds, whose number does not grow with the entries.
-    ranked = Window.partitionBy("headword").orderBy(F.desc("n_entries"), "first_id")
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return readings.select(
-        "headword",
-        "description",
-        F.count("*").over(whole).alias("n_readings"),
-        "n_entries",
-        F.row_number().over(ranked).cast("bigint").alias("reading_rank"),
-    ).where(F.col("n_readings") > 1)
 
 
 def approx_distinct_by_rhyme(headwords: DataFrame, syllables: DataFrame) -> DataFrame:

@@ -32,6 +32,15 @@ def with_entry_counts(df: DataFrame, headwords: DataFrame) -> DataFrame:
     return df.join(counts, "syllable_id", "left").fillna(0, ["n_entries"])
 
 
+def of_polyphones(readings: DataFrame) -> DataFrame:
+    """The rows of a stored table of different readings whose ``headword`` has several.
+
+    They are counted and joined, because a window would send all of one headword's to one task.
+    """
+    several = readings.groupBy("headword").count().where("count > 1").select("headword")
+    return join_dimension(readings, several, "headword", "left_semi")
+
+
 def homes(headwords: DataFrame, syllables: DataFrame) -> DataFrame:
     """For each ``character``, the syllable of its first entry, as the struct ``home``.
 

@@ -103,6 +103,9 @@ edition_rows AS (
                  generate_subscripts(hex_lines, 1) AS line_no FROM edition_hex)
     WHERE line_no > 1)"""
 
+# The same for the copies that scribes made.
+COPY_ROWS = EDITION_ROWS.replace("source_files", "copy_files")
+
 # Defines `usable_edits` and `deciding_edits`.
 EDITS = """
 usable_edits AS (

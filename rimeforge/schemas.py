@@ -37,6 +37,7 @@ FILE_ORDER = ("file_name", "line_no")
 SYLLABLES = _schema(syllable_id=_LONG, **_SOUND, **_SPELLERS)
 HEADWORDS = _schema(headword_id=_LONG, syllable_id=_LONG, headword=_TEXT, gloss=_TEXT)
 LINES = _schema(file_name=_TEXT, line_no=_LONG, line_text=_TEXT)
+EDITION_FILES = _schema(edition_id=_LONG, syllable_file=_BYTES, headword_file=_BYTES)
 
 # The tables of a data folder, by name.
 TABLES = {
@@ -44,7 +45,8 @@ TABLES = {
     "headwords": HEADWORDS,
     "syllable_lines": LINES,
     "headword_lines": LINES,
-    "source_files": _schema(edition_id=_LONG, syllable_file=_BYTES, headword_file=_BYTES),
+    "source_files": EDITION_FILES,
+    "copy_files": EDITION_FILES,
     "syllable_edits": _schema(
         edit_id=_LONG, edited_at=_TIME, edit_kind=_TEXT, syllable_id=_LONG, **_SOUND, **_SPELLERS
     ),

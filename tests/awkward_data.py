@@ -90,6 +90,12 @@ class _Maker(random.Random):
             self.file([self.headword_line(0.01) for _ in range(8)]),
         )
 
+    def scribes_copy(self, edition_id, headwords):
+        start = self.randrange(len(headwords))
+        copied = [self.usually([entry], headwords, 0.2) for entry in headwords[start::5][:12]]
+        lines = [f"{key},{headword},{gloss}" for _, key, headword, gloss in copied]
+        return (*self.edition(edition_id)[:2], self.file(lines))
+
     def moment(self):
         offset = timedelta(days=self.choice([0, -20]), minutes=20 * self.randrange(9))
         return self.usually([START + offset, START + offset + timedelta(microseconds=1)], [None])
@@ -153,4 +159,6 @@ def write_tables(folder, tables):
 
 def awkward_tables(seed):
     maker = _Maker(seed)
-    return {name: maker.sample(content, len(content)) for name, content in maker.tables().items()}
+    tables = {name: maker.sample(own, len(own)) for name, own in maker.tables().items()}
+    headwords = sorted(tables["headwords"])
+    return tables | {"copy_files": [maker.scribes_copy(-no, headwords) for no in range(60)]}

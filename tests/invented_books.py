@@ -46,7 +46,10 @@ class Collection(random.Random):
                 characters[other].append(glyph)
 
         self.syllables, self.entries, self._listed = [], [], defaultdict(list)
-        for sound in (sound for _ in range(n_books) for sound in sounds if self.random() < 0.8):
+        self.book_entries = []
+        for book_id, sound in product(range(n_books), sounds):
+            if self.random() >= 0.8:
+                continue
             spellers = [
                 usual if self.random() < 0.95 else self.choice(characters[self.choice(sounds)])
                 for usual in (uppers[sound[0]], lowers[sound[1:]])
@@ -56,6 +59,7 @@ class Collection(random.Random):
             own = characters[sound]
             for glyph in self.sample(own, round(0.8 * len(own))):
                 gloss = f"sense {self.randrange(20)} of {glyph}"
+                self.book_entries.append((len(self.entries), book_id))
                 self.entries.append((len(self.entries), key, glyph, gloss))
                 self._listed[key].append(self.entries[-1])
 
@@ -72,11 +76,13 @@ class Collection(random.Random):
     def careless_copy(self, edition_id):
         """A row of ``source_files`` for forty syllables, and the outcome that each part should get.
 
-        An outcome comes with the edition and its line, or with the id of an omitted entry.
+        An outcome comes with the edition and its line, or with the id of an omitted entry. The ids
+        of all entries that the scribe had in front of them are left in ``last_copied``.
         """
         start = self.randrange(len(self.syllables) - 40)
         copied = self.syllables[start : start + 40]
         pages = [[("matched", entry) for entry in self._listed[key]] for key, *_ in copied]
+        self.last_copied = [entry[0] for page in pages for _, entry in page]
         omitted, strays = [], []
         for page in pages[1:-1]:
             change = self.randrange(16)

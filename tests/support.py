@@ -142,10 +142,7 @@ class Work(NamedTuple):
 
 def work_of(spark, action):
     """What the jobs that ``action`` starts read, shuffle and write."""
-    context = spark.sparkContext
-    jobs = map(context.statusTracker().getJobInfo, _jobs_of(spark, action))
-    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
-    stages = map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids)
+    stages = _stages_of(spark, action)
     counts = (
         (one.inputRecords(), one.shuffleWriteRecords(), one.shuffleWriteBytes(), one.outputBytes())
         for one in stages
@@ -153,6 +150,26 @@ def work_of(spark, action):
     return Work(*map(sum, zip(*counts)))
 
 
+def fullest_task(spark, action):
+    """The most shuffled rows that any one task of ``action`` reads."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    most = 0
+    for stage in _stages_of(spark, action):
+        if stage.shuffleReadRecords() > most:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for metrics in (tasks.apply(at).taskMetrics() for at in range(tasks.size())):
+                if metrics.isDefined():
+                    most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
+    return most
+
+
+def _stages_of(spark, action):
+    context = spark.sparkContext
+    jobs = map(context.statusTracker().getJobInfo, _jobs_of(spark, action))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    return map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids)
+
+
 def _jobs_of(spark, action):
     group = uuid.uuid4().hex
     context = spark.sparkContext
