@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rimeforge.llm.license_templates import COMMON_LICENSES
 from rimeforge.llm.tasks import add_columns, whole_text
-from rimeforge.llm.templates import Automaton
+from rimeforge.llm.templates import MAX_MARKUP_CHARACTERS, Automaton
 from rimeforge.llm.terms import Terms
 
 MATCH = "struct<template: int, label: string, first_word: bigint, n_words: bigint, share: double>"
@@ -28,7 +28,8 @@ STOCK_PHRASES = (
 )
 TEMPLATES = (*STOCK_PHRASES, *COMMON_LICENSES)
 
-_MAX_MARKUP_CHARACTERS = 2**25
+# Patterns spell out to more than their markup, so what is broadcast has a bound of its own.
+_MAX_EDGES_AND_WORDS = 2**23
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,13 @@ class Scanner:
     @classmethod
     def compile(cls, templates: Iterable[tuple[str, str]]) -> "Scanner":
         templates, vocabulary = list(templates), {}
-        if sum(len(markup) for _, markup in templates) > _MAX_MARKUP_CHARACTERS:
-            raise ValueError(f"templates may have {_MAX_MARKUP_CHARACTERS} characters in all")
-        automata = [Automaton.compile(markup, vocabulary) for _, markup in templates]
+        if sum(len(markup) for _, markup in templates) > MAX_MARKUP_CHARACTERS:
+            raise ValueError(f"templates may have {MAX_MARKUP_CHARACTERS} characters in all")
+        automata, size = [], 0
+        for _, markup in templates:
+            automata.append(Automaton.compile(markup, vocabulary))
+            if (size := size + automata[-1].size) > _MAX_EDGES_AND_WORDS:
+                raise ValueError(f"automata may have {_MAX_EDGES_AND_WORDS} edges and words in all")
         labels = pa.array([label for label, _ in templates], pa.string())
         return cls(labels, automata, pa.array(list(vocabulary), pa.large_string()))
 

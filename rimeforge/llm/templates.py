@@ -3,9 +3,10 @@
 The markup has the form that the SPDX license list uses:
 
 - ``<<beginOptional>>...<<endOptional>>`` may be left out. Such regions can be nested.
-- ``<<var;name="holder";match=".{1,8}">>`` stands for any one to eight words. With ``.+`` or ``.*``
-  it is up to ``OPEN_REGION_WORDS``. Note that a dot is a word here, not a character.
-- ``<<var;match="software|these materials">>`` stands for one of several wordings.
+- ``<<var;name="holder";match=".{1,8}">>`` stands for any one to eight words. Note that a dot is a
+  word here, not a character.
+- ``<<var;match="the software|these materials?|the work of .+">>`` stands for any reading of its
+  pattern, as ``template_patterns`` describes.
 
 All other wording is mandatory, and must stand word for word. Words are those of ``terms``, so case,
 ASCII punctuation, comment signs and line breaks do not matter.
@@ -17,22 +18,21 @@ backtracking, and a state never holds more threads than there are words.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 from rimeforge.llm.arrays import ranges
+from rimeforge.llm.template_patterns import Gap, Reading, readings_of
 from rimeforge.llm.terms import terms_in
 
-OPEN_REGION_WORDS = 50
+# The most markup that is compiled and broadcast at once.
+MAX_MARKUP_CHARACTERS = 2**25
 
-_TAG = re.compile(r'<<(\w+)((?:"[^"]*"|[^">])*)>>')
-_MATCH = re.compile(r';\s*match="([^"]*)"')
-_ANY_WORDS = re.compile(r"\.\{(\d+),(\d+)\}")
-_OPEN_REGIONS = {".+": f".{{1,{OPEN_REGION_WORDS}}}", ".*": f".{{0,{OPEN_REGION_WORDS}}}"}
-_PATTERN_SIGNS = re.compile(r"[*+?()\[\]{}\\^$]")
+# A tag, with its name and its attributes as groups.
+TAG = re.compile(r'<<(\w+)((?:"[^"]*"|[^">])*)>>')
 
 # The rows of an array of threads: the next word to read, the first that was read, and how many of
 # those between are the template's own.
@@ -76,10 +76,8 @@ class Automaton:
             elif tag == "endOptional" and open_regions:
                 automaton._add_choice([()])
                 automaton.edges[open_regions.pop()].append(_Edge(len(automaton.edges) - 1))
-            elif tag == "var" and (bounds := _ANY_WORDS.fullmatch(content)):
-                automaton._add_gap(*map(int, bounds.groups()))
-            elif tag == "var" and content and not _PATTERN_SIGNS.search(content):
-                automaton._add_choice(list(map(numbered, content.split("|"))))
+            elif tag == "var":
+                automaton._add_region(readings_of(content), numbered)
             elif tag is None and "<<" not in content:
                 automaton._add_choice([numbered(content)])
             else:
@@ -89,6 +87,32 @@ class Automaton:
             raise ValueError("a template must close its regions and have a mandatory word")
         return automaton
 
+    @property
+    def size(self) -> int:
+        """The number of edges and of the words on them."""
+        return sum(1 + len(edge.words) for edges in self.edges for edge in edges)
+
+    def _add_region(self, readings: list[Reading], numbered: Callable[[str], tuple]) -> None:
+        """Plain wordings are edges side by side. With gaps, each reading is a branch of states."""
+        if not any(isinstance(part, Gap) for reading in readings for part in reading):
+            self._add_choice([numbered("".join(reading)) for reading in readings])
+        elif len(readings) == 1:
+            for part in readings[0]:
+                if isinstance(part, Gap):
+                    self._add_gap(*part)
+                else:
+                    self._add_choice([numbered(part)])
+        else:
+            fork, ends = self.edges[-1], []
+            for reading in readings:
+                fork.append(_Edge(len(self.edges)))
+                self.edges.append([])
+                self._add_region([reading], numbered)
+                ends.append(self.edges[-1])
+            for end in ends:
+                end.append(_Edge(len(self.edges)))
+            self.edges.append([])
+
     def _add_choice(self, wordings: list[tuple[int, ...]]) -> None:
         self.edges[-1] += [_Edge(len(self.edges), words) for words in wordings]
         self.edges.append([])
@@ -151,13 +175,18 @@ class Automaton:
         return np.empty((3, 0), int)
 
 
+def attribute(attributes: str, name: str) -> str:
+    """The value of one of a tag's attributes, or the empty string."""
+    found = re.search(rf';\s*{name}="(.*?)"\s*(?=;\s*\w+="|;?\s*$)', attributes, re.DOTALL)
+    return found[1] if found else ""
+
+
 def _tags(markup: str) -> Iterator[tuple[str | None, str]]:
     """Each tag's name with what it is to match, and None with each stretch of plain wording."""
-    first, *rest = _TAG.split(markup)
+    first, *rest = TAG.split(markup)
     yield None, first
     for name, attributes, wording in zip(rest[::3], rest[1::3], rest[2::3]):
-        pattern = "".join(_MATCH.findall(attributes))
-        yield name, _OPEN_REGIONS.get(pattern, pattern)
+        yield name, attribute(attributes, "match")
         yield None, wording
 
 
