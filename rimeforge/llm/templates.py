@@ -153,14 +153,18 @@ class Automaton:
             return np.empty((3, 0), int)
         ends = np.maximum(np.flatnonzero(words == anchor.word) - anchor.fewest + 1, 0)
         widths = np.minimum(np.diff(ends, prepend=0), anchor.most - anchor.fewest + 1)
-        accepted = _best_by(_START, self._run(ranges(ends - widths, widths), words, offsets))
+        accepted = self._run(ranges(ends - widths, widths), words, offsets)
+        accepted = _best_by(accepted[_START], accepted)
         return accepted[:, accepted[_AT] == np.maximum.accumulate(accepted[_AT])]
 
     def _run(self, starts: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         arrivals = defaultdict(list, {0: [np.stack([starts, starts, np.zeros_like(starts)])]})
         while arrivals:
             state = min(arrivals)
-            threads = _best_by(_AT, np.hstack(arrivals.pop(state)))
+            threads = np.hstack(arrivals.pop(state))
+            # The text's number keeps the end of one text apart from the start of the next.
+            places = threads[_AT] + offsets.searchsorted(threads[_START], "right")
+            threads = _best_by(places, threads)
             if not self.edges[state]:
                 return threads
             room = offsets[offsets.searchsorted(threads[_START], "right")] - threads[_AT]
@@ -190,7 +194,7 @@ def _tags(markup: str) -> Iterator[tuple[str | None, str]]:
         yield None, wording
 
 
-def _best_by(row: int, threads: np.ndarray) -> np.ndarray:
-    """For each value in a row, in order, the thread with most own words, and then the shortest."""
-    order = np.lexsort((threads[_AT] - threads[_START], -threads[_N_OWN], threads[row]))
-    return threads[:, order[np.diff(threads[row, order], prepend=-1) > 0]]
+def _best_by(keys: np.ndarray, threads: np.ndarray) -> np.ndarray:
+    """For each key, in order, the thread with most own words, and then the shortest."""
+    order = np.lexsort((threads[_AT] - threads[_START], -threads[_N_OWN], keys))
+    return threads[:, order[np.diff(keys[order], prepend=-1) > 0]]

@@ -91,6 +91,11 @@ def test_an_automaton_accepts_what_trying_every_reading_does(before, after, mand
     assert found == [by_trying_all(regions, text) for text in texts]
 
 
+def test_the_end_of_one_text_hides_no_match_at_the_start_of_the_next():
+    found = matches(TEMPLATES, "Copyright 2001 Example Guild", "", "All rights reserved.")
+    assert found == [[], [], [("all-rights-reserved", 0, 3, 1.0)]]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text(max_size=30) | st.text("aZ09_/:@[`{\x7f\x80É \0", max_size=30), max_size=5))
 def test_terms_are_those_of_a_plain_pattern(texts):
