@@ -167,19 +167,18 @@ def explode_lines(files: DataFrame, content: str, block_bytes: int = _BLOCK_BYTE
     if block_bytes < 1:
         raise ValueError(f"block_bytes must be positive, not {block_bytes}")
     others = [name for name in files.columns if name != content]
-    text = _with_endings(F.col("_block"), crlf="\n")
-    unended = F.expr(r"IF(endswith(_text, '\n'), left(_text, length(_text) - 1), _text)")
-    lines = F.split(unended, "\n")
-    # With the list of blocks as a column of its own, Spark compiles the generator together with the
-    # cut after it. Otherwise each block's row would first get a copy of the whole file.
+    size = f"greatest({block_bytes}, int(ceil(length(`{content}`) / {_MAX_BLOCKS})))"
+    text = _with_endings("_block", crlf=r"\n")
+    unended = r"substring(_text, 1, length(_text) - int(substring(_text, -1) = binary('\n')))"
+    lines = rf"split(decode({unended}, '{_BYTEWISE}'), '\n')"
+    # Each use of a binary column copies its value, so the file is bound to a variable once.
+    blocks = f"transform(array(`{content}`), file -> {_blocks_of_file()})[0]"
     return (
-        files.withColumn("_cuts", _line_cuts(F.col(content), block_bytes))
-        .withColumn("_blocks", _blocks(F.col("_cuts"), F.length(content)))
-        .select(*others, content, F.inline_outer("_blocks"))
-        .select(*others, "_first", F.substring(content, "_start", "_n_bytes").alias("_block"))
+        files.withColumn("_size", F.expr(size))
+        .select(*others, F.expr(f"inline_outer({blocks})"))
         .repartition(*others, "_first")
-        .withColumn("_text", text)
-        .select(*others, "_first", F.posexplode_outer(lines).alias("_at", "line_text"))
+        .select(*others, "_first", F.expr(f"{text} AS _text"))
+        .select(*others, "_first", F.expr(f"posexplode_outer({lines}) AS (_at, line_text)"))
         .select(
             *others,
             F.expr("_first + _at AS line_no"),
@@ -188,47 +187,34 @@ def explode_lines(files: DataFrame, content: str, block_bytes: int = _BLOCK_BYTE
     )
 
 
-def _with_endings(raw: Column, crlf: str) -> Column:
-    """Bytes as characters, with ``crlf`` for each CRLF and with LF for each other CR."""
-    text = F.replace(F.decode(raw, _BYTEWISE), F.lit("\r\n"), F.lit(crlf))
-    return F.replace(text, F.lit("\r"), F.lit("\n"))
+def _with_endings(raw: str, crlf: str) -> str:
+    """SQL for some bytes with ``crlf`` for each CRLF and with LF for each other CR.
 
-
-def _line_cuts(content: Column, block_bytes: int) -> Column:
-    """For each range of bytes but the last, the ``n_lines`` that end in it and where they ``stop``.
-
-    An ending belongs to the range of its last byte. Ranges without one are left out.
+    Spark replaces byte by byte, so nothing is decoded, and broken UTF-8 stays as it is.
     """
-    size = F.greatest(F.lit(block_bytes), F.ceil(F.length(content) / _MAX_BLOCKS).cast("int"))
-
-    def cut(end: Column) -> Column:
-        # One byte more tells whether a final CR is the first half of a CRLF.
-        marked = _with_endings(F.substring(content, end - size + 1, size + 1), crlf=" \n")
-
-        def summary(text: Column) -> Column:
-            n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-            stop = end - F.length(F.substring_index(text, "\n", -1))
-            return F.struct(n_lines.alias("n_lines"), stop.alias("stop"))
-
-        return F.transform(F.array(F.left(marked, size)), summary)[0]
+    return rf"binary(replace(replace(string({raw}), '\r\n', '{crlf}'), '\r', '\n'))"
 
-    ends = F.when(F.length(content) > size, F.sequence(size, F.length(content) - 1, size))
-    return F.filter(F.transform(ends.otherwise(F.array()), cut), lambda one: one["n_lines"] > 0)
 
+def _blocks_of_file() -> str:
+    """SQL for each ``_block`` of whole lines in ``file``, with the number of its ``_first`` line.
 
-def _blocks(cuts: Column, n_bytes: Column) -> Column:
-    """The ``_start``, the ``_n_bytes`` and the ``_first`` line of each block between some cuts."""
-
-    def block(stop: Column, at: Column) -> Column:
-        skipped = F.zeroifnull(F.get(cuts, at - 1)["stop"])
-        earlier = F.slice(cuts["n_lines"], 1, at)
-        return F.struct(
-            (skipped + 1).alias("_start"),
-            (stop - skipped).alias("_n_bytes"),
-            F.aggregate(earlier, F.lit(1).cast("bigint"), lambda a, b: a + b).alias("_first"),
-        )
-
-    return F.transform(F.array_append(cuts["stop"], n_bytes), block)
+    Every range of ``_size`` bytes but the last is cut after its last line ending, if it has any.
+    An ending belongs to the range of its last byte, so one byte beyond a range is looked at.
+    """
+    marked = _with_endings("substring(file, upto - _size + 1, _size + 1)", crlf=r" \n")
+    return rf"""aggregate(
+        IF(length(file) > _size, sequence(_size, length(file) - 1, _size), array()),
+        array(struct(0 AS at, 1L AS line)),
+        (cuts, upto) -> cuts || transform(
+            filter(array(string(substring({marked}, 1, _size))), text -> contains(text, '\n')),
+            text -> struct(
+                upto - octet_length(substring_index(text, '\n', -1)) AS at,
+                element_at(cuts, -1).line + octet_length(text) - octet_length(replace(text, '\n'))
+                    AS line)),
+        cuts -> transform(cuts, (cut, no) -> struct(
+            cut.line AS _first,
+            substring(file, cut.at + 1, coalesce(get(cuts, no + 1).at, length(file)) - cut.at)
+                AS _block)))"""
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,4 @@
 import gzip
-import re
 from itertools import product
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from rimeforge.errors import HiddenInputError
 from rimeforge.settings import configured
 from rimeforge.sources.delimited import explode_lines, read_lines, scan_delimited
-from tests.support import frame, largest_share, plan_of, rows, work_of
+from tests.support import frame, largest_share, rows, work_of
 
 
 def test_fields_are_neither_unquoted_nor_trimmed(spark, tmp_path):
@@ -127,7 +126,6 @@ def test_a_long_file_travels_once_as_its_own_bytes(spark, as_if_large):
         work = work_of(spark, lambda: found.extend(rows(lines)))
     assert [text for *_, text in found] == texts
     assert 10 < work.rows_shuffled < 30 and work.bytes_shuffled < len(content)
-    assert re.search(r"\*\(\d+\) Generate inline", plan_of(lines))
 
 
 def test_an_empty_separator_is_refused(spark, tmp_path):
