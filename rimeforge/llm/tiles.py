@@ -7,7 +7,8 @@ that is too large for a task is split into *blocks*.
 
 A *tile* compares the items of one block, its hosts, with each other or with guests. Of two homes
 that share a bucket, the items of the later one visit the earlier one, and only those that are in
-such a bucket. So each pair that shares a bucket meets exactly once, and most items travel once.
+such a bucket. So each pair that shares a bucket meets exactly once, and most items travel once. A
+tile that many small homes visit is split into *lanes*, each with its hosts and a block of guests.
 
 A tile returns one row per linked item, with a count of its links and a pointer that keeps it
 connected. Counting the links among ``n`` different near copies takes ``n * n`` comparisons in any
@@ -37,6 +38,7 @@ Similarities = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 LINKS = "id bigint, n_links bigint, n_partners bigint, weakest double, least bigint"
 
 _TILE = ["host_home", "host_block", "guest_home", "guest_block"]
+_LANE = [*_TILE, "lane"]
 _GUESTS_AT_A_TIME = 1024
 _BLOCKS_PER_TASK = 32
 _N_ENVOYS = 32
@@ -93,13 +95,13 @@ def connect_in_buckets(
 
 def _compare(seats: DataFrame, items: DataFrame, similarities: Similarities) -> DataFrame:
     """Send each item to its seats, in as many tasks as their load needs, and store the links."""
-    seats, load = materialize_measured(seats, "seats", F.sum("load"))
+    seats, load = _in_lanes(seats)
     n_tasks = max(shuffle_partitions(items.sparkSession), math.ceil((load or 0) / _BLOCKS_PER_TASK))
     tiled = (
         items.drop("load")
         .join(seats.drop("load"), "id")
-        .repartition(n_tasks, *_TILE)
-        .sortWithinPartitions(*_TILE, "is_guest", "id")
+        .repartition(n_tasks, *_LANE)
+        .sortWithinPartitions(*_LANE, "is_guest", "id")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,6 +115,29 @@ def _compare(seats: DataFrame, items: DataFrame, similarities: Similarities) ->
     return links
 
 
+def _in_lanes(seats: DataFrame) -> tuple[DataFrame, float | None]:
+    """Store the seats with their ``lane``, and tell their load.
+
+    The hosts of a tile sit in all its lanes, and meet each other only in the first.
+    """
+    seats, load = materialize_measured(seats.withColumn("lane", F.lit(0)), "seats", F.sum("load"))
+    # Rounding leaves a visiting block whole where hashing has made it a little too large.
+    crowds = seats.where("is_guest").groupBy(*_TILE).agg(F.expr("int(round(sum(load))) AS n_lanes"))
+    crowded, n_crowded = materialize_measured(crowds.where("n_lanes > 1"), "crowds", F.count("*"))
+    if n_crowded:
+        n_lanes = F.coalesce("n_lanes", F.lit(1))
+        own = F.pmod(F.xxhash64("id", F.lit("lane")), n_lanes).cast("int")
+        lanes = F.when(F.col("is_guest"), F.array(own)).otherwise(F.sequence(F.lit(0), n_lanes - 1))
+        dealt = join_dimension(seats, crowded, _TILE, "left", ["id"])
+        dealt = dealt.withColumn("lane", F.explode(lanes)).drop("n_lanes")
+        dealt = dealt.withColumn("meets_hosts", F.expr("meets_hosts AND lane = 0"))
+        dealt, load = materialize_measured(dealt, "seats", F.sum("load"))
+        discard(seats)
+        seats = dealt
+    discard(crowded)
+    return seats, load
+
+
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several, each with the least hash there as its ``home``."""
     named = members.groupBy("bucket").agg(
@@ -210,24 +235,29 @@ def _seat(tile: list[Column], is_guest: Column, meets_hosts: Column) -> list[Col
 def _links_of_tiles(
     batches: Iterator[pa.RecordBatch], similarities: Similarities
 ) -> Iterator[dict]:
-    """Hold each tile's hosts, which come first, and let its guests pass by."""
-    for (*_, is_guest), parts in groupby(_runs_of_one_role(batches), itemgetter(0)):
+    """Hold each lane's hosts, which come first, and let its guests pass by.
+
+    Blocks are dealt by a hash, so a home of a few large items may have an empty one. Its guests
+    meet no one.
+    """
+    hosted = None
+    for (*lane, is_guest), parts in groupby(_runs_of_one_role(batches), itemgetter(0)):
         if not is_guest:
-            hosts = pa.concat_batches([rows for _, rows in parts])
+            hosted, hosts = lane, pa.concat_batches([rows for _, rows in parts])
             if len(hosts) > 1 and hosts["meets_hosts"][0].as_py():
                 among_hosts = similarities(hosts, hosts)
                 among_hosts[np.tri(len(hosts), dtype=bool)] = np.nan
                 yield _summary(hosts, hosts, among_hosts)
-            continue
-        for _, rows in parts:
-            for start in range(0, len(rows), _GUESTS_AT_A_TIME):
-                guests = rows.slice(start, _GUESTS_AT_A_TIME)
-                yield _summary(hosts, guests, similarities(hosts, guests))
+        elif lane == hosted:
+            for _, rows in parts:
+                for start in range(0, len(rows), _GUESTS_AT_A_TIME):
+                    guests = rows.slice(start, _GUESTS_AT_A_TIME)
+                    yield _summary(hosts, guests, similarities(hosts, guests))
 
 
 def _runs_of_one_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
     for batch in filter(len, batches):
-        keys = np.column_stack([batch[name] for name in (*_TILE, "is_guest")])
+        keys = np.column_stack([batch[name] for name in (*_LANE, "is_guest")])
         starts = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1]
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield keys[start].tolist(), batch[start:end]
