@@ -19,10 +19,11 @@ group of copies therefore costs no more than any other.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ _EXACT_BELOW = 2**53
 _TILE_ITEMS = 32
 _TILE_TERMS = 4096
 _TILE_DOCUMENTS = 512
+# A task keeps the best documents for so few items that it has this many ranks, or 64 MB.
+_TASK_RANKS = 2**22
 
 
 @dataclass(frozen=True)
@@ -69,15 +72,16 @@ def rank_documents(
     Whole texts are cut as in ``terms``. Only scores above 0 are listed, and equal ones go by
     ascending id. Items are broadcast in blocks of about ``block_bytes``; the texts are read once
     for each block, and only the ranks are kept in between. A task needs about ten times the bytes
-    of its longest text.
+    of its longest text. Where a block has too many items for a task to keep ``k`` ranks for each,
+    they are shared out over further tasks, which read only the stored counts.
 
     Null and empty texts have no terms: they count in no statistic, and find nothing. Rows without
     an id are left out on both sides. Each row of ``docs`` is a document, so a repeated one is
     counted and listed again. Of items with one id, the least text counts. Other columns are
     ignored, and an empty table on either side gives an empty result.
     """
-    if k < 1:
-        raise ValueError(f"k must be positive, not {k}")
+    if not 1 <= k <= _TASK_RANKS:
+        raise ValueError(f"k must be from 1 to {_TASK_RANKS}, not {k}")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(text).alias("text"))
     texts = texts.dropna(subset="doc_id")
     asked = items.groupBy(F.col("item_id").cast("bigint").alias("item_id"))
@@ -179,13 +183,17 @@ def _search(texts: DataFrame, block: DataFrame, k: int, model: Bm25) -> DataFram
     vocabulary = terms.spellings.unique()
     counted, (n_documents, n_terms) = _count_terms(texts, vocabulary)
     weights = _weights(counted, len(vocabulary), n_documents)
-    tiles = list(_item_tiles(items["item_id"].to_numpy(), terms, vocabulary, weights))
+    tile_items = min(_TILE_ITEMS, _TASK_RANKS // k)
+    tiles = list(_item_tiles(items["item_id"].to_numpy(), terms, vocabulary, weights, tile_items))
     exact_terms = terms_at_a_time(int(weights.max(initial=0)))
     scorer = _Scorer(tiles, exact_terms, n_documents, n_terms, model)
     shared = texts.sparkSession.sparkContext.broadcast(scorer)
 
     matching = counted.where(F.size("terms") > 0)
-    hits = map_batches(matching, lambda batches: _best_of_task(batches, shared.value, k), _HITS)
+    per_task = _TASK_RANKS // (tile_items * k)
+    shares = (slice(first, first + per_task) for first in range(0, len(tiles), per_task))
+    tasks = (partial(_best_of_task, shared=shared, share=share, k=k) for share in shares)
+    hits = reduce(DataFrame.union, (map_batches(matching, task, _HITS) for task in tasks))
     # Two steps, so that no task gathers an item's hits from all the others.
     n_heats = math.isqrt(counted.rdd.getNumPartitions()) + 1
     heat = F.pmod(F.xxhash64("doc_id"), F.lit(n_heats))
@@ -234,12 +242,12 @@ def _weights(counted: DataFrame, n_known: int, n_documents: int) -> np.ndarray:
 
 
 def _item_tiles(
-    item_ids: np.ndarray, terms: Terms, vocabulary: pa.Array, weights: np.ndarray
+    item_ids: np.ndarray, terms: Terms, vocabulary: pa.Array, weights: np.ndarray, tile_items: int
 ) -> Iterator[_ItemTile]:
     item, term, _ = _frequencies(terms, vocabulary)
-    for first in range(0, len(item_ids), _TILE_ITEMS):
-        ids = item_ids[first : first + _TILE_ITEMS]
-        own = slice(*item.searchsorted([first, first + _TILE_ITEMS]))
+    for first in range(0, len(item_ids), tile_items):
+        ids = item_ids[first : first + tile_items]
+        own = slice(*item.searchsorted([first, first + tile_items]))
         compact, column = np.unique(term[own], return_inverse=True)
         matrix = np.zeros((len(ids), len(compact)), weights.dtype)
         matrix[item[own] - first, column] = weights[term[own]]
@@ -247,15 +255,18 @@ def _item_tiles(
 
 
 def _best_of_task(
-    batches: Iterator[pa.RecordBatch], scorer: _Scorer, k: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast[_Scorer], share: slice, k: int
 ) -> Iterator[pa.RecordBatch]:
-    leaders = [_Leaders(len(tile.item_ids), k) for tile in scorer.tiles]
+    """The best of a task's documents for the items in its ``share`` of the tiles."""
+    scorer = shared.value
+    tiles = scorer.tiles[share]
+    leaders = [_Leaders(len(tile.item_ids), k) for tile in tiles]
     for batch in batches:
         for first in range(0, len(batch), _TILE_DOCUMENTS):
             postings = scorer.postings(batch.slice(first, _TILE_DOCUMENTS))
-            for tile, best in zip(scorer.tiles, leaders):
+            for tile, best in zip(tiles, leaders):
                 best.admit(scorer.scores(tile, postings), postings.doc_ids)
-    for tile, best in zip(scorer.tiles, leaders):
+    for tile, best in zip(tiles, leaders):
         taken = np.nonzero(best.scores)
         columns = [tile.item_ids[taken[0]], best.doc_ids[taken], best.scores[taken]]
         yield pa.record_batch(columns, ["item_id", "doc_id", "score"])

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from rimeforge.llm import lexical_search, queries
 from rimeforge.llm.lexical_search import Bm25, rank_documents, terms_at_a_time
+from rimeforge.llm.tasks import map_batches
 from tests.llm.support import VOCABULARY, documents, plain_terms, prose, with_clashes
 from tests.support import assert_matches_sql, frame, rows
 
@@ -52,6 +53,26 @@ def test_ties_across_tiles_tasks_and_blocks_go_to_the_least_ids(spark):
     assert rows(ranked) == by_scoring_all(texts, items, 7, k1=12, b=75)
 
 
+@pytest.mark.parametrize("k, n_shares", [(5, 2), (40, 5)])
+def test_items_are_shared_out_where_a_task_cannot_keep_all_ranks(spark, monkeypatch, k, n_shares):
+    chance, n_kept = random.Random(3), []
+    texts = list(enumerate(prose(chance, 200) for _ in range(150)))
+    items = list(enumerate(prose(chance, 30) for _ in range(35)))
+
+    def counting(*arguments):
+        hits = map_batches(*arguments)
+        n_kept.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(lexical_search, "_TASK_RANKS", 300)
+    monkeypatch.setattr(lexical_search, "map_batches", counting)
+    docs, asked = documents(spark, texts).coalesce(1), frame(spark, items, ITEMS)
+    assert rows(rank_documents(docs, asked, k)) == by_scoring_all(texts, items, k)
+    assert len(n_kept) == n_shares and max(n_kept) <= 300
+    with pytest.raises(ValueError):
+        rank_documents(docs, asked, 301)
+
+
 def test_odd_rows_long_texts_and_other_columns(spark):
     long, every_word = prose(random.Random(2), 200_000), " ".join(VOCABULARY)
     texts = [(1, None), (2, ""), (3, "?!"), (4, f"{long} École"), (5, "école\0KA_lo 東京")]
