@@ -11,14 +11,11 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimeforge.errors import HiddenInputError, IncompleteInputError
+from rimeforge.errors import HiddenInputError
 from rimeforge.sources.folders import Folder
+from rimeforge.sources.marks import PIECES_MARK, Mark, add_checksums, checksum, shift_checksum
 from rimeforge.sources.scratch import materialize, materialize_measured
 
-# The other files of a folder with this one are the pieces of one file. The mark is empty, or holds
-# the number of their lines.
-PIECES_MARK = "_PIECES"
-
 # A file in a binary value is cut into blocks of about this size, or into this many if it is larger.
 # Blocks are dealt by a hash, which is even only where each task gets several.
 _BLOCK_BYTES = 2**14
@@ -54,8 +51,8 @@ def read_lines(
     The lines are stored first, because the two passes must see the same splits.
 
     A folder with a ``PIECES_MARK``, at any depth, is one file under the folder's name: the numbers
-    run on through its pieces, in ``piece_order``. It is refused if it has more or fewer lines than
-    its mark states. ``as_one_file`` reads a whole source that way without a mark.
+    run on through its pieces, in ``piece_order``. It is refused unless it has the lines that its
+    ``Mark`` states. ``as_one_file`` reads a whole source that way without a mark.
 
     The default bound on the splits that are broadcast is 128 TB of large files. Beyond it the
     lines are shuffled, once.
@@ -66,38 +63,25 @@ def read_lines(
     source = Folder(spark, path)
     refuse_hidden_input(source)
     marked = (mark.rpartition("/")[0] for mark in source.find(PIECES_MARK, min_bytes=0))
-    stated = {folder: stated_lines(Folder(spark, folder)) for folder in marked}
-    lines = materialize(
-        spark.read.option("recursiveFileLookup", True)
-        .text(str(path))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("arrival"),
-            F.col("value").alias("line_text"),
-        ),
-        "lines",
-    )
+    marks = {folder: Mark.read(Folder(spark, folder)) for folder in marked}
+    lines = materialize(_scan(spark, path), "lines")
     address = file_address(F.col("file"))
     folder = F.regexp_replace(address, "/[^/]*$", "")
-    whole = F.when(folder.isin(list(stated)), folder).otherwise(address)
+    whole = F.when(folder.isin(list(marks)), folder).otherwise(address)
     whole = F.lit(source.path()) if as_one_file else whole
-    through_split = Window.partitionBy(whole).orderBy(piece_order(address), "split")
-    lines_before = F.sum("n_lines").over(through_split) - F.col("n_lines")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("arrival").alias("first_arrival"))
-        .select(
-            "file",
-            "split",
-            "n_lines",
-            folder.alias("folder"),
-            _name_within(whole, source.path()).alias("file_name"),
-            (lines_before + 1 - F.col("first_arrival")).alias("shift"),
-        )
+    # Without a checksum to compare, this pass does not read the texts.
+    has_checksums = any(mark.checksum is not None for mark in marks.values())
+    splits = _splits(lines).select(
+        "file",
+        "split",
+        "n_lines",
+        (_checksum_within(folder) if has_checksums else F.lit(0)).alias("checksum"),
+        folder.alias("folder"),
+        _name_within(whole, source.path()).alias("file_name"),
+        _shift_within(whole).alias("shift"),
     )
     splits, n_splits = materialize_measured(splits, "splits", F.count("*"))
-    _require_lines(splits, {folder: n for folder, n in stated.items() if n is not None})
+    _require_marks(splits, marks)
     few = n_splits <= max_broadcast_splits
     numbered = lines.join(F.broadcast(splits) if few else splits, ["file", "split"]).select(
         "file_name", (F.col("arrival") + F.col("shift")).alias("line_no"), "line_text"
@@ -105,6 +89,49 @@ def read_lines(
     return numbered if few else materialize(numbered, "numbered-lines")
 
 
+def mark_of_file(spark: SparkSession, path: str) -> Mark:
+    """The number and the checksum of one file's lines, in a single pass that stores nothing."""
+    splits = _splits(_scan(spark, path)).withColumn("checksum", _checksum_within(F.col("file")))
+    return Mark(*splits.agg(*_totals()).first())
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its split, within which ``arrival`` rises by one from line to line."""
+    return (
+        spark.read.option("recursiveFileLookup", True)
+        .text(str(path))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("arrival"),
+            F.col("value").alias("line_text"),
+        )
+    )
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.min("arrival").alias("first_arrival"),
+        checksum(F.col("arrival")).alias("by_arrival"),
+        checksum(F.lit(1)).alias("at_one"),
+    )
+
+
+def _shift_within(whole: Column) -> Column:
+    """What turns a split's ``arrival`` into line numbers that run through a ``whole``."""
+    through = Window.partitionBy(whole).orderBy(piece_order(file_address(F.col("file"))), "split")
+    return F.sum("n_lines").over(through) - F.col("n_lines") + 1 - F.col("first_arrival")
+
+
+def _checksum_within(whole: Column) -> Column:
+    return shift_checksum(F.col("by_arrival"), F.col("at_one"), _shift_within(whole))
+
+
+def _totals() -> tuple[Column, Column]:
+    return F.zeroifnull(F.sum("n_lines")), add_checksums(F.col("checksum"))
+
+
 def refuse_hidden_input(source: Folder) -> None:
     """Raise ``HiddenInputError`` for data that Spark would leave out because of its name."""
     suspects = [source.path()] if source.is_file() else source.find("{[_.]*,*._COPYING_}")
@@ -113,14 +140,6 @@ def refuse_hidden_input(source: Folder) -> None:
         raise HiddenInputError(f"Spark would skip these; rename or move them: {', '.join(hidden)}")
 
 
-def stated_lines(folder: Folder) -> int | None:
-    """The number of lines that a folder's ``PIECES_MARK`` states, if it states any."""
-    stated = folder.read(PIECES_MARK).strip() if folder.exists(PIECES_MARK) else b""
-    if stated and not stated.isdigit():
-        raise IncompleteInputError(f"{folder.path(PIECES_MARK)} must be empty or hold a number")
-    return int(stated) if stated else None
-
-
 def piece_order(address: Column) -> Column:
     """Pieces go by name, with numbers compared by value: ``part-9`` comes before ``part-10``."""
     padded = F.regexp_replace(address, "[0-9]+", "0" * 20 + "$0")
@@ -132,17 +151,14 @@ def file_address(url: Column) -> Column:
     return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
 
 
-def _require_lines(splits: DataFrame, stated: Mapping[str, int]) -> None:
-    if not stated:
+def _require_marks(splits: DataFrame, marks: Mapping[str, Mark]) -> None:
+    stating = [folder for folder, mark in marks.items() if mark != Mark()]
+    if not stating:
         return
-    marked = splits.where(F.col("folder").isin(list(stated)))
-    found = dict(marked.groupBy("folder").sum("n_lines").collect())
-    for folder, n_lines in stated.items():
-        if found.get(folder, 0) != n_lines:
-            raise IncompleteInputError(
-                f"the pieces in {folder} have {found.get(folder, 0)} lines, "
-                f"but {PIECES_MARK} states {n_lines}"
-            )
+    totals = splits.where(F.col("folder").isin(stating)).groupBy("folder").agg(*_totals())
+    found = {folder: Mark(*numbers) for folder, *numbers in totals.collect()}
+    for folder in stating:
+        marks[folder].require(found.get(folder, Mark(0, 0)), folder)
 
 
 def _name_within(address: Column, source: str) -> Column:

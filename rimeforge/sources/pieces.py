@@ -1,7 +1,7 @@
 """Text files that lie in ordered pieces, so that many tasks can write them.
 
-Such a file is a folder of pieces that are cut at line ends, with a mark that states the number of
-lines::
+Such a file is a folder of pieces that are cut at line ends, with a mark that states the number and
+the checksum of its lines::
 
     <file>/_PIECES
     <file>/part-00000-*.txt
@@ -20,15 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimeforge.errors import IncompleteInputError, TargetExistsError
-from rimeforge.sources.delimited import (
-    PIECES_MARK,
-    file_address,
-    piece_order,
-    refuse_hidden_input,
-    stated_lines,
-)
+from rimeforge.errors import TargetExistsError
+from rimeforge.sources.delimited import file_address, mark_of_file, piece_order, refuse_hidden_input
 from rimeforge.sources.folders import Folder
+from rimeforge.sources.marks import Mark, checksum
 from rimeforge.sources.shipping import ship_library
 
 MIN_PIECES = 4
@@ -50,9 +45,10 @@ def write_pieces(
     folder = Folder(lines.sparkSession, path)
     if folder.exists("."):
         raise TargetExistsError(f"{path} exists already")
-    n_lines, n_bytes = lines.agg(F.count("*"), F.sum(F.octet_length("line_text") + 1)).first()
+    size = F.sum(F.octet_length("line_text") + 1)
+    n_bytes, n_lines, total = lines.agg(size, F.count("*"), checksum(F.col("line_no"))).first()
     n_pieces = min(max(math.ceil((n_bytes or 0) / piece_bytes), min_pieces), n_lines)
-    folder.create(PIECES_MARK, f"{n_lines}\n".encode())
+    Mark(n_lines, total).write(folder)
     if n_lines:
         piece = F.expr(f"int(CAST(line_no - 1 AS DECIMAL(20)) * {n_pieces} DIV {n_lines})")
         ordered = lines.repartitionById(n_pieces, piece).sortWithinPartitions("line_no")
@@ -68,15 +64,15 @@ def join_pieces(spark: SparkSession, path: str, target: str, task_bytes: int = P
     the pieces are streamed into it in turn; building from the pieces themselves is much faster.
 
     The file gets its name only once it is found to have all lines of the pieces. That refuses a
-    missing or compressed piece, and one that ends within a line.
+    compressed piece, one that ends within a line, and whatever damage their ``Mark`` reveals.
     """
     source, whole = Folder(spark, path), Folder(spark, target)
     if whole.exists("."):
         raise TargetExistsError(f"{target} exists already")
     refuse_hidden_input(source)
-    n_lines = stated_lines(source)
-    if n_lines is None:
-        n_lines = spark.read.text(path).count()
+    mark = Mark.read(source)
+    if mark.n_lines is None:
+        mark = Mark(spark.read.text(path).count())
 
     address, name = whole.path().rsplit("/", 1)
     folder, pending = Folder(spark, f"{address}/"), f"unfinished-{uuid.uuid4().hex}-{name}"
@@ -88,11 +84,8 @@ def join_pieces(spark: SparkSession, path: str, target: str, task_bytes: int = P
         in_turn = pieces.orderBy(piece_order(F.col("piece"))).toLocalIterator()
         folder.create_from(pending, (row.piece for row in in_turn))
 
-    if (n_joined := spark.read.text(folder.path(pending)).count()) != n_lines:
-        raise IncompleteInputError(
-            f"the pieces in {path} join into {n_joined} lines, not {n_lines}; "
-            f"see {folder.path(pending)}"
-        )
+    joined = folder.path(pending)
+    mark.require(mark_of_file(spark, joined), f"{joined}, joined from {path},")
     folder.move(pending, name)
     return target
 

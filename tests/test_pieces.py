@@ -1,6 +1,7 @@
 """Files in ordered pieces: reading, writing and joining them, and building from an export."""
 
 import gzip
+import zlib
 from pathlib import Path
 
 import pytest
@@ -83,6 +84,71 @@ def test_a_missing_piece_is_refused(spark, tmp_path, target):
     assert not is_published(spark, target) and not (tmp_path / "whole").exists()
 
 
+@pytest.fixture(scope="module")
+def written(spark, tmp_path_factory):
+    """The mark and the four pieces, of equally many lines, that 400 lines are written as."""
+    folder = tmp_path_factory.mktemp("written") / "file"
+    write_pieces(numbered(spark, 400), str(folder))
+    return [path.read_bytes() for path in (folder / PIECES_MARK, *sorted(folder.glob("part-*")))]
+
+
+# Damage that is made up for the test. None of it changes the number of lines.
+DAMAGE = {
+    "swapped": lambda a, b, c, d: (a, c, b, d),
+    "one in place of another": lambda a, b, c, d: (a, b, b, d),
+    "cut off in the last line": lambda a, b, c, d: (a, b, c, d[:-2]),
+    "one byte changed": lambda a, b, c, d: (a, b.replace(b"150", b"151"), c, d),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_pieces_with_other_lines_or_in_another_order_are_refused(spark, tmp_path, written, damage):
+    mark, *pieces = written
+    files = {f"part-{no}": piece for no, piece in enumerate(DAMAGE[damage](*pieces))}
+    source = folder_of(tmp_path / "in", {PIECES_MARK: mark, **files})
+    with pytest.raises(IncompleteInputError, match="checksum"):
+        read_lines(spark, source)
+    with pytest.raises(IncompleteInputError, match="checksum"):
+        join_pieces(spark, source, str(tmp_path / "whole"))
+    assert not (tmp_path / "whole").exists()
+
+
+@pytest.mark.parametrize("as_one_file", [False, True])
+def test_a_mark_holds_however_the_lines_are_cut_ended_and_packed(
+    spark, tmp_path, written, as_one_file
+):
+    mark, a, b, c, d = written
+    files = {
+        f"x/{PIECES_MARK}": mark,
+        "x/1.gz": gzip.compress(a + b),
+        "x/2": (c + d).replace(b"\n", b"\r\n").removesuffix(b"\r\n"),
+        f"y/{PIECES_MARK}": mark,
+        "y/all": a + b + c + d,
+        "z": b"header\n",
+    }
+    small = {"spark.sql.files.maxPartitionBytes": "701", "spark.sql.files.openCostInBytes": "1"}
+    with configured(spark, small):
+        assert read_lines(spark, folder_of(tmp_path, files), as_one_file=as_one_file).count() == 801
+
+
+def test_other_tools_can_work_out_a_mark(spark, tmp_path, written):
+    def mark_of(lines):
+        total = sum(no * zlib.crc32(line) for no, line in enumerate(lines, 1))
+        return f"{len(lines)} {total % (2**31 - 1)}\n".encode()
+
+    assert written[0] == mark_of(b"".join(written[1:]).splitlines())
+    # The bytes that are not UTF-8 are made up for the test.
+    lines = [b"header", b"", b"\xff\xfe", b"last"]
+    source = folder_of(tmp_path, {PIECES_MARK: mark_of(lines), "0": b"\n".join(lines)})
+    assert read_lines(spark, source).count() == 4
+
+
+@pytest.mark.parametrize("mark", [b"many", b"1 2 3", b"1 -2"])
+def test_a_mark_that_cannot_be_read_is_refused(spark, tmp_path, mark):
+    with pytest.raises(IncompleteInputError, match="must be empty or"):
+        read_lines(spark, folder_of(tmp_path, {PIECES_MARK: mark, "0": b"header\n"}))
+
+
 def test_a_piece_that_ends_within_a_line_is_not_joined(spark, tmp_path, target):
     with pytest.raises(IncompleteInputError):
         join_pieces(spark, folder_of(tmp_path / "in", {"0": b"header\n1", "1": b"2\n"}), target)
