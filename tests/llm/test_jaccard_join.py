@@ -103,6 +103,13 @@ def test_odd_texts_and_a_tie_with_the_threshold(spark):
     assert rows(jaccard_join(documents(spark, texts)), *RESULT) == expected
 
 
+def test_near_copies_that_each_fill_a_block(spark, monkeypatch):
+    monkeypatch.setattr("rimeforge.llm.jaccard_join._BLOCK_BYTES", 100)
+    chance = random.Random(6)
+    texts = [f"{own} {prose(chance, 2)}" for own in [prose(chance, 80) for _ in range(12)] * 4]
+    assert rows(jaccard_join(documents(spark, texts)), *RESULT) == by_all_pairs(enumerate(texts))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     content = [(5, "same"), (3, "same"), (3, "same"), (None, "same"), (7, "one"), (7, "other")]
     docs = with_clashes(documents(spark, content), "kept", "class_id", "paths", "checksum")
